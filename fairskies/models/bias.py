@@ -7,6 +7,7 @@ temperatures are absurd. A city's own median is pulled towards the common one th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairskies.operators.frames import lookup
 from fairskies.operators.outlook import whole_days
 from fairskies.operators.quantiles import medians
 
@@ -18,7 +19,7 @@ def daily_high_cases(forecast: DataFrame, days: DataFrame) -> DataFrame:
     """Per batch, city and fully forecast day: ``forecast_max``, and ``actual_max`` if the archive has it."""
     foretold = whole_days(forecast, ["batch_seq", "city"], ["temperature_2m"], forecast_max=F.max("temperature_2m"))
     observed = days.selectExpr("city", "date AS day", "temperature_2m_max AS actual_max")
-    return foretold.join(observed, ["city", "day"], "left")
+    return lookup(foretold, observed, ["city", "day"], "left")
 
 
 def fit_offsets(cases: DataFrame) -> DataFrame:

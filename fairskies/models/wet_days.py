@@ -40,9 +40,10 @@ def day_pairs(days: DataFrame) -> DataFrame:
 def fit_chances(pairs: DataFrame) -> DataFrame:
     """The model: the ``probability`` of a wet day per ``city`` and ``state``. Rows with a null city are the default."""
     tallies = pairs.groupBy("city", "state").agg(F.count("*").alias("n_days"), F.count_if("wet").alias("n_wet"))
+    # One row for each of the three states.
     common = tallies.groupBy("state").agg(F.expr("(sum(n_wet) + 1) / (sum(n_days) + 2) AS probability"))
     blended = f"(n_wet + {_PRIOR_DAYS} * probability) / (n_days + {_PRIOR_DAYS}) AS probability"
-    own = tallies.join(common, "state").selectExpr("city", "state", blended)
+    own = tallies.join(F.broadcast(common), "state").selectExpr("city", "state", blended)
     return own.unionByName(common, allowMissingColumns=True)
 
 

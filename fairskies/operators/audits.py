@@ -1,9 +1,12 @@
 """What the merges did with the rows that were delivered to them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairskies.datasets import FORECAST, Dataset
+from fairskies.operators.frames import stack_datasets
 from fairskies.operators.history import history, latest
 from fairskies.operators.quantiles import medians
 
@@ -34,27 +37,28 @@ def growth_by_run_date(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return delivered.join(readings, "run_date", "left").fillna(0, ["n_new", "n_kept"])
 
 
-def estimated_growth(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Up to each run date: the rows delivered, and estimates of the distinct readings and cities among them.
-
-    Only one HyperLogLog sketch per task and run date is shuffled, where a merge would shuffle every reading.
-    """
+def _daily_sketches(rows: DataFrame, dataset: Dataset) -> DataFrame:
     # The hash skips nulls, so it is told where they are; else (null, 1) and (1, null) would be one reading.
     reading = F.expr(f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in dataset.history_key)})")
-    so_far = Window.orderBy("run_date")
-    return (
-        rows.groupBy("run_date")
-        .agg(
-            F.count("*").alias("n_raw_rows"),
-            F.hll_sketch_agg(reading, _SKETCH_BITS).alias("readings"),
-            F.hll_sketch_agg(F.xxhash64("city"), _SKETCH_BITS).alias("cities"),
-        )
-        .select(
-            "run_date",
-            F.sum("n_raw_rows").over(so_far).alias("n_raw_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("readings").over(so_far)).alias("est_history_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("cities").over(so_far)).alias("est_cities"),
-        )
+    return rows.groupBy("run_date").agg(
+        F.count("*").alias("n_raw_rows"),
+        F.hll_sketch_agg(reading, _SKETCH_BITS).alias("readings"),
+        F.hll_sketch_agg(F.xxhash64("city"), _SKETCH_BITS).alias("cities"),
+    )
+
+
+def estimated_growth(rows: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """Per dataset, up to each run date: the rows delivered, and estimates of their distinct readings and cities.
+
+    Only HyperLogLog sketches per task and run date are shuffled, where a merge would shuffle every reading.
+    """
+    so_far = Window.partitionBy("dataset").orderBy("run_date")
+    return stack_datasets({dataset: _daily_sketches(rows[dataset], dataset) for dataset in rows}).select(
+        "dataset",
+        "run_date",
+        F.sum("n_raw_rows").over(so_far).alias("n_raw_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("readings").over(so_far)).alias("est_history_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("cities").over(so_far)).alias("est_cities"),
     )
 
 

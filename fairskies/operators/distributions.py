@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairskies.operators.frames import long_form
+from fairskies.operators.frames import long_form, lookup
 from fairskies.operators.quantiles import quantile, ranked_values, value_counts
 
 PLOTTED_MEASURES = ("temperature_2m_min", "temperature_2m_max", "rain_sum")
@@ -51,8 +51,7 @@ def histograms(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
         )
     )
     filled = (
-        value_counts(rows, keys, measures)
-        .join(layouts, group)
+        lookup(value_counts(rows, keys, measures), layouts, group)
         .groupBy(*group, F.expr(_BIN_OF_VALUE).alias("bin"))
         .agg(F.sum("n").alias("n"))
     )
@@ -92,8 +91,7 @@ def density_curves(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]
         for point in range(_POINTS_PER_BLOCK)
     )
     return (
-        value_counts(rows, keys, measures)
-        .join(curves, group)
+        lookup(value_counts(rows, keys, measures), curves, group)
         .selectExpr(
             "*",
             f"span / {points - 1} / bandwidth AS stride",

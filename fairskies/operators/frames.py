@@ -26,13 +26,18 @@ def long_form(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     return doubles.unpivot(list(keys), list(measures), "measure", "value")
 
 
+def with_null_columns(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
+    """The rows with a column of null doubles for each of the measures that they lack."""
+    return rows.withColumns({name: F.lit(None).cast("double") for name in measures if name not in rows.columns})
+
+
 def rounded(rows: DataFrame, decimals: int) -> DataFrame:
     """The rows with every double rounded, which hides the noise that the order of summation leaves."""
     return rows.withColumns({name: F.round(name, decimals) for name, kind in rows.dtypes if kind == "double"})
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, in which one key may be hot, to a table that was just aggregated to one row per key.
+    """Join rows, in which one key may be hot, to a table that was just aggregated by those keys.
 
     Spark splits a hot partition only if both sides of the join come straight from a shuffle. An aggregate by the join
     keys does not, so it is given a shuffle of its own. Whether it is small enough to broadcast is left to Spark.

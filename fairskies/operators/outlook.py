@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fairskies.datasets import FORECAST_DAYS
 from fairskies.functions.clock import covers_whole_day, hour_number
-from fairskies.operators.frames import rounded
+from fairskies.operators.frames import lookup, rounded
 from fairskies.operators.ordering import with_run
 
 
@@ -90,8 +90,7 @@ def accuracy_by_lead(forecast: DataFrame, days: DataFrame, horizon_days: int = F
     observed = days.selectExpr("city", "date AS day", "temperature_2m_max", "rain_sum").dropna()
     error = F.col("forecast_max") - F.col("temperature_2m_max")
     return (
-        foretold.where(F.col("lead_days").between(0, horizon_days - 1))
-        .join(observed, ["city", "day"])
+        lookup(foretold.where(F.col("lead_days").between(0, horizon_days - 1)), observed, ["city", "day"])
         .groupBy("city", "lead_days")
         .agg(
             F.count("*").alias("n_days"),

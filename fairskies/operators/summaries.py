@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairskies.datasets import Dataset
-from fairskies.operators.frames import long_form
+from fairskies.operators.frames import long_form, with_null_columns
 from fairskies.operators.ordering import first_rows
 from fairskies.operators.quantiles import QUARTILES, quantile, ranked_values
 
@@ -74,7 +74,7 @@ def measure_availability(history: DataFrame, cities: DataFrame, measures: Sequen
     The status is 'ok', 'no_data', or 'column_absent' for a measure that the history does not have.
     """
     absent = [measure for measure in measures if measure not in history.columns]
-    rows = history.join(cities, "city").withColumns({measure: F.lit(None) for measure in absent})
+    rows = with_null_columns(history, measures).join(cities, "city")
     status = (
         F.when(F.col("measure").isin(absent), "column_absent").when(F.col("n_values") == 0, "no_data").otherwise("ok")
     )

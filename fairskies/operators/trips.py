@@ -45,8 +45,7 @@ def drier_neighbours(cities: DataFrame, radius_km: float) -> DataFrame:
     index = PlaceIndex(cities, radius_km)
     crowds = index.combine(index.surroundings(), cities.groupBy(PLACE).count(), "count", F.sum)
     answers = (
-        index.nearest_below(cities, "wet_share")
-        .join(_offers(cities), OTHER_PLACE)
+        lookup(index.nearest_below(cities, "wet_share"), _offers(cities), OTHER_PLACE)
         .where("drier_wet_share < wet_share")
         .groupBy(*PLACE, "wet_share")
         .agg(F.min(F.struct("drier_city", "distance_km", "drier_wet_share")).alias("answer"))

@@ -12,13 +12,16 @@ from fairskies.datasets import ARCHIVE, DATASETS, FORECAST, Dataset
 from fairskies.operators.frames import union_all
 from fairskies.operators.history import history, latest, latest_with_origin, newest_batch_per_city, stamped
 from fairskies.plans.tables import HISTORY, LATEST_ARCHIVE, LATEST_FORECAST, RAW
-from fairskies.session import in_parallel, materialize
+from fairskies.session import in_parallel
 from fairskies.sources.inputs import nan_to_null
 from fairskies.sources.raw_files import batch_completeness, files_of_date, read_rows
 from fairskies.sources.warehouse import Snapshot, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The note that holds the greatest batch number while that is known, which saves a scan of the histories.
+_NEWEST_BATCH = "newest_batch"
+
 
 class IncompleteBatch(Exception):
     """A run date lacks a folder, or has no file for one of the datasets."""
@@ -36,11 +39,14 @@ def merge_rows(transaction: Transaction, rows: Mapping[Dataset, DataFrame]) -> N
         batch = nan_to_null(rows[dataset].selectExpr(*dataset.stored_columns), dataset)
         transaction.merge(HISTORY[dataset], batch, partial(history, dataset=dataset))
 
-    in_parallel(transaction.spark, merge_one, rows)
+    in_parallel(transaction.spark, [partial(merge_one, dataset) for dataset in rows])
+    transaction.notes.pop(_NEWEST_BATCH, None)
 
 
 def next_batch_seq(snapshot: Snapshot) -> int:
     """A batch number above all that stand in the histories."""
+    if _NEWEST_BATCH in snapshot.notes:
+        return snapshot.notes[_NEWEST_BATCH] + 1
     numbers = union_all(snapshot.read(table).select("batch_seq") for table in HISTORY.values())
     return numbers.selectExpr("coalesce(max(batch_seq), 0) + 1").first()[0]
 
@@ -49,6 +55,7 @@ def merge_as_newest(transaction: Transaction, rows: Mapping[Dataset, DataFrame])
     """Merge rows as one batch that ranks after everything stored, whatever its run date."""
     batch_seq = next_batch_seq(transaction)
     merge_rows(transaction, {dataset: stamped(batch, dataset, batch_seq) for dataset, batch in rows.items()})
+    transaction.notes[_NEWEST_BATCH] = batch_seq
 
 
 def merge_extracted(transaction: Transaction, run_date: date) -> None:
@@ -61,6 +68,12 @@ def merge_again(transaction: Transaction, delivered: DataFrame, dataset: Dataset
     merge_as_newest(transaction, {dataset: newest_batch_per_city(delivered.where(F.col("run_date") == run_date))})
 
 
+def _merge_complete_date(warehouse: Warehouse, files: DataFrame) -> None:
+    with warehouse.transaction() as transaction:
+        parsing = [partial(transaction.stage, read_rows(files, dataset).drop("path")) for dataset in DATASETS]
+        merge_as_newest(transaction, dict(zip(DATASETS, in_parallel(warehouse.spark, parsing))))
+
+
 def merge_files_of_date(warehouse: Warehouse, files: DataFrame, run_date: date) -> None:
     """Merge one run date's raw CSV files into all three histories, or into none.
 
@@ -72,9 +85,7 @@ def merge_files_of_date(warehouse: Warehouse, files: DataFrame, run_date: date)
     status = check.status if check else "missing_folder"
     if status != "ok":
         raise IncompleteBatch(run_date, status)
-    parsed = in_parallel(warehouse.spark, lambda d: materialize(read_rows(files, d).drop("path")), DATASETS)
-    with warehouse.transaction() as transaction:
-        merge_as_newest(transaction, dict(zip(DATASETS, parsed)))
+    _merge_complete_date(warehouse, files)
 
 
 def merge_all_files(warehouse: Warehouse, files: DataFrame) -> dict[date, str]:
@@ -82,7 +93,7 @@ def merge_all_files(warehouse: Warehouse, files: DataFrame) -> dict[date, str]:
     statuses = dict(sorted(batch_completeness(files).select("run_date", "status").collect()))
     for run_date, status in statuses.items():
         if status == "ok":
-            merge_files_of_date(warehouse, files, run_date)
+            _merge_complete_date(warehouse, files_of_date(files, run_date))
         else:
             logger.warning("%s", IncompleteBatch(run_date, status))
     return statuses

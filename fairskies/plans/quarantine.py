@@ -1,7 +1,7 @@
 """Validation: set impossible readings aside before they reach the dashboard."""
 
 from collections.abc import Mapping
-from itertools import product
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,14 +18,12 @@ QUARANTINE = {d: Table(f"quarantine/{d.name}", f"{CLEAN[d].schema}, rules array<
 
 def validate(transaction: Transaction, rows: Mapping[Dataset, DataFrame]) -> None:
     """Put every row, repeats included, either among the clean rows or whole into quarantine with its rules."""
-    sides = ((CLEAN, "size(rules) = 0"), (QUARANTINE, "size(rules) > 0"))
-
-    def write(part: tuple[Dataset, tuple[Mapping[Dataset, Table], str]]) -> None:
-        dataset, (tables, condition) = part
-        checked = with_broken_rules(nan_to_null(rows[dataset], dataset), dataset)
-        transaction.replace(tables[dataset], checked.where(condition))
-
-    in_parallel(transaction.spark, write, product(rows, sides))
+    writes = []
+    for dataset, delivered in rows.items():
+        checked = with_broken_rules(nan_to_null(delivered, dataset), dataset)
+        writes.append(partial(transaction.replace, CLEAN[dataset], checked.where("size(rules) = 0")))
+        writes.append(partial(transaction.replace, QUARANTINE[dataset], checked.where("size(rules) > 0")))
+    in_parallel(transaction.spark, writes)
 
 
 def quarantine_report(snapshot: Snapshot) -> DataFrame:

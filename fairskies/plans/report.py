@@ -1,14 +1,15 @@
 """The exploration report: sizes, previews and statistics of the histories, and plot data for the first cities."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from fairskies.datasets import ARCHIVE, WEATHER_TYPES, Dataset, schema_of
 from fairskies.operators.distributions import density_curves, histograms
-from fairskies.operators.frames import stack_datasets
+from fairskies.operators.frames import stack_datasets, with_null_columns
 from fairskies.operators.summaries import describe, first_cities, head, measure_availability, shape
-from fairskies.session import in_parallel, materialize
+from fairskies.session import in_parallel
 from fairskies.sources.warehouse import Table, Transaction
 
 # The archive calls its rain ``rain_sum``. Asking for ``rain`` too shows in the report that no such column exists.
@@ -50,16 +51,14 @@ def write_report(
 ) -> None:
     """Write the six tables of the report. A requested measure that the archive lacks is reported, not an error."""
     archive = histories[ARCHIVE]
-    cities = materialize(first_cities(archive, n_cities))
-    plotted_rows = materialize(archive.join(cities, "city", "left_semi"))
-    present = [measure for measure in measures if measure in archive.columns]
-
+    cities = transaction.stage(first_cities(archive, n_cities))
+    plotted_rows = transaction.stage(with_null_columns(archive, measures).join(cities, "city", "left_semi"))
     sections = {
-        SHAPES: lambda: shapes(histories),
-        PREVIEWS: lambda: previews(histories),
-        STATISTICS: lambda: statistics(histories),
-        PLOTS: lambda: measure_availability(plotted_rows, cities, measures),
-        HISTOGRAMS: lambda: histograms(plotted_rows, ["city"], present) if present else transaction.read(HISTOGRAMS, []),
-        DENSITIES: lambda: density_curves(plotted_rows, ["city"], present) if present else transaction.read(DENSITIES, []),
+        SHAPES: shapes(histories),
+        PREVIEWS: previews(histories),
+        STATISTICS: statistics(histories),
+        PLOTS: measure_availability(plotted_rows.select(archive.columns), cities, measures),
+        HISTOGRAMS: histograms(plotted_rows, ["city"], measures),
+        DENSITIES: density_curves(plotted_rows, ["city"], measures),
     }
-    in_parallel(transaction.spark, lambda table: transaction.replace(table, sections[table]()), sections)
+    in_parallel(transaction.spark, [partial(transaction.replace, table, rows) for table, rows in sections.items()])

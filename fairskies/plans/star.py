@@ -3,19 +3,25 @@
 The result always equals a full rebuild, but only partitions whose history changed since the last build are redone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fairskies.datasets import ARCHIVE, DATASETS, FORECAST, Dataset
+from fairskies.datasets import ARCHIVE, CURRENT, DATASETS, FORECAST, Dataset
 from fairskies.operators.dimension import extended, unknown_cities, with_city_id
 from fairskies.operators.frames import with_row_counts
+from fairskies.operators.history import keep_last
 from fairskies.operators.mart import mart_medians
 from fairskies.plans.merge import merge_rows
 from fairskies.plans.tables import DIMENSION, FACTS, HISTORY, MART
-from fairskies.session import in_parallel, materialize
+from fairskies.session import in_parallel
 from fairskies.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
+# The note that holds the commit up to which the star reflects the histories.
+_STAR_BUILT = "star_built"
+
 
 def adopt_dimension(transaction: Transaction, dimension: DataFrame) -> None:
     """Start from an existing dimension, so that its ids stay valid.
@@ -38,12 +44,14 @@ def initial_load(warehouse: Warehouse, dimension: DataFrame, rows: Mapping[Datas
 def extend_dimension(transaction: Transaction, archive: DataFrame) -> None:
     """Give ids to the archive's unknown cities. The dimension is written only if there are any."""
     dimension = transaction.read(DIMENSION)
-    unknown = materialize(unknown_cities(dimension, archive))
+    unknown = transaction.stage(unknown_cities(dimension, archive))
     if not unknown.isEmpty():
-        transaction.replace(DIMENSION, extended(dimension, unknown).hint("rebalance"))
+        transaction.replace(DIMENSION, extended(dimension, unknown))
 
 
-def write_facts(transaction: Transaction, history: DataFrame, dataset: Dataset, partitions=None) -> None:
+def write_facts(
+    transaction: Transaction, history: DataFrame, dataset: Dataset, partitions: Iterable | None = None
+) -> None:
     """Replace a fact table, or the given partitions of it, by history rows under the stored dimension's ids."""
     transaction.replace(FACTS[dataset], with_city_id(history, transaction.read(DIMENSION)), partitions)
 
@@ -53,11 +61,11 @@ def upsert_mart(transaction: Transaction, forecast_history: DataFrame) -> None:
 
     Ids are attached after the medians are taken, when a city is one row. The mart ascends by id.
     """
-    fresh = mart_medians(forecast_history).join(transaction.read(DIMENSION), "city").drop("city")
+    mart = mart_medians(forecast_history).join(transaction.read(DIMENSION), "city").drop("city")
     if transaction.has(MART):
-        fresh = materialize(fresh)
-    kept = transaction.read(MART).join(fresh, "city_id", "left_anti")
-    transaction.replace(MART, kept.unionByName(fresh).orderBy("city_id"))
+        both = transaction.read(MART).withColumn("turn", F.lit(0)).unionByName(mart.withColumn("turn", F.lit(1)))
+        mart = keep_last(both, ["city_id"], ["turn"])
+    transaction.replace(MART, mart.orderBy("city_id"))
 
 
 def refresh_mart_cities(transaction: Transaction, cities: DataFrame) -> None:
@@ -72,28 +80,24 @@ def _changed_since(snapshot: Snapshot, table: Table, version: int) -> list[str]:
 
 
 def refresh_star(transaction: Transaction) -> None:
-    """Bring the dimension, the facts and the mart in line with the stored histories."""
-    built = transaction.notes.get("star_built", 0)
-    if stale := _changed_since(transaction, HISTORY[ARCHIVE], built):
-        extend_dimension(transaction, transaction.read(HISTORY[ARCHIVE], stale))
-
-    def refresh(target: tuple[Table, Dataset]) -> bool:
-        table, dataset = target
-        # A new member may have older forecast and current rows, whose ids were null. It has no older archive rows.
-        has_new_ids = dataset is not ARCHIVE and transaction.last_changed(DIMENSION) > built
-        stale = _changed_since(transaction, HISTORY[dataset], 0 if has_new_ids else built)
-        if transaction.has(table) and not stale:
-            return False
-        rows = transaction.read(HISTORY[dataset], stale)
-        if table is MART:
-            upsert_mart(transaction, rows)
-        else:
-            write_facts(transaction, rows, dataset, stale)
-        return True
-
-    targets = [(MART, FORECAST), *((FACTS[dataset], dataset) for dataset in DATASETS)]
-    if any(in_parallel(transaction.spark, refresh, targets)):
-        transaction.notes["star_built"] = transaction.version
+    """Bring the dimension, the facts and the mart in line with the histories. Call it after a transaction's merges."""
+    built = transaction.notes.get(_STAR_BUILT, 0)
+    stale = {ARCHIVE: _changed_since(transaction, HISTORY[ARCHIVE], built)}
+    if stale[ARCHIVE]:
+        extend_dimension(transaction, transaction.read(HISTORY[ARCHIVE], stale[ARCHIVE]))
+
+    # A new member has no older archive rows, but it may have older rows of the other two, whose ids were null.
+    has_new_ids = transaction.last_changed(DIMENSION) > built
+    for dataset in (FORECAST, CURRENT):
+        stale[dataset] = _changed_since(transaction, HISTORY[dataset], 0 if has_new_ids else built)
+
+    rows = {dataset: transaction.read(HISTORY[dataset], stale[dataset]) for dataset in DATASETS if stale[dataset]}
+    rebuilds = [partial(write_facts, transaction, rows[dataset], dataset, stale[dataset]) for dataset in rows]
+    if FORECAST in rows:
+        rebuilds.append(partial(upsert_mart, transaction, rows[FORECAST]))
+    if rebuilds:
+        in_parallel(transaction.spark, rebuilds)
+        transaction.notes[_STAR_BUILT] = transaction.version
 
 
 def star_report(snapshot: Snapshot) -> DataFrame:

@@ -45,8 +45,7 @@ def merge_growth_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_history_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how each history grows from run date to run date, without performing the merges."""
-    rows = Inputs(spark, data_dir).all_rows()
-    return stack_datasets({dataset: audits.estimated_growth(rows[dataset], dataset) for dataset in rows})
+    return audits.estimated_growth(Inputs(spark, data_dir).all_rows())
 
 
 def forecast_dedup_impact(spark: SparkSession, data_dir: str) -> DataFrame:

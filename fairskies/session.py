@@ -18,9 +18,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A response that repeats a JSON key is still valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Every run date and micro-batch needs the same few hundred generated classes; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -43,22 +44,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into Parquet in the shared scratch folder, and return what was written.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into Parquet under a folder, by default the shared scratch, and return what was written.
 
     The result survives the loss of executors, has no lineage, and gives the planner a true size to choose joins by.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    path = f"{folder}/step-{uuid.uuid4().hex}" if folder else scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit ``job(item)`` for a handful of items at once, so that one job's last tasks do not idle the cluster.
+def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit a handful of independent Spark jobs at once, so that one job's last tasks do not idle the cluster.
 
     Every job runs to its end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

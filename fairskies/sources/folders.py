@@ -1,12 +1,16 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from fairskies.session import scratch_path
+
 
 class Folder:
-    """A folder on a Hadoop file system. Methods take paths relative to it, and none deletes or replaces anything."""
+    """A folder on a Hadoop file system. Methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
@@ -15,6 +19,16 @@ class Folder:
         self._file_system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path = self._file_system.makeQualified(location).toString()
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator["Folder"]:
+        """A folder of a new, random name in the shared scratch folder, which is removed when the block ends."""
+        own = cls(spark, scratch_path(spark, "temporary"))
+        try:
+            yield own
+        finally:
+            own._file_system.delete(own._hadoop_path(own.path), True)
+
     def __truediv__(self, relative: str) -> str:
         return f"{self.path}/{relative}"
 

@@ -13,13 +13,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairskies.session import scratch_path
+from fairskies.session import materialize, scratch_path
 from fairskies.sources import csv_tables
 from fairskies.sources.folders import Folder
 
@@ -58,7 +59,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     csv: bool = False
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The column names, in order."""
         return StructType.fromDDL(self.schema).names
@@ -127,6 +128,14 @@ class Snapshot:
 class Transaction(Snapshot):
     """The next commit while it is being written. It reads its own writes; nobody else sees them yet."""
 
+    def __init__(self, warehouse: "Warehouse", version: int, manifest: dict, workspace: Folder):
+        super().__init__(warehouse, version, manifest)
+        self._workspace = workspace
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute an intermediate result once. It can be read until the transaction ends."""
+        return materialize(rows, self._workspace.path)
+
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable | None = None) -> None:
         """Make ``rows`` the content of the table, or of the given partitions of it."""
         written = self._write(table, rows)
@@ -141,18 +150,21 @@ class Transaction(Snapshot):
         self._add_folders(table, self._partitions(table), written)
         return self._read_folders(table, [self._warehouse.root / folder for folder in written.values()])
 
-    def merge(self, table: Table, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Replace the partitions that a batch touches by ``reduce`` of their rows and the batch's, and return them.
-
-        The other partitions are neither read nor written.
+    def merge(
+        self,
+        table: Table,
+        batch: DataFrame,
+        reduce: Callable[[DataFrame], DataFrame],
+        partitions: Iterable | None = None,
+    ) -> None:
+        """Replace the partitions that a batch touches by ``reduce`` of their rows and the batch's.
+
+        The others are neither read nor written. A caller that knows the ``partitions`` saves a pass over the batch.
         """
-        if not (table.partitioning and self.has(table)):
-            self.replace(table, reduce(self.read(table).unionByName(batch)))
-            return sorted(self.versions(table))
-        touched = self.partitions_of(table, batch)
-        if touched:
-            self.replace(table, reduce(self.read(table, touched).unionByName(batch)), touched)
-        return touched
+        if partitions is None and table.partitioning and self.has(table):
+            partitions = self.partitions_of(table, batch)
+        if partitions != []:
+            self.replace(table, reduce(self.read(table, partitions).unionByName(batch)), partitions)
 
     def _add_folders(self, table: Table, partitions: dict[str, dict], written: dict[str, str]) -> None:
         for label, folder in written.items():
@@ -239,7 +251,8 @@ class Warehouse:
         version = self._latest_version()
         manifest = self._load(version)
         before = json.dumps(manifest, sort_keys=True)
-        yield Transaction(self, version + 1, manifest)
+        with Folder.temporary(self.spark) as workspace:
+            yield Transaction(self, version + 1, manifest, workspace)
         after = json.dumps(manifest, sort_keys=True)
         if after != before:
             self.root.publish_text(self._manifest_path(version + 1), after)
@@ -247,7 +260,7 @@ class Warehouse:
     def unused_folders(self, keep_commits: int = 1) -> list[str]:
         """The table folders that none of the newest commits uses: superseded versions and output of failed runs.
 
-        The warehouse deletes nothing itself; this list is for the retention policy of its storage.
+        The warehouse never deletes a table folder itself; this list is for the retention policy of its storage.
         """
         latest = self._latest_version()
         used = {

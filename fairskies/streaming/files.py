@@ -1,12 +1,14 @@
 """The stream of raw CSV files: each is ingested exactly once into its dataset's table, and logged."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairskies.datasets import DATASETS, Dataset, schema_of
 from fairskies.operators.frames import union_all
 from fairskies.plans.tables import BY_RUN_DATE
-from fairskies.session import in_parallel, materialize
+from fairskies.session import in_parallel
 from fairskies.sources.inputs import FILE_SCHEMA
 from fairskies.sources.raw_files import IGNORED, read_rows, route_files
 from fairskies.sources.warehouse import Table, Transaction
@@ -26,7 +28,7 @@ def ingest_files(transaction: Transaction, files: DataFrame) -> None:
     """Append the rows of the data files that the load log does not list yet, and log those files."""
     data_files = route_files(files).where(F.col("kind") != IGNORED)
     logged = transaction.read(LOAD_LOG, transaction.partitions_of(LOAD_LOG, data_files))
-    new_files = materialize(data_files.dropDuplicates(["path"]).join(logged, "path", "left_anti"))
+    new_files = transaction.stage(data_files.dropDuplicates(["path"]).join(logged, "path", "left_anti"))
 
     def ingest(dataset: Dataset) -> DataFrame:
         appended = transaction.append(INGESTED[dataset], read_rows(new_files, dataset))
@@ -34,7 +36,7 @@ def ingest_files(transaction: Transaction, files: DataFrame) -> None:
         return appended.selectExpr("path", f"{incomplete} AS incomplete")
 
     counts = (
-        union_all(in_parallel(transaction.spark, ingest, DATASETS))
+        union_all(in_parallel(transaction.spark, [partial(ingest, dataset) for dataset in DATASETS]))
         .groupBy("path")
         .agg(F.count("*").alias("n_rows"), F.count_if("incomplete").alias("n_incomplete"))
     )

@@ -1,5 +1,7 @@
 """Streams of the provider's responses: keeping the star current, and watching the endpoints' health."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from fairskies.plans.extract import record_attempts
 from fairskies.plans.merge import merge_rows
 from fairskies.plans.star import refresh_star
 from fairskies.plans.tables import BY_RUN_DATE
-from fairskies.session import in_parallel, materialize
+from fairskies.session import in_parallel
 from fairskies.sources.inputs import RESPONSE_SCHEMA
 from fairskies.sources.responses import ATTEMPT_KEY, ENDPOINTS, FIRST_ERROR_STATUS, PARSED_SCHEMA, parse_responses
 from fairskies.sources.warehouse import Partitioning, Table, Transaction
@@ -41,14 +43,13 @@ def merge_responses(transaction: Transaction, responses: DataFrame) -> None:
     Rows take their attempt's id as ``batch_seq``, so the histories do not depend on the order of arrival.
     """
     run_dates = transaction.partitions_of(WAITING_RESPONSES, responses)
-    parsed = materialize(transaction.read(WAITING_RESPONSES, run_dates).unionByName(parse_responses(responses)))
-    statuses = materialize(attempt_status(parsed))
+    parsed = transaction.stage(transaction.read(WAITING_RESPONSES, run_dates).unionByName(parse_responses(responses)))
+    statuses = transaction.stage(attempt_status(parsed))
 
     def keep_waiting() -> None:
         complete = statuses.where(F.col("n_responses") == len(ENDPOINTS))
         waiting = parsed.join(complete, list(ATTEMPT_KEY), "left_anti").dropDuplicates(_RESPONSE_KEY)
         transaction.replace(WAITING_RESPONSES, waiting, run_dates)
-        record_attempts(transaction, statuses)
 
     def merge_sound() -> None:
         sound = statuses.where("ok")
@@ -56,7 +57,8 @@ def merge_responses(transaction: Transaction, responses: DataFrame) -> None:
         merge_rows(transaction, rows)
         refresh_star(transaction)
 
-    in_parallel(transaction.spark, lambda step: step(), [keep_waiting, merge_sound])
+    record = partial(record_attempts, transaction, statuses, run_dates)
+    in_parallel(transaction.spark, [merge_sound, keep_waiting, record])
 
 
 def count_calls(transaction: Transaction, responses: DataFrame) -> None:
