@@ -6,10 +6,10 @@ Both start from value counts, so their cost follows the number of distinct readi
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairskies.operators.frames import long_form, lookup
+from fairskies.operators.frames import lookup, per_measure
 from fairskies.operators.quantiles import quantile, ranked_values, value_counts
 
 PLOTTED_MEASURES = ("temperature_2m_min", "temperature_2m_max", "rain_sum")
@@ -50,20 +50,20 @@ def histograms(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
             "if(span = 0, 1, span) AS width",
         )
     )
-    filled = (
+    # The first and the last bin are never empty, so each filled bin can list the empty ones up to the next.
+    next_filled = F.coalesce(F.lead("filled").over(Window.partitionBy(*group).orderBy("filled")), "bins")
+    return (
         lookup(value_counts(rows, keys, measures), layouts, group)
-        .groupBy(*group, F.expr(_BIN_OF_VALUE).alias("bin"))
+        .groupBy(*layouts.columns, F.expr(_BIN_OF_VALUE).alias("filled"))
         .agg(F.sum("n").alias("n"))
-    )
-    return (
-        layouts.selectExpr("*", "explode(sequence(0, bins - 1)) AS bin")
-        .join(filled, [*group, "bin"], "left")
+        .withColumn("next_filled", next_filled)
+        .selectExpr("*", "explode(sequence(filled, next_filled - 1)) AS bin")
         .selectExpr(
             *group,
             "bin",
             "round(start + bin * width / bins, 9) AS lo",
             "round(start + (bin + 1) * width / bins, 9) AS hi",
-            "coalesce(n, 0) AS n",
+            "if(bin = filled, n, 0) AS n",
         )
     )
 
@@ -74,24 +74,20 @@ def density_curves(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]
     The bandwidth follows Scott (1992). Fewer than two different values give no curve.
     """
     group = [*keys, "measure"]
-    shape = ["minimum", "span", "total", "bandwidth"]
-    curves = (
-        long_form(rows, keys, measures)
-        .groupBy(*group)
-        .agg(
-            F.min("value").alias("minimum"),
-            F.expr("max(value) - min(value) AS span"),
-            F.count("value").alias("total"),
-            F.expr("stddev_samp(value) * pow(count(value), -0.2D) AS bandwidth"),
-        )
-        .where("span > 0")
-    )
+    shape = {
+        "minimum": "min({0})",
+        "span": "max({0}) - min({0})",
+        "total": "count({0})",
+        "bandwidth": "stddev_samp({0}) * pow(count({0}), -0.2D)",
+    }
+    curves = per_measure(rows, keys, measures, shape).where("span > 0")
     kernel_sums = ", ".join(
         f"sum(n * exp(-0.5D * (offset + {point} * stride) * (offset + {point} * stride)))"
         for point in range(_POINTS_PER_BLOCK)
     )
     return (
-        lookup(value_counts(rows, keys, measures), curves, group)
+        value_counts(rows, keys, measures)
+        .join(curves, group)
         .selectExpr(
             "*",
             f"span / {points - 1} / bandwidth AS stride",

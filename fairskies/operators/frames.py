@@ -26,6 +26,17 @@ def long_form(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     return doubles.unpivot(list(keys), list(measures), "measure", "value")
 
 
+def per_measure(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], figures: dict[str, str]) -> DataFrame:
+    """One row per group and measure with the given SQL aggregates, in which ``{}`` stands for the measure."""
+
+    def record(measure: str) -> str:
+        fields = ", ".join(f"{sql.format(f'double({measure})')} AS {name}" for name, sql in figures.items())
+        return f"struct('{measure}' AS measure, {fields})"
+
+    records = F.expr(f"array({', '.join(map(record, measures))})")
+    return rows.groupBy(*keys).agg(records.alias("records")).select(*keys, F.inline("records"))
+
+
 def with_null_columns(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
     """The rows with a column of null doubles for each of the measures that they lack."""
     return rows.withColumns({name: F.lit(None).cast("double") for name in measures if name not in rows.columns})

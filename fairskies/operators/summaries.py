@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairskies.datasets import Dataset
-from fairskies.operators.frames import long_form, with_null_columns
+from fairskies.operators.frames import long_form, per_measure, with_null_columns
 from fairskies.operators.ordering import first_rows
 from fairskies.operators.quantiles import QUARTILES, quantile, ranked_values
 
@@ -33,17 +33,6 @@ def first_cities(history: DataFrame, count: int = 3) -> DataFrame:
     return first_rows(appearances, ["batch_seq", "city"], count).selectExpr("pos + 1 AS city_rank", "city")
 
 
-def _per_measure(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], figures: dict[str, str]) -> DataFrame:
-    """One row per group and measure with the given SQL aggregates, in which ``{}`` stands for the measure."""
-
-    def record(measure: str) -> str:
-        fields = ", ".join(f"{sql.format(f'double({measure})')} AS {name}" for name, sql in figures.items())
-        return f"struct('{measure}' AS measure, {fields})"
-
-    records = F.expr(f"array({', '.join(map(record, measures))})")
-    return rows.groupBy(*keys).agg(records.alias("records")).select(*keys, F.inline("records"))
-
-
 def describe(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per group and ``measure``: count, mean, sample deviation, extremes and exact quartiles of its non-null values."""
     figures = {"n_values": "count({})", "mean": "avg({})", "std": "stddev_samp({})", "min": "min({})", "max": "max({})"}
@@ -53,7 +42,7 @@ def describe(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> D
         .agg(*(quantile(probability).alias(name) for name, probability in QUARTILES.items()))
     )
     return (
-        _per_measure(rows, keys, measures, figures)
+        per_measure(rows, keys, measures, figures)
         .join(quartiles, [*keys, "measure"], "left")
         .select(*keys, "measure", "n_values", "mean", "std", "min", *QUARTILES, "max")
     )
@@ -65,7 +54,7 @@ def describe_approximately(rows: DataFrame, measures: Sequence[str], rank_error:
     sketch = f"percentile_approx({{}}, array({probabilities}), {round(1 / rank_error)})"
     figures = {"n_values": "count({})", "min": "min({})", "quartiles": sketch, "max": "max({})"}
     quartiles = (f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES))
-    return _per_measure(rows, [], measures, figures).selectExpr("measure", "n_values", "min", *quartiles, "max")
+    return per_measure(rows, [], measures, figures).selectExpr("measure", "n_values", "min", *quartiles, "max")
 
 
 def measure_availability(history: DataFrame, cities: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -78,7 +67,7 @@ def measure_availability(history: DataFrame, cities: DataFrame, measures: Sequen
     status = (
         F.when(F.col("measure").isin(absent), "column_absent").when(F.col("n_values") == 0, "no_data").otherwise("ok")
     )
-    return _per_measure(rows, cities.columns, measures, {"n_values": "count({})"}).withColumn("status", status)
+    return per_measure(rows, cities.columns, measures, {"n_values": "count({})"}).withColumn("status", status)
 
 
 def measure_series(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

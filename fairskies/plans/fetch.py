@@ -13,7 +13,7 @@ from fairskies.operators.frames import lookup, union_all
 from fairskies.session import materialize
 from fairskies.sources.folders import Folder
 from fairskies.sources.provider import TIMEOUT_SECONDS, Transport, requests_for
-from fairskies.sources.responses import ATTEMPT_KEY, parse_responses, read_landed_responses
+from fairskies.sources.responses import ATTEMPT_KEY, land_responses, parse_responses, read_landed_responses
 
 
 def extraction_tasks(city_list: DataFrame, run_date: date) -> DataFrame:
@@ -62,5 +62,5 @@ def fetch(
     forecast = ask(located.join(answered(archive), "attempt_id", "left_semi"), "forecast")
 
     responses = union_all([geocoding, archive, forecast])
-    responses.write.mode("append").parquet(landing)
+    land_responses(responses, landing)
     return responses

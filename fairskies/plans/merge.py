@@ -24,10 +24,10 @@ _NEWEST_BATCH = "newest_batch"
 
 
 class IncompleteBatch(Exception):
-    """A run date lacks a folder, or has no file for one of the datasets."""
+    """A run date lacks a folder or the files of a dataset, or no city could be extracted for it."""
 
     def __init__(self, run_date: date, status: str):
-        super().__init__(f"The raw files of {run_date} cannot be merged: {status}")
+        super().__init__(f"The run date {run_date} cannot be merged: {status}")
         self.run_date = run_date
         self.status = status
 
@@ -59,7 +59,13 @@ def merge_as_newest(transaction: Transaction, rows: Mapping[Dataset, DataFrame])
 
 
 def merge_extracted(transaction: Transaction, run_date: date) -> None:
-    """Merge one run date of the warehouse's raw layer."""
+    """Merge one run date of the warehouse's raw layer.
+
+    Raises:
+        IncompleteBatch: No city was extracted for that date. Nothing has been written.
+    """
+    if not any(transaction.folders(table, [run_date]) for table in RAW.values()):
+        raise IncompleteBatch(run_date, "nothing_extracted")
     merge_as_newest(transaction, {dataset: transaction.read(RAW[dataset], [run_date]) for dataset in DATASETS})
 
 

@@ -11,7 +11,7 @@ from fairskies.operators.mart import MART_MEDIANS
 from fairskies.sources.inputs import CITY_DIMENSION_SCHEMA
 from fairskies.sources.warehouse import Partitioning, Table
 
-BY_RUN_DATE = Partitioning("run", "run_date")
+BY_RUN_DATE = Partitioning("run", "run_date", few_per_write=True)
 BY_MONTH = Partitioning("month", "trunc(date, 'month')")
 BY_FORECAST_DAY = Partitioning("day", "date(time)")
 BY_CITY = Partitioning("bucket", "pmod(xxhash64(city), {city_buckets})")

@@ -18,16 +18,24 @@ IGNORED = "ignored"
 _FOLDERS = sorted({dataset.folder for dataset in DATASETS})
 _DATE_FOLDER = rf"\Araw/({'|'.join(_FOLDERS)})/({DATE})/"
 _MISSING_WORDS = ("", "n/a")
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_landing_folder(spark: SparkSession, landing: str, run_date: date | None = None) -> DataFrame:
     """The files under ``<landing>/raw``, or only those in one run date's folders. Spark skips files of zero bytes."""
     root = Folder(spark, landing)
     folders = [root / folder for folder in root.glob(f"raw/*/{run_date}" if run_date else "raw")]
-    return as_file_rows(spark.read.load(folders, format="binaryFile", recursiveFileLookup=True), root)
+    return _as_file_rows(spark.read.load(folders, format="binaryFile", recursiveFileLookup=True), root)
 
 
-def as_file_rows(binary_files: DataFrame, root: Folder) -> DataFrame:
+def stream_landing_folder(spark: SparkSession, landing: str, **options) -> DataFrame:
+    """The files under ``<landing>/raw`` as a stream. ``options`` go to Spark's file source."""
+    root = Folder(spark, landing)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return _as_file_rows(reader.load(root / "raw", recursiveFileLookup=True, **options), root)
+
+
+def _as_file_rows(binary_files: DataFrame, root: Folder) -> DataFrame:
     """Turn rows of Spark's ``binaryFile`` source into file rows, with paths relative to the landing folder."""
     return binary_files.select(
         F.substr("path", F.lit(len(root.path) + 2)).alias("path"),

@@ -7,6 +7,7 @@ required comes back null is parsed once more, as a variant, to see which it was.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fairskies.datasets import ARCHIVE, CURRENT, FORECAST, Dataset
 from fairskies.sources.inputs import RESPONSE_SCHEMA
@@ -79,8 +80,14 @@ _Check = tuple[str, str]
 
 
 def read_landed_responses(spark: SparkSession, landing: str, file_format: str = "parquet") -> DataFrame:
-    """The responses in a landing folder of Parquet or JSON Lines files."""
-    return spark.read.load(landing, format=file_format, schema=RESPONSE_SCHEMA, recursiveFileLookup=True)
+    """The responses in a landing folder of Parquet or JSON Lines files, which may be partitioned by run date."""
+    landed = spark.read.load(landing, format=file_format, schema=RESPONSE_SCHEMA)
+    return landed.select(StructType.fromDDL(RESPONSE_SCHEMA).names)
+
+
+def land_responses(responses: DataFrame, landing: str) -> None:
+    """Add responses to a landing folder, by run date, so that a daily run reads only its own."""
+    responses.write.mode("append").partitionBy("run_date").parquet(landing)
 
 
 def _element(path: str, data_type: str = "variant") -> str:

@@ -34,11 +34,16 @@ _WHOLE_TABLE = ""
 class Partitioning:
     """Splits a table into folders that are replaced independently.
 
-    ``expression`` is SQL over columns of the table's key, so that all versions of a row meet in one partition.
+    Attributes:
+        name: The prefix of the folders' names.
+        expression: SQL over columns of the table's key, so that all versions of a row meet in one partition.
+        few_per_write: Whether a write covers only a few partitions, so that every task can write its own part of each
+            without a shuffle and without making many small files.
     """
 
     name: str
     expression: str
+    few_per_write: bool = False
 
 
 @dataclass(frozen=True)
@@ -105,6 +110,13 @@ class Snapshot:
         labels = stored if partitions is None else stored.keys() & map(str, partitions)
         return [self._warehouse.root / folder for label in sorted(labels) for folder in stored[label]["folders"]]
 
+    def locations(self) -> dict[str, list[str]]:
+        """The name of every table with the folders that hold it, for readers other than this library."""
+        return {
+            name: [self._warehouse.root / folder for partition in stored.values() for folder in partition["folders"]]
+            for name, stored in self._manifest["tables"].items()
+        }
+
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The table, or the given partitions of it. A table that was never written is empty."""
         return self._read_folders(table, self.folders(table, partitions))
@@ -184,11 +196,12 @@ class Transaction(Snapshot):
             rows.selectExpr(*table.columns).write.parquet(root / folder)
             return {_WHOLE_TABLE: folder}
 
-        # Rebalancing packs small partitions into few files and spreads a hot one over many tasks.
         label = table.partitioning.name
         labelled = rows.withColumn(label, self._partition_label(table)).selectExpr(label, *table.columns)
-        arranged = labelled.hint("rebalance", label).sortWithinPartitions(label, *table.sort_by)
-        arranged.write.partitionBy(label).parquet(root / folder)
+        if not table.partitioning.few_per_write:
+            # Ranges give each task few partitions and an equal share of rows. The hash divides even a single hot city.
+            labelled = labelled.repartitionByRange(label, *table.sort_by, F.expr(f"hash({', '.join(table.columns)})"))
+        labelled.sortWithinPartitions(label, *table.sort_by).write.partitionBy(label).parquet(root / folder)
         return {path.rpartition("=")[2]: path for path in root.glob(f"{folder}/{label}=*")}
 
 
@@ -263,16 +276,11 @@ class Warehouse:
         The warehouse never deletes a table folder itself; this list is for the retention policy of its storage.
         """
         latest = self._latest_version()
-        used = {
-            folder
-            for version in range(max(latest - keep_commits, 0) + 1, latest + 1)
-            for table in self._load(version)["tables"].values()
-            for partition in table.values()
-            for folder in partition["folders"]
-        }
-        unused = []
-        for write in self.root.glob("[^_]*/*/v*-*"):
-            version = int(write.rpartition("/v")[2].partition("-")[0])
-            if version <= latest:
-                unused += [folder for folder in self.root.glob(f"{write}/*=*") or [write] if folder not in used]
-        return [self.root / folder for folder in unused]
+        kept = [self.snapshot(version) for version in range(max(latest - keep_commits, 0) + 1, latest + 1)]
+        used = {folder for snapshot in kept for folders in snapshot.locations().values() for folder in folders}
+        written = []
+        for write in self.root.glob("[^_]*/*/v[0-9]*-????????"):
+            # A folder of a version that is not committed yet may belong to a job that is still running.
+            if int(write.rpartition("/v")[2].partition("-")[0]) <= latest:
+                written += self.root.glob(f"{write}/*=*") or [write]
+        return [self.root / folder for folder in written if self.root / folder not in used]

@@ -18,7 +18,7 @@ from fairskies.sources.warehouse import Partitioning, Table, Transaction
 from fairskies.streaming.runner import StreamJob
 
 _RESPONSE_KEY = ["attempt_id", "endpoint"]
-_BY_DAY_FETCHED = Partitioning("day", "date(hour_start)")
+_BY_DAY_FETCHED = Partitioning("day", "date(hour_start)", few_per_write=True)
 
 WAITING_RESPONSES = Table("live/waiting_responses", PARSED_SCHEMA, BY_RUN_DATE)
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +26,10 @@ class StreamJob:
     schema: str
     fold: Callable[[Transaction, DataFrame], None]
 
+    def landed_rows(self, spark: SparkSession, landing: str, file_format: str = "parquet", **options) -> DataFrame:
+        """The stream of this job's rows in a landing folder. ``options`` go to Spark's file source."""
+        return spark.readStream.load(landing, format=file_format, schema=self.schema, **options)
+
 
 def apply_batch(job: StreamJob, warehouse: Warehouse, batch: DataFrame, batch_id: int, query_id: str) -> None:
     """Fold in a micro-batch and commit its number with the result, unless it was committed before.
@@ -60,12 +64,6 @@ def start(job: StreamJob, warehouse: Warehouse, rows: DataFrame, interval: str |
     )
 
 
-def landed_rows(job: StreamJob, warehouse: Warehouse, landing: str, file_format: str = "parquet", **options) -> DataFrame:
-    """The stream of a job's rows in a landing folder. ``options`` go to Spark's file source."""
-    reader = warehouse.spark.readStream.schema(job.schema).options(recursiveFileLookup=True, **options)
-    return reader.format(file_format).load(landing)
-
-
 def backfill(job: StreamJob, warehouse: Warehouse, rows: DataFrame, deliveries: int = 3) -> None:
     """Feed a whole stored table to a job in several deliveries, stopping the stream after each and resuming it.
 
@@ -76,4 +74,5 @@ def backfill(job: StreamJob, warehouse: Warehouse, rows: DataFrame, deliveries:
     dealt.write.partitionBy("delivery").parquet(area / "waiting")
     for number, delivery in enumerate(area.glob("waiting/delivery=*")):
         area.move(delivery, f"landing/{number}")
-        start(job, warehouse, landed_rows(job, warehouse, area / "landing")).awaitTermination()
+        landed = job.landed_rows(warehouse.spark, area / "landing", recursiveFileLookup=True)
+        start(job, warehouse, landed).awaitTermination()
