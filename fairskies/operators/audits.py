@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairskies.datasets import FORECAST, Dataset
-from fairskies.operators.frames import stack_datasets
+from fairskies.operators.frames import stack_datasets, union_all
 from fairskies.operators.history import history, latest
 from fairskies.operators.quantiles import medians
+from fairskies.session import materialize
 
 # A sketch of 2**14 registers has a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
@@ -64,10 +65,9 @@ def estimated_growth(rows: Mapping[Dataset, DataFrame]) -> DataFrame:
 
 def timeless_key_impact(forecast: DataFrame) -> DataFrame:
     """Per city, the hours that the forecast history loses or doubles, and its median against the latest forecasts'."""
-    kept, newest = history(forecast, FORECAST), latest(forecast, FORECAST)
-    views = kept.selectExpr("city", "time", "1 AS in_history", "temperature_2m AS kept").unionByName(
-        newest.selectExpr("city", "time", "0 AS in_history", "temperature_2m AS newest"), allowMissingColumns=True
-    )
+    kept = history(forecast, FORECAST).selectExpr("city", "time", "1 AS in_history", "temperature_2m AS kept")
+    newest = latest(forecast, FORECAST).selectExpr("city", "time", "0 AS in_history", "temperature_2m AS newest")
+    views = materialize(union_all([kept, newest]))
     hours = (
         views.groupBy("city", "time")
         .agg(F.sum("in_history").alias("copies"))
@@ -79,7 +79,4 @@ def timeless_key_impact(forecast: DataFrame) -> DataFrame:
             F.expr("count_if(copies > 1) AS n_hours_doubled"),
         )
     )
-    # The latest view has one row per city and hour, so the calendar bounds the buffer of the built-in median.
-    return hours.join(medians(kept, ["city"], {"temperature_2m": "median_history"}), "city").join(
-        newest.groupBy("city").agg(F.median("temperature_2m").alias("median_latest")), "city"
-    )
+    return hours.join(medians(views, ["city"], {"kept": "median_history", "newest": "median_latest"}), "city")

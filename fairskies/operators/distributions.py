@@ -94,8 +94,8 @@ def density_curves(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]
             f"explode(sequence(0, {points - 1}, {_POINTS_PER_BLOCK})) AS block",
         )
         .selectExpr("*", "(minimum - value) / bandwidth + block * stride AS offset")
-        .groupBy(*group, *shape, "block")
-        .agg(F.expr(f"array({kernel_sums}) AS sums"))
+        .groupBy(*group, "block")
+        .agg(F.expr(f"array({kernel_sums}) AS sums"), *(F.max(name).alias(name) for name in shape))
         .selectExpr(*group, *shape, "block", "posexplode(sums) AS (point, kernel_sum)")
         .selectExpr(
             *group,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairskies.datasets import Dataset
-from fairskies.operators.frames import long_form, per_measure, with_null_columns
+from fairskies.operators.frames import long_form, per_measure, union_all, with_null_columns
 from fairskies.operators.ordering import first_rows
 from fairskies.operators.quantiles import QUARTILES, quantile, ranked_values
 
@@ -41,11 +41,10 @@ def describe(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> D
         .groupBy(*keys, "measure")
         .agg(*(quantile(probability).alias(name) for name, probability in QUARTILES.items()))
     )
-    return (
-        per_measure(rows, keys, measures, figures)
-        .join(quartiles, [*keys, "measure"], "left")
-        .select(*keys, "measure", "n_values", "mean", "std", "min", *QUARTILES, "max")
-    )
+    # A join would filter null keys on one side only, and Spark could then not share the work of producing the rows.
+    columns = ["n_values", "mean", "std", "min", *QUARTILES, "max"]
+    halves = union_all([per_measure(rows, keys, measures, figures), quartiles])
+    return halves.groupBy(*keys, "measure").agg(*(F.max(column).alias(column) for column in columns))
 
 
 def describe_approximately(rows: DataFrame, measures: Sequence[str], rank_error: float = 0.001) -> DataFrame:

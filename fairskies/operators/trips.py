@@ -5,22 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairskies.functions.clock import covers_whole_day
 from fairskies.operators.frames import lookup
-from fairskies.operators.history import keep_last
-from fairskies.operators.outlook import whole_days
+from fairskies.operators.history import newest_batch_per_city
 from fairskies.operators.places import OTHER_PLACE, PLACE, PlaceIndex
 from fairskies.session import materialize
 
 
 def wet_shares(forecast: DataFrame) -> DataFrame:
     """Per city, its place and the share of wet hours in its newest batch. Cities without rain values are left out."""
-    batches = (
-        forecast.select("city", "batch_seq", "time", *PLACE, "rain")
+    return (
+        newest_batch_per_city(forecast.select("city", "batch_seq", "time", *PLACE, "rain"))
         .distinct()
-        .groupBy("city", "batch_seq")
+        .groupBy("city")
         .agg(*(F.min_by(name, "time").alias(name) for name in PLACE), F.expr("avg(double(rain > 0)) AS wet_share"))
+        .where("wet_share IS NOT NULL")
     )
-    return keep_last(batches, ["city"], ["batch_seq"]).drop("batch_seq").where("wet_share IS NOT NULL")
 
 
 def _offers(cities: DataFrame) -> DataFrame:
@@ -56,14 +56,19 @@ def drier_neighbours(cities: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _stops(hours: DataFrame, first_day: date, n_days: int) -> DataFrame:
-    """Per city and fully forecast ``day`` of the trip, counted from 0: its place and its ``wet_hours``."""
-    ahead = hours.where(F.col("time") >= F.lit(first_day).cast("timestamp_ntz"))
-    places = ahead.groupBy("city").agg(*(F.max_by(name, "time").alias(name) for name in PLACE))
+    """Per city and fully forecast ``day`` of the trip, from 0: its ``wet_hours``, and the place of its last hour."""
+    last_place = F.max_by(F.struct(*PLACE), "day").over(Window.partitionBy("city"))
     return (
-        whole_days(ahead, ["city"], ["rain"], wet_hours=F.expr("int(count_if(rain > 0))"))
-        .withColumn("day", F.datediff("day", F.lit(first_day)))
-        .where(F.col("day") < n_days)
-        .join(places, "city")
+        hours.where(F.col("time") >= F.lit(first_day).cast("timestamp_ntz"))
+        .groupBy("city", F.datediff(F.col("time").cast("date"), F.lit(first_day)).alias("day"))
+        .agg(
+            *(F.max_by(name, "time").alias(name) for name in PLACE),
+            covers_whole_day(F.when(F.col("rain").isNotNull(), F.col("time"))).alias("whole"),
+            F.expr("int(count_if(rain > 0)) AS wet_hours"),
+        )
+        .withColumn("place", last_place)
+        .where(F.col("whole") & (F.col("day") < n_days))
+        .select("city", "day", "wet_hours", "place.*")
     )
 
 

@@ -4,17 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairskies.datasets import ARCHIVE, CURRENT, FORECAST, Dataset
+from fairskies.datasets import ARCHIVE, CURRENT, DATASETS, FORECAST, Dataset
 from fairskies.operators import attempts
-from fairskies.operators.frames import run_dates_of
+from fairskies.operators.frames import run_dates_of, union_all
 from fairskies.plans.extract import extract, extraction_report, record_attempts
 from fairskies.plans.fetch import extraction_tasks, fetch
-from fairskies.plans.tables import ATTEMPTS
+from fairskies.plans.tables import ATTEMPTS, RAW
 from fairskies.session import scratch_path
 from fairskies.sources.inputs import Inputs
 from fairskies.sources.provider import replaying_transport
+from fairskies.sources.raw_files import as_files
 from fairskies.sources.responses import ATTEMPT_KEY, parse_responses, read_landed_responses
-from fairskies.sources.warehouse import Warehouse
+from fairskies.sources.warehouse import Snapshot, Warehouse
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,13 @@ def _extracted(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFram
     return attempts.flatten(parsed, loaded, dataset).drop("attempt_id")
 
 
+def _raw_layer(spark: SparkSession, data_dir: str) -> Snapshot:
+    warehouse = Warehouse.scratch(spark)
+    with warehouse.transaction() as transaction:
+        extract(transaction, Inputs(spark, data_dir).responses())
+    return warehouse.snapshot()
+
+
 def plan_extraction_tasks(spark: SparkSession, data_dir: str, run_date: date = date(2024, 10, 27)) -> DataFrame:
     """Each listed city's task name and raw file paths for a run date, with a flag on names that clash."""
     return extraction_tasks(Inputs(spark, data_dir).city_list(), run_date)
@@ -59,6 +67,11 @@ def geocode_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.first_matches(_parsed(spark, data_dir))
 
 
+def ambiguous_geocodes(spark: SparkSession, data_dir: str, apart_km: float = 50.0) -> DataFrame:
+    """The cities whose weather may be a distant namesake's, because the geocoder's first candidate is always taken."""
+    return attempts.distant_namesakes(_parsed(spark, data_dir), apart_km)
+
+
 def flatten_archive_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per city, run date and past day, from the last sound attempt."""
     return _extracted(spark, data_dir, ARCHIVE)
@@ -87,7 +100,10 @@ def cities_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw layer from all responses, and report the attempts and rows per city and run date."""
-    warehouse = Warehouse.scratch(spark)
-    with warehouse.transaction() as transaction:
-        extract(transaction, Inputs(spark, data_dir).responses())
-    return extraction_report(warehouse.snapshot())
+    return extraction_report(_raw_layer(spark, data_dir))
+
+
+def render_raw_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw layer as the path and text of one CSV file per dataset, run date and city, for tools that expect them."""
+    snapshot = _raw_layer(spark, data_dir)
+    return union_all(as_files(snapshot.read(RAW[dataset]), dataset) for dataset in DATASETS)

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries on the provider's responses."""
 
-from fairskies.queries.common_sql import ATTEMPTS
+from fairskies.queries.common_sql import ATTEMPTS, DISTANCE_KM
 
 PLAN_EXTRACTION_TASKS = """
 SELECT city, 'extract_' || replace(lower(city), ' ', '_') AS task_id,
@@ -35,6 +35,16 @@ WHERE endpoint = 'geocoding' AND city IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY city, run_date ORDER BY attempt_id DESC) = 1
 """
 
+AMBIGUOUS_GEOCODES = f"""
+WITH candidates AS ({GEOCODE_CANDIDATES}),
+namesakes AS (
+    SELECT b.*, {DISTANCE_KM} AS km FROM candidates a JOIN candidates b USING (attempt_id, name)
+    WHERE a.pos = 0 AND a.latitude + a.longitude + b.latitude + b.longitude IS NOT NULL)
+SELECT city, count(DISTINCT attempt_id) AS n_responses, count(DISTINCT (latitude, longitude)) AS n_namesakes,
+    max(km) AS farthest_km
+FROM namesakes WHERE km > 50 AND city IS NOT NULL GROUP BY city
+"""
+
 FLATTEN_ARCHIVE_DAILY = f"WITH {ATTEMPTS} SELECT * EXCLUDE (is_last) FROM sound_archive WHERE is_last"
 
 FLATTEN_FORECAST_HOURLY = f"WITH {ATTEMPTS} SELECT * EXCLUDE (is_last) FROM sound_forecast WHERE is_last"

@@ -1,12 +1,12 @@
 """Queries that train a model, store it, and answer with what was stored."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairskies.datasets import ARCHIVE, FORECAST
-from fairskies.models import bias, similarity, wet_days
+from fairskies.datasets import ARCHIVE, FORECAST, FORECAST_DAYS
+from fairskies.models import bias, seasonal, similarity, wet_days
 from fairskies.models.climate_types import ClimateTypes, climate_features
 from fairskies.operators.history import latest
 from fairskies.plans import training
@@ -41,6 +41,15 @@ def seasonal_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(training.SEASONAL_CURVES)
 
 
+def expected_highs_beyond_forecast(spark: SparkSession, data_dir: str, n_days: int = 30) -> DataFrame:
+    """Each city's expected high by its yearly curve, on the travel dates that follow the newest run's forecast."""
+    newest_run = Inputs(spark, data_dir).rows(ARCHIVE).agg(F.max("run_date")).first()[0]
+    first_day = F.date_add(F.lit(newest_run), FORECAST_DAYS)
+    curves = seasonal_temperature_model(spark, data_dir)
+    visits = curves.select("city", F.explode(F.sequence(first_day, F.date_add(first_day, n_days - 1))).alias("date"))
+    return seasonal.expected_highs(curves, visits)
+
+
 def forecast_bias_correction(spark: SparkSession, data_dir: str, unsettled_days: int = 4) -> DataFrame:
     """Forecast highs corrected for the provider's systematic error.
 
@@ -59,9 +68,9 @@ def forecast_bias_correction(spark: SparkSession, data_dir: str, unsettled_days:
 
 def wet_day_probability(spark: SparkSession, data_dir: str, learn_before: date = date(2024, 1, 1)) -> DataFrame:
     """The chance that a day is wet, learned from the days before a date and given for every day from it on."""
-    pairs = wet_days.day_pairs(_days(spark, data_dir))
+    days = _days(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     with warehouse.transaction() as transaction:
-        training.train_wet_chances(transaction, pairs.where(F.col("date") < learn_before))
-    predicted = wet_days.predict_wet(warehouse.read(training.WET_CHANCES), pairs.where(F.col("date") >= learn_before))
-    return predicted.drop("state")
+        training.train_wet_chances(transaction, wet_days.day_pairs(days.where(F.col("date") < learn_before)))
+    later = wet_days.day_pairs(days.where(F.col("date") >= learn_before - timedelta(days=1)))
+    return wet_days.predict_wet(warehouse.read(training.WET_CHANCES), later).drop("state")

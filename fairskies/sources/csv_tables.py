@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairskies.datasets import COLUMN_TYPES
@@ -21,6 +21,11 @@ _DIALECT = {
 _NO_NULL_WORD = "\0"
 
 
+def csv_line(columns: Sequence[str]) -> Column:
+    """Some columns of a row as one line of CSV, written as in the exports."""
+    return F.to_csv(F.struct(*columns), _DIALECT)
+
+
 def write_export(rows: DataFrame, folder: str) -> None:
     """Write a table to a new folder. Every file has a header, and null is an empty field."""
     rows.write.options(**_DIALECT).csv(folder)

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairskies.datasets import COLUMN_TYPES, DATASETS, Dataset
+from fairskies.functions.names import raw_file_path
 from fairskies.functions.text import DATE, DECIMAL, INTEGER, csv_fields, matches, parse_as
+from fairskies.sources.csv_tables import csv_line
 from fairskies.sources.folders import Folder
 
 IGNORED = "ignored"
@@ -126,6 +128,19 @@ def read_rows(files: DataFrame, dataset: Dataset) -> DataFrame:
     return text.withColumns({name: parse_as(F.col(name), COLUMN_TYPES[name]) for name in dataset.columns})
 
 
+def as_files(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """The reverse of ``read_rows``: the ``path`` and ``content`` of one file per run date and city, in time order.
+
+    Args:
+        rows: Extracted rows. A file then holds one response's rows, which bounds its size.
+    """
+    line = F.struct(*dataset.times[:1], csv_line(dataset.columns).alias("text"))
+    lines = F.sort_array(F.collect_list(line))["text"]
+    content = F.concat_ws("\n", F.lit(",".join(dataset.columns)), lines, F.lit(""))
+    path = raw_file_path(dataset, F.col("run_date"), F.col("city"))
+    return rows.groupBy("run_date", "city").agg(content.alias("content")).select(path.alias("path"), "content")
+
+
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per dataset and header name: the narrowest type that fits all its values, and how many files lack it."""
     data_files = _split_files(route_files(files).where(F.col("kind") != IGNORED))
