@@ -140,7 +140,8 @@ def _folders(arguments: Arguments) -> None:
     if arguments.unused:
         lines = warehouse.unused_folders(arguments.keep_commits)
     else:
-        lines = [f"{name}\t{folder}" for name, folders in warehouse.snapshot().locations().items() for folder in folders]
+        locations = warehouse.snapshot().locations()
+        lines = [f"{name}\t{folder}" for name, folders in locations.items() for folder in folders]
     for line in lines:
         print(line)
 
@@ -181,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
     fetching = command("fetch", _fetch, stored, dated, landed)
     fetching.add_argument("--cities", required=True, help="a text file with one name per line")
-    fetching.add_argument("--tasks", type=int, default=8, help="tasks that call the provider, four calls at a time each")
+    fetching.add_argument("--tasks", type=int, default=8, help="calling tasks, each making four calls at a time")
     for endpoint in ENDPOINTS:
         fetching.add_argument(f"--{endpoint}-url", required=True)
 

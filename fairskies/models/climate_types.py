@@ -89,7 +89,7 @@ def _fill_empty_types(model: ClimateTypes, points: DataFrame, n_types: int) -> C
 
 
 def fit_types(features: DataFrame, n_types: int = 5) -> ClimateTypes:
-    """Learn ``n_types`` non-empty types, or one per distinct point if there are fewer. A constant feature is ignored."""
+    """Learn ``n_types`` non-empty types, or one per distinct point if fewer. A constant feature is ignored."""
     values = [F.round(name, _DECIMALS) for name in FEATURES]
     n_cities, means, deviations = features.agg(
         F.count("*"),

@@ -1,6 +1,6 @@
 """The city dimension, an insert-only map from exact names to ids, and the fact tables that use it.
 
-The dimension grows with the number of cities, so joins to it carry no broadcast hint: Spark broadcasts it while its
+The dimension grows with the number of cities, so these joins carry no broadcast hint: Spark broadcasts it while its
 measured size allows, and otherwise shuffles and splits the partition of a hot city.
 """
 

@@ -78,7 +78,9 @@ class PlaceIndex:
         """One row per place and ``node`` that holds it, with the node's ``parent`` and the place's values."""
         places = self._places if values is None else self._places.join(values, PLACE)
         steps = places.selectExpr("*", "explode(sequence(1, size(path) - 1)) AS step")
-        return steps.selectExpr("*", "path[step - 1] AS parent", "path[step] AS node", "step = size(path) - 1 AS single")
+        return steps.selectExpr(
+            "*", "path[step - 1] AS parent", "path[step] AS node", "step = size(path) - 1 AS single"
+        )
 
     @staticmethod
     def _nodes(memberships: DataFrame, *figures: Column) -> DataFrame:

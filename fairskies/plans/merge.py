@@ -1,7 +1,7 @@
 """Merging: fold batches of rows into the stored histories, keeping the last copy of every reading."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 
 from fairskies.datasets import ARCHIVE, DATASETS, FORECAST, Dataset
 from fairskies.operators.frames import union_all
-from fairskies.operators.history import history, latest, latest_with_origin, newest_batch_per_city, stamped
+from fairskies.operators.history import (
+    Reduction,
+    fold_in,
+    history,
+    latest,
+    latest_with_origin,
+    newest_batch_per_city,
+    stamped,
+)
 from fairskies.plans.tables import HISTORY, LATEST_ARCHIVE, LATEST_FORECAST, RAW
 from fairskies.session import in_parallel
 from fairskies.sources.inputs import nan_to_null
 from fairskies.sources.raw_files import batch_completeness, files_of_date, read_rows
-from fairskies.sources.warehouse import Snapshot, Transaction, Warehouse
+from fairskies.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -32,12 +40,21 @@ class IncompleteBatch(Exception):
         self.status = status
 
 
+def upsert(transaction: Transaction, table: Table, batch: DataFrame, keys: Sequence[str], reduce: Reduction) -> None:
+    """Fold a batch into a table of one row per key. Partitions that it does not touch are neither read nor written."""
+    if not transaction.has(table):
+        transaction.replace(table, reduce(batch))
+    elif touched := transaction.partitions_of(table, batch):
+        merged = fold_in(transaction.read(table, touched), batch, sum(touched.values()), keys, reduce)
+        transaction.replace(table, merged, touched)
+
+
 def merge_rows(transaction: Transaction, rows: Mapping[Dataset, DataFrame]) -> None:
     """Merge rows that already carry their ``batch_seq``. A history that does not exist yet starts empty."""
 
     def merge_one(dataset: Dataset) -> None:
         batch = nan_to_null(rows[dataset].selectExpr(*dataset.stored_columns), dataset)
-        transaction.merge(HISTORY[dataset], batch, partial(history, dataset=dataset))
+        upsert(transaction, HISTORY[dataset], batch, dataset.history_key, partial(history, dataset=dataset))
 
     in_parallel(transaction.spark, [partial(merge_one, dataset) for dataset in rows])
     transaction.notes.pop(_NEWEST_BATCH, None)
@@ -107,10 +124,11 @@ def merge_all_files(warehouse: Warehouse, files: DataFrame) -> dict[date, str]:
 
 def upsert_forecast_hours(transaction: Transaction, forecast: DataFrame) -> None:
     """Keep exactly one forecast per city and hour: a batch replaces the hours that it covers, unless it is older."""
-    transaction.merge(LATEST_FORECAST, nan_to_null(forecast, FORECAST), partial(latest, dataset=FORECAST))
+    batch = nan_to_null(forecast, FORECAST)
+    upsert(transaction, LATEST_FORECAST, batch, FORECAST.slot_key, partial(latest, dataset=FORECAST))
 
 
 def upsert_archive_days(transaction: Transaction, archive: DataFrame) -> None:
     """Keep exactly one archive row per city and day, and remember the batch that first delivered the day."""
     batch = nan_to_null(archive, ARCHIVE).withColumn("first_batch_seq", F.col("batch_seq"))
-    transaction.merge(LATEST_ARCHIVE, batch, partial(latest_with_origin, dataset=ARCHIVE))
+    upsert(transaction, LATEST_ARCHIVE, batch, ARCHIVE.slot_key, partial(latest_with_origin, dataset=ARCHIVE))

@@ -28,4 +28,4 @@ def validate(transaction: Transaction, rows: Mapping[Dataset, DataFrame]) -> Non
 
 def quarantine_report(snapshot: Snapshot) -> DataFrame:
     """One row per distinct quarantined reading and rule that it breaks."""
-    return stack_datasets({dataset: findings(rows, dataset) for dataset, rows in snapshot.read_each(QUARANTINE).items()})
+    return stack_datasets({dataset: findings(snapshot.read(QUARANTINE[dataset]), dataset) for dataset in DATASETS})

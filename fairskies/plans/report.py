@@ -54,11 +54,15 @@ def write_report(
     cities = transaction.stage(first_cities(archive, n_cities))
     plotted_rows = transaction.stage(with_null_columns(archive, measures).join(cities, "city", "left_semi"))
     sections = {
-        SHAPES: shapes(histories),
-        PREVIEWS: previews(histories),
-        STATISTICS: statistics(histories),
-        PLOTS: measure_availability(plotted_rows.select(archive.columns), cities, measures),
-        HISTOGRAMS: histograms(plotted_rows, ["city"], measures),
-        DENSITIES: density_curves(plotted_rows, ["city"], measures),
+        STATISTICS: partial(statistics, histories),
+        SHAPES: partial(shapes, histories),
+        PREVIEWS: partial(previews, histories),
+        PLOTS: partial(measure_availability, plotted_rows.select(archive.columns), cities, measures),
+        HISTOGRAMS: partial(histograms, plotted_rows, ["city"], measures),
+        DENSITIES: partial(density_curves, plotted_rows, ["city"], measures),
     }
-    in_parallel(transaction.spark, [partial(transaction.replace, table, rows) for table, rows in sections.items()])
+
+    def write(table: Table) -> None:
+        transaction.replace(table, sections[table]())
+
+    in_parallel(transaction.spark, [partial(write, table) for table in sections])

@@ -3,7 +3,7 @@
 The result always equals a full rebuild, but only partitions whose history changed since the last build are redone.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,9 @@ from fairskies.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 # The note that holds the commit up to which the star reflects the histories.
 _STAR_BUILT = "star_built"
 
+# The largest stored dimension that is broadcast: about a million cities.
+SMALL_DIMENSION_BYTES = 16 * 2**20
+
 
 def adopt_dimension(transaction: Transaction, dimension: DataFrame) -> None:
     """Start from an existing dimension, so that its ids stay valid.
@@ -49,11 +52,18 @@ def extend_dimension(transaction: Transaction, archive: DataFrame) -> None:
         transaction.replace(DIMENSION, extended(dimension, unknown))
 
 
-def write_facts(
-    transaction: Transaction, history: DataFrame, dataset: Dataset, partitions: Iterable | None = None
-) -> None:
-    """Replace a fact table, or the given partitions of it, by history rows under the stored dimension's ids."""
-    transaction.replace(FACTS[dataset], with_city_id(history, transaction.read(DIMENSION)), partitions)
+def write_facts(transaction: Transaction, history: DataFrame, dataset: Dataset) -> None:
+    """Replace a fact table by the rows of any history, under the stored dimension's ids."""
+    transaction.replace(FACTS[dataset], with_city_id(history, transaction.read(DIMENSION)))
+
+
+def _rebuild_facts(transaction: Transaction, dataset: Dataset, partitions: list[str]) -> None:
+    """Rebuild some partitions of a fact table from the stored history. With a small dimension, nothing is shuffled."""
+    dimension = transaction.read(DIMENSION)
+    is_small = transaction.size(DIMENSION) <= SMALL_DIMENSION_BYTES
+    history = transaction.read(HISTORY[dataset], partitions)
+    facts = with_city_id(history, F.broadcast(dimension) if is_small else dimension)
+    transaction.replace(FACTS[dataset], facts, partitions, arranged=is_small)
 
 
 def upsert_mart(transaction: Transaction, forecast_history: DataFrame) -> None:
@@ -91,10 +101,9 @@ def refresh_star(transaction: Transaction) -> None:
     for dataset in (FORECAST, CURRENT):
         stale[dataset] = _changed_since(transaction, HISTORY[dataset], 0 if has_new_ids else built)
 
-    rows = {dataset: transaction.read(HISTORY[dataset], stale[dataset]) for dataset in DATASETS if stale[dataset]}
-    rebuilds = [partial(write_facts, transaction, rows[dataset], dataset, stale[dataset]) for dataset in rows]
-    if FORECAST in rows:
-        rebuilds.append(partial(upsert_mart, transaction, rows[FORECAST]))
+    rebuilds = [partial(_rebuild_facts, transaction, dataset, stale[dataset]) for dataset in DATASETS if stale[dataset]]
+    if stale[FORECAST]:
+        rebuilds.append(partial(upsert_mart, transaction, transaction.read(HISTORY[FORECAST], stale[FORECAST])))
     if rebuilds:
         in_parallel(transaction.spark, rebuilds)
         transaction.notes[_STAR_BUILT] = transaction.version

@@ -13,7 +13,8 @@ pleasant_months AS (
 MONTHLY_CLIMATE_NORMALS = f"""
 WITH {READINGS}
 SELECT city, month(date)::INTEGER AS month, count(*)::INTEGER AS n_days,
-    round(avg(temperature_2m_min), 9) AS mean_temperature_min, round(avg(temperature_2m_max), 9) AS mean_temperature_max,
+    round(avg(temperature_2m_min), 9) AS mean_temperature_min,
+    round(avg(temperature_2m_max), 9) AS mean_temperature_max,
     round(avg(rain_sum), 9) AS mean_rain, round(avg(snowfall_sum), 9) AS mean_snowfall,
     round(avg((rain_sum >= 1)::DOUBLE), 9) AS wet_share,
     round(avg((epoch(sunset) - epoch(sunrise)) / 3600), 9) AS mean_daylight_hours
@@ -51,7 +52,8 @@ FROM levels a LEFT JOIN levels b
 ROLLING_WEATHER_TREND = f"""
 WITH {READINGS}
 SELECT city, date,
-    round(avg(temperature_2m_max) OVER short, 9) AS mean_max_7d, round(avg(temperature_2m_max) OVER long, 9) AS mean_max_30d,
+    round(avg(temperature_2m_max) OVER short, 9) AS mean_max_7d,
+    round(avg(temperature_2m_max) OVER long, 9) AS mean_max_30d,
     round(sum(rain_sum) OVER short, 9) AS rain_7d, round(sum(rain_sum) OVER long, 9) AS rain_30d,
     (count(*) OVER long)::INTEGER AS n_days_30d
 FROM latest_days
@@ -64,7 +66,8 @@ WITH {READINGS},
 dry AS (
     SELECT city, date, date - row_number() OVER (PARTITION BY city ORDER BY date)::INTEGER AS run
     FROM latest_days WHERE rain_sum = 0 AND snowfall_sum = 0),
-spells AS (SELECT city, min(date) AS spell_start, max(date) AS spell_end, count(*) AS n_days FROM dry GROUP BY city, run)
+spells AS (
+    SELECT city, min(date) AS spell_start, max(date) AS spell_end, count(*) AS n_days FROM dry GROUP BY city, run)
 SELECT city, spell_start, spell_end, coalesce(n_days, 0)::INTEGER AS n_days,
     (count(*) FILTER (spells.n_days >= 7) OVER (PARTITION BY city))::INTEGER AS n_week_spells
 FROM (SELECT DISTINCT city FROM raw_archive) LEFT JOIN spells USING (city)

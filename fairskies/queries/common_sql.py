@@ -144,7 +144,8 @@ split_lines AS (
                            ELSE field END) AS fields
     FROM text_lines WHERE regexp_matches(line, '\S')),
 header_names AS (
-    SELECT path, dataset, unnest(fields) AS name, generate_subscripts(fields, 1) AS place FROM split_lines WHERE number = 1),
+    SELECT path, dataset, unnest(fields) AS name, generate_subscripts(fields, 1) AS place
+    FROM split_lines WHERE number = 1),
 named_fields AS (
     SELECT path, dataset, run_date, number, name, nullif(fields[place], '') AS text,
         nullif(try_cast(text AS DOUBLE), 'NaN') AS amount,

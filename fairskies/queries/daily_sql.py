@@ -19,7 +19,8 @@ SELECT city_id, city, {MEDIANS} FROM readings JOIN members USING (city) GROUP BY
 DAILY_RUN_RESTART = f"""
 WITH {ATTEMPTS},
 first_seen AS (
-    SELECT 'archive' AS dataset, city, min(run_date) AS since FROM sound_archive WHERE is_last GROUP BY {ARCHIVE_COLUMNS}
+    SELECT 'archive' AS dataset, city, min(run_date) AS since
+    FROM sound_archive WHERE is_last GROUP BY {ARCHIVE_COLUMNS}
     UNION ALL SELECT 'forecast', city, min(run_date) FROM sound_forecast WHERE is_last GROUP BY {FORECAST_KEY}
     UNION ALL SELECT 'current', city, min(run_date) FROM sound_current WHERE is_last GROUP BY {CURRENT_COLUMNS}),
 members AS (

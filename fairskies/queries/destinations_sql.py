@@ -35,8 +35,10 @@ competitors AS (
 FROM competitors a WHERE NOT EXISTS (
     FROM competitors b
     WHERE b.day = a.day
-        AND b.temperature_gap <= a.temperature_gap AND b.rain_sum <= a.rain_sum AND b.mean_cloud_cover <= a.mean_cloud_cover
-        AND (b.temperature_gap < a.temperature_gap OR b.rain_sum < a.rain_sum OR b.mean_cloud_cover < a.mean_cloud_cover))
+        AND b.temperature_gap <= a.temperature_gap AND b.rain_sum <= a.rain_sum
+        AND b.mean_cloud_cover <= a.mean_cloud_cover
+        AND (b.temperature_gap < a.temperature_gap OR b.rain_sum < a.rain_sum
+            OR b.mean_cloud_cover < a.mean_cloud_cover))
 """
 
 DAILY_FORECAST_OUTLOOK = f"""
@@ -55,7 +57,8 @@ highs AS (
 SELECT highs.city, day, forecast_max, count(temperature_2m_max)::INTEGER AS n_baseline,
     round(avg(temperature_2m_max), 9) AS normal_max, round(forecast_max - avg(temperature_2m_max), 9) AS anomaly,
     avg((temperature_2m_max < forecast_max)::DOUBLE) AS share_cooler
-FROM highs LEFT JOIN latest_days ON latest_days.city = highs.city AND month(date) = month(day) AND year(date) < year(day)
+FROM highs LEFT JOIN latest_days
+    ON latest_days.city = highs.city AND month(date) = month(day) AND year(date) < year(day)
 GROUP BY highs.city, day, forecast_max
 """
 
@@ -67,7 +70,8 @@ cities AS (
         avg((rain > 0)::DOUBLE) AS wet_share
     FROM newest GROUP BY city HAVING count(rain) > 0),
 pairs AS (
-    SELECT a.city, b.city AS other, round({DISTANCE_KM}, 6) AS km, b.wet_share AS share, b.wet_share < a.wet_share AS drier
+    SELECT a.city, b.city AS other, round({DISTANCE_KM}, 6) AS km,
+        b.wet_share AS share, b.wet_share < a.wet_share AS drier
     FROM cities a JOIN cities b ON a.city != b.city AND round({DISTANCE_KM}, 6) <= 50),
 answers AS (FROM pairs WHERE drier QUALIFY row_number() OVER (PARTITION BY city ORDER BY km, other) = 1)
 SELECT city, wet_share, (SELECT count(*) FROM pairs WHERE pairs.city = cities.city) AS n_nearby,

@@ -65,7 +65,8 @@ written AS (
 guessed AS (
     SELECT *, to_timestamp(epoch(timezone(iana_name, source_time - INTERVAL 1 DAY)) + 86400) AS early FROM written)
 SELECT attempt_id, city, pos, source_timezone, source_time, timezone('Europe/Moscow',
-    CASE WHEN timezone(iana_name, early) = source_time THEN early ELSE timezone(iana_name, source_time) END) AS report_time
+    CASE WHEN timezone(iana_name, early) = source_time THEN early
+         ELSE timezone(iana_name, source_time) END) AS report_time
 FROM guessed
 """
 
@@ -87,8 +88,11 @@ tried AS (
         max(attempt_id) FILTER (reason IS NULL) AS attempt_id
     FROM attempts WHERE city IS NOT NULL GROUP BY city, run_date)
 SELECT *,
-    (SELECT count(*) FROM sound_archive WHERE is_last AND city = tried.city AND run_date = tried.run_date) AS n_archive,
-    (SELECT count(*) FROM sound_forecast WHERE is_last AND city = tried.city AND run_date = tried.run_date) AS n_forecast,
-    (SELECT count(*) FROM sound_current WHERE is_last AND city = tried.city AND run_date = tried.run_date) AS n_current
+    (SELECT count(*) FROM sound_archive
+     WHERE is_last AND city = tried.city AND run_date = tried.run_date) AS n_archive,
+    (SELECT count(*) FROM sound_forecast
+     WHERE is_last AND city = tried.city AND run_date = tried.run_date) AS n_forecast,
+    (SELECT count(*) FROM sound_current
+     WHERE is_last AND city = tried.city AND run_date = tried.run_date) AS n_current
 FROM tried
 """

@@ -15,7 +15,8 @@ MERGE_CURRENT_HISTORY = f"WITH {READINGS} FROM current_history"
 REMERGE_OLD_RUN_DATE = f"""
 WITH {READINGS},
 marked AS (
-    SELECT *, run_date = min(run_date) OVER () AND batch_seq = max(batch_seq) OVER (PARTITION BY city, run_date) AS again
+    SELECT *,
+        run_date = min(run_date) OVER () AND batch_seq = max(batch_seq) OVER (PARTITION BY city, run_date) AS again
     FROM forecast_rows)
 SELECT * EXCLUDE (batch_seq, again) FROM marked
 QUALIFY row_number() OVER (PARTITION BY {FORECAST_KEY} ORDER BY again DESC, batch_seq DESC, time DESC) = 1
@@ -26,5 +27,6 @@ UPSERT_LATEST_FORECAST = f"WITH {READINGS} FROM latest_hours"
 UPSERT_LATEST_ARCHIVE = f"""
 WITH {READINGS}
 SELECT latest_days.*, first_batch_seq
-FROM latest_days JOIN (SELECT city, date, min(batch_seq) AS first_batch_seq FROM raw_archive GROUP BY ALL) USING (city, date)
+FROM latest_days
+JOIN (SELECT city, date, min(batch_seq) AS first_batch_seq FROM raw_archive GROUP BY ALL) USING (city, date)
 """

@@ -31,7 +31,8 @@ totals AS (SELECT dataset, count(*) AS n_all FROM data_files GROUP BY ALL),
 contents AS (
     SELECT dataset, name, count(value) AS n_values, count(*) - count(value) AS n_missing,
         CASE WHEN bool_and(regexp_full_match(value, '[+-]?[0-9]+')) THEN 'integer'
-             WHEN bool_and(regexp_full_match(value, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'
+             WHEN bool_and(regexp_full_match(value, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+                THEN 'double'
              WHEN count(value) > 0 THEN 'string' END AS inferred_type
     FROM (SELECT dataset, name, nullif(text, 'n/a') AS value FROM named_fields) GROUP BY dataset, name)
 SELECT dataset, name AS column_name, inferred_type, n_files, n_all - n_files AS n_files_without,

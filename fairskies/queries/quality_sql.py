@@ -54,7 +54,8 @@ WITH {_ALL_ROWS},
 numbered AS (
     SELECT *, row_number() OVER (reading ORDER BY batch_seq, time) AS nth, count(*) OVER reading AS copies
     FROM all_rows
-    WINDOW reading AS (PARTITION BY dataset, {ARCHIVE_COLUMNS}, weather_code, rain, temperature_2m, snowfall, cloud_cover))
+    WINDOW reading AS (
+        PARTITION BY dataset, {ARCHIVE_COLUMNS}, weather_code, rain, temperature_2m, snowfall, cloud_cover))
 SELECT dataset, run_date, count(*) AS n_rows, count(DISTINCT batch_seq) AS n_batches, count(DISTINCT city) AS n_cities,
     count(*) FILTER (nth = 1) AS n_new, count(*) FILTER (nth = copies) AS n_kept
 FROM numbered GROUP BY dataset, run_date
@@ -63,7 +64,8 @@ FROM numbered GROUP BY dataset, run_date
 FORECAST_DEDUP_IMPACT = f"""
 WITH {READINGS},
 copies AS (SELECT city, time, count(*) AS n FROM forecast_history GROUP BY ALL),
-kept AS (SELECT city, count(*) AS n_history, median(temperature_2m) AS median_history FROM forecast_history GROUP BY city)
+kept AS (
+    SELECT city, count(*) AS n_history, median(temperature_2m) AS median_history FROM forecast_history GROUP BY city)
 SELECT city, count(*) AS n_hours, n_history, count(*) - count(n) AS n_hours_lost,
     count(*) FILTER (n > 1) AS n_hours_doubled, median_history, median(temperature_2m) AS median_latest
 FROM latest_hours LEFT JOIN copies USING (city, time) JOIN kept USING (city) GROUP BY ALL
@@ -84,8 +86,10 @@ GROUP BY city, run
 
 ARCHIVE_REVISIONS = f"""
 WITH {READINGS},
-delivered AS (SELECT DISTINCT *, [rain_sum, snowfall_sum, temperature_2m_min, temperature_2m_max] AS reading FROM archive_rows),
-changed AS (FROM delivered QUALIFY reading IS DISTINCT FROM lag(reading) OVER (PARTITION BY city, date ORDER BY batch_seq))
+delivered AS (
+    SELECT DISTINCT *, [rain_sum, snowfall_sum, temperature_2m_min, temperature_2m_max] AS reading FROM archive_rows),
+changed AS (
+    FROM delivered QUALIFY reading IS DISTINCT FROM lag(reading) OVER (PARTITION BY city, date ORDER BY batch_seq))
 SELECT city, date, (row_number() OVER versions)::INTEGER AS version,
     rain_sum, snowfall_sum, temperature_2m_min, temperature_2m_max,
     batch_seq AS from_batch_seq, lead(batch_seq) OVER versions AS to_batch_seq

@@ -40,7 +40,8 @@ readings AS (
     SELECT {FORECAST_KEY}, min(run_date) < (SELECT max(run_date) FROM raw_forecast) AS is_old,
         max(run_date) = (SELECT max(run_date) FROM raw_forecast) AS is_touched
     FROM forecast_rows SEMI JOIN dimension USING (city) GROUP BY {FORECAST_KEY})
-SELECT city, CASE WHEN bool_or(is_old) THEN 'update' ELSE 'insert' END AS action, count(*) FILTER (NOT is_old) AS n_added,
+SELECT city, CASE WHEN bool_or(is_old) THEN 'update' ELSE 'insert' END AS action,
+    count(*) FILTER (NOT is_old) AS n_added,
     median(temperature_2m) FILTER (is_old) AS old_median_temperature, {MEDIANS}
 FROM readings GROUP BY city HAVING bool_or(is_touched)
 """

@@ -49,7 +49,9 @@ WINDOW newest_first AS (PARTITION BY city ORDER BY batch_seq DESC) QUALIFY row_n
 
 STREAM_RAIN_ALERTS = f"""
 WITH {READINGS},
-wet AS (SELECT *, time - to_hours(row_number() OVER (PARTITION BY city ORDER BY time)) AS run FROM latest_hours WHERE rain > 0)
+wet AS (
+    SELECT *, time - to_hours(row_number() OVER (PARTITION BY city ORDER BY time)) AS run
+    FROM latest_hours WHERE rain > 0)
 SELECT city, min(time) AS first_hour, max(time) AS last_hour, count(*)::INTEGER AS n_hours, sum(rain) AS total_rain
 FROM wet GROUP BY city, run HAVING count(*) >= 6
 """

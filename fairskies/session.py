@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a join's hot partition even where that costs a further shuffle: one city can hold a third of the rows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings compress to a few bytes a row, so a megabyte is already enough work to share among tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A response that repeats a JSON key is still valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Every run date and micro-batch needs the same few hundred generated classes; the default cache holds 100.

@@ -49,6 +49,10 @@ class Folder:
         found = self._file_system.globStatus(self._at(pattern))
         return found[-1].getPath().getName() if found else None
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._file_system.getContentSummary(self._at(".")).getLength()
+
     def read_text(self, relative: str) -> str:
         """The text of a small file."""
         stream = self._file_system.open(self._at(relative))

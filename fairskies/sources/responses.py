@@ -169,6 +169,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         for name in ENDPOINTS
         if _sections_of(name)
     }
+    values = [f"if({name}.intact, {name}.body.{key}, NULL) AS {key}" for name in ENDPOINTS for key in _BODY_TYPES[name]]
     return (
         responses.selectExpr(*ATTEMPT_KEY, "endpoint", f"{_FRAMED_BODY} AS framed")
         .selectExpr("*", *(f"{_typed_body(name)} AS {name}" for name in ENDPOINTS))
@@ -179,6 +180,6 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             "endpoint",
             f"{_by_endpoint(response_fault)} AS response_fault",
             f"{_by_endpoint(content_fault)} AS content_fault",
-            *(f"if({name}.intact, {name}.body.{key}, NULL) AS {key}" for name in ENDPOINTS for key in _BODY_TYPES[name]),
+            *values,
         )
     )

@@ -132,9 +132,13 @@ class Snapshot:
         """Several whole tables, such as one per dataset, under the same keys."""
         return {key: self.read(table) for key, table in tables.items()}
 
-    def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
-        """The partitions of the table in which the rows belong: at most one per bucket or calendar day."""
-        return sorted(label for (label,) in rows.select(self._partition_label(table)).distinct().collect())
+    def size(self, table: Table) -> int:
+        """The bytes that the table takes in storage."""
+        return sum(Folder(self.spark, folder).size() for folder in self.folders(table))
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        """The partitions of the table in which rows belong, with how many each: one entry per bucket, month or day."""
+        return dict(rows.groupBy(self._partition_label(table)).count().collect())
 
 
 class Transaction(Snapshot):
@@ -148,9 +152,15 @@ class Transaction(Snapshot):
         """Compute an intermediate result once. It can be read until the transaction ends."""
         return materialize(rows, self._workspace.path)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable | None = None) -> None:
-        """Make ``rows`` the content of the table, or of the given partitions of it."""
-        written = self._write(table, rows)
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Iterable | None = None, arranged: bool = False
+    ) -> None:
+        """Make ``rows`` the content of the table, or of the given partitions of it.
+
+        Args:
+            arranged: The rows come, without a shuffle, from a table that is partitioned alike, so they need none now.
+        """
+        written = self._write(table, rows, arranged)
         stored = self._partitions(table)
         replaced = stored.keys() if partitions is None else set(map(str, partitions))
         kept = {label: partition for label, partition in stored.items() if label not in replaced}
@@ -162,29 +172,13 @@ class Transaction(Snapshot):
         self._add_folders(table, self._partitions(table), written)
         return self._read_folders(table, [self._warehouse.root / folder for folder in written.values()])
 
-    def merge(
-        self,
-        table: Table,
-        batch: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame],
-        partitions: Iterable | None = None,
-    ) -> None:
-        """Replace the partitions that a batch touches by ``reduce`` of their rows and the batch's.
-
-        The others are neither read nor written. A caller that knows the ``partitions`` saves a pass over the batch.
-        """
-        if partitions is None and table.partitioning and self.has(table):
-            partitions = self.partitions_of(table, batch)
-        if partitions != []:
-            self.replace(table, reduce(self.read(table, partitions).unionByName(batch)), partitions)
-
     def _add_folders(self, table: Table, partitions: dict[str, dict], written: dict[str, str]) -> None:
         for label, folder in written.items():
             earlier = partitions[label]["folders"] if label in partitions else []
             partitions[label] = {"version": self.version, "folders": [*earlier, folder]}
         self._manifest["tables"][table.name] = partitions
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> dict[str, str]:
         """Write rows to a new folder and return the folder of each partition that received any."""
         self._warehouse.before_write(table)
         root = self._warehouse.root
@@ -198,7 +192,7 @@ class Transaction(Snapshot):
 
         label = table.partitioning.name
         labelled = rows.withColumn(label, self._partition_label(table)).selectExpr(label, *table.columns)
-        if not table.partitioning.few_per_write:
+        if not (arranged or table.partitioning.few_per_write):
             # Ranges give each task few partitions and an equal share of rows. The hash divides even a single hot city.
             labelled = labelled.repartitionByRange(label, *table.sort_by, F.expr(f"hash({', '.join(table.columns)})"))
         labelled.sortWithinPartitions(label, *table.sort_by).write.partitionBy(label).parquet(root / folder)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairskies.datasets import DATASETS
+from fairskies.datasets import DATASETS, Dataset
 from fairskies.operators.attempts import attempt_status, flatten
 from fairskies.plans.extract import record_attempts
 from fairskies.plans.merge import merge_rows
@@ -51,10 +51,13 @@ def merge_responses(transaction: Transaction, responses: DataFrame) -> None:
         waiting = parsed.join(complete, list(ATTEMPT_KEY), "left_anti").dropDuplicates(_RESPONSE_KEY)
         transaction.replace(WAITING_RESPONSES, waiting, run_dates)
 
+    def sound_rows(dataset: Dataset) -> DataFrame:
+        rows = flatten(parsed, statuses.where("ok"), dataset)
+        return transaction.stage(rows.withColumnRenamed("attempt_id", "batch_seq"))
+
     def merge_sound() -> None:
-        sound = statuses.where("ok")
-        rows = {d: flatten(parsed, sound, d).withColumnRenamed("attempt_id", "batch_seq") for d in DATASETS}
-        merge_rows(transaction, rows)
+        batches = in_parallel(transaction.spark, [partial(sound_rows, dataset) for dataset in DATASETS])
+        merge_rows(transaction, dict(zip(DATASETS, batches)))
         refresh_star(transaction)
 
     record = partial(record_attempts, transaction, statuses, run_dates)

@@ -26,9 +26,9 @@ PLACES = {
     "Port Velmarou": (10.0, 20.0),
     "port_velmarou": (10.0, 20.0),
     ' Quay, "Old" ': (10.2, 20.1),
-    "Café": (-16.8, 179.95),
+    "Cafe\N{COMBINING ACUTE ACCENT}": (-16.8, 179.95),
     "Café": (-16.8, -179.95),
-    "Ａ Wide": (89.9, 0.0),
+    "\uff21 Wide": (89.9, 0.0),
     "\U00010400 Far": (89.9, 180.0),
     "#Back\\slash": (0.0, 0.0),
     "Constant": (45.0, 7.0),

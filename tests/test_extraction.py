@@ -131,7 +131,8 @@ def test_http_call_encodes_parameters_and_returns_error_statuses(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     # The address is made up.
     call = http_call({"geocoding": "https://weather.example/search"})
-    assert call("geocoding", {"name": "Île & Co"}, 10) == (503, "https://weather.example/search?name=%C3%8Ele+%26+Co 10")
+    answer = call("geocoding", {"name": "Île & Co"}, 10)
+    assert answer == (503, "https://weather.example/search?name=%C3%8Ele+%26+Co 10")
 
 
 def test_replayed_attempts_end_as_the_last_recorded_ones_did(spark, sample_dir):

@@ -12,7 +12,7 @@ from fairskies.plans.export import EXPORTS, STAR
 from fairskies.plans.quarantine import CLEAN, QUARANTINE, validate
 from fairskies.plans.tables import ATTEMPTS, HISTORY, MART
 from fairskies.sources.inputs import Inputs
-from fairskies.sources.responses import land_responses
+from fairskies.sources.responses import ENDPOINTS, land_responses
 from fairskies.sources.warehouse import Warehouse
 from fairskies.streaming.files import LOAD_LOG
 from fairskies.streaming.responses import HEALTH
@@ -100,7 +100,7 @@ def test_streams_can_watch_real_folders_from_the_command_line(spark, warehouse,
     cli.main(["stream", "file_ingest", "--root", warehouse.root.path, "--landing", str(tmp_path)])
     cli.main(["stream", "endpoint_health", "--root", warehouse.root.path, "--landing", str(tmp_path / "responses")])
     assert values(warehouse.read(LOAD_LOG)) == [(str(file.relative_to(tmp_path)), "current", DAY, 1, 1)]
-    assert values(warehouse.read(HEALTH), "endpoint", "n_responses") == [("archive", 1), ("forecast", 1), ("geocoding", 1)]
+    assert dict(values(warehouse.read(HEALTH), "endpoint", "n_responses")) == dict.fromkeys(ENDPOINTS, 1)
 
 
 def test_a_query_can_be_saved_from_the_command_line(spark, awkward_dir, tmp_path):

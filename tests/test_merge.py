@@ -68,7 +68,7 @@ def test_a_folder_is_refused_until_it_is_complete_and_then_merged_by_header(spar
     with pytest.raises(IncompleteBatch, match="missing_folder"):
         merge()
     land(f"raw/archive/{DAY}/archive_meteo_New Town.csv", "city,date\n")
-    land(f"raw/forecast/{DAY}/forecast_meteo_New Town.csv", "﻿weather_code,city\n3.0,New Town\n")
+    land(f"raw/forecast/{DAY}/forecast_meteo_New Town.csv", "\N{BYTE ORDER MARK}weather_code,city\n3.0,New Town\n")
     land(f"raw/forecast/{DAY}/notes.txt", "not data")
     with pytest.raises(IncompleteBatch, match="missing_dataset"):
         merge()

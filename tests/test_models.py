@@ -11,6 +11,7 @@ from fairskies.models import bias, seasonal, wet_days
 from fairskies.models.climate_types import FEATURES, fit_types
 from fairskies.models.similarity import climate_profiles, most_similar
 from fairskies.operators.history import latest
+from fairskies.plans.training import SEASONAL_CURVES
 from fairskies.queries import learning
 from fairskies.sources.inputs import Inputs
 from tests import awkward_tables
@@ -48,11 +49,13 @@ def test_similar_cities_are_exact_while_they_fit_one_cell(spark, sample_dir):
 def test_similar_cities_stay_accurate_when_divided_into_cells(spark, n_copies):
     chance, size = np.random.default_rng(5), 4000
     season = np.cos(np.arange(12) * np.pi / 6)
-    highs = chance.normal(18, 8, (size, 1)) + chance.normal(0, 8, (size, 1)) * season + chance.normal(0, 0.7, (size, 12))
+    highs = chance.normal(18, 8, (size, 1)) + chance.normal(0, 8, (size, 1)) * season
+    highs += chance.normal(0, 0.7, (size, 12))
     points = np.hstack([highs, chance.gamma(2, 1, (size, 1)) * chance.gamma(6, 1 / 6, (size, 12))])
     points[:n_copies], points[-1] = points[0], 500
     profiles = {f"City {number}": point for number, point in enumerate(points)}
-    table = frame(spark, [(city, point.tolist()) for city, point in profiles.items()], "city string, profile array<double>")
+    rows = [(city, point.tolist()) for city, point in profiles.items()]
+    table = frame(spark, rows, "city string, profile array<double>")
     assert share_of_near_enough(profiles, most_similar(table, cell_size=256)) >= 0.98
 
 
@@ -91,12 +94,12 @@ def test_seasonal_curves_are_the_least_squares_fit(spark, request, tables):
             design = np.column_stack([np.ones(len(rows)), np.cos(angle), np.sin(angle)])
             weights, squares, *_ = np.linalg.lstsq(design, rows["temperature_2m_max"])
             expected[city] = pytest.approx([len(rows), *weights, np.sqrt(squares[0] / len(rows))], abs=2e-9)
-    assert expected
-    assert {city: figures for city, *figures in learning.seasonal_temperature_model(spark, data_dir).collect()} == expected
+    curves = learning.seasonal_temperature_model(spark, data_dir).collect()
+    assert curves and {city: figures for city, *figures in curves} == expected
 
 
 def test_a_curve_gives_the_expected_high_of_any_date(spark):
-    curves = frame(spark, [("A", 20.0, -5.0, 3.0)], "city string, intercept double, cos_weight double, sin_weight double")
+    curves = frame(spark, [("A", 365, 20.0, -5.0, 3.0, 1.0)], SEASONAL_CURVES.schema)
     visits = frame(spark, [("A", date(2027, 1, 1)), ("B", DAY)], "city string, date date")
     assert values(seasonal.expected_highs(curves, visits), "city", "expected_max") == [
         ("A", pytest.approx(15.0)),

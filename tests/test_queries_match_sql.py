@@ -5,6 +5,8 @@ from importlib.util import find_spec
 
 import pytest
 
+from fairskies.operators import history
+from fairskies.plans import star
 from fairskies.queries.catalog import all_queries
 from tests.comparing import assert_same, run_sql
 
@@ -41,6 +43,13 @@ def test_sliced_plan_matches_the_statement(spark, sample_dir, tiny_slices, name)
     assert_same(QUERIES[name](spark, sample_dir), run_sql(_statement(name), sample_dir))
 
 
+@pytest.mark.parametrize("name", ["merge_stage", "upsert_latest_archive", "star_stage"])
+def test_plan_beyond_the_broadcast_limits_matches_the_statement(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(history, "SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr(star, "SMALL_DIMENSION_BYTES", 0)
+    assert_same(QUERIES[name](spark, awkward_dir), run_sql(_statement(name), awkward_dir))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
 def test_query_without_statement_accepts_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).count() == (19 if name == "approx_describe_histories" else 0)

@@ -78,7 +78,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
     assert ", 10, Partial" in plan(climate.top_destinations_by_month(spark, sample_dir))
 
 
-@pytest.mark.parametrize("query", [exploration.describe_by_city, exploration.histogram_by_city, exploration.kde_by_city])
+@pytest.mark.parametrize(
+    "query", [exploration.describe_by_city, exploration.histogram_by_city, exploration.kde_by_city]
+)
 def test_distributions_read_their_input_once_and_stay_in_the_jvm(spark, sample_dir, query):
     text = final_plan(query(spark, sample_dir))
     assert text.count("FileScan") == 1 and "Python" not in text and "Arrow" not in text

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fairskies.plans.merge import upsert
 from fairskies.plans.tables import BY_CITY
 from fairskies.session import scratch_path
 from fairskies.sources.warehouse import Partitioning, Table, Warehouse
@@ -62,7 +63,7 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     store(warehouse, BY_TENS, [("A", 1), ("B", 11), ("C", None)])
     with warehouse.transaction() as transaction:
-        transaction.merge(BY_TENS, frame(spark, [("B", 11), ("D", 12)], SCHEMA), lambda rows: rows.distinct())
+        upsert(transaction, BY_TENS, frame(spark, [("B", 11), ("D", 12)], SCHEMA), ["n"], lambda rows: rows.distinct())
     assert warehouse.snapshot().versions(BY_TENS) == {"0": 1, "1": 2, "none": 1}
     assert values(warehouse.read(BY_TENS)) == [("A", 1), ("B", 11), ("C", None), ("D", 12)]
 
@@ -70,7 +71,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
 def test_an_empty_batch_commits_nothing(spark, warehouse):
     store(warehouse, BY_TENS, [("A", 1)])
     with warehouse.transaction() as transaction:
-        transaction.merge(BY_TENS, frame(spark, [], SCHEMA), lambda rows: rows)
+        upsert(transaction, BY_TENS, frame(spark, [], SCHEMA), ["n"], lambda rows: rows)
     assert warehouse.snapshot().version == 1
 
 
