@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairskies.datasets import Dataset
+from fairskies.operators.frames import newest_run_date
 
 # Turns rows into one row per key.
 Reduction = Callable[[DataFrame], DataFrame]
@@ -77,5 +78,5 @@ def stamped(rows: DataFrame, dataset: Dataset, batch_seq: int) -> DataFrame:
 
 def split_off_newest_run(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows before the greatest run date, and the rows of that date."""
-    newest = F.lit(rows.agg(F.max("run_date")).first()[0])
+    newest = F.lit(newest_run_date(rows))
     return rows.where(F.col("run_date") < newest), rows.where(F.col("run_date") == newest)

@@ -42,25 +42,23 @@ def fetch(
     transport: Transport,
     landing: str,
     timeout_seconds: float = TIMEOUT_SECONDS,
-) -> DataFrame:
-    """Make one attempt per listed city and run date, add its responses to the landing folder, and return them.
+) -> None:
+    """Make one attempt per listed city and run date, and add its responses to the landing folder.
 
     An attempt geocodes the name, asks for the archive, then for the forecast, and stops at its first failed call. The
-    answers of each step are written before the next begins, so a lost executor repeats only its own unfinished calls.
+    answers of each step are written before the next begins, so a lost executor repeats only its own unfinished tasks.
     """
+    with Folder.temporary(city_list.sparkSession) as workspace:
 
-    def ask(attempts: DataFrame, endpoint: str) -> DataFrame:
-        return materialize(transport(requests_for(attempts, endpoint, timeout_seconds)))
+        def ask(attempts: DataFrame, endpoint: str) -> DataFrame:
+            return materialize(transport(requests_for(attempts, endpoint, timeout_seconds)), workspace.path)
 
-    def answered(responses: DataFrame) -> DataFrame:
-        verdicts = parse_responses(responses).selectExpr(*ATTEMPT_KEY, "response_fault", "get(results, 0) AS place")
-        return materialize(verdicts).where("response_fault IS NULL")
+        def answered(responses: DataFrame) -> DataFrame:
+            verdicts = parse_responses(responses).selectExpr(*ATTEMPT_KEY, "response_fault", "get(results, 0) AS place")
+            return materialize(verdicts, workspace.path).where("response_fault IS NULL")
 
-    geocoding = ask(_new_attempts(city_list, run_dates, landing), "geocoding")
-    located = answered(geocoding).select(*ATTEMPT_KEY, *(f"place.{name}" for name in COORDINATES))
-    archive = ask(located, "archive")
-    forecast = ask(located.join(answered(archive), "attempt_id", "left_semi"), "forecast")
-
-    responses = union_all([geocoding, archive, forecast])
-    land_responses(responses, landing)
-    return responses
+        geocoding = ask(_new_attempts(city_list, run_dates, landing), "geocoding")
+        located = answered(geocoding).select(*ATTEMPT_KEY, *(f"place.{name}" for name in COORDINATES))
+        archive = ask(located, "archive")
+        forecast = ask(located.join(answered(archive), "attempt_id", "left_semi"), "forecast")
+        land_responses(union_all([geocoding, archive, forecast]), landing)

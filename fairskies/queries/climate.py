@@ -5,41 +5,36 @@ from pyspark.sql import DataFrame, SparkSession
 from fairskies.datasets import ARCHIVE
 from fairskies.operators import climate
 from fairskies.operators.climate import PleasantDay
-from fairskies.operators.history import latest
-from fairskies.sources.inputs import Inputs
-
-
-def _days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest(Inputs(spark, data_dir).rows(ARCHIVE), ARCHIVE)
+from fairskies.queries.common import Views
 
 
 def monthly_climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each destination is usually like in each month: temperature, rain, snow and daylight."""
-    return climate.monthly_normals(_days(spark, data_dir))
+    return climate.monthly_normals(Views(spark, data_dir).latest(ARCHIVE))
 
 
 def best_month_per_city(spark: SparkSession, data_dir: str, pleasant: PleasantDay = PleasantDay()) -> DataFrame:
     """When to go: the month with the highest share of pleasant days at each destination."""
-    return climate.best_months(_days(spark, data_dir), pleasant)
+    return climate.best_months(Views(spark, data_dir).latest(ARCHIVE), pleasant)
 
 
 def top_destinations_by_month(
     spark: SparkSession, data_dir: str, pleasant: PleasantDay = PleasantDay(), count: int = 10
 ) -> DataFrame:
     """Where to go: the destinations with the most reliably pleasant weather in each month."""
-    return climate.best_cities_by_month(_days(spark, data_dir), pleasant, count)
+    return climate.best_cities_by_month(Views(spark, data_dir).latest(ARCHIVE), pleasant, count)
 
 
 def weather_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past weather at every drill-down level, with the change against the year before."""
-    return climate.drill_down(_days(spark, data_dir))
+    return climate.drill_down(Views(spark, data_dir).latest(ARCHIVE))
 
 
 def rolling_weather_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 7-day and 30-day temperature and rain for every city and day."""
-    return climate.trailing_trends(_days(spark, data_dir))
+    return climate.trailing_trends(Views(spark, data_dir).latest(ARCHIVE))
 
 
 def longest_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each destination's longest dry spell, and its number of dry spells of a week or more."""
-    return climate.dry_spells(_days(spark, data_dir))
+    return climate.dry_spells(Views(spark, data_dir).latest(ARCHIVE))

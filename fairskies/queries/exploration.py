@@ -3,65 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairskies.datasets import ARCHIVE, COORDINATES, Dataset
+from fairskies.datasets import ARCHIVE, COORDINATES
 from fairskies.operators.distributions import PLOTTED_MEASURES, density_curves, histograms
 from fairskies.operators.frames import stack_datasets
-from fairskies.operators.history import history
 from fairskies.operators.summaries import describe, describe_approximately, measure_series
 from fairskies.plans import report
 from fairskies.plans.merge import merge_rows
 from fairskies.plans.tables import HISTORY
-from fairskies.sources.inputs import Inputs
+from fairskies.queries.common import Views
 from fairskies.sources.warehouse import Warehouse
 
 
-def _histories(spark: SparkSession, data_dir: str) -> dict[Dataset, DataFrame]:
-    return {dataset: history(rows, dataset) for dataset, rows in Inputs(spark, data_dir).all_rows().items()}
-
-
-def _archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history(Inputs(spark, data_dir).rows(ARCHIVE), ARCHIVE)
-
-
 def history_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows, columns and cities in each history."""
-    return report.shapes(_histories(spark, data_dir))
+    return report.shapes(Views(spark, data_dir).histories())
 
 
 def history_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of each history in stored order."""
-    return report.previews(_histories(spark, data_dir))
+    return report.previews(Views(spark, data_dir).histories())
 
 
 def describe_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of every numeric column of each history."""
-    return report.statistics(_histories(spark, data_dir))
+    return report.statistics(Views(spark, data_dir).histories())
 
 
 def approx_describe_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick quartiles of every numeric column of each history, off by at most a thousandth in rank."""
-    described = {d: describe_approximately(rows, d.numeric_columns) for d, rows in _histories(spark, data_dir).items()}
+    histories = Views(spark, data_dir).histories()
+    described = {dataset: describe_approximately(rows, dataset.numeric_columns) for dataset, rows in histories.items()}
     return stack_datasets(described).withColumnRenamed("measure", "column_name")
 
 
 def describe_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of each archive measure for every city, as box plots need them."""
-    return describe(_archive_history(spark, data_dir), ["city"], ARCHIVE.measures)
+    return describe(Views(spark, data_dir).history(ARCHIVE), ["city"], ARCHIVE.measures)
 
 
 def histogram_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the lows, highs and rain of every city, with automatically chosen bins."""
-    return histograms(_archive_history(spark, data_dir), ["city"], PLOTTED_MEASURES)
+    return histograms(Views(spark, data_dir).history(ARCHIVE), ["city"], PLOTTED_MEASURES)
 
 
 def kde_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian density curves of the lows, highs and rain of every city."""
-    return density_curves(_archive_history(spark, data_dir), ["city"], PLOTTED_MEASURES)
+    return density_curves(Views(spark, data_dir).history(ARCHIVE), ["city"], PLOTTED_MEASURES)
 
 
 def city_measure_series(spark: SparkSession, data_dir: str, city: str = "Port Velmarou") -> DataFrame:
     """One city's archive values, with missing values dropped for each measure on its own."""
-    rows = _archive_history(spark, data_dir).where(F.col("city") == city)
+    rows = Views(spark, data_dir).history(ARCHIVE).where(F.col("city") == city)
     return measure_series(rows, ["date", *COORDINATES], PLOTTED_MEASURES)
 
 
@@ -69,6 +61,6 @@ def profile_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole exploration report, and return which plots the first three cities have data for."""
     warehouse = Warehouse.scratch(spark)
     with warehouse.transaction() as transaction:
-        merge_rows(transaction, Inputs(spark, data_dir).all_rows())
+        merge_rows(transaction, Views(spark, data_dir).all_rows())
         report.write_report(transaction, transaction.read_each(HISTORY))
     return warehouse.read(report.PLOTS)

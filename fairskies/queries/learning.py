@@ -8,25 +8,21 @@ from pyspark.sql import functions as F
 from fairskies.datasets import ARCHIVE, FORECAST, FORECAST_DAYS
 from fairskies.models import bias, seasonal, similarity, wet_days
 from fairskies.models.climate_types import ClimateTypes, climate_features
-from fairskies.operators.history import latest
+from fairskies.operators.frames import newest_run_date
 from fairskies.plans import training
+from fairskies.queries.common import Views
 from fairskies.session import materialize
-from fairskies.sources.inputs import Inputs
 from fairskies.sources.warehouse import Warehouse
 
 
-def _days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest(Inputs(spark, data_dir).rows(ARCHIVE), ARCHIVE)
-
-
 def similar_climate_cities(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For each destination, the others with the most similar climate over the year."""
-    return similarity.most_similar(similarity.climate_profiles(_days(spark, data_dir)), count)
+    return similarity.most_similar(similarity.climate_profiles(Views(spark, data_dir).latest(ARCHIVE)), count)
 
 
 def climate_clusters(spark: SparkSession, data_dir: str, n_types: int = 5) -> DataFrame:
     """Each destination's climate type, so that destinations can be browsed by kind."""
-    features = materialize(climate_features(_days(spark, data_dir)))
+    features = materialize(climate_features(Views(spark, data_dir).latest(ARCHIVE)))
     warehouse = Warehouse.scratch(spark)
     with warehouse.transaction() as transaction:
         training.train_climate_types(transaction, features, n_types)
@@ -37,14 +33,13 @@ def seasonal_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A yearly curve of the daily high for each city with a year of data."""
     warehouse = Warehouse.scratch(spark)
     with warehouse.transaction() as transaction:
-        training.train_seasonal_curves(transaction, _days(spark, data_dir))
+        training.train_seasonal_curves(transaction, Views(spark, data_dir).latest(ARCHIVE))
     return warehouse.read(training.SEASONAL_CURVES)
 
 
 def expected_highs_beyond_forecast(spark: SparkSession, data_dir: str, n_days: int = 30) -> DataFrame:
     """Each city's expected high by its yearly curve, on the travel dates that follow the newest run's forecast."""
-    newest_run = Inputs(spark, data_dir).rows(ARCHIVE).agg(F.max("run_date")).first()[0]
-    first_day = F.date_add(F.lit(newest_run), FORECAST_DAYS)
+    first_day = F.date_add(F.lit(newest_run_date(Views(spark, data_dir).rows(ARCHIVE))), FORECAST_DAYS)
     curves = seasonal_temperature_model(spark, data_dir)
     visits = curves.select("city", F.explode(F.sequence(first_day, F.date_add(first_day, n_days - 1))).alias("date"))
     return seasonal.expected_highs(curves, visits)
@@ -56,9 +51,9 @@ def forecast_bias_correction(spark: SparkSession, data_dir: str, unsettled_days:
     The archive's last days before the newest run date are still being revised. The model learns only from days before
     those, and corrects the rest.
     """
-    forecast = Inputs(spark, data_dir).rows(FORECAST)
-    cutoff = F.lit(forecast.agg(F.date_sub(F.max("run_date"), unsettled_days)).first()[0])
-    cases = materialize(bias.daily_high_cases(forecast, _days(spark, data_dir)))
+    views = Views(spark, data_dir)
+    cutoff = F.date_sub(F.lit(newest_run_date(views.rows(FORECAST))), unsettled_days)
+    cases = materialize(bias.daily_high_cases(views.rows(FORECAST), views.latest(ARCHIVE)))
     warehouse = Warehouse.scratch(spark)
     with warehouse.transaction() as transaction:
         training.train_forecast_offsets(transaction, cases.where(F.col("day") < cutoff))
@@ -68,7 +63,7 @@ def forecast_bias_correction(spark: SparkSession, data_dir: str, unsettled_days:
 
 def wet_day_probability(spark: SparkSession, data_dir: str, learn_before: date = date(2024, 1, 1)) -> DataFrame:
     """The chance that a day is wet, learned from the days before a date and given for every day from it on."""
-    days = _days(spark, data_dir)
+    days = Views(spark, data_dir).latest(ARCHIVE)
     warehouse = Warehouse.scratch(spark)
     with warehouse.transaction() as transaction:
         training.train_wet_chances(transaction, wet_days.day_pairs(days.where(F.col("date") < learn_before)))

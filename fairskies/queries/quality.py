@@ -8,10 +8,9 @@ from fairskies.operators.components import alias_groups
 from fairskies.operators.coverage import uncovered_stretches
 from fairskies.operators.dimension import trace_cities
 from fairskies.operators.frames import stack_datasets, union_all
-from fairskies.operators.history import latest
 from fairskies.operators.outlook import accuracy_by_lead
 from fairskies.plans.quarantine import quarantine_report, validate
-from fairskies.sources.inputs import Inputs
+from fairskies.queries.common import Views
 from fairskies.sources.warehouse import Warehouse
 
 
@@ -19,61 +18,61 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the physically impossible readings aside, and return each with the rule that it breaks."""
     warehouse = Warehouse.scratch(spark)
     with warehouse.transaction() as transaction:
-        validate(transaction, Inputs(spark, data_dir).all_rows())
+        validate(transaction, Views(spark, data_dir).all_rows())
     return quarantine_report(warehouse.snapshot())
 
 
 def reconcile_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city name across list, dimension and datasets, exposing those that would drop out of the mart."""
-    inputs = Inputs(spark, data_dir)
-    return trace_cities(inputs.city_list(), inputs.city_dimension(), inputs.all_rows())
+    views = Views(spark, data_dir)
+    return trace_cities(views.city_list(), views.city_dimension(), views.all_rows())
 
 
 def city_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of names that may mean one place, through spelling or shared coordinates."""
-    inputs = Inputs(spark, data_dir)
-    current = inputs.rows(CURRENT)
-    mentions = union_all(table.select("city") for table in (current, inputs.city_dimension(), inputs.city_list()))
+    views = Views(spark, data_dir)
+    current = views.rows(CURRENT)
+    mentions = union_all(table.select("city") for table in (current, views.city_dimension(), views.city_list()))
     return alias_groups(mentions, current)
 
 
 def merge_growth_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset and run date: how many rows arrived, how many were new and how many still stand."""
-    rows = Inputs(spark, data_dir).all_rows()
+    rows = Views(spark, data_dir).all_rows()
     return stack_datasets({dataset: audits.growth_by_run_date(rows[dataset], dataset) for dataset in rows})
 
 
 def approx_history_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how each history grows from run date to run date, without performing the merges."""
-    return audits.estimated_growth(Inputs(spark, data_dir).all_rows())
+    return audits.estimated_growth(Views(spark, data_dir).all_rows())
 
 
 def forecast_dedup_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, what leaving time out of the forecast key does to the hours kept and to the median temperature."""
-    return audits.timeless_key_impact(Inputs(spark, data_dir).rows(FORECAST))
+    return audits.timeless_key_impact(Views(spark, data_dir).rows(FORECAST))
 
 
 def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days for which a city's archive has no measurements, so that they can be fetched again."""
-    return uncovered_stretches(Inputs(spark, data_dir).rows(ARCHIVE))
+    return uncovered_stretches(Views(spark, data_dir).rows(ARCHIVE))
 
 
 def archive_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A versioned record of every archive day, showing from which batch to which its values stood."""
-    return revisions.archive_versions(Inputs(spark, data_dir).rows(ARCHIVE))
+    return revisions.archive_versions(Views(spark, data_dir).rows(ARCHIVE))
 
 
 def coordinate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the geocoder moved a city, which doubles its history or mixes in a namesake's weather."""
-    return revisions.coordinate_moves(Inputs(spark, data_dir).rows(CURRENT))
+    return revisions.coordinate_moves(Views(spark, data_dir).rows(CURRENT))
 
 
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steady each city's forecast is from one batch to the next."""
-    return revisions.forecast_steadiness(Inputs(spark, data_dir).rows(FORECAST))
+    return revisions.forecast_steadiness(Views(spark, data_dir).rows(FORECAST))
 
 
 def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past forecasts scored against the archive, per city and number of days ahead."""
-    inputs = Inputs(spark, data_dir)
-    return accuracy_by_lead(inputs.rows(FORECAST), latest(inputs.rows(ARCHIVE), ARCHIVE))
+    views = Views(spark, data_dir)
+    return accuracy_by_lead(views.rows(FORECAST), views.latest(ARCHIVE))

@@ -1,28 +1,59 @@
 """The models against plain solvers, and their accuracy on data that they did not learn from."""
 
+import math
+import random
 from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from fairskies.datasets import ARCHIVE
 from fairskies.models import bias, seasonal, wet_days
 from fairskies.models.climate_types import FEATURES, fit_types
-from fairskies.models.similarity import climate_profiles, most_similar
-from fairskies.operators.history import latest
+from fairskies.models.similarity import most_similar
 from fairskies.plans.training import SEASONAL_CURVES
 from fairskies.queries import learning
-from fairskies.sources.inputs import Inputs
 from tests import awkward_tables
-from tests.builders import DAY, day, frame
+from tests.builders import DAY, archive_row, day, forecast_row, frame
 from tests.comparing import assert_same, values
 
 FEATURE_SCHEMA = "city string, mean_max double, std_max double, mean_rain double"
 
 
-def latest_days(spark, data_dir):
-    return latest(Inputs(spark, data_dir).rows(ARCHIVE), ARCHIVE)
+@pytest.fixture(scope="module")
+def modelled_dir(tmp_path_factory) -> str:
+    """Made-up cities of five climates with lasting rain and forecasts that run cold, with odd and repeated rows."""
+    chance = random.Random(6)
+
+    def spoiled(value: float) -> float | None:
+        return chance.choice([None, math.nan, 99.9]) if chance.random() < 0.004 else round(value, 1)
+
+    archive, forecast = [], []
+    for number in range(25):
+        city, climate, wet = f"City {number}", number % 5, False
+        for offset in range(-640 if number else -14, 6):
+            wet = chance.random() < (0.7 if wet else 0.03 * (climate + 1))
+            high = 6 * climate + (2 + 2 * climate) * math.sin(offset / 58.1) + chance.gauss(0, 1.5)
+            measures = {"rain_sum": spoiled(4.0 * wet), "temperature_2m_max": spoiled(high)}
+            archive += [archive_row(9, city, day(offset), **measures), archive_row(1, city, day(offset))]
+            for batch_seq in (1, 2) if offset >= -10 else ():
+                foretold = high - 1 - number / 10 + chance.gauss(0, 0.5)
+                hours = range(24 * offset, 24 * offset + 24)
+                forecast += [forecast_row(batch_seq, city, at, temperature_2m=spoiled(foretold)) for at in hours]
+
+    folder = tmp_path_factory.mktemp("modelled")
+    awkward_tables.write(folder, {"raw_archive": archive + archive[::7], "raw_forecast": forecast + forecast[::7]})
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "modelled_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def latest_days(data_dir: str) -> pd.DataFrame:
+    archive = pd.read_parquet(f"{data_dir}/raw_archive.parquet").astype({"date": "datetime64[ns]"})
+    return archive.sort_values("batch_seq").drop_duplicates(["city", "date"], keep="last")
 
 
 def share_of_near_enough(profiles: dict[str, np.ndarray], result) -> float:
@@ -40,9 +71,11 @@ def share_of_near_enough(profiles: dict[str, np.ndarray], result) -> float:
     return float(np.mean(near_enough))
 
 
-def test_similar_cities_are_exact_while_they_fit_one_cell(spark, sample_dir):
-    profiles = {city: np.array(profile) for city, profile in climate_profiles(latest_days(spark, sample_dir)).collect()}
-    assert share_of_near_enough(profiles, learning.similar_climate_cities(spark, sample_dir)) == 1
+def test_similar_cities_are_exact_while_they_fit_one_cell(spark, data_dir):
+    days = latest_days(data_dir)
+    means = days.groupby(["city", days["date"].dt.month])[["temperature_2m_max", "rain_sum"]].mean().unstack().dropna()
+    profiles = dict(zip(means.index, means.to_numpy()))
+    assert share_of_near_enough(profiles, learning.similar_climate_cities(spark, data_dir)) == 1
 
 
 @pytest.mark.parametrize("n_copies", [0, 1500])
@@ -59,9 +92,13 @@ def test_similar_cities_stay_accurate_when_divided_into_cells(spark, n_copies):
     assert share_of_near_enough(profiles, most_similar(table, cell_size=256)) >= 0.98
 
 
-def test_climate_types_are_tight_and_repeatable(spark, sample_dir):
-    result = learning.climate_clusters(spark, sample_dir)
-    cities = result.toPandas()
+def test_climate_types_are_tight_and_repeatable(spark, data_dir):
+    result = learning.climate_clusters(spark, data_dir)
+    cities = result.toPandas().sort_values("city")
+    highs, rain = (latest_days(data_dir).groupby("city")[name] for name in ("temperature_2m_max", "rain_sum"))
+    features = pd.concat([highs.mean(), highs.std(ddof=0), rain.mean()], axis=1)
+    np.testing.assert_allclose(cities[list(FEATURES)], features[(highs.count() >= 365) & (rain.count() >= 365)])
+
     points = ((cities[list(FEATURES)] - cities[list(FEATURES)].mean()) / cities[list(FEATURES)].std(ddof=0)).to_numpy()
     assert sorted(cities["cluster"].unique()) == [0, 1, 2, 3, 4]
 
@@ -86,11 +123,11 @@ def test_there_are_as_many_climate_types_as_distinct_climates_allow(spark, n_dis
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_seasonal_curves_are_the_least_squares_fit(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    days = latest_days(spark, data_dir).where("temperature_2m_max BETWEEN -90 AND 60").toPandas()
+    days = latest_days(data_dir).query("-90 <= temperature_2m_max <= 60")
     expected = {}
     for city, rows in days.groupby("city"):
         if len(rows) >= 365:
-            angle = 2 * np.pi * (pd.to_datetime(rows["date"]) - pd.Timestamp("2023-01-01")).dt.days / 365.25
+            angle = 2 * np.pi * (rows["date"] - pd.Timestamp("2023-01-01")).dt.days / 365.25
             design = np.column_stack([np.ones(len(rows)), np.cos(angle), np.sin(angle)])
             weights, squares, *_ = np.linalg.lstsq(design, rows["temperature_2m_max"])
             expected[city] = pytest.approx([len(rows), *weights, np.sqrt(squares[0] / len(rows))], abs=2e-9)
@@ -112,20 +149,27 @@ def test_expected_highs_start_where_the_forecast_ends(spark, awkward_dir):
     assert values(constant, "date", "expected_max") == [(day(6), 20.0), (day(7), 20.0), (day(8), 20.0)]
 
 
-def test_corrected_highs_beat_the_forecast_on_held_out_days(spark, sample_dir):
-    cases = learning.forecast_bias_correction(spark, sample_dir).toPandas()
-    assert np.isfinite(cases["corrected_max"]).all() and not cases.duplicated(["batch_seq", "city", "day"]).any()
+def test_corrected_highs_beat_the_forecast_on_held_out_days(spark, data_dir):
+    hours = pd.read_parquet(f"{data_dir}/raw_forecast.parquet").drop_duplicates()
+    hours = hours[hours["time"] >= pd.Timestamp(hours["run_date"].max()) - pd.Timedelta(days=4)]
+    by_day = hours.groupby(["batch_seq", "city", hours["time"].dt.date])["temperature_2m"]
+
+    cases = learning.forecast_bias_correction(spark, data_dir).toPandas().sort_values(["batch_seq", "city", "day"])
+    assert cases["forecast_max"].tolist() == by_day.max()[by_day.count() == 24].tolist()
+    assert np.isfinite(cases["corrected_max"]).all()
     errors = cases[["corrected_max", "forecast_max"]].sub(cases["actual_max"], axis=0).abs().dropna()
     assert len(errors) >= 200
     assert errors["corrected_max"].median() <= 0.75 * errors["forecast_max"].median()
 
 
-def test_wet_day_chances_beat_the_base_rate_on_held_out_days(spark, sample_dir):
-    pairs = wet_days.day_pairs(latest_days(spark, sample_dir)).toPandas()
-    is_training = pairs["date"] < date(2024, 1, 1)
-    cases = learning.wet_day_probability(spark, sample_dir).toPandas()
+def test_wet_day_chances_beat_the_base_rate_on_held_out_days(spark, data_dir):
+    known = latest_days(data_dir).dropna(subset="rain_sum")
+    pairs = known.merge(known[["city"]].assign(date=known["date"] + pd.Timedelta(days=1)))
+    is_training = pairs["date"] < "2024-01-01"
+
+    cases = learning.wet_day_probability(spark, data_dir).toPandas()
     assert len(cases) == (~is_training).sum() and cases["probability"].between(0, 1).all()
-    base_error = ((pairs["wet"][is_training].mean() - cases["wet"]) ** 2).mean()
+    base_error = (((pairs["rain_sum"][is_training] >= 1).mean() - cases["wet"]) ** 2).mean()
     assert ((cases["probability"] - cases["wet"]) ** 2).mean() <= 0.75 * base_error
 
 
