@@ -72,7 +72,9 @@ class PlaceIndex:
         if crowded.isEmpty():
             return None
         path = F.expr(f"if(n_places IS NULL, path, array_append(path, concat(cell, '/', {_PART_OF_BOX})))")
-        return materialize(lookup(in_cells, crowded, ["cell"], "left").withColumn("path", path).select(places.columns))
+        deeper = lookup(in_cells, crowded, ["cell"], "left").withColumn("path", path).select(places.columns)
+        # The join may have gathered a crowd, and its searches are the costly ones. Deal it out again.
+        return materialize(deeper.repartition(places.sparkSession.sparkContext.defaultParallelism, *PLACE))
 
     def _memberships(self, values: DataFrame | None = None) -> DataFrame:
         """One row per place and ``node`` that holds it, with the node's ``parent`` and the place's values."""
@@ -82,11 +84,11 @@ class PlaceIndex:
             "*", "path[step - 1] AS parent", "path[step] AS node", "step = size(path) - 1 AS single"
         )
 
-    @staticmethod
-    def _nodes(memberships: DataFrame, *figures: Column) -> DataFrame:
+    def _nodes(self, memberships: DataFrame, *figures: Column) -> DataFrame:
         """One row per node with its box. A node that is a ``single`` place has that place's coordinates."""
         coordinates = (F.min(own).alias(other) for own, other in zip(PLACE, OTHER_PLACE))
-        return memberships.groupBy("parent", "node", "single").agg(*_bounding_box(), *coordinates, *figures)
+        nodes = memberships.groupBy("parent", "node", "single").agg(*_bounding_box(), *coordinates, *figures)
+        return materialize(nodes) if self._depth > 1 else nodes
 
     def _start(self, searches: DataFrame) -> DataFrame:
         """Each search once for each of the eight cubes, as ``parent``, that its circle can touch."""
@@ -98,12 +100,13 @@ class PlaceIndex:
 
     def _open(self, searches: DataFrame, nodes: DataFrame) -> DataFrame:
         """Pair each search with those children of its ``parent`` that reach into its circle."""
+        is_on_the_rim = F.col("single") & (F.col("near") >= self._reach - _MARGIN_KM)
         return (
             searches.join(nodes, "parent")
             .selectExpr("*", f"{_NEAREST_CORNER} AS near", f"{_FARTHEST_CORNER} AS far")
             .where(F.col("near") <= self._reach + _MARGIN_KM)
             .withColumn("distance_km", F.round(great_circle_km(*PLACE, *OTHER_PLACE), _DECIMALS))
-            .where(~F.col("single") | (F.col("distance_km") <= self._radius_km))
+            .where(~is_on_the_rim | (F.col("distance_km") <= self._radius_km))
         )
 
     def surroundings(self) -> DataFrame:
