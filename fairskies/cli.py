@@ -16,6 +16,7 @@ from fairskies.plans.quarantine import quarantine_report, validate
 from fairskies.plans.report import write_report
 from fairskies.plans.star import refresh_star
 from fairskies.plans.tables import HISTORY
+from fairskies.plans.training import train_all
 from fairskies.queries.catalog import all_queries
 from fairskies.session import get_session
 from fairskies.sources.provider import calling_transport, http_call
@@ -123,6 +124,18 @@ def _validate(arguments: Arguments) -> None:
         quarantine_report(transaction).groupBy("dataset", "rule").count().show(truncate=False)
 
 
+def _latest(arguments: Arguments) -> None:
+    """Upsert an extracted run date into the tables with one reading per day or hour."""
+    with _warehouse(arguments).transaction() as transaction:
+        merge.upsert_extracted(transaction, arguments.run_date)
+
+
+def _train(arguments: Arguments) -> None:
+    """Fit the models to the stored weather and store them."""
+    with _warehouse(arguments).transaction() as transaction:
+        train_all(transaction)
+
+
 def _stream(arguments: Arguments) -> None:
     """Start or resume a streaming job on a landing folder."""
     job, warehouse = _STREAM_JOBS[arguments.job], _warehouse(arguments)
@@ -194,6 +207,8 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, stored)
     command("report", _report, stored).add_argument("--n-cities", type=int, default=3, help="cities to plot")
     command("validate", _validate, stored)
+    command("latest", _latest, stored, dated)
+    command("train", _train, stored)
 
     importing = command("import-csv", _import_csv, stored)
     importing.add_argument("--csv-folder", required=True, help="the folder that holds processed/ and star_schema/")

@@ -5,6 +5,8 @@ split into smaller boxes until all are small. A search descends from the cubes t
 inside the circle counts as one row, a box wholly outside is dropped, and only boxes on the rim are opened.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ _MARGIN_KM = 1e-5
 
 
 def _per_axis(template: str, separator: str) -> str:
+    """SQL that repeats a template for x, y and z, which it calls ``@``."""
     return separator.join(template.replace("@", axis) for axis in _AXES)
 
 
@@ -33,8 +36,9 @@ def _bounding_box() -> list[Column]:
     return [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
 
 
-_NEAREST_CORNER = f"sqrt({_per_axis('pow(greatest(min_@ - @, @ - max_@, 0), 2)', ' + ')})"
-_FARTHEST_CORNER = f"sqrt({_per_axis('pow(greatest(@ - min_@, max_@ - @), 2)', ' + ')})"
+# From a search's point to the nearest and the farthest point of a box, and which part of its box a place lies in.
+_NEAREST_POINT = f"sqrt({_per_axis('pow(greatest(min_@ - @, @ - max_@, 0), 2)', ' + ')})"
+_FARTHEST_POINT = f"sqrt({_per_axis('pow(greatest(@ - min_@, max_@ - @), 2)', ' + ')})"
 _PART_OF_BOX = _per_axis(
     f"least(floor(try_divide(@ - min_@, max_@ - min_@) * {_PARTS_PER_AXIS}), {_PARTS_PER_AXIS - 1})", ", "
 )
@@ -103,7 +107,7 @@ class PlaceIndex:
         is_on_the_rim = F.col("single") & (F.col("near") >= self._reach - _MARGIN_KM)
         return (
             searches.join(nodes, "parent")
-            .selectExpr("*", f"{_NEAREST_CORNER} AS near", f"{_FARTHEST_CORNER} AS far")
+            .selectExpr("*", f"{_NEAREST_POINT} AS near", f"{_FARTHEST_POINT} AS far")
             .where(F.col("near") <= self._reach + _MARGIN_KM)
             .withColumn("distance_km", F.round(great_circle_km(*PLACE, *OTHER_PLACE), _DECIMALS))
             .where(~is_on_the_rim | (F.col("distance_km") <= self._radius_km))
@@ -121,7 +125,9 @@ class PlaceIndex:
             searches = met.where("NOT inside").selectExpr(*PLACE, *_AXES, "node AS parent")
         return union_all(found)
 
-    def combine(self, surroundings: DataFrame, values: DataFrame, column: str, function) -> DataFrame:
+    def combine(
+        self, surroundings: DataFrame, values: DataFrame, column: str, function: Callable[[str], Column]
+    ) -> DataFrame:
         """Per place, a column of ``values`` combined over its ``surroundings``.
 
         Args:

@@ -35,7 +35,9 @@ def first_cities(history: DataFrame, count: int = 3) -> DataFrame:
 
 def describe(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per group and ``measure``: count, mean, sample deviation, extremes and exact quartiles of its non-null values."""
-    figures = {"n_values": "count({})", "mean": "avg({})", "std": "stddev_samp({})", "min": "min({})", "max": "max({})"}
+    # Merging partial results leaves rounding noise in the deviation of a constant, which should be exactly 0.
+    deviation = "if(count({0}) > 1 AND min({0}) = max({0}), 0, stddev_samp({0}))"
+    figures = {"n_values": "count({})", "mean": "avg({})", "std": deviation, "min": "min({})", "max": "max({})"}
     quartiles = (
         ranked_values(rows, keys, measures)
         .groupBy(*keys, "measure")

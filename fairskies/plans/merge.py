@@ -1,7 +1,7 @@
 """Merging: fold batches of rows into the stored histories, keeping the last copy of every reading."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -60,12 +60,14 @@ def merge_rows(transaction: Transaction, rows: Mapping[Dataset, DataFrame]) -> N
     transaction.notes.pop(_NEWEST_BATCH, None)
 
 
+def _greatest_batch_seq(snapshot: Snapshot, tables: Iterable[Table]) -> int:
+    numbers = union_all(snapshot.read(table).select("batch_seq") for table in tables)
+    return numbers.selectExpr("coalesce(max(batch_seq), 0)").first()[0]
+
+
 def next_batch_seq(snapshot: Snapshot) -> int:
     """A batch number above all that stand in the histories."""
-    if _NEWEST_BATCH in snapshot.notes:
-        return snapshot.notes[_NEWEST_BATCH] + 1
-    numbers = union_all(snapshot.read(table).select("batch_seq") for table in HISTORY.values())
-    return numbers.selectExpr("coalesce(max(batch_seq), 0) + 1").first()[0]
+    return (snapshot.notes.get(_NEWEST_BATCH) or _greatest_batch_seq(snapshot, HISTORY.values())) + 1
 
 
 def merge_as_newest(transaction: Transaction, rows: Mapping[Dataset, DataFrame]) -> None:
@@ -132,3 +134,10 @@ def upsert_archive_days(transaction: Transaction, archive: DataFrame) -> None:
     """Keep exactly one archive row per city and day, and remember the batch that first delivered the day."""
     batch = nan_to_null(archive, ARCHIVE).withColumn("first_batch_seq", F.col("batch_seq"))
     upsert(transaction, LATEST_ARCHIVE, batch, ARCHIVE.slot_key, partial(latest_with_origin, dataset=ARCHIVE))
+
+
+def upsert_extracted(transaction: Transaction, run_date: date) -> None:
+    """Make one run date of the raw layer the newest batch in the two tables of latest readings."""
+    batch_seq = _greatest_batch_seq(transaction, (LATEST_ARCHIVE, LATEST_FORECAST)) + 1
+    for dataset, apply in ((ARCHIVE, upsert_archive_days), (FORECAST, upsert_forecast_hours)):
+        apply(transaction, stamped(transaction.read(RAW[dataset], [run_date]), dataset, batch_seq))

@@ -1,8 +1,12 @@
 """Training: fit the models and store them, so that later runs can score with them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fairskies.datasets import ARCHIVE, FORECAST
 from fairskies.models import bias, climate_types, seasonal, wet_days
+from fairskies.operators.history import latest
+from fairskies.plans.tables import HISTORY, RAW
 from fairskies.sources.warehouse import Table, Transaction
 
 CLIMATE_TYPES = Table("models/climate_types", climate_types.MODEL_SCHEMA)
@@ -32,3 +36,14 @@ def train_wet_chances(transaction: Transaction, pairs: DataFrame) -> None:
 def train_seasonal_curves(transaction: Transaction, days: DataFrame) -> None:
     """Store the curves fitted to the latest archive row per city and date."""
     transaction.replace(SEASONAL_CURVES, seasonal.fit_curves(days))
+
+
+def train_all(transaction: Transaction) -> None:
+    """Fit all four models to what the warehouse holds."""
+    days = transaction.stage(latest(transaction.read(HISTORY[ARCHIVE]).dropna(subset=ARCHIVE.slot_key), ARCHIVE))
+    # The forecast history has lost hours, so whole days come from the raw layer, in which a run date is one batch.
+    forecasts = transaction.read(RAW[FORECAST]).withColumn("batch_seq", F.unix_date("run_date"))
+    train_seasonal_curves(transaction, days)
+    train_wet_chances(transaction, wet_days.day_pairs(days))
+    train_climate_types(transaction, transaction.stage(climate_types.climate_features(days)))
+    train_forecast_offsets(transaction, transaction.stage(bias.daily_high_cases(forecasts, days)))

@@ -21,7 +21,8 @@ DISTANCE_KM = """
 
 
 def _without_nan(table: str, *columns: str) -> str:
-    return f"SELECT * REPLACE ({', '.join(f'if(isnan({c}), NULL, {c}) AS {c}' for c in columns)}) FROM {table}"
+    # DuckDB can optimise isnan() away on the strength of Parquet statistics, which leave NaN out.
+    return f"SELECT * REPLACE ({', '.join(f'if(isfinite({c}), {c}, NULL) AS {c}' for c in columns)}) FROM {table}"
 
 
 # The flat tables without NaN, their histories, their latest rows, and the extended dimension.

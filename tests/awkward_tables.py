@@ -147,7 +147,8 @@ def _readings(chance: random.Random) -> dict[str, list[dict]]:
         for batch_seq in chance.sample(range(1, 60), 12 if number == 0 else 3):
             moved = 0.5 if batch_seq % 4 == 0 and city != "Constant" else 0.0
             own = {"run_date": day(batch_seq % 2), "latitude": latitude - moved, "longitude": longitude}
-            first_day = date(2022, 12, 30) if batch_seq % 3 == 0 and number % 2 == 0 else day(-12)
+            reaches_back = city == "Constant" or (batch_seq % 3 == 0 and number % 2 == 0)
+            first_day = date(2022, 12, 30) if reaches_back else day(-12)
             for offset in range((day(3) - first_day).days if number != 3 else 0):
                 if chance.random() > 0.02:
                     row = archive_row(batch_seq, city, first_day + timedelta(offset), **own)

@@ -10,7 +10,8 @@ from fairskies.plans import report
 from fairskies.plans.daily import LANDING, catch_up, finished_runs, run_daily_job, run_day
 from fairskies.plans.export import EXPORTS, STAR
 from fairskies.plans.quarantine import CLEAN, QUARANTINE, validate
-from fairskies.plans.tables import ATTEMPTS, HISTORY, MART
+from fairskies.plans.tables import ATTEMPTS, HISTORY, LATEST_FORECAST, MART
+from fairskies.plans.training import WET_CHANCES
 from fairskies.sources.inputs import Inputs
 from fairskies.sources.responses import ENDPOINTS, land_responses
 from fairskies.sources.warehouse import Warehouse
@@ -84,10 +85,13 @@ def test_the_stages_can_be_run_one_by_one_from_the_command_line(warehouse, tmp_p
         cli.main(["merge", *root, *dated])
     cli.main(["extract", *root, *dated, "--landing", str(landing), "--format", "json"])
     cli.main(["merge", *root, *dated])
-    for command in ("star", "export", "validate", "folders"):
+    cli.main(["latest", *root, *dated])
+    for command in ("star", "export", "validate", "train", "folders"):
         cli.main([command, *root])
     assert values(warehouse.read(EXPORTS[MART])) == [(1, 15.5, 0.2, 30.5)]
     assert warehouse.read(CLEAN[CURRENT]).count() == 1
+    assert warehouse.read(LATEST_FORECAST).count() == 2
+    assert values(warehouse.read(WET_CHANCES), "city", "state") == [(None, "dry"), ("A", "dry")]
     assert warehouse.snapshot().folders(EXPORTS[MART])[0] in capsys.readouterr().out
 
 

@@ -92,6 +92,13 @@ def test_similar_cities_stay_accurate_when_divided_into_cells(spark, n_copies):
     assert share_of_near_enough(profiles, most_similar(table, cell_size=256)) >= 0.98
 
 
+@pytest.mark.parametrize("n_cities", [1, 3])
+def test_with_few_cities_all_others_are_similar(spark, n_cities):
+    rows = [(f"City {number}", [float(number), 0.0]) for number in range(n_cities)]
+    result = most_similar(frame(spark, rows, "city string, profile array<double>"))
+    assert result.count() == n_cities * (n_cities - 1)
+
+
 def test_climate_types_are_tight_and_repeatable(spark, data_dir):
     result = learning.climate_clusters(spark, data_dir)
     cities = result.toPandas().sort_values("city")

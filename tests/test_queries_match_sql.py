@@ -1,5 +1,6 @@
 """Every query that has a DuckDB statement returns what the statement does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -31,23 +32,35 @@ ORDER_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, name: str, data_dir: str) -> None:
     assert_same(QUERIES[name](spark, data_dir), run_sql(_statement(name), data_dir))
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request) -> dict[str, Future]:
+    """The selected comparisons on one set of tables. They run several at a time, as each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [choice["name"] for choice in selected if choice["comparisons"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark, name, data_dir) for name in names}
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize("name", ORDER_DEPENDENT)
 def test_sliced_plan_matches_the_statement(spark, sample_dir, tiny_slices, name):
-    assert_same(QUERIES[name](spark, sample_dir), run_sql(_statement(name), sample_dir))
+    compare(spark, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", ["merge_stage", "upsert_latest_archive", "star_stage"])
 def test_plan_beyond_the_broadcast_limits_matches_the_statement(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(history, "SMALL_BATCH_ROWS", 0)
     monkeypatch.setattr(star, "SMALL_DIMENSION_BYTES", 0)
-    assert_same(QUERIES[name](spark, awkward_dir), run_sql(_statement(name), awkward_dir))
+    compare(spark, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
