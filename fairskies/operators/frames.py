@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairskies.datasets import Dataset
+from fairskies.datasets import DATASETS, Dataset
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,6 +20,11 @@ def stack_datasets(frames: Mapping[Dataset, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(dataset.name).alias("dataset"), "*") for dataset, rows in frames.items())
 
 
+def split_datasets(rows: DataFrame) -> dict[Dataset, DataFrame]:
+    """The rows of each dataset in a frame that names it in a ``dataset`` column."""
+    return {dataset: rows.where(F.col("dataset") == dataset.name) for dataset in DATASETS}
+
+
 def long_form(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per input row and measure: the keys, the ``measure``'s name and its ``value`` as a double."""
     doubles = rows.selectExpr(*keys, *(f"double({measure}) AS {measure}" for measure in measures))

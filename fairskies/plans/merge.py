@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairskies.datasets import ARCHIVE, DATASETS, FORECAST, Dataset
-from fairskies.operators.frames import union_all
+from fairskies.operators.frames import split_datasets, union_all
 from fairskies.operators.history import (
     Reduction,
     fold_in,
@@ -95,8 +95,7 @@ def merge_again(transaction: Transaction, delivered: DataFrame, dataset: Dataset
 
 def _merge_complete_date(warehouse: Warehouse, files: DataFrame) -> None:
     with warehouse.transaction() as transaction:
-        parsing = [partial(transaction.stage, read_rows(files, dataset).drop("path")) for dataset in DATASETS]
-        merge_as_newest(transaction, dict(zip(DATASETS, in_parallel(warehouse.spark, parsing))))
+        merge_as_newest(transaction, split_datasets(transaction.stage(read_rows(files).drop("path"))))
 
 
 def merge_files_of_date(warehouse: Warehouse, files: DataFrame, run_date: date) -> None:

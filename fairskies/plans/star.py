@@ -103,7 +103,8 @@ def refresh_star(transaction: Transaction) -> None:
 
     rebuilds = [partial(_rebuild_facts, transaction, dataset, stale[dataset]) for dataset in DATASETS if stale[dataset]]
     if stale[FORECAST]:
-        rebuilds.append(partial(upsert_mart, transaction, transaction.read(HISTORY[FORECAST], stale[FORECAST])))
+        # The mart has the longest chain of stages, so it starts first.
+        rebuilds.insert(0, partial(upsert_mart, transaction, transaction.read(HISTORY[FORECAST], stale[FORECAST])))
     if rebuilds:
         in_parallel(transaction.spark, rebuilds)
         transaction.notes[_STAR_BUILT] = transaction.version

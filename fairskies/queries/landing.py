@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairskies.datasets import DATASETS, WEATHER_TYPES
+from fairskies.datasets import WEATHER_TYPES
 from fairskies.operators.frames import stack_datasets
 from fairskies.plans.merge import merge_all_files, merge_rows
 from fairskies.plans.tables import HISTORY
@@ -23,9 +23,7 @@ def check_batch_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all data files, read by header name despite reordered, lost or added columns."""
-    files = Inputs(spark, data_dir).files()
-    rows = stack_datasets({dataset: raw_files.read_rows(files, dataset) for dataset in DATASETS})
-    return rows.select("path", "dataset", "run_date", *WEATHER_TYPES)
+    return raw_files.read_rows(Inputs(spark, data_dir).files())
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ Headers drift from file to file, while Spark's CSV reader binds one schema to al
 whole, as ``(path, modified_at, content)`` rows, and each is matched against its own header.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairskies.datasets import COLUMN_TYPES, DATASETS, Dataset
+from fairskies.datasets import DATASETS, WEATHER_TYPES, Dataset
 from fairskies.functions.names import raw_file_path
 from fairskies.functions.text import DATE, DECIMAL, INTEGER, csv_fields, matches, parse_as
 from fairskies.sources.csv_tables import csv_line
@@ -108,24 +109,29 @@ def _split_files(routed: DataFrame) -> DataFrame:
 
 def _data_lines(split_files: DataFrame, *carried: str) -> DataFrame:
     """One row per non-blank line of each body, with the line's ``fields``."""
-    lines = split_files.select(*carried, F.explode(F.split("body", "\n")).alias("line"))
-    fields = csv_fields(F.rtrim(F.col("line"), F.lit("\r")))
-    return lines.where(F.col("line").rlike(r"\S")).select(*carried, fields.alias("fields"))
+    text = F.replace(F.concat("body", F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+    lines = split_files.select(*carried, F.explode(F.split(text, "\n")).alias("line"))
+    return lines.where(F.col("line").rlike(r"\S")).select(*carried, csv_fields(F.col("line")).alias("fields"))
 
 
-def read_rows(files: DataFrame, dataset: Dataset) -> DataFrame:
-    """One typed row per data line of a dataset's files, with the file's ``path`` and ``run_date``.
+def read_rows(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """One typed row per data line, after the file's ``path``, ``dataset`` and ``run_date``, in one pass over the files.
 
-    Columns are matched by header name. A value that is absent, cut off, empty or unparsable is null, and the rest of
-    its row is kept.
+    A dataset's own columns are matched by header name, and those of the others are null. A value that is absent, cut
+    off, empty or unparsable is null too, and the rest of its row is kept.
     """
-    own_files = _split_files(route_files(files).where(F.col("kind") == dataset.name))
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in dataset.columns)
-    lines = _data_lines(own_files.withColumn("places", F.expr(f"array({places})")), "path", "run_date", "places")
-    text = lines.selectExpr(
-        "path", "run_date", *(f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(dataset.columns))
+    owners = {name: [dataset.name for dataset in datasets if name in dataset.columns] for name in WEATHER_TYPES}
+    columns = [name for name in owners if owners[name]]
+    places = [F.when(F.col("kind").isin(owners[name]), F.array_position("header", name) - 1) for name in columns]
+
+    data_files = route_files(files).where(F.col("kind").isin([dataset.name for dataset in datasets]))
+    located = _split_files(data_files).withColumn("places", F.array(*places).cast("array<int>"))
+    fields = [f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(columns)]
+    return (
+        _data_lines(located, "path", "kind", "run_date", "places")
+        .selectExpr("path", "kind AS dataset", "run_date", *fields)
+        .withColumns({name: parse_as(F.col(name), WEATHER_TYPES[name]) for name in columns})
     )
-    return text.withColumns({name: parse_as(F.col(name), COLUMN_TYPES[name]) for name in dataset.columns})
 
 
 def as_files(rows: DataFrame, dataset: Dataset) -> DataFrame:

@@ -119,9 +119,7 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The table, or the given partitions of it. A table that was never written is empty."""
-        return self._read_folders(table, self.folders(table, partitions))
-
-    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        folders = self.folders(table, partitions)
         if not folders:
             return self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.schema}>>)) LIMIT 0")
         if table.csv:
@@ -166,11 +164,9 @@ class Transaction(Snapshot):
         kept = {label: partition for label, partition in stored.items() if label not in replaced}
         self._add_folders(table, kept, written)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to the table without touching the stored ones, and return them as written."""
-        written = self._write(table, rows)
-        self._add_folders(table, self._partitions(table), written)
-        return self._read_folders(table, [self._warehouse.root / folder for folder in written.values()])
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to the table without touching the stored ones."""
+        self._add_folders(table, self._partitions(table), self._write(table, rows))
 
     def _add_folders(self, table: Table, partitions: dict[str, dict], written: dict[str, str]) -> None:
         for label, folder in written.items():

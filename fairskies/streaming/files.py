@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairskies.datasets import DATASETS, Dataset, schema_of
-from fairskies.operators.frames import union_all
+from fairskies.datasets import DATASETS, schema_of
+from fairskies.operators.frames import split_datasets
 from fairskies.plans.tables import BY_RUN_DATE
 from fairskies.session import in_parallel
 from fairskies.sources.inputs import FILE_SCHEMA
@@ -28,20 +28,17 @@ def ingest_files(transaction: Transaction, files: DataFrame) -> None:
     """Append the rows of the data files that the load log does not list yet, and log those files."""
     data_files = route_files(files).where(F.col("kind") != IGNORED)
     logged = transaction.read(LOAD_LOG, transaction.partitions_of(LOAD_LOG, data_files))
-    new_files = transaction.stage(data_files.dropDuplicates(["path"]).join(logged, "path", "left_anti"))
+    new_files = data_files.dropDuplicates(["path"]).join(logged, "path", "left_anti")
+    rows = transaction.stage(read_rows(new_files))
 
-    def ingest(dataset: Dataset) -> DataFrame:
-        appended = transaction.append(INGESTED[dataset], read_rows(new_files, dataset))
-        incomplete = " OR ".join(f"{measure} IS NULL" for measure in dataset.measures)
-        return appended.selectExpr("path", f"{incomplete} AS incomplete")
-
-    counts = (
-        union_all(in_parallel(transaction.spark, [partial(ingest, dataset) for dataset in DATASETS]))
-        .groupBy("path")
-        .agg(F.count("*").alias("n_rows"), F.count_if("incomplete").alias("n_incomplete"))
+    incomplete = " OR ".join(
+        f"(dataset = '{dataset.name}' AND {measure} IS NULL)" for dataset in DATASETS for measure in dataset.measures
     )
+    counts = rows.groupBy("path").agg(F.count("*").alias("n_rows"), F.expr(f"count_if({incomplete}) AS n_incomplete"))
     entries = new_files.selectExpr("path", "kind AS dataset", "run_date").join(counts, "path", "left").fillna(0)
-    transaction.append(LOAD_LOG, entries)
+
+    additions = {LOAD_LOG: entries, **{INGESTED[dataset]: own for dataset, own in split_datasets(rows).items()}}
+    in_parallel(transaction.spark, [partial(transaction.append, table, added) for table, added in additions.items()])
 
 
 FILE_INGEST = StreamJob("file_ingest", FILE_SCHEMA, ingest_files)

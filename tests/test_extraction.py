@@ -71,7 +71,7 @@ def test_rendered_files_read_back_as_the_extracted_rows(spark, awkward_dir):
     files = render_raw_csv_files(spark, awkward_dir)
     extracted = {ARCHIVE: flatten_archive_daily, FORECAST: flatten_forecast_hourly, CURRENT: project_current}
     for dataset, query in extracted.items():
-        assert_same(read_rows(files, dataset).drop("path"), query(spark, awkward_dir))
+        assert_same(read_rows(files, [dataset]).drop("path", "dataset"), query(spark, awkward_dir))
     assert dict(values(files))[f"raw/forecast/{day(2)}/forecast_meteo_Case 1.csv"] == (
         "city,latitude,longitude,time,weather_code,rain,temperature_2m,cloud_cover\n"
         "Case 1,1.5,2.5,2024-10-09T00:00,0,,1.0,10\n"

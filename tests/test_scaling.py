@@ -68,6 +68,11 @@ def test_each_body_is_parsed_by_one_expression_without_a_shuffle(spark, sample_d
     assert text.count("from_json(") == len(ENDPOINTS) and "Exchange" not in text
 
 
+def test_raw_files_are_read_in_one_pass_without_a_shuffle(spark, sample_dir):
+    text = plan(landing.scan_raw_csv(spark, sample_dir))
+    assert text.count("FileScan") == 1 and "Exchange" not in text
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     assert "EqualTo(city,Port Velmarou)" in plan(exploration.city_measure_series(spark, sample_dir), "formatted")
     assert "GreaterThanOrEqual(date,2023-01-01)" in plan(histories.filter_archive_range(spark, sample_dir), "formatted")
