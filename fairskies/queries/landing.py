@@ -23,7 +23,7 @@ def check_batch_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all data files, read by header name despite reordered, lost or added columns."""
-    return raw_files.read_rows(Inputs(spark, data_dir).files())
+    return raw_files.read_rows(Inputs(spark, data_dir).files()).select("path", "dataset", "run_date", *WEATHER_TYPES)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,8 +120,8 @@ def read_rows(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataF
     A dataset's own columns are matched by header name, and those of the others are null. A value that is absent, cut
     off, empty or unparsable is null too, and the rest of its row is kept.
     """
-    owners = {name: [dataset.name for dataset in datasets if name in dataset.columns] for name in WEATHER_TYPES}
-    columns = [name for name in owners if owners[name]]
+    columns = list(dict.fromkeys(name for dataset in datasets for name in dataset.columns))
+    owners = {name: [dataset.name for dataset in datasets if name in dataset.columns] for name in columns}
     places = [F.when(F.col("kind").isin(owners[name]), F.array_position("header", name) - 1) for name in columns]
 
     data_files = route_files(files).where(F.col("kind").isin([dataset.name for dataset in datasets]))
