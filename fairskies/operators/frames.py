@@ -75,7 +75,7 @@ def with_row_counts(rows: DataFrame, keys: Sequence[str], frames: Mapping[Datase
 
 def run_dates_of(rows: DataFrame) -> list[date]:
     """The distinct run dates in a table, ascending. The calendar bounds their number."""
-    return sorted(run_date for (run_date,) in rows.select("run_date").distinct().collect())
+    return sorted(run_date for (run_date,) in rows.select("run_date").dropna().distinct().collect())
 
 
 def newest_run_date(rows: DataFrame) -> date | None:

@@ -4,7 +4,7 @@ Both are aggregations, so copies collapse before the shuffle however many there
 rows arrive at once, in instalments, out of order or twice, which is what lets the jobs apply them incrementally.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,6 @@ from pyspark.sql import functions as F
 from fairskies.datasets import Dataset
 from fairskies.operators.frames import newest_run_date
 
-# Turns rows into one row per key.
-Reduction = Callable[[DataFrame], DataFrame]
-
-# The largest batch whose keys are broadcast, at 8 bytes each.
-SMALL_BATCH_ROWS = 2_000_000
-
 
 def _last_values(columns: Sequence[str], order: str) -> list[Column]:
     return [F.expr(f"max_by({column}, {order}) AS {column}") for column in columns]
@@ -44,25 +38,11 @@ def latest(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return keep_last(rows, dataset.slot_key, ["batch_seq"])
 
 
-def latest_with_origin(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Like ``latest``, but the rows' ``first_batch_seq`` keeps its smallest value when a row is replaced."""
-    replaced = [column for column in dataset.stored_columns if column not in dataset.slot_key]
+def keep_last_with_origin(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key the newest batch's row, but with the smallest ``first_batch_seq`` of all the key's rows."""
+    replaced = [column for column in rows.columns if column not in (*keys, "first_batch_seq")]
     origin = F.min("first_batch_seq").alias("first_batch_seq")
-    return rows.groupBy(*dataset.slot_key).agg(*_last_values(replaced, "batch_seq"), origin).select(rows.columns)
-
-
-def fold_in(stored: DataFrame, batch: DataFrame, batch_rows: int, keys: Sequence[str], reduce: Reduction) -> DataFrame:
-    """``reduce`` of the stored rows and a batch together, where the stored rows are already one per key.
-
-    Of a batch that is counted as small, the hashes of the keys are broadcast. Only stored rows with such a hash can be
-    affected, and the others bypass the reduction and its shuffle.
-    """
-    if batch_rows > SMALL_BATCH_ROWS:
-        return reduce(stored.unionByName(batch))
-    key_hash = F.xxhash64(*keys)
-    hashes = F.broadcast(batch.select(key_hash.alias("batch_hash")))
-    affected, unaffected = (stored.join(hashes, key_hash == F.col("batch_hash"), how) for how in ("semi", "anti"))
-    return unaffected.unionByName(reduce(affected.unionByName(batch)))
+    return rows.groupBy(*keys).agg(*_last_values(replaced, "batch_seq"), origin).select(rows.columns)
 
 
 def newest_batch_per_city(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ SLICE_SIZE = 200_000
 _SEARCH_STEPS = 14
 _MAX_CUTS = 2**_SEARCH_STEPS - 1
 
+# Fewer cuts than this turn up by chance, or divide too little to pay for the summaries.
+_MIN_CUTS = 4
+
 
 def cut_points(rows: DataFrame, columns: Sequence[str], slice_size: int | None = None) -> Column | None:
     """A sorted array that cuts the values of the columns into slices, or None if one slice will do.
@@ -36,8 +39,8 @@ def cut_points(rows: DataFrame, columns: Sequence[str], slice_size: int | None =
         .limit(_MAX_CUTS)
         .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
     )
-    as_json = cuts.select(F.to_json("cuts")).first()[0]
-    return None if as_json == "[]" else F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType)
+    n_cuts, as_json = cuts.select(F.size("cuts"), F.to_json("cuts")).first()
+    return None if n_cuts < _MIN_CUTS else F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType)
 
 
 def slice_number(value: Column, cuts: Column) -> Column:

@@ -10,7 +10,7 @@ A job that fails publishes nothing, and readers keep the state that they started
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -29,6 +29,9 @@ Key = TypeVar("Key")
 # The partition label of a table that is not partitioned.
 _WHOLE_TABLE = ""
 
+# Each append adds a folder to a partition. Beyond this many, they are rewritten as one.
+MAX_FOLDERS = 32
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -134,9 +137,17 @@ class Snapshot:
         """The bytes that the table takes in storage."""
         return sum(Folder(self.spark, folder).size() for folder in self.folders(table))
 
-    def partitions_of(self, table: Table, rows: DataFrame) -> dict[str, int]:
-        """The partitions of the table in which rows belong, with how many each: one entry per bucket, month or day."""
-        return dict(rows.groupBy(self._partition_label(table)).count().collect())
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The partitions of the table in which the rows belong: at most one per bucket, month or day."""
+        return sorted(label for (label,) in rows.select(self._partition_label(table)).distinct().collect())
+
+    def arrange(self, table: Table, rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+        """Shuffle rows for writing: into ranges of their partition, which is added as a column, and then of ``order``.
+
+        Each task gets an equal share of the rows and few partitions, so there are neither hot tasks nor small files.
+        """
+        label = table.partitioning.name
+        return rows.withColumn(label, self._partition_label(table)).repartitionByRange(label, *order)
 
 
 class Transaction(Snapshot):
@@ -156,7 +167,7 @@ class Transaction(Snapshot):
         """Make ``rows`` the content of the table, or of the given partitions of it.
 
         Args:
-            arranged: The rows come, without a shuffle, from a table that is partitioned alike, so they need none now.
+            arranged: The rows need no shuffle, as they come from ``arrange`` or from a table partitioned alike.
         """
         written = self._write(table, rows, arranged)
         stored = self._partitions(table)
@@ -165,8 +176,11 @@ class Transaction(Snapshot):
         self._add_folders(table, kept, written)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table without touching the stored ones."""
+        """Add rows to the table. Stored ones are rewritten only where a partition has gathered too many folders."""
         self._add_folders(table, self._partitions(table), self._write(table, rows))
+        stored = self._partitions(table)
+        if scattered := [label for label, partition in stored.items() if len(partition["folders"]) > MAX_FOLDERS]:
+            self.replace(table, self.read(table, scattered), scattered)
 
     def _add_folders(self, table: Table, partitions: dict[str, dict], written: dict[str, str]) -> None:
         for label, folder in written.items():
@@ -186,11 +200,11 @@ class Transaction(Snapshot):
             rows.selectExpr(*table.columns).write.parquet(root / folder)
             return {_WHOLE_TABLE: folder}
 
+        if not (arranged or table.partitioning.few_per_write):
+            # The hash divides even a single hot city.
+            rows = self.arrange(table, rows, [*table.sort_by, F.expr(f"hash({', '.join(table.columns)})")])
         label = table.partitioning.name
         labelled = rows.withColumn(label, self._partition_label(table)).selectExpr(label, *table.columns)
-        if not (arranged or table.partitioning.few_per_write):
-            # Ranges give each task few partitions and an equal share of rows. The hash divides even a single hot city.
-            labelled = labelled.repartitionByRange(label, *table.sort_by, F.expr(f"hash({', '.join(table.columns)})"))
         labelled.sortWithinPartitions(label, *table.sort_by).write.partitionBy(label).parquet(root / folder)
         return {path.rpartition("=")[2]: path for path in root.glob(f"{folder}/{label}=*")}
 

@@ -6,7 +6,6 @@ from importlib.util import find_spec
 
 import pytest
 
-from fairskies.operators import history
 from fairskies.plans import star
 from fairskies.queries.catalog import all_queries
 from tests.comparing import assert_same, run_sql
@@ -56,11 +55,9 @@ def test_sliced_plan_matches_the_statement(spark, sample_dir, tiny_slices, name)
     compare(spark, name, sample_dir)
 
 
-@pytest.mark.parametrize("name", ["merge_stage", "upsert_latest_archive", "star_stage"])
-def test_plan_beyond_the_broadcast_limits_matches_the_statement(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(history, "SMALL_BATCH_ROWS", 0)
+def test_star_with_a_dimension_beyond_the_broadcast_limit_matches_the_statement(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(star, "SMALL_DIMENSION_BYTES", 0)
-    compare(spark, name, awkward_dir)
+    compare(spark, "star_stage", awkward_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])

@@ -2,6 +2,7 @@
 
 import io
 from contextlib import contextmanager, redirect_stdout
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from fairskies.datasets import ARCHIVE, CURRENT, DATASETS, FORECAST
 from fairskies.operators.dimension import with_city_id
 from fairskies.operators.frames import lookup
-from fairskies.operators.history import history
-from fairskies.plans.merge import merge_rows
+from fairskies.operators.history import history, keep_last
+from fairskies.plans.merge import folded_in, merge_rows
 from fairskies.plans.tables import HISTORY
 from fairskies.queries import climate, exploration, histories, landing
 from fairskies.sources.inputs import Inputs
 from fairskies.sources.responses import ENDPOINTS, parse_responses
+from tests.comparing import assert_same
 
 # With these, a few thousand rows are planned like terabytes: nothing is broadcast, and small partitions count as large.
 LARGE_DATA = {
@@ -63,6 +65,18 @@ def test_deduplication_shuffles_once_after_collapsing_copies(spark, sample_dir,
     assert text.count("Exchange") == 1 and "partial_max" in text
 
 
+@pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
+def test_a_merge_shuffles_the_stored_rows_once(spark, warehouse, awkward_dir, dataset):
+    rows, table = Inputs(spark, awkward_dir).rows(dataset), HISTORY[dataset]
+    with warehouse.transaction() as transaction:
+        merge_rows(transaction, {dataset: rows})
+    snapshot, reduce = warehouse.snapshot(), partial(keep_last, order=dataset.merge_order)
+    with settings(spark, LARGE_DATA):
+        merged = folded_in(snapshot, table, list(snapshot.versions(table)), rows, dataset.history_key, reduce)
+        assert plan(merged).partition("Union")[0].count("Exchange") == 1
+        assert_same(merged.select(table.columns), snapshot.read(table))
+
+
 def test_each_body_is_parsed_by_one_expression_without_a_shuffle(spark, sample_dir):
     text = plan(parse_responses(Inputs(spark, sample_dir).responses()))
     assert text.count("from_json(") == len(ENDPOINTS) and "Exchange" not in text

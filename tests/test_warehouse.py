@@ -23,6 +23,10 @@ def local(folder: str) -> Path:
     return Path(folder.removeprefix("file:"))
 
 
+def one_per_key(rows, keys):
+    return rows.dropDuplicates(keys)
+
+
 def store(warehouse, table, rows):
     with warehouse.transaction() as transaction:
         transaction.replace(table, frame(warehouse.spark, rows, SCHEMA))
@@ -63,7 +67,7 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     store(warehouse, BY_TENS, [("A", 1), ("B", 11), ("C", None)])
     with warehouse.transaction() as transaction:
-        upsert(transaction, BY_TENS, frame(spark, [("B", 11), ("D", 12)], SCHEMA), ["n"], lambda rows: rows.distinct())
+        upsert(transaction, BY_TENS, frame(spark, [("B", 11), ("D", 12)], SCHEMA), ["n"], one_per_key)
     assert warehouse.snapshot().versions(BY_TENS) == {"0": 1, "1": 2, "none": 1}
     assert values(warehouse.read(BY_TENS)) == [("A", 1), ("B", 11), ("C", None), ("D", 12)]
 
@@ -71,10 +75,21 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
 def test_an_empty_batch_commits_nothing(spark, warehouse):
     store(warehouse, BY_TENS, [("A", 1)])
     with warehouse.transaction() as transaction:
-        upsert(transaction, BY_TENS, frame(spark, [], SCHEMA), ["n"], lambda rows: rows)
+        upsert(transaction, BY_TENS, frame(spark, [], SCHEMA), ["n"], one_per_key)
     assert warehouse.snapshot().version == 1
 
 
+def test_many_appends_are_gathered_into_one_folder(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("fairskies.sources.warehouse.MAX_FOLDERS", 2)
+    n_folders = []
+    for n in range(4):
+        with warehouse.transaction() as transaction:
+            transaction.append(BY_TENS, frame(spark, [("A", n)], SCHEMA))
+        n_folders.append(len(warehouse.snapshot().folders(BY_TENS)))
+    assert n_folders == [1, 2, 1, 2]
+    assert values(warehouse.read(BY_TENS)) == [("A", n) for n in range(4)]
+
+
 def test_the_first_commit_fixes_the_number_of_city_buckets(spark, warehouse):
     table = Table("test/by_city", SCHEMA, BY_CITY)
     rows = [(f"City {n}", n) for n in range(40)]
