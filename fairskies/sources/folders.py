@@ -61,12 +61,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, relative: str, text: str) -> None:
+    def publish_bytes(self, relative: str, content: bytes) -> None:
         """Make a small file appear whole or not at all."""
         draft = f"{relative}.{uuid.uuid4().hex}.draft"
         stream = self._file_system.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, relative)

@@ -272,7 +272,7 @@ class Warehouse:
             yield Transaction(self, version + 1, manifest, workspace)
         after = json.dumps(manifest, sort_keys=True)
         if after != before:
-            self.root.publish_text(self._manifest_path(version + 1), after)
+            self.root.publish_bytes(self._manifest_path(version + 1), after.encode())
 
     def unused_folders(self, keep_commits: int = 1) -> list[str]:
         """The table folders that none of the newest commits uses: superseded versions and output of failed runs.
