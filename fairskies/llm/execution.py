@@ -1,0 +1,108 @@
+"""Running array code in Spark tasks, and keeping intermediate results where they survive a lost executor."""
+
+import io
+import uuid
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cache, partial
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fairskies.session import scratch_path
+from fairskies.sources.folders import Folder
+
+# Array code takes about this much text at a time, which bounds its memory and keeps its arrays in the CPU's cache.
+CHUNK_BYTES = 1 << 19
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Batches = Iterator[pa.RecordBatch]
+Store = Callable[[DataFrame], DataFrame]
+
+
+@cache
+def _ship_once(context: SparkContext) -> None:
+    package = Path(__file__).resolve().parents[1]
+    if not package.is_dir():
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as files:
+        for source in package.rglob("*.py"):
+            files.write(source, source.relative_to(package.parent))
+    spark = SparkSession.active()
+    folder, name = Folder(spark, scratch_path(spark, "code")), f"{package.name}-{uuid.uuid4().hex}.zip"
+    folder.publish_bytes(name, archive.getvalue())
+    context.addPyFile(folder / name)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import this library. One that was itself submitted as an archive has reached them already."""
+    _ship_once(spark.sparkContext)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
+    """Run a function over the Arrow batches of each partition. It yields lists of columns in the schema's order."""
+    ship_library(rows.sparkSession)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Batches) -> Batches:
+        for columns in function(batches):
+            arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+
+    return rows.mapInArrow(run, schema)
+
+
+def chunks(batches: Batches, column: str = "text", size: int = CHUNK_BYTES) -> Batches:
+    """Cut batches into runs of whole rows that have about ``size`` bytes in a column."""
+    for batch in batches:
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + 1
+        _, firsts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
+        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+            yield batch.slice(first, end - first)
+
+
+def whole_groups(batches: Batches, key: str) -> Batches:
+    """Recut batches that are sorted by a key so that no group is divided. The caller bounds a group's size."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_group = pc.index(batch[key], batch[key][-1]).as_py()
+        if last_group or (waiting and waiting[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*waiting, batch.slice(0, last_group)])
+            waiting = []
+        waiting.append(batch.slice(last_group))
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it stops Spark from merging partitions of costly rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once into compact Parquet in shared storage, and free the shuffle files that made them."""
+    spark = rows.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_path(spark, "result")
+    previous = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, previous)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A ``store`` whose tables are removed when the block ends."""
+    with Folder.temporary(spark) as folder:
+        yield partial(store, folder=folder.path)
