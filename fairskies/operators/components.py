@@ -1,5 +1,7 @@
 """Connected components of names that share link values."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,18 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.agg(F.expr("count(*) > 1 AND bool_or(end = 'high') AS tangled")).where("tangled").isEmpty()
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, stage: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Reduce edges, each from a ``high`` node to a ``low`` one, until every node points at its component's least.
 
     This is the alternating star algorithm of Kiveris et al. (2014). The number of edges never grows, and the number of
     passes grows with the logarithm of a chain's length.
+
+    Args:
+        stage: Stores the edges after each pass.
     """
-    edges = materialize(edges.where("low < high").distinct())
+    edges = stage(edges.where("low < high").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = stage(_small_star(_large_star(edges)))
     return edges
 
 
