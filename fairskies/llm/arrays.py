@@ -51,6 +51,12 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def true_runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and the ends of the maximal runs of true values."""
+    edges = np.flatnonzero(np.diff(marks, prepend=False, append=False))
+    return edges[::2].copy(), edges[1::2].copy()
+
+
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary column that holds the bytes of each row."""
     offsets = pa.array(np.asarray(bounds, np.int64) * values.itemsize).cast(pa.int32())

@@ -1,14 +1,15 @@
 """Binary files that tasks write and read as streams, on any file system that Arrow reaches."""
 
+import itertools
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from fairskies.llm.execution import Batches, map_batches
 from fairskies.sources.folders import Folder
 
 
@@ -23,29 +24,37 @@ def open_file(path: str) -> pa.NativeFile:
     return file_system.open_input_file(location)
 
 
-@contextmanager
-def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """A file that appears when it is complete. A task that runs again replaces the file of its earlier attempt."""
+def _publish(path: str, content: Iterable[bytes]) -> None:
     file_system, location = _locate(path)
     folder, _, name = location.rpartition("/")
     draft = f"{folder}/_{name}.{uuid.uuid4().hex}.draft"
     file_system.create_dir(folder)
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
+        stream.writelines(content)
     file_system.move(draft, location)
 
 
-@contextmanager
-def new_output_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """The full path of a folder for tasks to fill. It gets a ``_SUCCESS`` marker when the block has ended well.
+def write_files(rows: DataFrame, path: str, suffix: str, content_of: Callable[[Batches], Iterator[bytes]]) -> None:
+    """Write the bytes that a function makes of each partition to a file of its own, and then a ``_SUCCESS`` marker.
+
+    A file appears only when it is complete, and a task that runs again replaces the file of its earlier attempt.
 
     Raises:
         FileExistsError: The folder is not empty, so old and new files would mix.
     """
-    folder = Folder(spark, path)
+    folder = Folder(rows.sparkSession, path)
     if folder.last("*"):
         raise FileExistsError(folder.path)
-    yield folder.path
+    stem = folder / "part"
+
+    def write(batches: Batches):
+        content = content_of(batches)
+        if first := next(content, None):
+            name = f"{stem}-{TaskContext.get().partitionId():08d}{suffix}"
+            _publish(name, itertools.chain([first], content))
+            yield [[name]]
+
+    map_batches(rows, write, "file string").write.format("noop").mode("append").save()
     folder.publish_bytes("_SUCCESS", b"")
 
 

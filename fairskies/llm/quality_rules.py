@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairskies.llm.arrays import GOLDEN, row_sums
+from fairskies.llm.arrays import GOLDEN, row_sums, true_runs
 from fairskies.llm.execution import Batches, chunks, map_batches
+from fairskies.llm.frequencies import bucket_counts
 from fairskies.llm.inputs import texts_of
 from fairskies.llm.words import Texts, Words, spaced_words
 
@@ -46,22 +47,8 @@ def _ngrams(words: Words) -> list[Words]:
     return [words, words.grams((0, 1))]
 
 
-def ngram_counts(texts: DataFrame, bits: int) -> np.ndarray:
-    """How many n-grams of all texts fall in each bucket. A task sums its own before the shuffle."""
-
-    def count(batches: Batches):
-        counts = np.zeros(1 << bits, np.int64)
-        for chunk in chunks(batches):
-            for grams in _ngrams(spaced_words(chunk["text"])):
-                np.add.at(counts, grams.buckets(bits), 1)
-        used = np.flatnonzero(counts)
-        yield used, counts[used]
-
-    partial = map_batches(texts.select("text"), count, "bucket int, n long")
-    totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << bits, np.int64)
-    counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+def _ngram_counts(texts: DataFrame, bits: int) -> np.ndarray:
+    return bucket_counts(texts, lambda column: _ngrams(spaced_words(column)), bits)
 
 
 def log_ratios(trusted: np.ndarray, corpus: np.ndarray, smoothing: float) -> np.ndarray:
@@ -114,14 +101,14 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Qua
         ``log_ratio``.
     """
     corpus, bits = texts_of(docs), rules.hash_bits
-    ratios = log_ratios(ngram_counts(texts_of(trusted), bits), ngram_counts(corpus, bits), rules.smoothing)
+    ratios = log_ratios(_ngram_counts(texts_of(trusted), bits), _ngram_counts(corpus, bits), rules.smoothing)
     model = docs.sparkSession.sparkContext.broadcast(ratios.astype(np.float32))
 
     def measure(batches: Batches):
         for chunk in chunks(batches):
             texts = Texts(chunk["text"])
             visible = texts.is_visible()
-            words = texts.words(visible)
+            words = texts.words(*true_runs(visible))
             ngrams = _ngrams(words)
             evidence = sum(row_sums(model.value[grams.buckets(bits)], grams.bounds, np.float64) for grams in ngrams)
             yield (

@@ -7,7 +7,6 @@ began in; a record that was never divided is decoded where it is read and is not
 import gzip
 import hashlib
 import io
-import itertools
 import re
 import uuid
 import zlib
@@ -16,13 +15,12 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import quote
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairskies.llm import warc_format
 from fairskies.llm.execution import Batches, chunks, map_batches, store
-from fairskies.llm.files import create_file, list_files, new_output_folder, open_file
+from fairskies.llm.files import list_files, open_file, write_files
 from fairskies.llm.inputs import one_per_id, text_or_empty
 from fairskies.operators.frames import lookup
 
@@ -125,21 +123,13 @@ def write_archives(
     crawl = uuid.uuid4()
     date = (crawled_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    with new_output_folder(pages.sparkSession, path) as folder:
-
-        def write(batches: Batches):
-            rows = (page for chunk in chunks(batches, "payload") for page in chunk.to_pylist())
-            if (first := next(rows, None)) is None:
-                return
-            name = f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz"
-            with create_file(name) as archive:
-                for page in itertools.chain([first], rows):
-                    for record in _page_records(page, layout, crawl, date):
-                        archive.write(gzip.compress(record, compresslevel=1, mtime=0))
-            yield [[name]]
-
-        planned = pages.join(_revisits(pages, layout.min_revisit_bytes), "page_id", "left")
-        map_batches(planned, write, "file string").write.format("noop").mode("append").save()
+    def members(batches: Batches) -> Iterator[bytes]:
+        for chunk in chunks(batches, "payload"):
+            for page in chunk.to_pylist():
+                for record in _page_records(page, layout, crawl, date):
+                    yield gzip.compress(record, compresslevel=1, mtime=0)
+
+    write_files(pages.join(_revisits(pages, layout.min_revisit_bytes), "page_id", "left"), path, ".warc.gz", members)
 
 
 def _decoded(capture: dict) -> dict:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fairskies.llm.arrays import GOLDEN, bounds_of, from_binary, mix, ranges, row_numbers
+from fairskies.llm.arrays import GOLDEN, bounds_of, from_binary, mix, ranges, row_numbers, true_runs
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -50,22 +50,20 @@ class Texts:
         """For each byte, whether it is other than ASCII white space."""
         return (self.data != ord(" ")) & (self.data - ord("\t") > ord("\r") - ord("\t"))
 
-    def is_alphanumeric(self, categories: str = "LMN") -> np.ndarray:
-        """For each byte, whether it is an ASCII letter or digit, or in a character of these Unicode categories."""
+    def is_alphanumeric(self) -> np.ndarray:
+        """For each byte, whether it is part of a letter, a combining mark or a number, in any script."""
         inside = ((self.data | 0x20) - ord("a") < 26) | (self.data - ord("0") < 10) | (self.data >= 0x80)
         leads = np.flatnonzero(self.data >= 0xC0)
         widths = 2 + (self.data[leads] >= 0xE0) + (self.data[leads] >= 0xF0)
         found = pa.array(self._leading(leads, widths)).dictionary_encode()
         characters = (code.to_bytes(4, "little").decode(errors="replace")[0] for code in found.dictionary.to_pylist())
-        is_other = np.array([unicodedata.category(character)[0] not in categories for character in characters], bool)
+        is_other = np.array([unicodedata.category(character)[0] not in "LMN" for character in characters], bool)
         others = is_other[found.indices.to_numpy()]
         inside[ranges(leads[others], widths[others])] = False
         return inside
 
-    def words(self, inside: np.ndarray) -> "Words":
-        """The maximal runs of the marked bytes."""
-        edges = np.flatnonzero(np.diff(inside, prepend=False))
-        starts, ends = edges[::2].copy(), edges[1::2]
+    def words(self, starts: np.ndarray, ends: np.ndarray) -> "Words":
+        """The words that fill these ascending spans."""
         return Words(self.hash_spans(starts, ends), np.searchsorted(starts, self.bounds))
 
 
@@ -108,10 +106,10 @@ class Words:
 def spaced_words(column: pa.Array, lower_case: bool = False) -> Words:
     """Whatever stands between ASCII white space, punctuation included."""
     texts = Texts(column, lower_case)
-    return texts.words(texts.is_visible())
+    return texts.words(*true_runs(texts.is_visible()))
 
 
 def plain_words(column: pa.Array) -> Words:
     """The runs of letters and digits in lower case, so that case and punctuation make no difference."""
     texts = Texts(column, lower_case=True)
-    return texts.words(texts.is_alphanumeric())
+    return texts.words(*true_runs(texts.is_alphanumeric()))
