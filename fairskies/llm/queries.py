@@ -3,12 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairskies.llm.cotraining import score_quality
+from fairskies.llm.decontamination import contamination_report, find_leaks
 from fairskies.llm.execution import store
 from fairskies.llm.inputs import binary_labels, is_held_out, read_table
+from fairskies.llm.line_dedup import deduplicate_lines
+from fairskies.llm.near_duplicates import near_duplicate_classes
+from fairskies.llm.packing import cut_pieces, pack_pieces
 from fairskies.llm.quality_rules import judge_quality
+from fairskies.llm.token_shards import read_token_shards, write_token_shards
+from fairskies.llm.tokenizing import tokenizer_file
+from fairskies.llm.toxicity import score_toxicity, train_toxicity
 from fairskies.llm.warc import read_archives, resolve_revisits, write_archives
 from fairskies.session import scratch_path
 
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from: all but those of the held-out fifth."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def _predictions(scores: DataFrame) -> DataFrame:
+    details = (name for name in scores.columns if name not in ("doc_id", "score"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *details)
+
+
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read them back, and give each page's payload size and digest and how it was stored."""
@@ -24,5 +50,45 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict, trusting the documents that are labelled good and not held out."""
     docs = read_table(spark, data_dir, "documents")
-    good = binary_labels(read_table(spark, data_dir, "labels"), "quality").where("label = 1").where(~is_held_out())
+    good = binary_labels(training_labels(spark, data_dir), "quality").where("label = 1")
     return judge_quality(docs, docs.join(good, "doc_id", "left_semi"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, by a content and a page classifier that taught each other."""
+    return _predictions(score_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, judged by its text alone."""
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir))))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and if so, of which and where."""
+    docs = read_table(spark, data_dir, "documents")
+    return contamination_report(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token shards, read them back, and give each one's place, size and checksum."""
+    folder = scratch_path(spark, "tokens")
+    write_token_shards(read_table(spark, data_dir, "documents"), folder, tokenizer_file(TOKENIZER), END_ID)
+    return _with_checksum(read_token_shards(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER), END_ID)
+    return pack_pieces(_with_checksum(pieces))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line of the corpus, exactly or within three edits."""
+    return deduplicate_lines(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 0.8 between weighted five-word shingles."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
