@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fairskies.llm.cotraining import score_quality
 from fairskies.llm.decontamination import contamination_report, find_leaks
 from fairskies.llm.execution import store
-from fairskies.llm.inputs import binary_labels, is_held_out, read_table
+from fairskies.llm.inputs import is_held_out, label_sample, read_table
 from fairskies.llm.line_dedup import deduplicate_lines
 from fairskies.llm.near_duplicates import near_duplicate_classes
 from fairskies.llm.packing import cut_pieces, pack_pieces
@@ -47,11 +47,11 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts and verdict, trusting the documents that are labelled good and not held out."""
+def quality_verdicts(spark: SparkSession, data_dir: str, max_labelled: int = 1_000_000) -> DataFrame:
+    """Each document's counts and verdict. The trusted texts are the good ones among at most ``max_labelled``."""
     docs = read_table(spark, data_dir, "documents")
-    good = binary_labels(training_labels(spark, data_dir), "quality").where("label = 1")
-    return judge_quality(docs, docs.join(good, "doc_id", "left_semi"))
+    good = label_sample(training_labels(spark, data_dir), "quality", max_labelled).where("label = 1")
+    return judge_quality(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
