@@ -10,7 +10,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from fairskies.llm.execution import Batches, map_batches
+from fairskies.llm.execution import Batches, map_batches, store
 from fairskies.sources.folders import Folder
 
 
@@ -55,7 +55,7 @@ def write_files(rows: DataFrame, path: str, suffix: str, content_of: Callable[[B
             _publish(name, itertools.chain([first], content))
             yield [[name]]
 
-    map_batches(rows, write, "file string").write.format("noop").mode("append").save()
+    store(map_batches(rows, write, "file string"))
     folder.publish_bytes("_SUCCESS", b"")
 
 
