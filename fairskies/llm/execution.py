@@ -23,6 +23,8 @@ from fairskies.sources.folders import Folder
 CHUNK_BYTES = 1 << 19
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows can be as large as a megabyte, and a reader holds a row group in memory.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "4"}
 
 Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
@@ -95,7 +97,7 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     previous = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, previous)
     return spark.read.schema(rows.schema).parquet(path)

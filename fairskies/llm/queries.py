@@ -11,6 +11,7 @@ from fairskies.llm.line_dedup import deduplicate_lines
 from fairskies.llm.near_duplicates import near_duplicate_classes
 from fairskies.llm.packing import cut_pieces, pack_pieces
 from fairskies.llm.quality_rules import judge_quality
+from fairskies.llm.substring_dedup import remove_repeated_substrings
 from fairskies.llm.token_shards import read_token_shards, write_token_shards
 from fairskies.llm.tokenizing import tokenizer_file
 from fairskies.llm.toxicity import score_toxicity, train_toxicity
@@ -92,3 +93,14 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at a similarity of 0.8 between weighted five-word shingles."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, with the digest of what remains."""
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "aggregate(spans, bigint(length(kept)), (total, span) -> total + span.end - span.start) AS n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
