@@ -1,7 +1,5 @@
 """Connected components of names that share link values."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,8 @@ from fairskies.datasets import COORDINATES
 from fairskies.functions.names import spelling_key
 from fairskies.operators.dimension import distinct_cities
 from fairskies.operators.frames import lookup
-from fairskies.session import materialize
+from fairskies.session import Stage, materialize
+from fairskies.sources.folders import staging
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.agg(F.expr("count(*) > 1 AND bool_or(end = 'high') AS tangled")).where("tangled").isEmpty()
 
 
-def components(edges: DataFrame, stage: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+def components(edges: DataFrame, stage: Stage) -> DataFrame:
     """Reduce edges, each from a ``high`` node to a ``low`` one, until every node points at its component's least.
 
     This is the alternating star algorithm of Kiveris et al. (2014). The number of edges never grows, and the number of
@@ -62,8 +61,9 @@ def alias_groups(mentions: DataFrame, sightings: DataFrame) -> DataFrame:
     """
     names = materialize(distinct_cities(mentions).withColumn("spelling", spelling_key(F.col("city"))))
     places = sightings.select("city", *COORDINATES).distinct()
-    stars = components(_chained(names, ["spelling"]).union(_chained(places, list(COORDINATES))))
-    members = stars.selectExpr("high AS city", "low AS group_city")
+    with staging(names.sparkSession) as stage:
+        stars = components(_chained(names, ["spelling"]).union(_chained(places, list(COORDINATES))), stage)
+        members = materialize(stars.selectExpr("high AS city", "low AS group_city"))
     sizes = members.groupBy("group_city").agg(F.expr("count(*) + 1 AS group_size"))
     grouped = names.join(members, "city", "left").selectExpr("city", "coalesce(group_city, city) AS group_city")
     return lookup(grouped, sizes, ["group_city"], "left").fillna({"group_size": 1}).select("city", *sizes.columns)

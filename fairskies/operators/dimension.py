@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from fairskies.datasets import Dataset
 from fairskies.operators.frames import union_all
-from fairskies.operators.ordering import cut_points, in_order
-
-# All new names form a single group, so even a short list is cut into slices and numbered in parallel.
-_NAMES_PER_SLICE = 4
+from fairskies.operators.ordering import numbered
+from fairskies.session import Stage, materialize
 
 
 def distinct_cities(rows: DataFrame) -> DataFrame:
@@ -32,24 +30,15 @@ def next_free_id(dimension: DataFrame) -> DataFrame:
     return dimension.agg(F.expr("coalesce(max(city_id), 0) + 1 AS next_id"))
 
 
-def numbered_cities(cities: DataFrame, among: DataFrame) -> DataFrame:
-    """Distinct names with their ``position`` from 1 in code point order.
-
-    Args:
-        among: A table that holds these names, perhaps with others, and is cheaper to draw cut points from.
-    """
-    return in_order(cities, [], "city", cut_points(among, ["city"], _NAMES_PER_SLICE)).select("position", "city")
-
-
-def new_members(dimension: DataFrame, archive: DataFrame) -> DataFrame:
-    """The rows to add to the dimension: its unknown cities, with consecutive ids in code point order."""
-    numbered = numbered_cities(unknown_cities(dimension, archive), among=archive)
-    return numbered.select((next_free_id(dimension).scalar() + F.col("position") - 1).alias("city_id"), "city")
+def new_members(dimension: DataFrame, unknown: DataFrame, stage: Stage = materialize) -> DataFrame:
+    """The rows to add to the dimension for its ``unknown_cities``, with consecutive ids in code point order."""
+    city_id = next_free_id(dimension).scalar() + F.col("position") - 1
+    return numbered(unknown, ["city"], stage).select(city_id.alias("city_id"), "city")
 
 
 def extended(dimension: DataFrame, archive: DataFrame) -> DataFrame:
     """The dimension with its new members. Existing rows never change."""
-    return dimension.unionByName(new_members(dimension, archive))
+    return dimension.unionByName(new_members(dimension, unknown_cities(dimension, archive)))
 
 
 def of_member_cities(rows: DataFrame, dimension: DataFrame, archive: DataFrame) -> DataFrame:

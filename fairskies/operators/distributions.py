@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fairskies.operators.frames import lookup, per_measure
 from fairskies.operators.quantiles import quantile, ranked_values, value_counts
+from fairskies.session import materialize
 
 PLOTTED_MEASURES = ("temperature_2m_min", "temperature_2m_max", "rain_sum")
 
@@ -33,8 +34,9 @@ def histograms(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     Empty bins are listed, and the last bin includes the maximum. A constant measure gets one bin of width 1.
     """
     group = [*keys, "measure"]
+    counts = materialize(value_counts(rows, keys, measures))
     layouts = (
-        ranked_values(rows, keys, measures)
+        ranked_values(counts, keys)
         .groupBy(*group)
         .agg(
             F.sum("n").alias("total"),
@@ -53,7 +55,7 @@ def histograms(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     # The first and the last bin are never empty, so each filled bin can list the empty ones up to the next.
     next_filled = F.coalesce(F.lead("filled").over(Window.partitionBy(*group).orderBy("filled")), "bins")
     return (
-        lookup(value_counts(rows, keys, measures), layouts, group)
+        lookup(counts, layouts, group)
         .groupBy(*layouts.columns, F.expr(_BIN_OF_VALUE).alias("filled"))
         .agg(F.sum("n").alias("n"))
         .withColumn("next_filled", next_filled)

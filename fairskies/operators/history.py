@@ -45,6 +45,12 @@ def keep_last_with_origin(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*_last_values(replaced, "batch_seq"), origin).select(rows.columns)
 
 
+def unseen(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among those of the known rows. Null keys are equal."""
+    key = F.struct(*keys).alias("whole_key")
+    return rows.select("*", key).join(known.select(key), "whole_key", "left_anti").drop("whole_key")
+
+
 def newest_batch_per_city(rows: DataFrame) -> DataFrame:
     """Of each city's rows, those of its greatest ``batch_seq``."""
     newest = rows.groupBy("city").agg(F.max("batch_seq").alias("batch_seq"))

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairskies.session import Stage, materialize
+
 SLICE_SIZE = 200_000
 _SEARCH_STEPS = 14
 _MAX_CUTS = 2**_SEARCH_STEPS - 1
@@ -18,6 +20,9 @@ _MAX_CUTS = 2**_SEARCH_STEPS - 1
 # Fewer cuts than this turn up by chance, or divide too little to pay for the summaries.
 _MIN_CUTS = 4
 
+# Spark's increasing ids count a partition's rows in this many bits, below the partition's number.
+_ROW_BITS = 33
+
 
 def cut_points(rows: DataFrame, columns: Sequence[str], slice_size: int | None = None) -> Column | None:
     """A sorted array that cuts the values of the columns into slices, or None if one slice will do.
@@ -71,7 +76,8 @@ def in_order(
 
     Returns:
         The rows with ``position``, the weight up to and including the row; ``group_size``, the weight of the whole
-        group; and the structs ``previous`` and ``next``, null at the ends. Spark drops the work for those not used.
+        group; ``greatest``, the group's last value of ``order``; and the structs ``previous`` and ``next``, null at the
+        ends. Spark drops the work for those not used.
     """
     size = F.col(weight) if weight else F.lit(1)
     row = F.struct(order, *carry)
@@ -82,6 +88,7 @@ def in_order(
             "*",
             F.sum(size).over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("position"),
             F.sum(size).over(group).alias("group_size"),
+            F.max(order).over(group).alias("greatest"),
             F.lag(row).over(ordered).alias("previous"),
             F.lead(row).over(ordered).alias("next"),
         )
@@ -97,6 +104,7 @@ def in_order(
         "_slice",
         (F.sum("size").over(across) - F.col("size")).alias("_offset"),
         F.sum("size").over(group).alias("group_size"),
+        F.max(F.col("last")[order]).over(group).alias("greatest"),
         F.lag("last").over(across).alias("_before"),
         F.lead("first").over(across).alias("_after"),
     )
@@ -105,11 +113,22 @@ def in_order(
         *rows.columns,
         (F.col("_offset") + F.sum(size).over(within.rowsBetween(Window.unboundedPreceding, 0))).alias("position"),
         "group_size",
+        "greatest",
         F.coalesce(F.lag(row).over(within), "_before").alias("previous"),
         F.coalesce(F.lead(row).over(within), "_after").alias("next"),
     )
 
 
+def numbered(rows: DataFrame, order: Sequence[str], stage: Stage = materialize) -> DataFrame:
+    """The rows with their ``position`` from 1 in an order without ties. Each task numbers its own range of them."""
+    placed = stage(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_place", _ROW_BITS))
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    ranges = placed.groupBy("_range").count().select("_range", before.alias("_before"))
+    position = F.col("_before") + F.col("_place") % 2**_ROW_BITS + 1
+    return placed.join(F.broadcast(ranges), "_range").select(*rows.columns, position.alias("position"))
+
+
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first rows in ascending order, each with its place ``pos`` from 0. A task passes on only ``count`` rows."""
     whole_row = F.struct(*order, *(column for column in rows.columns if column not in order))

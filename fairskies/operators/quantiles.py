@@ -1,7 +1,7 @@
 """Exact, interpolated quantiles of groups of any size.
 
 Spark's ``percentile`` keeps all distinct values of a group in one buffer that cannot spill. Here rows are reduced to
-value counts before they are shuffled, and the counts are ranked in bounded slices.
+value counts before they are shuffled, in the only pass over them, and the counts are ranked in bounded slices.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fairskies.operators.frames import long_form
 from fairskies.operators.ordering import cut_points, in_order
+from fairskies.session import Stage, materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -23,9 +24,9 @@ def value_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str])
     return long_form(rows, keys, measures).groupBy(*keys, "measure", "value").agg(F.count("value").alias("n"))
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The ``value_counts`` with the ``position`` and ``group_size`` that ``quantile`` needs."""
-    return in_order(value_counts(rows, keys, measures), [*keys, "measure"], "value", cut_points(rows, measures), "n")
+def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored ``value_counts`` with the ``position`` and ``group_size`` that ``quantile`` needs."""
+    return in_order(counts, [*keys, "measure"], "value", cut_points(counts, ["value"]), "n")
 
 
 def quantile(probability: float) -> Column:
@@ -40,9 +41,14 @@ def quantile(probability: float) -> Column:
     return F.expr(f"if({lower} = {upper}, {lower}, (1 - {fraction}) * {lower} + {fraction} * {upper})")
 
 
-def medians(rows: DataFrame, keys: Sequence[str], names: Mapping[str, str]) -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], names: Mapping[str, str], stage: Stage = materialize) -> DataFrame:
     """One row per group with the exact median of each measure, under the name that ``names`` gives it."""
-    by_measure = ranked_values(rows, keys, list(names)).groupBy(*keys, "measure").agg(quantile(0.5).alias("median"))
+    return medians_of_counts(stage(value_counts(rows, keys, list(names))), keys, names)
+
+
+def medians_of_counts(counts: DataFrame, keys: Sequence[str], names: Mapping[str, str]) -> DataFrame:
+    """The ``medians`` of rows that are given as stored ``value_counts``."""
+    by_measure = ranked_values(counts, keys).groupBy(*keys, "measure").agg(quantile(0.5).alias("median"))
     return by_measure.groupBy(*keys).agg(
         *(F.expr(f"max(if(measure = '{measure}', median, NULL)) AS {name}") for measure, name in names.items())
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairskies.datasets import Dataset
-from fairskies.operators.frames import long_form, per_measure, union_all, with_null_columns
+from fairskies.operators.frames import long_form, per_measure, with_null_columns
 from fairskies.operators.ordering import first_rows
-from fairskies.operators.quantiles import QUARTILES, quantile, ranked_values
+from fairskies.operators.quantiles import QUARTILES, quantile, ranked_values, value_counts
+from fairskies.session import materialize
 
 
 def shape(history: DataFrame, dataset: Dataset) -> DataFrame:
@@ -35,18 +36,25 @@ def first_cities(history: DataFrame, count: int = 3) -> DataFrame:
 
 def describe(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per group and ``measure``: count, mean, sample deviation, extremes and exact quartiles of its non-null values."""
-    # Merging partial results leaves rounding noise in the deviation of a constant, which should be exactly 0.
-    deviation = "if(count({0}) > 1 AND min({0}) = max({0}), 0, stddev_samp({0}))"
-    figures = {"n_values": "count({})", "mean": "avg({})", "std": deviation, "min": "min({})", "max": "max({})"}
-    quartiles = (
-        ranked_values(rows, keys, measures)
+    return describe_counts(materialize(value_counts(rows, keys, measures)), keys)
+
+
+def describe_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What ``describe`` says of rows that are given as stored ``value_counts``."""
+    # Measuring from one of the values keeps the squares small, and makes the deviation of a constant exactly 0.
+    total, squares = "sum(n * (value - greatest))", "sum(n * (value - greatest) * (value - greatest))"
+    return (
+        ranked_values(counts, keys)
         .groupBy(*keys, "measure")
-        .agg(*(quantile(probability).alias(name) for name, probability in QUARTILES.items()))
+        .agg(
+            F.sum("n").alias("n_values"),
+            F.expr(f"max(greatest) + try_divide({total}, sum(n)) AS mean"),
+            F.expr(f"sqrt(try_divide({squares} - try_divide({total} * {total}, sum(n)), sum(n) - 1)) AS std"),
+            F.min("value").alias("min"),
+            *(quantile(probability).alias(name) for name, probability in QUARTILES.items()),
+            F.max("value").alias("max"),
+        )
     )
-    # A join would filter null keys on one side only, and Spark could then not share the work of producing the rows.
-    columns = ["n_values", "mean", "std", "min", *QUARTILES, "max"]
-    halves = union_all([per_measure(rows, keys, measures, figures), quartiles])
-    return halves.groupBy(*keys, "measure").agg(*(F.max(column).alias(column) for column in columns))
 
 
 def describe_approximately(rows: DataFrame, measures: Sequence[str], rank_error: float = 0.001) -> DataFrame:

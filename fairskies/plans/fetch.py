@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairskies.datasets import COORDINATES, DATASETS
 from fairskies.functions.names import city_slug, raw_file_path
-from fairskies.operators.dimension import distinct_cities, numbered_cities
+from fairskies.operators.dimension import distinct_cities
 from fairskies.operators.frames import lookup, union_all
-from fairskies.session import materialize
-from fairskies.sources.folders import Folder
+from fairskies.operators.ordering import numbered
+from fairskies.session import Stage
+from fairskies.sources.folders import Folder, staging
 from fairskies.sources.provider import TIMEOUT_SECONDS, Transport, requests_for
 from fairskies.sources.responses import ATTEMPT_KEY, land_responses, parse_responses, read_landed_responses
 
@@ -24,41 +25,56 @@ def extraction_tasks(city_list: DataFrame, run_date: date) -> DataFrame:
     return lookup(tasks, clashes, ["task_id"]).select("city", "task_id", *paths, "clash")
 
 
-def _new_attempts(city_list: DataFrame, run_dates: Sequence[date], landing: str) -> DataFrame:
-    """One attempt per listed city and run date, with ids above all that have landed."""
-    spark = city_list.sparkSession
-    last_id = 0
-    if Folder(spark, landing).exists():
-        last_id = read_landed_responses(spark, landing).agg(F.max("attempt_id")).first()[0] or 0
-    dates = F.posexplode(F.lit(sorted(run_dates)).cast("array<date>")).alias("nth", "run_date")
-    attempt_id = last_id + (F.col("position") - 1) * len(run_dates) + F.col("nth") + 1
-    cities = numbered_cities(distinct_cities(city_list), among=city_list)
-    return cities.select("*", dates).select(attempt_id.alias("attempt_id"), "city", "run_date")
+def on_each_date(city_list: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """Each listed ``city`` with each ``run_date``."""
+    return distinct_cities(city_list).withColumn("run_date", F.explode(F.lit(list(run_dates)).cast("array<date>")))
 
 
-def fetch(
-    city_list: DataFrame,
-    run_dates: Sequence[date],
-    transport: Transport,
-    landing: str,
-    timeout_seconds: float = TIMEOUT_SECONDS,
-) -> None:
-    """Make one attempt per listed city and run date, and add its responses to the landing folder.
+def last_landed_id(spark: SparkSession, landing: str) -> int:
+    """The greatest attempt id in a landing folder; 0 if there is none."""
+    if not Folder(spark, landing).exists():
+        return 0
+    return read_landed_responses(spark, landing).agg(F.max("attempt_id")).first()[0] or 0
+
+
+def new_attempts(due: DataFrame, last_id: int, stage: Stage) -> DataFrame:
+    """One attempt per ``city`` and ``run_date``, with the ids that follow the given one."""
+    attempts = numbered(due, ["city", "run_date"], stage)
+    return attempts.select((last_id + F.col("position")).alias("attempt_id"), "city", "run_date")
+
+
+def make_attempts(
+    attempts: DataFrame, transport: Transport, stage: Stage, timeout_seconds: float = TIMEOUT_SECONDS, nth_try: int = 1
+) -> DataFrame:
+    """The responses to some attempts.
 
     An attempt geocodes the name, asks for the archive, then for the forecast, and stops at its first failed call. The
     answers of each step are written before the next begins, so a lost executor repeats only its own unfinished tasks.
     """
-    with Folder.temporary(city_list.sparkSession) as workspace:
 
-        def ask(attempts: DataFrame, endpoint: str) -> DataFrame:
-            return materialize(transport(requests_for(attempts, endpoint, timeout_seconds)), workspace.path)
+    def ask(remaining: DataFrame, endpoint: str) -> DataFrame:
+        return stage(transport(requests_for(remaining, endpoint, timeout_seconds, nth_try)))
+
+    def answered(responses: DataFrame) -> DataFrame:
+        verdicts = parse_responses(responses).selectExpr(*ATTEMPT_KEY, "response_fault", "get(results, 0) AS place")
+        return stage(verdicts).where("response_fault IS NULL")
+
+    geocoding = ask(attempts, "geocoding")
+    located = answered(geocoding).select(*ATTEMPT_KEY, *(f"place.{name}" for name in COORDINATES))
+    archive = ask(located, "archive")
+    forecast = ask(located.join(answered(archive), "attempt_id", "left_semi"), "forecast")
+    return union_all([geocoding, archive, forecast])
 
-        def answered(responses: DataFrame) -> DataFrame:
-            verdicts = parse_responses(responses).selectExpr(*ATTEMPT_KEY, "response_fault", "get(results, 0) AS place")
-            return materialize(verdicts, workspace.path).where("response_fault IS NULL")
 
-        geocoding = ask(_new_attempts(city_list, run_dates, landing), "geocoding")
-        located = answered(geocoding).select(*ATTEMPT_KEY, *(f"place.{name}" for name in COORDINATES))
-        archive = ask(located, "archive")
-        forecast = ask(located.join(answered(archive), "attempt_id", "left_semi"), "forecast")
-        land_responses(union_all([geocoding, archive, forecast]), landing)
+def fetch(
+    city_list: DataFrame,
+    run_dates: Sequence[date],
+    transport: Transport,
+    landing: str,
+    timeout_seconds: float = TIMEOUT_SECONDS,
+) -> None:
+    """Make one attempt per listed city and run date, and add its responses to the landing folder."""
+    spark = city_list.sparkSession
+    with staging(spark) as stage:
+        attempts = new_attempts(on_each_date(city_list, run_dates), last_landed_id(spark, landing), stage)
+        land_responses(make_attempts(attempts, transport, stage, timeout_seconds), landing)

@@ -1,7 +1,7 @@
 """Merging: fold batches of rows into the stored histories, keeping the last copy of every reading."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fairskies.datasets import ARCHIVE, DATASETS, FORECAST, Dataset
 from fairskies.operators.frames import split_datasets, union_all
-from fairskies.operators.history import keep_last, keep_last_with_origin, newest_batch_per_city, stamped
+from fairskies.operators.history import newest_batch_per_city, stamped
 from fairskies.plans.tables import HISTORY, LATEST_ARCHIVE, LATEST_FORECAST, RAW
 from fairskies.session import in_parallel
 from fairskies.sources.inputs import nan_to_null
@@ -19,9 +19,6 @@ from fairskies.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Turns rows into one row per combination of the given key columns.
-Reduction = Callable[[DataFrame, Sequence[str]], DataFrame]
-
 # The note that holds the greatest batch number while that is known, which saves a scan of the histories.
 _NEWEST_BATCH = "newest_batch"
 
@@ -35,32 +32,12 @@ class IncompleteBatch(Exception):
         self.status = status
 
 
-def folded_in(
-    snapshot: Snapshot, table: Table, partitions: list[str], batch: DataFrame, keys: Sequence[str], reduce: Reduction
-) -> DataFrame:
-    """Some stored partitions together with a batch, reduced to one row per key and arranged for writing.
-
-    The batch is reduced on its own first, so no key brings more than two rows. The shuffle that arranges the rows then
-    also brings equal keys together, and the stored rows need no other.
-    """
-    both = snapshot.read(table, partitions).unionByName(reduce(batch, keys))
-    return reduce(snapshot.arrange(table, both, keys), [table.partitioning.name, *keys])
-
-
-def upsert(transaction: Transaction, table: Table, batch: DataFrame, keys: Sequence[str], reduce: Reduction) -> None:
-    """Fold a batch into a table of one row per key. Partitions that it does not touch are neither read nor written."""
-    if not transaction.has(table):
-        transaction.replace(table, reduce(batch, keys))
-    elif touched := transaction.partitions_of(table, batch):
-        transaction.replace(table, folded_in(transaction, table, touched, batch, keys, reduce), touched, arranged=True)
-
-
 def merge_rows(transaction: Transaction, rows: Mapping[Dataset, DataFrame]) -> None:
     """Merge rows that already carry their ``batch_seq``. A history that does not exist yet starts empty."""
 
     def merge_one(dataset: Dataset) -> None:
         batch = nan_to_null(rows[dataset].selectExpr(*dataset.stored_columns), dataset)
-        upsert(transaction, HISTORY[dataset], batch, dataset.history_key, partial(keep_last, order=dataset.merge_order))
+        transaction.upsert(HISTORY[dataset], batch)
 
     in_parallel(transaction.spark, [partial(merge_one, dataset) for dataset in rows])
     transaction.notes.pop(_NEWEST_BATCH, None)
@@ -94,6 +71,21 @@ def merge_extracted(transaction: Transaction, run_date: date) -> None:
     merge_as_newest(transaction, {dataset: transaction.read(RAW[dataset], [run_date]) for dataset in DATASETS})
 
 
+def merge_extractions(transaction: Transaction, run_dates: Sequence[date], only: DataFrame | None = None) -> None:
+    """Merge several run dates of the raw layer at once, each as a later batch than the one before.
+
+    Args:
+        only: The ``city`` and ``run_date`` of the extractions to merge; by default all of those dates.
+    """
+    batch_seq = next_batch_seq(transaction) + F.datediff("run_date", F.lit(min(run_dates, default=None))).cast("bigint")
+
+    def batches(dataset: Dataset) -> DataFrame:
+        rows = transaction.read(RAW[dataset], run_dates).withColumn("batch_seq", batch_seq)
+        return rows if only is None else rows.join(only, ["city", "run_date"], "left_semi")
+
+    merge_rows(transaction, {dataset: batches(dataset) for dataset in DATASETS})
+
+
 def merge_again(transaction: Transaction, delivered: DataFrame, dataset: Dataset, run_date: date) -> None:
     """Merge a past run date once more, as after a repair: each city's last batch for it becomes the newest."""
     merge_as_newest(transaction, {dataset: newest_batch_per_city(delivered.where(F.col("run_date") == run_date))})
@@ -131,14 +123,12 @@ def merge_all_files(warehouse: Warehouse, files: DataFrame) -> dict[date, str]:
 
 def upsert_forecast_hours(transaction: Transaction, forecast: DataFrame) -> None:
     """Keep exactly one forecast per city and hour: a batch replaces the hours that it covers, unless it is older."""
-    batch = nan_to_null(forecast, FORECAST)
-    upsert(transaction, LATEST_FORECAST, batch, FORECAST.slot_key, partial(keep_last, order=["batch_seq"]))
+    transaction.upsert(LATEST_FORECAST, nan_to_null(forecast, FORECAST))
 
 
 def upsert_archive_days(transaction: Transaction, archive: DataFrame) -> None:
     """Keep exactly one archive row per city and day, and remember the batch that first delivered the day."""
-    batch = nan_to_null(archive, ARCHIVE).withColumn("first_batch_seq", F.col("batch_seq"))
-    upsert(transaction, LATEST_ARCHIVE, batch, ARCHIVE.slot_key, keep_last_with_origin)
+    transaction.upsert(LATEST_ARCHIVE, nan_to_null(archive, ARCHIVE).withColumn("first_batch_seq", F.col("batch_seq")))
 
 
 def upsert_extracted(transaction: Transaction, run_date: date) -> None:

@@ -4,12 +4,14 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fairskies.datasets import ARCHIVE, WEATHER_TYPES, Dataset, schema_of
 from fairskies.operators.distributions import density_curves, histograms
 from fairskies.operators.frames import stack_datasets, with_null_columns
-from fairskies.operators.summaries import describe, first_cities, head, measure_availability, shape
-from fairskies.session import in_parallel
+from fairskies.operators.quantiles import value_counts
+from fairskies.operators.summaries import describe_counts, first_cities, head, measure_availability, shape
+from fairskies.session import Stage, in_parallel, materialize
 from fairskies.sources.warehouse import Table, Transaction
 
 # The archive calls its rain ``rain_sum``. Asking for ``rain`` too shows in the report that no such column exists.
@@ -40,10 +42,16 @@ def previews(histories: Histories) -> DataFrame:
     return heads.select(PREVIEWS.columns)
 
 
-def statistics(histories: Histories) -> DataFrame:
-    """Exact summary statistics of every numeric column of each history."""
-    described = {dataset: describe(rows, [], dataset.numeric_columns) for dataset, rows in histories.items()}
-    return stack_datasets(described).withColumnRenamed("measure", "column_name")
+def statistics(histories: Histories, stage: Stage = materialize) -> DataFrame:
+    """Exact summary statistics of every numeric column of each history, also of an empty one."""
+
+    def counts(dataset: Dataset, rows: DataFrame) -> DataFrame:
+        names = F.explode(F.lit(list(dataset.numeric_columns))).alias("measure")
+        listed = rows.sparkSession.range(1, numPartitions=1).select(names, F.lit(None), F.lit(0))
+        return value_counts(rows, [], dataset.numeric_columns).union(listed)
+
+    stacked = stack_datasets({dataset: counts(dataset, rows) for dataset, rows in histories.items()})
+    return describe_counts(stage(stacked), ["dataset"]).withColumnRenamed("measure", "column_name")
 
 
 def write_report(
@@ -54,7 +62,7 @@ def write_report(
     cities = transaction.stage(first_cities(archive, n_cities))
     plotted_rows = transaction.stage(with_null_columns(archive, measures).join(cities, "city", "left_semi"))
     sections = {
-        STATISTICS: partial(statistics, histories),
+        STATISTICS: partial(statistics, histories, transaction.stage),
         SHAPES: partial(shapes, histories),
         PREVIEWS: partial(previews, histories),
         PLOTS: partial(measure_availability, plotted_rows.select(archive.columns), cities, measures),

@@ -1,23 +1,23 @@
 """The star schema: the city dimension, three fact tables and the tourism mart, derived from the histories.
 
-The result always equals a full rebuild, but only partitions whose history changed since the last build are redone.
+The result always equals a full rebuild, but a refresh writes only the facts of the batches since the last one, and
+those of cities that got their id meanwhile.
 """
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairskies.datasets import ARCHIVE, CURRENT, DATASETS, FORECAST, Dataset
-from fairskies.operators.dimension import extended, unknown_cities, with_city_id
+from fairskies.datasets import ARCHIVE, CURRENT, FORECAST, Dataset
+from fairskies.operators.dimension import distinct_cities, new_members, unknown_cities, with_city_id
 from fairskies.operators.frames import with_row_counts
-from fairskies.operators.history import keep_last
+from fairskies.operators.history import keep_last, unseen
 from fairskies.operators.mart import mart_medians
 from fairskies.plans.merge import merge_rows
 from fairskies.plans.tables import DIMENSION, FACTS, HISTORY, MART
 from fairskies.session import in_parallel
-from fairskies.sources.warehouse import Snapshot, Table, Transaction, Warehouse
+from fairskies.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # The note that holds the commit up to which the star reflects the histories.
 _STAR_BUILT = "star_built"
@@ -49,7 +49,7 @@ def extend_dimension(transaction: Transaction, archive: DataFrame) -> None:
     dimension = transaction.read(DIMENSION)
     unknown = transaction.stage(unknown_cities(dimension, archive))
     if not unknown.isEmpty():
-        transaction.replace(DIMENSION, extended(dimension, unknown))
+        transaction.append(DIMENSION, new_members(dimension, unknown, transaction.stage))
 
 
 def write_facts(transaction: Transaction, history: DataFrame, dataset: Dataset) -> None:
@@ -57,57 +57,104 @@ def write_facts(transaction: Transaction, history: DataFrame, dataset: Dataset)
     transaction.replace(FACTS[dataset], with_city_id(history, transaction.read(DIMENSION)))
 
 
-def _rebuild_facts(transaction: Transaction, dataset: Dataset, partitions: list[str]) -> None:
-    """Rebuild some partitions of a fact table from the stored history. With a small dimension, nothing is shuffled."""
-    dimension = transaction.read(DIMENSION)
-    is_small = transaction.size(DIMENSION) <= SMALL_DIMENSION_BYTES
-    history = transaction.read(HISTORY[dataset], partitions)
-    facts = with_city_id(history, F.broadcast(dimension) if is_small else dimension)
-    transaction.replace(FACTS[dataset], facts, partitions, arranged=is_small)
-
-
-def upsert_mart(transaction: Transaction, forecast_history: DataFrame) -> None:
-    """Recompute the mart rows of some cities from all their history rows, and keep the others.
-
-    Ids are attached after the medians are taken, when a city is one row. The mart ascends by id.
-    """
-    mart = mart_medians(forecast_history).join(transaction.read(DIMENSION), "city").drop("city")
+def upsert_medians(transaction: Transaction, city_medians: DataFrame) -> None:
+    """Put the medians of some cities in the mart under their ids, and keep the others. The mart ascends by id."""
+    mart = city_medians.join(transaction.read(DIMENSION), "city").drop("city")
     if transaction.has(MART):
         both = transaction.read(MART).withColumn("turn", F.lit(0)).unionByName(mart.withColumn("turn", F.lit(1)))
         mart = keep_last(both, ["city_id"], ["turn"])
     transaction.replace(MART, mart.orderBy("city_id"))
 
 
-def refresh_mart_cities(transaction: Transaction, cities: DataFrame) -> None:
-    """Bring the mart up to date for the given cities only, reading only their buckets of the history."""
+def refresh_mart_cities(transaction: Transaction, cities: DataFrame | None = None) -> None:
+    """Bring the mart up to date for all cities, or for the given ones, reading only their buckets of the history."""
     table = HISTORY[FORECAST]
-    buckets = transaction.read(table, transaction.partitions_of(table, cities))
-    upsert_mart(transaction, buckets.join(cities, "city", "left_semi"))
-
-
-def _changed_since(snapshot: Snapshot, table: Table, version: int) -> list[str]:
-    return [label for label, changed in snapshot.versions(table).items() if changed > version]
+    buckets = None if cities is None else transaction.partitions_of(table, cities)
+    upsert_medians(transaction, mart_medians(transaction.stored_rows(table, buckets, cities=cities), transaction.stage))
+
+
+class _Refresh:
+    """The steps that carry what was written to the histories and the dimension after one commit into the star."""
+
+    def __init__(self, transaction: Transaction, since: int):
+        self._transaction = transaction
+        self._since = since
+        self._is_small = transaction.size(DIMENSION) <= SMALL_DIMENSION_BYTES
+        self._newcomers = transaction.stored_rows(DIMENSION, since=since).select("city")
+
+    def _batch(self, dataset: Dataset) -> DataFrame:
+        return self._transaction.stored_rows(HISTORY[dataset], since=self._since)
+
+    def _per_city(self, rows: DataFrame) -> DataFrame:
+        """A table of at most one row per member, which is broadcast if the dimension is small."""
+        return F.broadcast(rows) if self._is_small else rows
+
+    def _with_ids(self, rows: DataFrame) -> DataFrame:
+        return with_city_id(rows, self._per_city(self._transaction.read(DIMENSION)))
+
+    def _identify_newcomers(self, dataset: Dataset) -> None:
+        """A new member has no older archive facts, but it may have others, whose ids were null."""
+        transaction, table = self._transaction, FACTS[dataset]
+        if transaction.has(table) and transaction.changed_since(DIMENSION, self._since):
+            buckets = transaction.partitions_of(table, self._newcomers)
+            nameless = transaction.stored_rows(table, buckets, cities=self._newcomers).where("city_id IS NULL")
+            transaction.upsert(table, self._with_ids(nameless.drop("city_id")))
+
+    def _append_unseen(self, dataset: Dataset) -> None:
+        transaction, table = self._transaction, FACTS[dataset]
+        partitions = transaction.changed_since(HISTORY[dataset], self._since)
+        facts = self._with_ids(self._batch(dataset))
+        if not transaction.folders(table, partitions):
+            if partitions:
+                transaction.append(table, facts, arranged=self._is_small)
+            return
+        if dataset is ARCHIVE:
+            # A batch has each city's days from some date on, so the facts that it may repeat are about as many.
+            reach = self._per_city(facts.groupBy("city_id").agg(F.min("date").alias("first_date")))
+            known = transaction.read(table, partitions).join(reach, "city_id", "left")
+            known = known.where("date >= first_date OR date IS NULL OR city_id IS NULL")
+        else:
+            known = transaction.stored_rows(table, partitions)
+        transaction.append(table, unseen(facts, known, table.columns if dataset is ARCHIVE else dataset.history_key))
+
+    def archive_facts(self) -> None:
+        """Append the rows that the history did not have before."""
+        self._append_unseen(ARCHIVE)
+
+    def current_facts(self) -> None:
+        """Append the rows that the history did not have before."""
+        self._identify_newcomers(CURRENT)
+        self._append_unseen(CURRENT)
+
+    def forecast_facts(self) -> None:
+        """Upsert the whole batch, as a known reading may come with a later time."""
+        self._identify_newcomers(FORECAST)
+        if self._transaction.changed_since(HISTORY[FORECAST], self._since):
+            self._transaction.upsert(FACTS[FORECAST], self._with_ids(self._batch(FORECAST)), arranged=self._is_small)
+
+    def mart(self) -> None:
+        """Recompute the cities that got forecasts or an id."""
+        transaction, history = self._transaction, HISTORY[FORECAST]
+        if transaction.folders(history) and max(map(transaction.last_changed, (history, DIMENSION))) > self._since:
+            cities = distinct_cities(self._batch(FORECAST).select("city").union(self._newcomers))
+            refresh_mart_cities(transaction, transaction.stage(cities) if self._since else None)
+
+
+def mark_star_current(transaction: Transaction) -> None:
+    """Note that the star reflects all that has been written to the histories and the dimension."""
+    if changed := max(map(transaction.last_changed, (*HISTORY.values(), DIMENSION))):
+        transaction.notes[_STAR_BUILT] = changed
 
 
 def refresh_star(transaction: Transaction) -> None:
     """Bring the dimension, the facts and the mart in line with the histories. Call it after a transaction's merges."""
     built = transaction.notes.get(_STAR_BUILT, 0)
-    stale = {ARCHIVE: _changed_since(transaction, HISTORY[ARCHIVE], built)}
-    if stale[ARCHIVE]:
-        extend_dimension(transaction, transaction.read(HISTORY[ARCHIVE], stale[ARCHIVE]))
-
-    # A new member has no older archive rows, but it may have older rows of the other two, whose ids were null.
-    has_new_ids = transaction.last_changed(DIMENSION) > built
-    for dataset in (FORECAST, CURRENT):
-        stale[dataset] = _changed_since(transaction, HISTORY[dataset], 0 if has_new_ids else built)
-
-    rebuilds = [partial(_rebuild_facts, transaction, dataset, stale[dataset]) for dataset in DATASETS if stale[dataset]]
-    if stale[FORECAST]:
-        # The mart has the longest chain of stages, so it starts first.
-        rebuilds.insert(0, partial(upsert_mart, transaction, transaction.read(HISTORY[FORECAST], stale[FORECAST])))
-    if rebuilds:
-        in_parallel(transaction.spark, rebuilds)
-        transaction.notes[_STAR_BUILT] = transaction.version
+    if transaction.changed_since(HISTORY[ARCHIVE], built):
+        extend_dimension(transaction, transaction.stored_rows(HISTORY[ARCHIVE], since=built))
+    refresh = _Refresh(transaction, built)
+    # The mart has the longest chain of stages, so it starts first.
+    in_parallel(transaction.spark, [refresh.mart, refresh.archive_facts, refresh.forecast_facts, refresh.current_facts])
+    mark_star_current(transaction)
 
 
 def star_report(snapshot: Snapshot) -> DataFrame:

@@ -1,12 +1,15 @@
 """The tables of the raw, history and star layers, and how each is partitioned.
 
-A merge rewrites only the partitions that its batch touches. Tables whose key has a time are split by it, so a refetch
-of two weeks leaves older months alone. The keys of the forecast and current histories have none; they are split by a
-hash of the city, so that the frequent extra batches for single cities rewrite one bucket.
+Tables whose key has a time are split by it, so a refetch of two weeks leaves older months alone. The keys of the
+forecast and current histories have none; they are split by a hash of the city, so that the frequent extra batches for
+single cities concern one bucket.
 """
 
-from fairskies.datasets import ARCHIVE, CURRENT, DATASETS, FORECAST, schema_of
+from functools import partial
+
+from fairskies.datasets import ARCHIVE, CURRENT, DATASETS, FORECAST, Dataset, schema_of
 from fairskies.operators.dimension import fact_columns
+from fairskies.operators.history import history, keep_last, keep_last_with_origin, latest
 from fairskies.operators.mart import MART_MEDIANS
 from fairskies.sources.inputs import CITY_DIMENSION_SCHEMA
 from fairskies.sources.warehouse import Partitioning, Table
@@ -32,22 +35,52 @@ RAW = {
 }
 
 HISTORY = {
-    dataset: Table(f"history/{dataset.name}", schema_of(dataset.stored_columns), partitioning, dataset.slot_key)
+    dataset: Table(
+        f"history/{dataset.name}",
+        schema_of(dataset.stored_columns),
+        partitioning,
+        sort_by=dataset.slot_key,
+        reduce=partial(history, dataset=dataset),
+    )
     for dataset, partitioning in _HISTORY_PARTITIONING.items()
 }
 
-LATEST_FORECAST = Table("latest/forecast", schema_of(FORECAST.stored_columns), BY_FORECAST_DAY, FORECAST.slot_key)
+LATEST_FORECAST = Table(
+    "latest/forecast",
+    schema_of(FORECAST.stored_columns),
+    BY_FORECAST_DAY,
+    sort_by=FORECAST.slot_key,
+    reduce=partial(latest, dataset=FORECAST),
+)
 
 LATEST_ARCHIVE = Table(
-    "latest/archive", f"{schema_of(ARCHIVE.stored_columns)}, first_batch_seq bigint", BY_MONTH, ARCHIVE.slot_key
+    "latest/archive",
+    f"{schema_of(ARCHIVE.stored_columns)}, first_batch_seq bigint",
+    BY_MONTH,
+    sort_by=ARCHIVE.slot_key,
+    reduce=partial(keep_last_with_origin, keys=ARCHIVE.slot_key),
 )
 
 DIMENSION = Table("star/cities", CITY_DIMENSION_SCHEMA)
 
-# A fact is partitioned like its history, so each of its partitions is rebuilt from one of the history's.
+
+def _facts_by_city(dataset: Dataset) -> Table:
+    """Facts that a later batch, or an id for their city, can supersede. So they remember their city and batch."""
+    return Table(
+        f"star/{dataset.name}_facts",
+        schema_of(fact_columns(dataset)),
+        BY_CITY,
+        sort_by=("city_id",),
+        reduce=partial(keep_last, keys=dataset.history_key, order=(*dataset.merge_order, "city_id")),
+        hidden=schema_of(("city", "batch_seq")),
+    )
+
+
+# A fact is partitioned like its history. An archive fact never changes, as the archive itself gives the ids.
 FACTS = {
-    dataset: Table(f"star/{dataset.name}_facts", schema_of(fact_columns(dataset)), partitioning, ("city_id",))
-    for dataset, partitioning in _HISTORY_PARTITIONING.items()
+    ARCHIVE: Table("star/archive_facts", schema_of(fact_columns(ARCHIVE)), BY_MONTH, sort_by=("city_id",)),
+    FORECAST: _facts_by_city(FORECAST),
+    CURRENT: _facts_by_city(CURRENT),
 }
 
 MART = Table("star/tourism_mart", "city_id bigint, " + ", ".join(f"{name} double" for name in MART_MEDIANS.values()))

@@ -19,14 +19,17 @@ SETTINGS = {
     # Readings compress to a few bytes a row, so a megabyte is already enough work to share among tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # A response that repeats a JSON key is still valid JSON.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A table is a few hundred folders at most, which are listed sooner than a job to list them would start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Every run date and micro-batch needs the same few hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 Result = TypeVar("Result")
 
+# Computes rows once and returns what was stored: ``materialize``, or the ``stage`` of a transaction.
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def get_session(app_name: str = "fairskies", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. The master and the resources are left to ``spark-submit``."""

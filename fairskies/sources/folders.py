@@ -3,10 +3,11 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from fairskies.session import scratch_path
+from fairskies.session import Stage, materialize, scratch_path
 
 
 class Folder:
@@ -77,3 +78,10 @@ class Folder:
         self._file_system.mkdirs(destination.getParent())
         if self.exists(target) or not self._file_system.rename(self._at(source), destination):
             raise FileExistsError(self / target)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A ``materialize`` for the passes of an algorithm, whose output is removed when the block ends."""
+    with Folder.temporary(spark) as folder:
+        yield partial(materialize, folder=folder.path)

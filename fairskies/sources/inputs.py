@@ -7,6 +7,7 @@ from fairskies.datasets import DATASETS, Dataset, schema_of
 CITY_LIST_SCHEMA = "city string"
 CITY_DIMENSION_SCHEMA = "city_id bigint, city string"
 FILE_SCHEMA = "path string, modified_at timestamp_ntz, content string"
+LAYER_FILE_SCHEMA = "path string, content string"
 RESPONSE_SCHEMA = (
     "attempt_id bigint, city string, run_date date, endpoint string, status int, body string, fetched_at timestamp_ntz"
 )
@@ -44,6 +45,14 @@ class Inputs:
         """One row per HTTP response of the weather provider."""
         return self._read("api_responses", RESPONSE_SCHEMA)
 
+    def retry_responses(self) -> DataFrame:
+        """What the provider would answer to further attempts. It stands in for the network."""
+        return self._read("retry_responses", RESPONSE_SCHEMA)
+
+    def layer_files(self) -> DataFrame:
+        """One row per file of an installation that kept its tables as CSV, with its whole text."""
+        return self._read("layer_files", LAYER_FILE_SCHEMA)
+
     def files(self) -> DataFrame:
         """One row per file of the landing folder, with its whole text."""
         return self._read("raw_files", FILE_SCHEMA)

@@ -1,10 +1,10 @@
 """Calling the weather provider: the requests of an attempt, and transports that answer them.
 
 A transport turns a DataFrame of requests into one of responses, so the calls are made by the executors. A request is
-``(attempt_id, city, run_date, endpoint, parameters, timeout_seconds)``; a response is a row of ``RESPONSE_SCHEMA``.
+``(attempt_id, city, run_date, endpoint, parameters, timeout_seconds, nth_try)``, and a response is a row of
+``RESPONSE_SCHEMA``.
 """
 
-import http.client
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -14,10 +14,11 @@ from datetime import datetime
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairskies.datasets import ARCHIVE, ARCHIVE_START, CURRENT, FORECAST, FORECAST_DAYS, REPORT_TIMEZONE, Dataset
+from fairskies.session import materialize
 from fairskies.sources.inputs import RESPONSE_SCHEMA
 from fairskies.sources.responses import ATTEMPT_KEY, SECTIONS
 
@@ -25,7 +26,7 @@ TIMEOUT_SECONDS = 10.0
 
 Transport = Callable[[DataFrame], DataFrame]
 
-# Takes an endpoint, its parameters and a timeout in seconds. Returns the status and the body, or raises OSError.
+# Takes an endpoint, its parameters and a timeout in seconds. Returns the status and the body, or raises.
 Call = Callable[[str, dict[str, str], float], tuple[int, str]]
 
 
@@ -42,7 +43,7 @@ _PARAMETERS = {
 }
 
 
-def requests_for(attempts: DataFrame, endpoint: str, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
+def requests_for(attempts: DataFrame, endpoint: str, timeout_seconds: float, nth_try: int) -> DataFrame:
     """One request to an endpoint per attempt. For the two weather endpoints, attempts must have coordinates."""
     pairs = ", ".join(f"'{name}', string({value})" for name, value in _PARAMETERS[endpoint].items())
     return attempts.selectExpr(
@@ -50,6 +51,7 @@ def requests_for(attempts: DataFrame, endpoint: str, timeout_seconds: float = TI
         f"'{endpoint}' AS endpoint",
         f"map({pairs}) AS parameters",
         f"double({timeout_seconds}) AS timeout_seconds",
+        f"{nth_try} AS nth_try",
     )
 
 
@@ -72,13 +74,13 @@ def http_call(urls: Mapping[str, str]) -> Call:
 def calling_transport(call: Call, tasks: int = 8, calls_per_task: int = 4) -> Transport:
     """A transport that makes one call per request, at most ``tasks * calls_per_task`` of them at a time.
 
-    A network failure or timeout becomes a response with a null status, and never fails the task.
+    An error of any kind in a call becomes a response with a null status, so it fails only that city's attempt.
     """
 
     def answer(request: dict) -> tuple[int | None, str | None, datetime]:
         try:
             status, body = call(request["endpoint"], dict(request["parameters"]), request["timeout_seconds"])
-        except (OSError, http.client.HTTPException):
+        except Exception:
             status, body = None, None
         return status, body, datetime.now(ZoneInfo(REPORT_TIMEZONE)).replace(tzinfo=None)
 
@@ -99,22 +101,29 @@ def calling_transport(call: Call, tasks: int = 8, calls_per_task: int = 4) -> Tr
     return lambda requests: requests.repartition(tasks, "attempt_id").mapInArrow(answer_batches, RESPONSE_SCHEMA)
 
 
+def _answered_from(recorded: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each request as its ``recorded_id`` was. A call without record is a network failure as its day begins."""
+    call_key = ["recorded_id", "endpoint"]
+    answers = recorded.selectExpr("attempt_id AS recorded_id", "endpoint", "status", "body", "fetched_at")
+    wanted = answers.join(requests, call_key, "left_semi").dropDuplicates(call_key)
+    return requests.join(wanted, call_key, "left").selectExpr(
+        *ATTEMPT_KEY,
+        "endpoint",
+        "status",
+        "body",
+        "coalesce(fetched_at, cast(run_date AS timestamp_ntz)) AS fetched_at",
+    )
+
+
 def replaying_transport(recorded: DataFrame) -> Transport:
-    """A transport for working offline: it answers as the last recorded attempt for that city and run date did.
+    """A transport for working offline: it answers as the last recorded attempt for that city and run date did."""
+    last_attempts = materialize(recorded.groupBy("city", "run_date").agg(F.max("attempt_id").alias("recorded_id")))
+    return lambda requests: _answered_from(recorded, requests.join(last_attempts, ["city", "run_date"], "left"))
 
-    A call of which there is no record is a network failure at the start of its run date.
-    """
-    last_attempts = recorded.groupBy("city", "run_date").agg(F.max("attempt_id").alias("attempt_id"))
-    answers = recorded.join(last_attempts, list(ATTEMPT_KEY), "left_semi").drop("attempt_id")
-    call_key = ["city", "run_date", "endpoint"]
-
-    def transport(requests: DataFrame) -> DataFrame:
-        return requests.join(answers.dropDuplicates(call_key), call_key, "left").selectExpr(
-            *ATTEMPT_KEY,
-            "endpoint",
-            "status",
-            "body",
-            "coalesce(fetched_at, cast(run_date AS timestamp_ntz)) AS fetched_at",
-        )
-
-    return transport
+
+def replaying_each_try(recorded: DataFrame) -> Transport:
+    """A transport for retrying offline: it answers a city's nth try as its nth recorded attempt, if there is one."""
+    nth_try = F.row_number().over(Window.partitionBy("city", "run_date").orderBy("recorded_id"))
+    attempts = recorded.selectExpr("city", "run_date", "attempt_id AS recorded_id").distinct()
+    attempts = materialize(attempts.withColumn("nth_try", nth_try))
+    return lambda requests: _answered_from(recorded, requests.join(attempts, ["city", "run_date", "nth_try"]))

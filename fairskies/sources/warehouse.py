@@ -4,13 +4,19 @@ A history is both the input and the output of a merge, and overwriting a path th
 every write goes to a new folder, and a small JSON manifest, published last, names the folders that make up each table.
 A job that fails publishes nothing, and readers keep the state that they started with. There is one writer at a time.
 
+A batch is stored beside the earlier rows, so writing it costs what the batch costs. Reads resolve rows with equal keys,
+and a partition is rewritten as one folder once it has gathered many.
+
+CSV tables are for readers that know no manifest. They are written aside and moved to a fixed path after the commit.
+
     <root>/_commits/0000000007.json
     <root>/history/archive/v7-1f0c9a2e/month=2024-10-01/part-*.parquet
+    <root>/star_schema/tourism_fact/part-*.csv
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -29,8 +35,14 @@ Key = TypeVar("Key")
 # The partition label of a table that is not partitioned.
 _WHOLE_TABLE = ""
 
-# Each append adds a folder to a partition. Beyond this many, they are rewritten as one.
-MAX_FOLDERS = 32
+# Each append or upsert adds a folder to a partition. Beyond this many, they are rewritten as one.
+MAX_FOLDERS = 16
+
+# Buckets let a batch for a few cities skip most of a table. They do not limit how many tasks read or write it.
+CITY_BUCKETS = 16
+
+# Where CSV tables wait for their commit, and where those that they displace are put.
+_STAGED, _REPLACED = "_staged", "_replaced"
 
 
 @dataclass(frozen=True)
@@ -59,6 +71,8 @@ class Table:
         partitioning: How it is split, if at all.
         sort_by: The order within the files of a partition, which lets Parquet skip to a city.
         csv: Whether it is written as CSV with headers, not as Parquet.
+        reduce: Turns rows into one row per key, with the same result however they are batched. Upserts need it.
+        hidden: Further stored columns, as DDL, that only serve to maintain the table.
     """
 
     name: str
@@ -66,12 +80,29 @@ class Table:
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
     csv: bool = False
+    reduce: Callable[[DataFrame], DataFrame] | None = None
+    hidden: str = ""
 
     @cached_property
     def columns(self) -> list[str]:
         """The column names, in order."""
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def stored_schema(self) -> str:
+        """The columns and the hidden ones, as DDL."""
+        return f"{self.schema}, {self.hidden}" if self.hidden else self.schema
+
+    @cached_property
+    def stored_columns(self) -> list[str]:
+        """The names of the columns and of the hidden ones."""
+        return StructType.fromDDL(self.stored_schema).names
+
+
+def _written_in(folder: str) -> int:
+    """The commit for which a folder was written."""
+    return int(folder.rpartition("/v")[2].partition("-")[0])
+
 
 class Snapshot:
     """The tables as they stood after one commit.
@@ -107,27 +138,66 @@ class Snapshot:
         """The commit that last changed any of the table; 0 if none did."""
         return max(self.versions(table).values(), default=0)
 
-    def folders(self, table: Table, partitions: Iterable | None = None) -> list[str]:
-        """The folders that hold the table, or the given partitions of it."""
+    def last_revised(self, table: Table) -> int:
+        """The commit that last did more to the table than add rows; 0 if none did."""
+        return self._manifest["revised"].get(table.name, 0)
+
+    def changed_since(self, table: Table, version: int) -> list[str]:
+        """The partitions of the table that later commits have changed."""
+        return [label for label, changed in self.versions(table).items() if changed > version]
+
+    def _chosen(self, table: Table, partitions: Iterable | None) -> list[dict]:
         stored = self._partitions(table)
         labels = stored if partitions is None else stored.keys() & map(str, partitions)
-        return [self._warehouse.root / folder for label in sorted(labels) for folder in stored[label]["folders"]]
+        return [stored[label] for label in sorted(labels)]
+
+    def folders(self, table: Table, partitions: Iterable | None = None) -> list[str]:
+        """The folders that hold the table, or the given partitions of it."""
+        chosen = self._chosen(table, partitions)
+        return [self._warehouse.root / folder for partition in chosen for folder in partition["folders"]]
 
     def locations(self) -> dict[str, list[str]]:
-        """The name of every table with the folders that hold it, for readers other than this library."""
+        """The name of every table with the folders that hold it."""
         return {
             name: [self._warehouse.root / folder for partition in stored.values() for folder in partition["folders"]]
             for name, stored in self._manifest["tables"].items()
         }
 
-    def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
-        """The table, or the given partitions of it. A table that was never written is empty."""
-        folders = self.folders(table, partitions)
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.schema}>>)) LIMIT 0")
+            return self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.stored_schema}>>)) LIMIT 0")
         if table.csv:
             return csv_tables.read_export(self.spark, folders, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*folders)
+        return self.spark.read.schema(table.stored_schema).parquet(*folders)
+
+    def stored_rows(
+        self, table: Table, partitions: Iterable | None = None, since: int = 0, cities: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of the table, or of the given partitions of it, with their hidden columns.
+
+        Args:
+            since: Read only what was written after this commit, which may include rewritten older rows.
+            cities: Keep only the rows of these cities, and drop the others before anything is shuffled.
+        """
+        settled, overlapping = [], []
+        for partition in self._chosen(table, partitions):
+            folders = [folder for folder in partition["folders"] if not since or _written_in(folder) > since]
+            group = overlapping if partition["overlaps"] and len(folders) > 1 else settled
+            group += [self._warehouse.root / folder for folder in folders]
+
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self._scan(table, folders)
+            return rows if cities is None else rows.join(cities, "city", "left_semi").select(rows.columns)
+
+        if not overlapping:
+            return scan(settled)
+        resolved = table.reduce(scan(overlapping))
+        return resolved.unionByName(scan(settled)) if settled else resolved
+
+    def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
+        """The table, or the given partitions of it. A table that was never written is empty."""
+        rows = self.stored_rows(table, partitions)
+        return rows.select(table.columns) if table.hidden else rows
 
     def read_each(self, tables: Mapping[Key, Table]) -> dict[Key, DataFrame]:
         """Several whole tables, such as one per dataset, under the same keys."""
@@ -141,17 +211,9 @@ class Snapshot:
         """The partitions of the table in which the rows belong: at most one per bucket, month or day."""
         return sorted(label for (label,) in rows.select(self._partition_label(table)).distinct().collect())
 
-    def arrange(self, table: Table, rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-        """Shuffle rows for writing: into ranges of their partition, which is added as a column, and then of ``order``.
-
-        Each task gets an equal share of the rows and few partitions, so there are neither hot tasks nor small files.
-        """
-        label = table.partitioning.name
-        return rows.withColumn(label, self._partition_label(table)).repartitionByRange(label, *order)
-
 
 class Transaction(Snapshot):
-    """The next commit while it is being written. It reads its own writes; nobody else sees them yet."""
+    """The next commit while it is being written. It reads its own Parquet writes; nobody else sees them yet."""
 
     def __init__(self, warehouse: "Warehouse", version: int, manifest: dict, workspace: Folder):
         super().__init__(warehouse, version, manifest)
@@ -167,44 +229,62 @@ class Transaction(Snapshot):
         """Make ``rows`` the content of the table, or of the given partitions of it.
 
         Args:
-            arranged: The rows need no shuffle, as they come from ``arrange`` or from a table partitioned alike.
+            arranged: The rows need no shuffle, as they come from a table that is partitioned alike.
         """
-        written = self._write(table, rows, arranged)
+        written = self._write(table, rows, arranged, replaces=True)
         stored = self._partitions(table)
         replaced = stored.keys() if partitions is None else set(map(str, partitions))
         kept = {label: partition for label, partition in stored.items() if label not in replaced}
+        if len(kept) < len(stored):
+            self._manifest["revised"][table.name] = self.version
         self._add_folders(table, kept, written)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table. Stored ones are rewritten only where a partition has gathered too many folders."""
-        self._add_folders(table, self._partitions(table), self._write(table, rows))
-        stored = self._partitions(table)
-        if scattered := [label for label, partition in stored.items() if len(partition["folders"]) > MAX_FOLDERS]:
-            self.replace(table, self.read(table, scattered), scattered)
+    def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
+        """Add rows that the table does not have yet."""
+        self._add_folders(table, self._partitions(table), self._write(table, rows, arranged))
+
+    def upsert(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
+        """Add rows that may share their keys with stored ones. Stored rows are neither read nor written.
+
+        Args:
+            arranged: The rows have distinct keys and come from a table that is partitioned alike.
+        """
+        written = self._write(table, rows if arranged else table.reduce(rows.select(table.stored_columns)), arranged)
+        self._add_folders(table, self._partitions(table), written, may_overlap=True)
 
-    def _add_folders(self, table: Table, partitions: dict[str, dict], written: dict[str, str]) -> None:
+    def _add_folders(
+        self, table: Table, partitions: dict[str, dict], written: dict[str, str], may_overlap: bool = False
+    ) -> None:
         for label, folder in written.items():
-            earlier = partitions[label]["folders"] if label in partitions else []
-            partitions[label] = {"version": self.version, "folders": [*earlier, folder]}
+            partition = partitions.setdefault(label, {"folders": [], "overlaps": False})
+            if may_overlap and partition["folders"]:
+                partition["overlaps"] = True
+                self._manifest["revised"][table.name] = self.version
+            partition["version"] = self.version
+            if folder not in partition["folders"]:
+                partition["folders"].append(folder)
         self._manifest["tables"][table.name] = partitions
+        if scattered := [label for label in written if len(partitions[label]["folders"]) > MAX_FOLDERS]:
+            self.replace(table, self.stored_rows(table, scattered), scattered)
 
-    def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, arranged: bool, replaces: bool = False) -> dict[str, str]:
         """Write rows to a new folder and return the folder of each partition that received any."""
         self._warehouse.before_write(table)
         root = self._warehouse.root
         folder = f"{table.name}/v{self.version}-{uuid.uuid4().hex[:8]}"
         if table.csv:
-            csv_tables.write_export(rows.selectExpr(*table.columns), root / folder)
-            return {_WHOLE_TABLE: folder}
+            csv_tables.write_export(rows.selectExpr(*table.columns), root / f"{_STAGED}/{folder}")
+            self._manifest["deliveries"].append({"folder": folder, "replaces": replaces})
+            return {_WHOLE_TABLE: table.name}
         if table.partitioning is None:
-            rows.selectExpr(*table.columns).write.parquet(root / folder)
+            rows.selectExpr(*table.stored_columns).write.parquet(root / folder)
             return {_WHOLE_TABLE: folder}
 
-        if not (arranged or table.partitioning.few_per_write):
-            # The hash divides even a single hot city.
-            rows = self.arrange(table, rows, [*table.sort_by, F.expr(f"hash({', '.join(table.columns)})")])
         label = table.partitioning.name
-        labelled = rows.withColumn(label, self._partition_label(table)).selectExpr(label, *table.columns)
+        labelled = rows.withColumn(label, self._partition_label(table)).selectExpr(label, *table.stored_columns)
+        if not (arranged or table.partitioning.few_per_write):
+            # Spark merges small partitions and splits large ones, even a single hot city's, by their measured size.
+            labelled = labelled.hint("rebalance", label)
         labelled.sortWithinPartitions(label, *table.sort_by).write.partitionBy(label).parquet(root / folder)
         return {path.rpartition("=")[2]: path for path in root.glob(f"{folder}/{label}=*")}
 
@@ -214,8 +294,7 @@ class Warehouse:
 
     Args:
         root: Any folder that all executors can reach. It need not exist yet.
-        city_buckets: Into how many partitions the tables keyed by city are split. The first commit fixes it; the
-            default is one per core of the cluster.
+        city_buckets: Into how many partitions the tables keyed by city are split. The first commit fixes it.
         before_write: Called with each table that is about to be written, for progress reports and failure drills.
     """
 
@@ -223,13 +302,13 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str,
-        city_buckets: int | None = None,
+        city_buckets: int = CITY_BUCKETS,
         before_write: Callable[[Table], None] = lambda table: None,
     ):
         self.spark = spark
         self.root = Folder(spark, root)
         self.before_write = before_write
-        self._city_buckets = city_buckets or spark.sparkContext.defaultParallelism
+        self._city_buckets = city_buckets
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -246,7 +325,7 @@ class Warehouse:
 
     def _load(self, version: int) -> dict:
         if version == 0:
-            return {"city_buckets": self._city_buckets, "tables": {}, "notes": {}}
+            return {"city_buckets": self._city_buckets, "tables": {}, "revised": {}, "deliveries": [], "notes": {}}
         return json.loads(self.root.read_text(self._manifest_path(version)))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -258,6 +337,22 @@ class Warehouse:
         """A table, or some partitions of it, as last committed."""
         return self.snapshot().read(table, partitions)
 
+    def _deliver(self, manifest: dict) -> None:
+        """Move a commit's CSV files to their fixed paths. What has been moved before is left alone."""
+        for delivery in manifest["deliveries"]:
+            staged, fixed = f"{_STAGED}/{delivery['folder']}", delivery["folder"].rpartition("/")[0]
+            if not delivery["replaces"]:
+                for file in self.root.glob(f"{staged}/part-*"):
+                    self.root.move(file, f"{fixed}/{file.rpartition('/')[2]}")
+            elif self.root.exists(staged):
+                if self.root.exists(fixed):
+                    self.root.move(fixed, f"{_REPLACED}/{delivery['folder']}")
+                self.root.move(staged, fixed)
+
+    def recover(self) -> None:
+        """Finish publishing the CSV tables of a job that stopped just after its commit. Every transaction does too."""
+        self._deliver(self._load(self._latest_version()))
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything that the block writes at once when it ends, or nothing if it raises.
@@ -267,12 +362,15 @@ class Warehouse:
         """
         version = self._latest_version()
         manifest = self._load(version)
+        self._deliver(manifest)
+        manifest["deliveries"] = []
         before = json.dumps(manifest, sort_keys=True)
         with Folder.temporary(self.spark) as workspace:
             yield Transaction(self, version + 1, manifest, workspace)
         after = json.dumps(manifest, sort_keys=True)
         if after != before:
             self.root.publish_bytes(self._manifest_path(version + 1), after.encode())
+            self._deliver(manifest)
 
     def unused_folders(self, keep_commits: int = 1) -> list[str]:
         """The table folders that none of the newest commits uses: superseded versions and output of failed runs.
@@ -282,9 +380,10 @@ class Warehouse:
         latest = self._latest_version()
         kept = [self.snapshot(version) for version in range(max(latest - keep_commits, 0) + 1, latest + 1)]
         used = {folder for snapshot in kept for folders in snapshot.locations().values() for folder in folders}
-        written = []
+        written = self.root.glob(f"{_REPLACED}/*/*/v*")
+        written += [write for write in self.root.glob(f"{_STAGED}/*/*/v*") if _written_in(write) < latest]
         for write in self.root.glob("[^_]*/*/v[0-9]*-????????"):
             # A folder of a version that is not committed yet may belong to a job that is still running.
-            if int(write.rpartition("/v")[2].partition("-")[0]) <= latest:
+            if _written_in(write) <= latest:
                 written += self.root.glob(f"{write}/*=*") or [write]
         return [self.root / folder for folder in written if self.root / folder not in used]

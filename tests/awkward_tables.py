@@ -12,11 +12,13 @@ from fairskies.datasets import DATASETS, schema_of
 from fairskies.sources import inputs
 from tests.builders import ABSENT, archive_row, arrow_table, attempt, bodies, current_row, day, forecast_row, hour
 
-_SCHEMAS = {
+SCHEMAS = {
     "city_list": inputs.CITY_LIST_SCHEMA,
     "city_dim": inputs.CITY_DIMENSION_SCHEMA,
     "api_responses": inputs.RESPONSE_SCHEMA,
+    "retry_responses": inputs.RESPONSE_SCHEMA,
     "raw_files": inputs.FILE_SCHEMA,
+    "layer_files": inputs.LAYER_FILE_SCHEMA,
     **{f"raw_{dataset.name}": schema_of(dataset.stored_columns) for dataset in DATASETS},
 }
 
@@ -85,6 +87,11 @@ SPOILED_ATTEMPTS = [
     ({"archive.daily.rain_sum": [1.0], "forecast.hourly.rain": ABSENT}, "other"),
     ({"forecast.hourly.rain": 0.5}, "other"),
     ({"forecast.current": [1]}, "other"),
+    ({"geocoding": (200, _GOOD_GEOCODING + ',"x":1')}, "network"),
+    ({"geocoding": (200, f"{_GOOD_GEOCODING},{_GOOD_GEOCODING}")}, "network"),
+    ({"geocoding": (200, _GOOD_GEOCODING + '],"x":[1')}, "network"),
+    ({"geocoding": (200, json.dumps(_GOOD_GEOCODING))}, "other"),
+    ({"geocoding": (200, '{"x": 1, "x": 2, "results": [{"name": null, "latitude": 1.5, "longitude": 2.5}]}')}, None),
 ]
 
 
@@ -98,6 +105,32 @@ def _responses() -> list[dict]:
     return rows
 
 
+def _retries() -> list[dict]:
+    busy, empty = {"archive": (503, "busy"), "forecast": ABSENT}, {"forecast.hourly": None}
+    tries = {"Case 20": [busy, {"geocoding": ABSENT}, {}, {}], "Nowhere": [empty], "Port Velmarou": [{}], "Blank": [{}]}
+    rows = attempt(900, "Blank", day(3)) + attempt(901, "Case 21", day(2))
+    for number, (city, outcomes) in enumerate(tries.items()):
+        for nth, changes in enumerate(outcomes):
+            rows += attempt(1000 + 10 * number + nth, city, day(2), 9.0 + nth, changes) * 2
+    return rows
+
+
+def _layer_files() -> list[dict]:
+    contents = {
+        "star_schema/dim_ville.csv": 'city_id,city\r\n4.0," Quay, ""Old"" "\r\n\r\n9,Idle\r\n',
+        "star_schema/dim_ville/part-0.csv": "city,city_id\nIdle,9\n",
+        "star_schema/dim_ville.csv.bak": "city_id,city\n1,Idle\n",
+        "processed/archive_meteo_global/part-a.csv": "date,city,rain_sum\n2024-10-01,B,1e-05\n2024-10-01,A,n/a\n2024-",
+        "processed/archive_meteo_global/part-b.csv": "city,date,wind\nA,2024-10-01,3\n,2024-10-02,4\n",
+        "processed/archive_meteo_global/_temporary/part-c.csv": "city\nUnfinished\n",
+        "processed/forecast_meteo_global.csv": (
+            "city,time,temperature_2m,weather_code\nA,2024-10-01T05:00,1,3.0\nA,2024-10-01T01:00,1,3\nA,,4,NaN\nC,,2,0"
+        ),
+        "processed/forecast_meteo_global/part-0.csv": "",
+    }
+    return [{"path": path, "content": content} for path, content in contents.items()]
+
+
 def _files() -> list[dict]:
     archive = "city,latitude,longitude,date,sunrise,sunset,rain_sum,snowfall_sum,temperature_2m_min,temperature_2m_max"
     forecast = "city,latitude,longitude,time,weather_code,rain,temperature_2m,cloud_cover"
@@ -170,12 +203,14 @@ def build() -> dict[str, list[dict]]:
         "city_list": [{"city": city} for city in (*PLACES, None, "Constant", "PORT VELMAROU", "Case 20", "Nowhere")],
         "city_dim": [{"city_id": 7, "city": "Constant"}, {"city_id": 2, "city": "Retired"}],
         "api_responses": _responses(),
+        "retry_responses": _retries(),
         "raw_files": _files(),
+        "layer_files": _layer_files(),
         **_readings(random.Random(1)),
     }
 
 
 def write(folder: Path, tables: dict[str, list[dict]]) -> None:
     """Write all input tables to a folder. Those that are not given are empty."""
-    for name, schema in _SCHEMAS.items():
+    for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")

@@ -1,19 +1,22 @@
-"""Comparing Spark results with DuckDB's, in any row order and up to floating-point noise."""
+"""Comparing Spark results with DuckDB's, in any row order and up to floating-point noise, and looking at plans."""
 
+import io
 import math
+from collections.abc import Iterable
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("city_list", "city_dim", "api_responses", "raw_files", "raw_archive", "raw_forecast", "raw_current")
+from tests.awkward_tables import SCHEMAS
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """The result of a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
@@ -47,3 +50,29 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of a small result, or all, as plain tuples in ascending order with nulls first."""
     chosen = rows.select(*columns) if columns else rows
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+@contextmanager
+def settings(spark, changes: dict[str, str]):
+    """Change settings of the session for the length of a block."""
+    earlier = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
+def plan(rows, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def final_plan(rows) -> str:
+    """The plan that adaptive execution ends with."""
+    rows.collect()
+    return plan(rows).partition("== Initial Plan ==")[0]

@@ -1,22 +1,23 @@
 """Properties of the physical plans that decide how the jobs behave on very large data."""
 
-import io
-from contextlib import contextmanager, redirect_stdout
-from functools import partial
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from fairskies.datasets import ARCHIVE, CURRENT, DATASETS, FORECAST
 from fairskies.operators.dimension import with_city_id
+from fairskies.operators.distributions import density_curves, histograms
 from fairskies.operators.frames import lookup
-from fairskies.operators.history import history, keep_last
-from fairskies.plans.merge import folded_in, merge_rows
+from fairskies.operators.history import history
+from fairskies.operators.quantiles import medians
+from fairskies.operators.summaries import describe
+from fairskies.plans.merge import merge_rows
 from fairskies.plans.tables import HISTORY
-from fairskies.queries import climate, exploration, histories, landing
+from fairskies.queries import climate, exploration, extraction, histories, landing
 from fairskies.sources.inputs import Inputs
 from fairskies.sources.responses import ENDPOINTS, parse_responses
-from tests.comparing import assert_same
+from tests.comparing import assert_same, final_plan, plan, settings
 
 # With these, a few thousand rows are planned like terabytes: nothing is broadcast, and small partitions count as large.
 LARGE_DATA = {
@@ -28,29 +29,6 @@ LARGE_DATA = {
 }
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    earlier = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
-def plan(rows, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
-def final_plan(rows) -> str:
-    rows.collect()
-    return plan(rows).partition("== Initial Plan ==")[0]
-
-
 @pytest.fixture
 def skewed_rows(spark):
     """Rows of which one city holds a third."""
@@ -66,20 +44,48 @@ def test_deduplication_shuffles_once_after_collapsing_copies(spark, sample_dir,
 
 
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
-def test_a_merge_shuffles_the_stored_rows_once(spark, warehouse, awkward_dir, dataset):
-    rows, table = Inputs(spark, awkward_dir).rows(dataset), HISTORY[dataset]
-    with warehouse.transaction() as transaction:
-        merge_rows(transaction, {dataset: rows})
-    snapshot, reduce = warehouse.snapshot(), partial(keep_last, order=dataset.merge_order)
-    with settings(spark, LARGE_DATA):
-        merged = folded_in(snapshot, table, list(snapshot.versions(table)), rows, dataset.history_key, reduce)
-        assert plan(merged).partition("Union")[0].count("Exchange") == 1
-        assert_same(merged.select(table.columns), snapshot.read(table))
+def test_reading_a_history_of_several_batches_shuffles_once(spark, warehouse, awkward_dir, dataset):
+    rows, exchanges = Inputs(spark, awkward_dir).rows(dataset), []
+    for _ in range(3):
+        with warehouse.transaction() as transaction:
+            merge_rows(transaction, {dataset: rows})
+        exchanges.append(plan(warehouse.read(HISTORY[dataset])).count("Exchange"))
+    assert exchanges == [0, 1, 1]
+    assert_same(warehouse.read(HISTORY[dataset]), history(rows, dataset))
 
 
-def test_each_body_is_parsed_by_one_expression_without_a_shuffle(spark, sample_dir):
+def test_each_sound_body_is_parsed_by_one_expression_without_a_shuffle(spark, sample_dir):
     text = plan(parse_responses(Inputs(spark, sample_dir).responses()))
-    assert text.count("from_json(") == len(ENDPOINTS) and "Exchange" not in text
+    only_if_suspect = re.findall(r"if \(suspect#\d+\) \(?from_json", text)
+    assert text.count("from_json(") - len(only_if_suspect) == len(ENDPOINTS) and "Exchange" not in text
+
+
+def counted(rows):
+    """The same rows, and an accumulator of how many are read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
+def test_flattening_reads_each_body_once(spark, awkward_dir, monkeypatch):
+    responses = Inputs(spark, awkward_dir).responses()
+    watched, reads = counted(responses)
+    monkeypatch.setattr(Inputs, "responses", lambda self: watched)
+    extraction.flatten_forecast_hourly(spark, awkward_dir).collect()
+    assert reads.value == responses.count()
+
+
+@pytest.mark.parametrize("summarise", [describe, histograms, density_curves, medians])
+def test_summaries_read_their_input_once(spark, awkward_dir, summarise):
+    archive = Inputs(spark, awkward_dir).rows(ARCHIVE)
+    watched, reads = counted(archive)
+    summarise(watched, ["city"], {"rain_sum": "median"}).collect()
+    assert reads.value == archive.count()
 
 
 def test_raw_files_are_read_in_one_pass_without_a_shuffle(spark, sample_dir):
@@ -100,9 +106,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
 @pytest.mark.parametrize(
     "query", [exploration.describe_by_city, exploration.histogram_by_city, exploration.kde_by_city]
 )
-def test_distributions_read_their_input_once_and_stay_in_the_jvm(spark, sample_dir, query):
+def test_distributions_stay_in_the_jvm(spark, sample_dir, query):
     text = final_plan(query(spark, sample_dir))
-    assert text.count("FileScan") == 1 and "Python" not in text and "Arrow" not in text
+    assert "Python" not in text and "Arrow" not in text
 
 
 def test_a_filter_on_a_measure_is_applied_below_the_deduplication(spark, sample_dir):

@@ -7,13 +7,16 @@ from pathlib import Path
 import pytest
 
 from fairskies.datasets import ARCHIVE, CURRENT, FORECAST
-from fairskies.plans.export import EXPORTS, export_csv, import_csv
+from fairskies.operators.dimension import with_city_id
+from fairskies.operators.mart import mart_medians
+from fairskies.plans.export import EXPORTS, STAR, export_csv, verify_exports
 from fairskies.plans.merge import merge_rows
 from fairskies.plans.star import adopt_dimension, initial_load, refresh_mart_cities, refresh_star
 from fairskies.plans.tables import DIMENSION, FACTS, HISTORY, MART
 from fairskies.sources.csv_tables import read_csv_table
 from fairskies.sources.inputs import Inputs
-from tests.builders import archive_row, current_row, forecast_row, frame, hour, readings
+from fairskies.sources.warehouse import Warehouse
+from tests.builders import archive_row, current_row, day, forecast_row, frame, readings
 from tests.comparing import assert_same, values
 
 
@@ -92,18 +95,73 @@ def test_exports_read_back_unchanged_and_the_mart_ascends(spark, warehouse, awkw
     assert len(ids) > 5 and ids == sorted(ids)
 
 
-def test_an_earlier_installation_is_taken_over_with_its_ids(warehouse, tmp_path):
-    for path, text in {
-        "star_schema/dim_ville.csv": "city_id,city\n4,New Town\n",
-        "processed/forecast_meteo_global.csv": "time,city,weather_code\n2024-10-09T03:00,New Town,61.0\n",
-    }.items():
-        (tmp_path / path).parent.mkdir()
-        (tmp_path / path).write_text(text)
+def export(warehouse, tables=EXPORTS):
     with warehouse.transaction() as transaction:
-        import_csv(transaction, str(tmp_path))
-        refresh_star(transaction)
-    assert values(warehouse.read(HISTORY[FORECAST]), "city", "time", "weather_code") == [("New Town", hour(3), 61)]
-    assert values(warehouse.read(MART)) == [(4, None, None, 61.0)]
+        export_csv(transaction, tables)
+
+
+def data_files(warehouse) -> set[Path]:
+    return set(Path(warehouse.root.path.removeprefix("file:")).glob("[!_]*/**/part-*"))
+
+
+def test_a_batch_with_every_city_writes_only_its_own_rows_and_equals_a_rebuild(spark, warehouse):
+    cities = string.ascii_uppercase
+    load(
+        warehouse,
+        [archive_row(1, city, day(offset)) for city in cities[1:] for offset in range(-60, 0)],
+        [row for city in cities for row in forecasts(1, city, *map(float, range(40)))],
+        [current_row(batch_seq, city, rain=float(batch_seq)) for city in cities for batch_seq in range(5)],
+    )
+    export(warehouse, [FACTS[ARCHIVE]])
+    earlier_files = data_files(warehouse)
+
+    # Each city repeats one reading and brings a new one, and the first gets its id only now.
+    load(
+        warehouse,
+        [archive_row(9, city, day(offset)) for city in cities for offset in (-1, 0)],
+        [row for city in cities for row in forecasts(9, city, 39.0, 40.0)],
+        [current_row(9, city, rain=4.0 + number % 2) for number, city in enumerate(cities)],
+    )
+    export(warehouse, [FACTS[ARCHIVE]])
+    assert earlier_files < data_files(warehouse)
+
+    def rows_written(table) -> int:
+        files = [str(file) for file in data_files(warehouse) - earlier_files if f"/{table.name}/" in str(file)]
+        return (spark.read.csv(files, header=True) if table.csv else spark.read.parquet(*files)).count()
+
+    assert [rows_written(table) for table in HISTORY.values()] == [52, 52, 26]
+    assert [rows_written(table) for table in FACTS.values()] == [25 + 2, 52 + 40, 13 + 5]
+    assert rows_written(EXPORTS[FACTS[ARCHIVE]]) == 27
+
+    export(warehouse, STAR)
+    dimension = warehouse.read(DIMENSION)
+    for dataset, table in FACTS.items():
+        rebuilt = with_city_id(warehouse.read(HISTORY[dataset]), dimension).select(table.columns)
+        assert_same(warehouse.read(EXPORTS[table]), rebuilt)
+    medians = mart_medians(warehouse.read(HISTORY[FORECAST]))
+    assert_same(warehouse.read(MART), with_city_id(medians, dimension).select(MART.columns))
+
+
+def test_a_new_export_replaces_the_previous_one_at_the_same_paths(spark, warehouse):
+    def seen_by_a_dashboard() -> list[int]:
+        folders = (warehouse.root / copy.name for copy in EXPORTS.values())
+        return [spark.read.csv(folder, header=True, recursiveFileLookup=True).count() for folder in folders]
+
+    def fail_at_the_mart(table):
+        if table is EXPORTS[MART]:
+            raise OSError("disk full")
+
+    load(warehouse, [archive_row(1, "A")], forecasts(1, "A", 1.0), [current_row(1, "A")])
+    export(warehouse)
+    rows = forecasts(2, "A", 1.0) + forecasts(2, "B", 1.0)
+    load(warehouse, [archive_row(2, city) for city in "AB"], rows, [current_row(2, city) for city in "AB"])
+    with pytest.raises(OSError, match="disk full"):
+        export(Warehouse(spark, warehouse.root.path, before_write=fail_at_the_mart))
+    assert seen_by_a_dashboard() == [1] * 8
+
+    export(warehouse)
+    assert seen_by_a_dashboard() == [2] * 8
+    assert values(verify_exports(warehouse.snapshot()), "n_rows") == [(2,)] * 8
 
 
 def test_a_csv_table_without_declared_columns_has_inferred_types(spark, tmp_path):

@@ -7,26 +7,23 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fairskies.plans.merge import upsert
 from fairskies.plans.tables import BY_CITY
 from fairskies.session import scratch_path
+from fairskies.sources.folders import Folder
 from fairskies.sources.warehouse import Partitioning, Table, Warehouse
 from tests.builders import frame
 from tests.comparing import values
 
 SCHEMA = "city string, n int"
 PLAIN = Table("test/plain", SCHEMA)
-BY_TENS = Table("test/by_tens", SCHEMA, Partitioning("tens", "n div 10"))
+BY_TENS = Table("test/by_tens", SCHEMA, Partitioning("tens", "n div 10"), reduce=lambda rows: rows.distinct())
+AS_CSV = Table("test/as_csv", SCHEMA, csv=True)
 
 
 def local(folder: str) -> Path:
     return Path(folder.removeprefix("file:"))
 
 
-def one_per_key(rows, keys):
-    return rows.dropDuplicates(keys)
-
-
 def store(warehouse, table, rows):
     with warehouse.transaction() as transaction:
         transaction.replace(table, frame(warehouse.spark, rows, SCHEMA))
@@ -64,10 +61,10 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
     assert values(warehouse.read(PLAIN)) == [("first", 1)]
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
+def test_an_upsert_changes_only_the_partitions_that_it_touches(spark, warehouse):
     store(warehouse, BY_TENS, [("A", 1), ("B", 11), ("C", None)])
     with warehouse.transaction() as transaction:
-        upsert(transaction, BY_TENS, frame(spark, [("B", 11), ("D", 12)], SCHEMA), ["n"], one_per_key)
+        transaction.upsert(BY_TENS, frame(spark, [("B", 11), ("D", 12)], SCHEMA))
     assert warehouse.snapshot().versions(BY_TENS) == {"0": 1, "1": 2, "none": 1}
     assert values(warehouse.read(BY_TENS)) == [("A", 1), ("B", 11), ("C", None), ("D", 12)]
 
@@ -75,7 +72,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
 def test_an_empty_batch_commits_nothing(spark, warehouse):
     store(warehouse, BY_TENS, [("A", 1)])
     with warehouse.transaction() as transaction:
-        upsert(transaction, BY_TENS, frame(spark, [], SCHEMA), ["n"], one_per_key)
+        transaction.upsert(BY_TENS, frame(spark, [], SCHEMA))
     assert warehouse.snapshot().version == 1
 
 
@@ -90,6 +87,36 @@ def test_many_appends_are_gathered_into_one_folder(spark, warehouse, monkeypatch
     assert values(warehouse.read(BY_TENS)) == [("A", n) for n in range(4)]
 
 
+def test_gathering_many_upserts_resolves_their_keys(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("fairskies.sources.warehouse.MAX_FOLDERS", 2)
+    for n in range(3):
+        with warehouse.transaction() as transaction:
+            transaction.upsert(BY_TENS, frame(spark, [("A", 0), ("A", n)], SCHEMA))
+    (folder,) = warehouse.snapshot().folders(BY_TENS)
+    assert values(spark.read.parquet(folder)) == [("A", 0), ("A", 1), ("A", 2)]
+
+
+@pytest.mark.parametrize("failing_move", [2, 3])
+def test_a_csv_table_that_was_committed_but_not_moved_is_recovered(warehouse, monkeypatch, failing_move):
+    store(warehouse, AS_CSV, [("old", 1)])
+    move, moves = Folder.move, []
+
+    def move_until_stopped(folder, source, target):
+        moves.append(target)
+        if len(moves) == failing_move:
+            raise OSError("machine lost")
+        move(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+        patch.setattr(Folder, "move", move_until_stopped)
+        store(warehouse, AS_CSV, [("new", 2)])
+    warehouse.recover()
+    warehouse.recover()
+    assert values(warehouse.read(AS_CSV)) == [("new", 2)]
+    (replaced,) = warehouse.unused_folders()
+    assert values(warehouse.spark.read.csv(f"{replaced}/*.csv", header=True)) == [("old", "1")]
+
+
 def test_the_first_commit_fixes_the_number_of_city_buckets(spark, warehouse):
     table = Table("test/by_city", SCHEMA, BY_CITY)
     rows = [(f"City {n}", n) for n in range(40)]
