@@ -10,11 +10,11 @@ from fairskies.operators.frames import run_dates_of, union_all
 from fairskies.plans.extract import extract, extraction_report, record_attempts
 from fairskies.plans.fetch import extraction_tasks, fetch
 from fairskies.plans.tables import ATTEMPTS, RAW
-from fairskies.session import scratch_path
+from fairskies.session import materialize, scratch_path
 from fairskies.sources.inputs import Inputs
 from fairskies.sources.provider import replaying_transport
 from fairskies.sources.raw_files import as_files
-from fairskies.sources.responses import ATTEMPT_KEY, parse_responses, read_landed_responses
+from fairskies.sources.responses import ATTEMPT_KEY, SECTIONS, parse_responses, read_landed_responses
 from fairskies.sources.warehouse import Snapshot, Warehouse
 
 
@@ -23,7 +23,8 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extracted(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    parsed = _parsed(spark, data_dir)
+    other_sections = (section.key for section in SECTIONS.values() if section.dataset is not dataset)
+    parsed = materialize(_parsed(spark, data_dir).drop(*other_sections))
     loaded = attempts.latest_sound(attempts.attempt_status(parsed))
     return attempts.flatten(parsed, loaded, dataset).drop("attempt_id")
 
@@ -106,4 +107,5 @@ def extract_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_raw_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer as the path and text of one CSV file per dataset, run date and city, for tools that expect them."""
     snapshot = _raw_layer(spark, data_dir)
-    return union_all(as_files(snapshot.read(RAW[dataset]), dataset) for dataset in DATASETS)
+    loaded = attempts.latest_sound(snapshot.read(ATTEMPTS))
+    return union_all(as_files(snapshot.read(RAW[dataset]), dataset, loaded) for dataset in DATASETS)

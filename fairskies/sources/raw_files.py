@@ -4,9 +4,12 @@ Headers drift from file to file, while Spark's CSV reader binds one schema to al
 whole, as ``(path, modified_at, content)`` rows, and each is matched against its own header.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +23,28 @@ IGNORED = "ignored"
 
 _FOLDERS = sorted({dataset.folder for dataset in DATASETS})
 _DATE_FOLDER = rf"\Araw/({'|'.join(_FOLDERS)})/({DATE})/"
+_SCHEME_AND_HOST = r"\A[\w+.-]+:(//[^/]*)?"
 _MISSING_WORDS = ("", "n/a")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_landing_folder(spark: SparkSession, landing: str, run_date: date | None = None) -> DataFrame:
-    """The files under ``<landing>/raw``, or only those in one run date's folders. Spark skips files of zero bytes."""
+    """The files under ``<landing>/raw``, or only those in one run date's folders.
+
+    Spark lists files of zero bytes but gives no row for them, so those are added from its listing, without a time.
+    """
     root = Folder(spark, landing)
     folders = [root / folder for folder in root.glob(f"raw/*/{run_date}" if run_date else "raw")]
-    return _as_file_rows(spark.read.load(folders, format="binaryFile", recursiveFileLookup=True), root)
+    found = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
+    files = _as_file_rows(found, root)
+    root_length = len(re.sub(_SCHEME_AND_HOST, "", root.path))
+    paths = [unquote(re.sub(_SCHEME_AND_HOST, "", address))[root_length + 1 :] for address in found.inputFiles()]
+    empty = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())})).join(files, "path", "left_anti")
+    return files.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
 
 
 def stream_landing_folder(spark: SparkSession, landing: str, **options) -> DataFrame:
-    """The files under ``<landing>/raw`` as a stream. ``options`` go to Spark's file source."""
+    """The files under ``<landing>/raw`` as a stream, but for those of zero bytes. ``options`` go to Spark's source."""
     root = Folder(spark, landing)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return _as_file_rows(reader.load(root / "raw", recursiveFileLookup=True, **options), root)
@@ -134,17 +146,20 @@ def read_rows(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataF
     )
 
 
-def as_files(rows: DataFrame, dataset: Dataset) -> DataFrame:
+def as_files(rows: DataFrame, dataset: Dataset, extractions: DataFrame) -> DataFrame:
     """The reverse of ``read_rows``: the ``path`` and ``content`` of one file per run date and city, in time order.
 
+    In a file's name, a slash is written ``%2F`` and a percent sign ``%25``.
+
     Args:
         rows: Extracted rows. A file then holds one response's rows, which bounds its size.
+        extractions: The ``run_date`` and ``city`` of each file. One without rows has only its header.
     """
     line = F.struct(*dataset.times[:1], csv_line(dataset.columns).alias("text"))
-    lines = F.sort_array(F.collect_list(line))["text"]
-    content = F.concat_ws("\n", F.lit(",".join(dataset.columns)), lines, F.lit(""))
-    path = raw_file_path(dataset, F.col("run_date"), F.col("city"))
-    return rows.groupBy("run_date", "city").agg(content.alias("content")).select(path.alias("path"), "content")
+    lines = rows.groupBy("run_date", "city").agg(F.sort_array(F.collect_list(line))["text"].alias("lines"))
+    content = F.concat_ws("\n", F.lit(",".join(dataset.columns)), "lines", F.lit(""))
+    path = raw_file_path(dataset, F.col("run_date"), F.expr("replace(replace(city, '%', '%25'), '/', '%2F')"))
+    return extractions.join(lines, ["run_date", "city"], "left").select(path.alias("path"), content.alias("content"))
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Landed HTTP responses of the weather provider: their declared schemas, and what is wrong with the bad ones.
 
 Values are read with ``from_json``. That cannot tell an absent key from a JSON null, so a body in which something
-required comes back null is parsed once more, as a variant, to see which it was. Whole bodies are parsed only once.
+required comes back null is parsed again, into maps, to see which it was. Whole bodies are parsed only once. No setting
+of the session changes a verdict.
 """
 
 from dataclasses import dataclass
@@ -70,9 +71,11 @@ PARSED_SCHEMA = (
     + ", ".join(f"{key} {data_type}" for body in _BODY_TYPES.values() for key, data_type in body.items())
 )
 
-# Spark's JSON readers stop after the first value and ignore what follows it. A body is therefore parsed inside a frame
-# whose last key is reached only if the body is one value and nothing more.
-_FRAMED_BODY = f"""if(status < {FIRST_ERROR_STATUS}, concat('{{"body":', body, ',"intact":true}}'), NULL)"""
+# Spark's JSON readers stop after the first value and ignore what follows it. A body is therefore parsed as the first
+# element of an array whose second holds the body's own hash, which is found there only if the body is a single value.
+_SEAL = "string(xxhash64(json))"
+_FRAMED_BODY = f"""concat('{{"frame":[', json, ',{{"seal":"', {_SEAL}, '"}}]}}')"""
+_OBJECT = "map<string, string>"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # A check is a SQL condition with the reason to give when it is the first that holds.
@@ -90,16 +93,12 @@ def land_responses(responses: DataFrame, landing: str) -> None:
     responses.write.mode("append").partitionBy("run_date").parquet(landing)
 
 
-def _element(path: str, data_type: str = "variant") -> str:
-    return f"try_variant_get(tree, '$.{path}', '{data_type}')"
+def _parsed(text: str, schema: str) -> str:
+    return f"from_json({text}, '{schema}', {_STRICT_JSON})"
 
 
-def _lacks(path: str, keys) -> str:
-    return " OR ".join(f"{_element(f'{path}.{key}')} IS NULL" for key in keys)
-
-
-def _is_no_object(path: str) -> str:
-    return f"{_element(path, 'struct<>')} IS NULL"
+def _lacks(members: str, keys) -> str:
+    return " OR ".join(f"NOT map_contains_key({members}, '{key}')" for key in keys)
 
 
 def _first_failure(checks: list[_Check]) -> str:
@@ -116,43 +115,63 @@ def _sections_of(endpoint: str) -> list[Section]:
 
 def _typed_body(endpoint: str) -> str:
     keys = ", ".join(f"{key}: {data_type}" for key, data_type in _BODY_TYPES[endpoint].items())
-    return _by_endpoint({endpoint: f"from_json(framed, 'body struct<{keys}>, intact boolean', {_STRICT_JSON})"})
+    return _by_endpoint({endpoint: _parsed("framed", f"frame array<struct<{keys}, seal: string>>")})
+
+
+def _body(endpoint: str) -> str:
+    return f"get({endpoint}.frame, 0)"
+
+
+def _is_sealed(endpoint: str) -> str:
+    return f"get({endpoint}.frame, 1).seal <=> seal"
 
 
 def _has_required_null(endpoint: str) -> str:
     if endpoint == "geocoding":
-        required = [f"get(geocoding.body.results, 0).{key}" for key in _CANDIDATE_FIELDS]
+        required = [f"get({_body(endpoint)}.results, 0).{key}" for key in _CANDIDATE_FIELDS]
     else:
-        required = [f"{endpoint}.body.{s.key}.{key}" for s in _sections_of(endpoint) for key in s.fields]
-    return " OR ".join(f"{value} IS NULL" for value in (f"{endpoint}.intact", *required))
+        required = [f"{_body(endpoint)}.{s.key}.{key}" for s in _sections_of(endpoint) for key in s.fields]
+    return " OR ".join([f"NOT {_is_sealed(endpoint)}", *(f"{value} IS NULL" for value in required)])
+
+
+def _second_look() -> list[str]:
+    """Of a suspect body: whether it is valid, and the members of each checked object, null if it is no object."""
+    after_body = f"get({_parsed('framed', 'frame array<string>')}.frame, 1)"
+    views = {
+        "is_valid": f"""{after_body} <=> concat('{{"seal":"', seal, '"}}')""",
+        "body_members": _parsed("json", _OBJECT),
+        "place_members": f"get({_parsed('json', f'results array<{_OBJECT}>')}.results, 0)",
+        **{f"{s.key}_members": f"{_parsed('json', f'{s.key} {_OBJECT}')}.{s.key}" for s in SECTIONS.values()},
+    }
+    return [f"if(suspect, {view}, NULL) AS {name}" for name, view in views.items()]
 
 
 def _response_checks(endpoint: str) -> list[_Check]:
     """What stops an attempt as soon as the response is in."""
-    checks = [(f"{_element('intact')} IS NULL", NETWORK), (_is_no_object("body"), OTHER)]
+    checks = [("NOT is_valid", NETWORK), ("body_members IS NULL", OTHER)]
     if endpoint != "geocoding":
-        return [*checks, (_lacks("body", (section.key for section in _sections_of(endpoint))), MISSING_FIELD)]
+        return [*checks, (_lacks("body_members", (section.key for section in _sections_of(endpoint))), MISSING_FIELD)]
     return [
         *checks,
-        (_lacks("body", ["results"]), MISSING_FIELD),
-        (_is_no_object("body.results[0]"), OTHER),
-        (_lacks("body.results[0]", _CANDIDATE_FIELDS), MISSING_FIELD),
+        (_lacks("body_members", ["results"]), MISSING_FIELD),
+        ("place_members IS NULL", OTHER),
+        (_lacks("place_members", _CANDIDATE_FIELDS), MISSING_FIELD),
     ]
 
 
 def _content_checks(section: Section) -> list[_Check]:
     """What keeps a section from becoming rows."""
-    path = f"body.{section.key}"
+    members = f"{section.key}_members"
     checks = [
-        (f"suspect AND {_is_no_object(path)}", OTHER),
-        (f"suspect AND ({_lacks(path, section.fields)})", MISSING_FIELD),
+        (f"suspect AND {members} IS NULL", OTHER),
+        (f"suspect AND ({_lacks(members, section.fields)})", MISSING_FIELD),
     ]
     if section.is_series:
-        arrays = f"{section.endpoint}.{path}"
+        arrays = f"{_body(section.endpoint)}.{section.key}"
         checks.append((f"{arrays}.time IS NULL", OTHER))
         for key in list(section.fields)[1:]:
             checks.append((f"array_size({arrays}.{key}) != array_size({arrays}.time)", OTHER))
-            checks.append((f"{arrays}.{key} IS NULL AND NOT is_variant_null({_element(f'{path}.{key}')})", OTHER))
+            checks.append((f"{arrays}.{key} IS NULL AND {members}['{key}'] IS NOT NULL", OTHER))
     return checks
 
 
@@ -169,12 +188,15 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         for name in ENDPOINTS
         if _sections_of(name)
     }
-    values = [f"if({name}.intact, {name}.body.{key}, NULL) AS {key}" for name in ENDPOINTS for key in _BODY_TYPES[name]]
+    values = [
+        f"if({_is_sealed(name)}, {_body(name)}.{key}, NULL) AS {key}" for name in ENDPOINTS for key in _BODY_TYPES[name]
+    ]
     return (
-        responses.selectExpr(*ATTEMPT_KEY, "endpoint", f"{_FRAMED_BODY} AS framed")
+        responses.selectExpr(*ATTEMPT_KEY, "endpoint", f"if(status < {FIRST_ERROR_STATUS}, body, NULL) AS json")
+        .selectExpr("*", f"{_SEAL} AS seal", f"{_FRAMED_BODY} AS framed")
         .selectExpr("*", *(f"{_typed_body(name)} AS {name}" for name in ENDPOINTS))
         .selectExpr("*", f"{_by_endpoint({name: _has_required_null(name) for name in ENDPOINTS})} AS suspect")
-        .selectExpr("*", "if(suspect, try_parse_json(framed), NULL) AS tree")
+        .selectExpr("*", *_second_look())
         .selectExpr(
             *ATTEMPT_KEY,
             "endpoint",

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairskies.datasets import DATASETS, Dataset
@@ -13,7 +13,7 @@ from fairskies.plans.star import refresh_star
 from fairskies.plans.tables import BY_RUN_DATE
 from fairskies.session import in_parallel
 from fairskies.sources.inputs import RESPONSE_SCHEMA
-from fairskies.sources.responses import ATTEMPT_KEY, ENDPOINTS, FIRST_ERROR_STATUS, PARSED_SCHEMA, parse_responses
+from fairskies.sources.responses import ENDPOINTS, FIRST_ERROR_STATUS, PARSED_SCHEMA, SECTIONS, parse_responses
 from fairskies.sources.warehouse import Partitioning, Table, Transaction
 from fairskies.streaming.runner import StreamJob
 
@@ -36,6 +36,16 @@ HEALTH = Table(
 )
 
 
+def _still_waiting(parsed: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The responses of incomplete attempts. Of one that can no longer become sound, only what its verdict needs."""
+    complete = statuses.where(F.col("n_responses") == len(ENDPOINTS))
+    waiting = parsed.join(complete, "attempt_id", "left_anti").dropDuplicates(_RESPONSE_KEY)
+    has_fault = F.expr("city IS NULL OR response_fault IS NOT NULL OR content_fault IS NOT NULL")
+    has_failed = F.bool_or(has_fault).over(Window.partitionBy("attempt_id"))
+    weather = {section.key: F.when(~has_failed, F.col(section.key)) for section in SECTIONS.values()}
+    return waiting.withColumns({**weather, "results": F.slice("results", 1, 1)})
+
+
 def merge_responses(transaction: Transaction, responses: DataFrame) -> None:
     """Merge every attempt that these responses complete, and refresh the star.
 
@@ -47,9 +57,7 @@ def merge_responses(transaction: Transaction, responses: DataFrame) -> None:
     statuses = transaction.stage(attempt_status(parsed))
 
     def keep_waiting() -> None:
-        complete = statuses.where(F.col("n_responses") == len(ENDPOINTS))
-        waiting = parsed.join(complete, list(ATTEMPT_KEY), "left_anti").dropDuplicates(_RESPONSE_KEY)
-        transaction.replace(WAITING_RESPONSES, waiting, run_dates)
+        transaction.replace(WAITING_RESPONSES, _still_waiting(parsed, statuses), run_dates)
 
     def sound_rows(dataset: Dataset) -> DataFrame:
         rows = flatten(parsed, statuses.where("ok"), dataset)

@@ -19,9 +19,9 @@ from fairskies.queries.extraction import (
 )
 from fairskies.sources.inputs import Inputs
 from fairskies.sources.provider import calling_transport, http_call
-from fairskies.sources.raw_files import read_rows
+from fairskies.sources.raw_files import batch_completeness, read_rows
 from fairskies.sources.responses import parse_responses, read_landed_responses
-from tests.awkward_tables import SPOILED_ATTEMPTS
+from tests.awkward_tables import SPOILED_ATTEMPTS, write
 from tests.builders import ABSENT, DAY, attempt, bodies, day, frame, hour, responses
 from tests.comparing import assert_same, values
 
@@ -31,7 +31,8 @@ def run_extract(warehouse, *attempts):
         extract(transaction, responses(warehouse.spark, *attempts))
 
 
-def test_the_first_failing_check_gives_the_reason(spark):
+def test_the_first_failing_check_gives_the_reason_with_sparks_own_json_settings(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
     attempts = [attempt(number, "A", changes=changes) for number, (changes, _) in enumerate(SPOILED_ATTEMPTS)]
     statuses = attempt_status(parse_responses(responses(spark, *attempts)))
     assert values(statuses, "attempt_id", "reason") == list(enumerate(reason for _, reason in SPOILED_ATTEMPTS))
@@ -79,6 +80,15 @@ def test_rendered_files_read_back_as_the_extracted_rows(spark, awkward_dir):
     )
 
 
+def test_an_empty_array_is_rendered_as_a_header_and_a_slash_is_escaped(spark, tmp_path):
+    no_days = {f"archive.daily.{key}": [] for key in bodies()["archive"]["daily"]}
+    write(tmp_path, {"api_responses": attempt(1, "Biel/Bienne", changes=no_days)})
+    files = render_raw_csv_files(spark, str(tmp_path))
+    assert values(files)[0] == (f"raw/archive/{DAY}/archive_meteo_Biel%2FBienne.csv", ",".join(ARCHIVE.columns) + "\n")
+    assert values(batch_completeness(files)) == [(DAY, 1, 1, 1, "ok")]
+    assert values(read_rows(files), "city") == [("Biel/Bienne",)] * 3
+
+
 def test_hours_around_a_clock_change(spark):
     changes = {"forecast.timezone": "Europe/Berlin", "forecast.hourly.time": ["2024-10-27T02:30", "2024-03-31T02:30"]}
     converted = hours_on_report_clock(parse_responses(responses(spark, attempt(1, "A", changes=changes))))
@@ -95,6 +105,8 @@ def test_fetch_stops_an_attempt_at_its_first_failure_and_lands_everything(spark,
     def call(endpoint, parameters, timeout_seconds):
         if parameters.get("name") == "Unreachable":
             raise TimeoutError
+        if parameters.get("name") == "Unsupported":
+            raise ValueError("a bug in the caller's own code")
         if parameters.get("name") == "Unknown":
             return 200, "{}"
         if parameters.get("name") == "Polar":
@@ -103,7 +115,8 @@ def test_fetch_stops_an_attempt_at_its_first_failure_and_lands_everything(spark,
             return 429, "slow down"
         return 200, json.dumps({**documents[endpoint], "asked": parameters, "timeout": timeout_seconds})
 
-    cities = frame(spark, [("Fine",), ("Fine",), (None,), ("Polar",), ("Unknown",), ("Unreachable",)], "city string")
+    names = ["Fine", "Fine", None, "Polar", "Unknown", "Unreachable", "Unsupported"]
+    cities = frame(spark, [(name,) for name in names], "city string")
     landing = str(tmp_path / "landing")
     fetch(cities, [DAY], calling_transport(call, tasks=2), landing)
     fetch(cities.where("city = 'Unknown'"), [day(1)], calling_transport(call, tasks=1), landing)
@@ -117,7 +130,8 @@ def test_fetch_stops_an_attempt_at_its_first_failure_and_lands_everything(spark,
         (2, "Polar", "geocoding", 200),
         (3, "Unknown", "geocoding", 200),
         (4, "Unreachable", "geocoding", None),
-        (5, "Unknown", "geocoding", 200),
+        (5, "Unsupported", "geocoding", None),
+        (6, "Unknown", "geocoding", 200),
     ]
     echo = json.loads(landed.where("attempt_id = 1 AND endpoint = 'archive'").first().body)
     assert echo["timeout"] == 10

@@ -79,3 +79,14 @@ def test_a_folder_is_refused_until_it_is_complete_and_then_merged_by_header(spar
     merge()
     assert values(warehouse.read(HISTORY[FORECAST]), "run_date", "city", "weather_code") == [(DAY, "New Town", 3)]
     assert values(warehouse.read(HISTORY[CURRENT]), "city", "rain", "snowfall") == [("New Town", 0.5, None)]
+
+
+def test_files_of_zero_bytes_count_as_present(spark, warehouse, tmp_path):
+    paths = [f"raw/{d.folder}/{DAY}/{d.name}_meteo_Île 100%+.csv" for d in (ARCHIVE, CURRENT, FORECAST)]
+    for path in paths:
+        (tmp_path / "new zone" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "new zone" / path).write_text("city\nA\n" if path is paths[0] else "")
+    files = read_landing_folder(spark, str(tmp_path / "new zone"), DAY)
+    assert values(files, "path", "content") == list(zip(paths, ["city\nA\n", "", ""]))
+    merge_files_of_date(warehouse, files, DAY)
+    assert values(warehouse.read(HISTORY[ARCHIVE]), "city") == [("A",)]

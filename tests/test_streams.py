@@ -83,6 +83,17 @@ def test_an_attempt_is_merged_once_its_last_response_arrives(warehouse):
     assert values(warehouse.read(MART)) == [(1, 15.5, 0.2, 30.5), (2, 15.5, 0.2, 30.5)]
 
 
+def test_an_attempt_that_has_failed_waits_without_its_weather(warehouse):
+    geocoding, archive, forecast = attempt(1, "A", changes={"forecast.current": [1]})
+    nameless, hopeful = attempt(2, None), attempt(3, "B")[1:]
+    deliver(STAR_FROM_RESPONSES, warehouse, [archive, forecast, *nameless, *hopeful])
+    waiting = warehouse.read(WAITING_RESPONSES).selectExpr("attempt_id", "daily IS NOT NULL OR hourly IS NOT NULL")
+    assert values(waiting) == [(1, False), (1, False), (3, True), (3, True)]
+
+    deliver(STAR_FROM_RESPONSES, warehouse, [geocoding])
+    assert values(warehouse.read(ATTEMPTS), "attempt_id", "reason") == [(1, "other"), (2, "other"), (3, "network")]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_the_live_star_holds_every_sound_attempt_under_valid_ids(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
