@@ -51,6 +51,15 @@ def fit_curves(days: DataFrame, min_days: int = 365) -> DataFrame:
     return rounded(curves, 9)
 
 
+def days_beyond_forecast(forecast: DataFrame, archive: DataFrame, n_days: int) -> DataFrame:
+    """Each ``city`` with the first days after that of its last forecast hour, or without one, its last known high."""
+    foretold = forecast.groupBy("city").agg(F.to_date(F.max("time")).alias("foretold"))
+    measured = archive.where("temperature_2m_max IS NOT NULL").groupBy("city").agg(F.max("date").alias("measured"))
+    last_day = F.coalesce("foretold", "measured")
+    dates = F.explode(F.sequence(F.date_add(last_day, 1), F.date_add(last_day, n_days))).alias("date")
+    return foretold.join(measured, "city", "full").select("city", dates)
+
+
 def expected_highs(curves: DataFrame, visits: DataFrame) -> DataFrame:
     """Add ``expected_max`` to rows with a ``city`` and a ``date``; null for a city without a curve."""
     season = _season(F.col("date"))

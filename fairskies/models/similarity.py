@@ -1,8 +1,9 @@
 """Cities with a similar climate: approximate nearest neighbours among yearly profiles.
 
-Cities are divided into cells of bounded size by sending each to the nearest of a few random pivots, and dividing a cell
-again while it is too large. Neighbours are searched exactly inside each cell. Several independent divisions make it
-unlikely that two close cities are always apart. The work per city grows only with the depth of the division.
+Every city goes to the cells of the two nearest of a few random pivots, and a cell that is too large is divided again
+among pivots of its own. Neighbours are searched exactly inside each cell. Several independent divisions make it
+unlikely that two close cities are always apart. The first pivots are candidates too, so even a city that is alone in
+all its cells gets a full list. The work per city grows only with the depth of the division.
 """
 
 import numpy as np
@@ -11,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairskies.functions.vectors import squared_distance
+from fairskies.operators.frames import lookup
 from fairskies.operators.ordering import top_per_group
-from fairskies.session import materialize
+from fairskies.session import Stage, materialize
+from fairskies.sources.folders import staging
 
 _MONTHS = 12
 _PIVOTS_PER_CELL = 8
+_CELLS_PER_DIVISION = 2
 _PAIR_SCHEMA = "city string, similar_city string, distance double"
 
 
@@ -36,31 +40,31 @@ def climate_profiles(days: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_pivot() -> Column:
-    """The index of the pivot nearest to a row. Ties are drawn by lot, so even identical profiles get divided."""
+def _with_pivots(members: DataFrame, n_pivots: int) -> DataFrame:
+    """Add the ``pivots`` of each member's cell, nearest first. Ties are drawn by lot, so equal profiles get divided."""
 
-    def measure(pivot: Column, index: Column) -> Column:
-        distance = squared_distance(F.col("profile"), pivot).alias("distance")
-        return F.struct(distance, F.xxhash64("cell", "city", index).alias("lot"), index.alias("index"))
+    def measured(pivot: Column, index: Column) -> Column:
+        return F.struct(
+            F.sqrt(squared_distance(F.col("profile"), pivot["profile"])).alias("distance"),
+            F.xxhash64("cell", "city", index).alias("lot"),
+            F.concat_ws("/", "cell", index).alias("part"),
+            pivot["city"].alias("similar_city"),
+        )
 
-    return F.array_min(F.transform("pivots", measure))["index"]
+    drawn = top_per_group(members, ["cell"], [F.xxhash64("cell", "city"), "city"], n_pivots)
+    pivots = drawn.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("city", "profile"))).alias("pivots"))
+    return lookup(members, pivots, ["cell"]).withColumn("pivots", F.sort_array(F.transform("pivots", measured)))
 
 
-def _divide(profiles: DataFrame, divisions: int, cell_size: int) -> DataFrame:
-    """Each city once per division, with a ``cell`` that at most ``cell_size`` cities share."""
-    members = profiles.withColumn("cell", F.explode(F.lit([str(division) for division in range(divisions)])))
+def _in_small_cells(members: DataFrame, cell_size: int, stage: Stage) -> DataFrame:
+    """Divide cells until at most ``cell_size`` cities share one."""
     while True:
-        crowded = members.groupBy("cell").count().where(F.col("count") > cell_size)
+        crowded = stage(members.groupBy("cell").count().where(F.col("count") > cell_size))
         if crowded.isEmpty():
             return members
-        pivots = materialize(
-            top_per_group(members, ["cell"], [F.xxhash64("cell", "city"), "city"], _PIVOTS_PER_CELL)
-            .groupBy("cell")
-            .agg(F.sort_array(F.collect_list("profile")).alias("pivots"))
-            .join(crowded, "cell", "left_semi")
-        )
-        divided = members.join(pivots, "cell", "left").withColumn("cell", F.concat_ws("/", "cell", _nearest_pivot()))
-        members = materialize(divided.drop("pivots"))
+        divided = _with_pivots(members.join(crowded, "cell", "left_semi"), _PIVOTS_PER_CELL)
+        divided = divided.selectExpr("city", "profile", "pivots[0].part AS cell")
+        members = stage(divided.unionByName(members.join(crowded, "cell", "left_anti")))
 
 
 def _search_cells(members: DataFrame, count: int) -> DataFrame:
@@ -81,30 +85,25 @@ def _search_cells(members: DataFrame, count: int) -> DataFrame:
     return members.groupBy("cell").applyInArrow(search, _PAIR_SCHEMA)
 
 
-def _last_resorts(profiles: DataFrame, count: int) -> DataFrame:
-    """Each city paired with a few fixed others, so that one that is alone in all its cells still gets a full list."""
-    fixed = profiles.orderBy("city").limit(count + 1).agg(F.collect_list(F.struct("city", "profile"))).scalar()
-    distance = F.sqrt(squared_distance(F.col("profile"), F.col("other.profile")))
-    return (
-        profiles.withColumn("others", fixed)
-        .withColumn("other", F.explode("others"))
-        .where("city != other.city")
-        .select("city", F.col("other.city").alias("similar_city"), distance.alias("distance"))
-    )
+def cells_of(profiles: DataFrame, count: int, divisions: int) -> DataFrame:
+    """Each city once per division, with the ``cells`` that it goes to and at least ``count`` other ``pivots``."""
+    members = profiles.withColumn("cell", F.explode(F.lit([str(division) for division in range(divisions)])))
+    placed = _with_pivots(members, max(_PIVOTS_PER_CELL, count + 1))
+    return placed.select("city", "profile", "pivots", F.slice("pivots.part", 1, _CELLS_PER_DIVISION).alias("cells"))
 
 
-def most_similar(profiles: DataFrame, count: int = 5, cell_size: int = 2048, divisions: int = 8) -> DataFrame:
+def most_similar(profiles: DataFrame, count: int = 5, cell_size: int = 2048, divisions: int = 6) -> DataFrame:
     """For each city, ``count`` others with near profiles, with their true ``distance`` and their ``rank`` by it.
 
     Args:
-        cell_size: The most cities that are searched together. Up to this many, the result is exact.
+        cell_size: The most cities that are searched together.
         divisions: More of them find more of the true neighbours, at proportional cost.
     """
-    profiles = materialize(profiles)
-    if profiles.count() <= cell_size:
-        pairs = _search_cells(profiles.withColumn("cell", F.lit("0")), count)
-    else:
-        pairs = _search_cells(_divide(profiles, divisions, cell_size), count).union(_last_resorts(profiles, count))
-    distinct = pairs.repartition("city").groupBy("city", "similar_city").agg(F.min("distance").alias("distance"))
-    ranked = top_per_group(distinct, ["city"], ["distance", "similar_city"], count)
-    return ranked.select("city", "rank", "similar_city", "distance")
+    with staging(profiles.sparkSession) as stage:
+        placed = stage(cells_of(stage(profiles), count, divisions))
+        members = _in_small_cells(placed.select("city", "profile", F.explode("cells").alias("cell")), cell_size, stage)
+        to_pivots = placed.select("city", F.inline("pivots")).where("city != similar_city").drop("lot", "part")
+        pairs = _search_cells(members, count).unionByName(to_pivots)
+        distinct = pairs.repartition("city").groupBy("city", "similar_city").agg(F.min("distance").alias("distance"))
+        ranked = top_per_group(distinct, ["city"], ["distance", "similar_city"], count)
+        return materialize(ranked.select("city", "rank", "similar_city", "distance"))

@@ -1,40 +1,54 @@
 """The rows that no other row of their group beats in three figures at once, where smaller is better.
 
 No pairs of rows are formed, and no task holds a whole group. The distinct points are cut into slices twice, in order
-of the first figure and in order of the second. Whatever beats a point lies in the same slice of one of the two orders,
-where a sweep finds it, or in earlier slices of both. For those, only the smallest third figure matters, and a table of
-one row per pair of slices holds that.
+of the first figure and in order of the second. Whatever beats a point lies in earlier slices of both orders, or in the
+same slice of one. For the former only the smallest third figure matters, and a table of one row per pair of slices
+holds that. It removes most points with built-in expressions, and array operations compare the rest within their slices.
 """
 
-from bisect import bisect_left, bisect_right
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairskies.operators.ordering import cut_points, slice_number
-from fairskies.session import materialize
+from fairskies.operators.frames import lookup
+from fairskies.operators.ordering import numbered
+from fairskies.session import Stage, materialize
+from fairskies.sources.folders import staging
+
+
+def _with_slices(points: DataFrame, axes: str, stage: Stage) -> DataFrame:
+    """Add each point's slice in the order of these axes. Ordering by whole points keeps slices even where most tie.
+
+    Slices of ``n ** (2 / 3)`` points make the table of pairs of slices as large as a slice: a million for a billion.
+    """
+    ordered = numbered(points, ["group", *axes], stage)
+    size = F.ceil(F.count("*") ** (2 / 3)).alias("size")
+    groups = ordered.groupBy("group").agg(F.min("position").alias("first"), size)
+    own_slice = f"(position - first) DIV size AS {axes[0]}_slice"
+    return lookup(ordered, groups, ["group"]).selectExpr(*points.columns, own_slice)
 
 
 def _unbeaten_within(points: DataFrame, *keys: str) -> DataFrame:
-    """Drop the points that another point with the same keys beats (Kung, Luccio and Preparata, 1975)."""
+    """Drop the points that another point with the same keys beats, by halving as in Bentley (1980)."""
 
-    def sweep(table: pa.Table) -> pa.Table:
-        # In this order only earlier points can beat later ones. Those kept so far form a staircase: y rises, z falls.
+    def compare(table: pa.Table) -> pa.Table:
+        # In this order only earlier points can beat later ones, and any two lie in opposite halves of one block.
         table = table.sort_by([(axis, "ascending") for axis in "xyz"])
-        stair_y, stair_z, kept = [], [], []
-        for row, (y, z) in enumerate(zip(table["y"].to_pylist(), table["z"].to_pylist())):
-            below = bisect_right(stair_y, y)
-            if below and stair_z[below - 1] <= z:
-                continue
-            start = end = bisect_left(stair_y, y)
-            while end < len(stair_z) and stair_z[end] >= z:
-                end += 1
-            stair_y[start:end], stair_z[start:end] = [y], [z]
-            kept.append(row)
-        return table.take(kept)
+        size = len(table)
+        by_y = np.argsort(table["y"].to_numpy(), kind="stable")
+        z = np.unique(table["z"].to_numpy(), return_inverse=True)[1]
+        beaten = np.zeros(size, bool)
+        for level in range((size - 1).bit_length()):
+            order = by_y[np.argsort(by_y >> (level + 1), kind="stable")]
+            in_later_half = (order >> level) & 1 == 1
+            # Each block is set below the one before, so a single running minimum serves all blocks.
+            drop = (order >> (level + 1)) * (size + 1)
+            least_earlier = np.minimum.accumulate(np.where(in_later_half, size, z[order]) - drop) + drop
+            beaten[order] |= in_later_half & (least_earlier <= z[order])
+        return table.filter(pa.array(~beaten))
 
-    return points.groupBy(*keys).applyInArrow(sweep, points.schema)
+    return points.groupBy(*keys).applyInArrow(compare, points.schema)
 
 
 def _unbeaten_across_slices(points: DataFrame) -> DataFrame:
@@ -59,17 +73,12 @@ def skyline(rows: DataFrame, group: str, figures: tuple[str, str, str]) -> DataF
 
     Rows with identical figures do not beat each other. The group and the figures must not be null.
     """
-    rows = materialize(rows)
-    points = rows.select(group, *figures).toDF("group", "x", "y", "z").distinct()
-
-    # Slicing by whole points, not single figures, keeps slices small where most rows tie, as on days without rain.
-    orders = {"x_slice": F.struct("group", "x", "y", "z"), "y_slice": F.struct("group", "y", "x", "z")}
-    for name, order in orders.items():
-        cuts = cut_points(points.select(order.alias("point")), ["point"])
-        if cuts is None:
-            points = _unbeaten_within(points, "group")
-            break
-        points = materialize(_unbeaten_within(points.withColumn(name, slice_number(order, cuts)), "group", name))
-    else:
+    with staging(rows.sparkSession) as stage:
+        rows = stage(rows)
+        points = rows.select(group, *figures).toDF("group", "x", "y", "z").distinct()
+        points = stage(_with_slices(_with_slices(points, "xyz", stage), "yxz", stage))
         points = _unbeaten_across_slices(points)
-    return rows.join(points.select("group", *"xyz").toDF(group, *figures), [group, *figures], "left_semi")
+        for own_slice in ("x_slice", "y_slice"):
+            points = _unbeaten_within(points, "group", own_slice)
+        unbeaten = points.select("group", *"xyz").toDF(group, *figures)
+        return materialize(rows.join(unbeaten, [group, *figures], "left_semi"))

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairskies.datasets import ARCHIVE, FORECAST, FORECAST_DAYS
+from fairskies.datasets import ARCHIVE, FORECAST
 from fairskies.models import bias, seasonal, similarity, wet_days
 from fairskies.models.climate_types import ClimateTypes, climate_features
 from fairskies.operators.frames import newest_run_date
@@ -38,11 +38,13 @@ def seasonal_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_highs_beyond_forecast(spark: SparkSession, data_dir: str, n_days: int = 30) -> DataFrame:
-    """Each city's expected high by its yearly curve, on the travel dates that follow the newest run's forecast."""
-    first_day = F.date_add(F.lit(newest_run_date(Views(spark, data_dir).rows(ARCHIVE))), FORECAST_DAYS)
-    curves = seasonal_temperature_model(spark, data_dir)
-    visits = curves.select("city", F.explode(F.sequence(first_day, F.date_add(first_day, n_days - 1))).alias("date"))
-    return seasonal.expected_highs(curves, visits)
+    """Each city's expected high by its yearly curve, on the travel dates that follow its own last forecast hour.
+
+    A city without any forecast starts on the day after its last measured high, and one without a curve is left out.
+    """
+    views, curves = Views(spark, data_dir), seasonal_temperature_model(spark, data_dir)
+    visits = seasonal.days_beyond_forecast(views.rows(FORECAST), views.rows(ARCHIVE), n_days)
+    return seasonal.expected_highs(curves, visits).where("expected_max IS NOT NULL")
 
 
 def forecast_bias_correction(spark: SparkSession, data_dir: str, unsettled_days: int = 4) -> DataFrame:

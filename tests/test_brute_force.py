@@ -12,14 +12,14 @@ from fairskies.operators import places
 from fairskies.operators.components import alias_groups
 from fairskies.operators.distributions import density_curves, histograms
 from fairskies.operators.history import latest
-from fairskies.operators.ordering import cut_points, in_order
+from fairskies.operators.ordering import cut_points, in_order, numbered
 from fairskies.operators.skyline import skyline
 from fairskies.operators.summaries import describe
 from fairskies.operators.trips import drier_neighbours
 from fairskies.queries.destinations import fair_weather_itinerary
 from fairskies.sources.inputs import Inputs
 from tests.builders import frame
-from tests.comparing import assert_same, values
+from tests.comparing import assert_same, settings, values
 
 
 def distances_km(coordinates) -> np.ndarray:
@@ -38,6 +38,14 @@ def test_sliced_order_equals_a_plain_window(spark):
     assert_same(*(in_order(table, ["city"], "n", chosen, "weight", ["weight"]) for chosen in (cuts, None)))
 
 
+def test_rows_are_numbered_in_order_across_ranges(spark):
+    names = [(f"City {n:04}",) for n in range(500)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = numbered(frame(spark, random.Random(1).sample(names, 500), "city string"), ["city"])
+    assert len(result.inputFiles()) > 1
+    assert values(result) == [(name, position) for position, (name,) in enumerate(names, 1)]
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 2000])
 def test_statistics_and_bins_equal_numpys(spark, tiny_slices, size):
     sample = np.random.default_rng(size).gamma(2.0, 3.0, size)
@@ -60,13 +68,11 @@ def test_a_density_curve_on_a_grid_of_any_size(spark):
     assert points[1][1] == pytest.approx(0.094565, abs=1e-6)
 
 
-@pytest.mark.parametrize("sliced", [False, True])
-def test_skyline_equals_comparing_all_pairs(spark, request, sliced):
-    if sliced:
-        request.getfixturevalue("tiny_slices")
+@pytest.mark.parametrize("n_rows", [4, 600, 2000])
+def test_skyline_equals_comparing_all_pairs(spark, n_rows):
     chance = random.Random(2)
     rows = []
-    for number in range(600):
+    for number in range(n_rows):
         x, y = chance.randrange(12), chance.choice([0, chance.randrange(12)])
         # In group 0 the third figure trades off against the other two, so that much of it is unbeaten.
         z = chance.randrange(12) if number % 3 else 24 - x - y + chance.randrange(2)

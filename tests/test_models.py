@@ -10,7 +10,7 @@ import pytest
 
 from fairskies.models import bias, seasonal, wet_days
 from fairskies.models.climate_types import FEATURES, fit_types
-from fairskies.models.similarity import most_similar
+from fairskies.models.similarity import cells_of, most_similar
 from fairskies.plans.training import SEASONAL_CURVES
 from fairskies.queries import learning
 from tests import awkward_tables
@@ -71,13 +71,20 @@ def share_of_near_enough(profiles: dict[str, np.ndarray], result) -> float:
     return float(np.mean(near_enough))
 
 
-def test_similar_cities_are_exact_while_they_fit_one_cell(spark, data_dir):
+def test_similar_cities_of_a_small_archive_are_the_true_ones(spark, data_dir):
     days = latest_days(data_dir)
     means = days.groupby(["city", days["date"].dt.month])[["temperature_2m_max", "rain_sum"]].mean().unstack().dropna()
     profiles = dict(zip(means.index, means.to_numpy()))
     assert share_of_near_enough(profiles, learning.similar_climate_cities(spark, data_dir)) == 1
 
 
+def test_even_a_few_cities_are_searched_in_several_cells(spark):
+    rows = [(f"City {number}", [float(number), 0.0]) for number in range(40)]
+    placed = cells_of(frame(spark, rows, "city string, profile array<double>"), count=5, divisions=1)
+    sizes = [size for _, size in placed.selectExpr("explode(cells) AS cell").groupBy("cell").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 30
+
+
 @pytest.mark.parametrize("n_copies", [0, 1500])
 def test_similar_cities_stay_accurate_when_divided_into_cells(spark, n_copies):
     chance, size = np.random.default_rng(5), 4000
@@ -151,9 +158,15 @@ def test_a_curve_gives_the_expected_high_of_any_date(spark):
     ]
 
 
-def test_expected_highs_start_where_the_forecast_ends(spark, awkward_dir):
-    constant = learning.expected_highs_beyond_forecast(spark, awkward_dir, n_days=3).where("city = 'Constant'")
-    assert values(constant, "date", "expected_max") == [(day(6), 20.0), (day(7), 20.0), (day(8), 20.0)]
+def test_expected_highs_start_where_each_citys_own_forecast_ends(spark, tmp_path):
+    archive = [archive_row(1, city, day(n)) for city in ("Short", "Long", "Absent") for n in range(-400, -1)]
+    archive += [archive_row(1, "Absent", day(-1), temperature_2m_max=None), archive_row(1, "Young")]
+    forecast = [forecast_row(1, "Short", 47), forecast_row(1, "Long", 168), forecast_row(2, "Long", 0)]
+    awkward_tables.write(tmp_path, {"raw_archive": archive, "raw_forecast": [*forecast, forecast_row(1, "Young")]})
+    first_days = {"Absent": -1, "Long": 8, "Short": 2}
+    assert values(learning.expected_highs_beyond_forecast(spark, str(tmp_path), n_days=2)) == [
+        (city, day(first + n), 20.0) for city, first in first_days.items() for n in range(2)
+    ]
 
 
 def test_corrected_highs_beat_the_forecast_on_held_out_days(spark, data_dir):
