@@ -9,20 +9,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairskies.plans import daily, export, merge
+from fairskies.plans import daily, export, merge, retry, takeover
 from fairskies.plans.extract import extract
 from fairskies.plans.fetch import fetch
 from fairskies.plans.quarantine import quarantine_report, validate
 from fairskies.plans.report import write_report
+from fairskies.plans.retire import retire_unlisted
 from fairskies.plans.star import refresh_star
 from fairskies.plans.tables import HISTORY
 from fairskies.plans.training import train_all
 from fairskies.queries.catalog import all_queries
 from fairskies.session import get_session
-from fairskies.sources.provider import calling_transport, http_call
+from fairskies.sources.provider import Transport, calling_transport, http_call
 from fairskies.sources.raw_files import read_landing_folder, stream_landing_folder
 from fairskies.sources.responses import ENDPOINTS, read_landed_responses
-from fairskies.sources.warehouse import Warehouse
+from fairskies.sources.warehouse import CITY_BUCKETS, Warehouse
 from fairskies.streaming import files, readings, responses, runner
 
 logger = logging.getLogger(__name__)
@@ -56,11 +57,29 @@ def _responses(arguments: Arguments) -> DataFrame:
     return read_landed_responses(get_session(), _landing(arguments), arguments.format)
 
 
+def _cities(arguments: Arguments) -> DataFrame:
+    return get_session().read.text(arguments.cities).where("value != ''").toDF("city")
+
+
+def _transport(arguments: Arguments) -> Transport:
+    call = http_call({endpoint: getattr(arguments, f"{endpoint}_url") for endpoint in ENDPOINTS})
+    return calling_transport(call, arguments.tasks)
+
+
 def _fetch(arguments: Arguments) -> None:
     """Call the provider for every listed city and land the responses."""
-    cities = get_session().read.text(arguments.cities).where("value != ''").toDF("city")
-    call = http_call({endpoint: getattr(arguments, f"{endpoint}_url") for endpoint in ENDPOINTS})
-    fetch(cities, [arguments.run_date], calling_transport(call, arguments.tasks), _landing(arguments))
+    fetch(_cities(arguments), [arguments.run_date], _transport(arguments), _landing(arguments))
+
+
+def _retry(arguments: Arguments) -> None:
+    """Fetch again the listed cities that a run went on without, and publish those that are recovered."""
+    due = _cities(arguments), [arguments.run_date]
+    retry.retry(_warehouse(arguments), *due, _transport(arguments), _landing(arguments), arguments.max_tries)
+
+
+def _retire(arguments: Arguments) -> None:
+    """Take the cities that are no longer listed out of the histories, the facts and the mart."""
+    logger.info("Retired %d cities", retire_unlisted(_warehouse(arguments), _cities(arguments)))
 
 
 def _extract(arguments: Arguments) -> None:
@@ -88,9 +107,10 @@ def _star(arguments: Arguments) -> None:
 
 def _export(arguments: Arguments) -> None:
     """Publish the histories and the star as CSV, and read them back."""
-    with _warehouse(arguments).transaction() as transaction:
+    warehouse = _warehouse(arguments)
+    with warehouse.transaction() as transaction:
         export.export_csv(transaction)
-        export.verify_exports(transaction).drop("header").show(truncate=False)
+    export.verify_exports(warehouse.snapshot()).drop("header").show(truncate=False)
 
 
 def _daily(arguments: Arguments) -> None:
@@ -106,9 +126,7 @@ def _catch_up(arguments: Arguments) -> None:
 
 def _import_csv(arguments: Arguments) -> None:
     """Take over the dimension and the histories from the CSV files of an earlier installation."""
-    with _warehouse(arguments).transaction() as transaction:
-        export.import_csv(transaction, arguments.csv_folder)
-        refresh_star(transaction)
+    takeover.import_folder(_warehouse(arguments), arguments.csv_folder)
 
 
 def _report(arguments: Arguments) -> None:
@@ -177,13 +195,19 @@ def _queries(arguments: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--root", required=True, help="the warehouse folder")
-    stored.add_argument("--city-buckets", type=int, help="partitions of a new warehouse's tables by city")
+    stored.add_argument("--city-buckets", type=int, default=CITY_BUCKETS, help="of a new warehouse's tables by city")
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--run-date", required=True, type=date.fromisoformat, help="as yyyy-mm-dd")
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--landing", help=f"the folder of responses (default: ROOT/{daily.LANDING})")
     formatted = argparse.ArgumentParser(add_help=False)
     formatted.add_argument("--format", choices=("parquet", "json"), default="parquet", help="of the landed files")
+    listed = argparse.ArgumentParser(add_help=False)
+    listed.add_argument("--cities", required=True, help="a text file with one name per line")
+    calling = argparse.ArgumentParser(add_help=False)
+    calling.add_argument("--tasks", type=int, default=8, help="calling tasks, each making four calls at a time")
+    for endpoint in ENDPOINTS:
+        calling.add_argument(f"--{endpoint}-url", required=True)
 
     parser = argparse.ArgumentParser(prog="fairskies", description="Weather and destination analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -193,11 +217,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    fetching = command("fetch", _fetch, stored, dated, landed)
-    fetching.add_argument("--cities", required=True, help="a text file with one name per line")
-    fetching.add_argument("--tasks", type=int, default=8, help="calling tasks, each making four calls at a time")
-    for endpoint in ENDPOINTS:
-        fetching.add_argument(f"--{endpoint}-url", required=True)
+    command("fetch", _fetch, stored, dated, landed, listed, calling)
+    retrying = command("retry", _retry, stored, dated, landed, listed, calling)
+    retrying.add_argument("--max-tries", type=int, default=retry.MAX_TRIES, help="attempts per city at most")
+    command("retire", _retire, stored, listed)
 
     command("daily", _daily, stored, dated, landed, formatted)
     command("catch-up", _catch_up, stored, landed, formatted)
@@ -238,6 +261,6 @@ def main(command_line: Sequence[str] | None = None) -> None:
     logging.getLogger("fairskies").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
-    except merge.IncompleteBatch as refusal:
+    except (merge.IncompleteBatch, takeover.UnusableDimension) as refusal:
         logger.error("%s", refusal)
         sys.exit(1)

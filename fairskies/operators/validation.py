@@ -29,6 +29,19 @@ def with_broken_rules(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return rows.withColumn("rules", F.expr(f"array_compact(array({broken}))"))
 
 
+def without_impossible_values(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows with null for each value that breaks a rule. Where the minimum exceeds the maximum, both go."""
+    broken = {
+        column: f"{column} {condition}"
+        for condition, columns in _RANGE_RULES.values()
+        for column in columns
+        if column in dataset.measures
+    }
+    for column in broken.keys() & {"temperature_2m_min", "temperature_2m_max"}:
+        broken[column] += f" OR {_violations(dataset)['min_above_max']}"
+    return rows.withColumns({name: F.expr(f"if({condition}, NULL, {name})") for name, condition in broken.items()})
+
+
 def findings(quarantined: DataFrame, dataset: Dataset) -> DataFrame:
     """One row per distinct reading and ``rule`` that it breaks, with the time at which it was ``observed``."""
     observed = F.col(dataset.times[0] if dataset.times else "run_date").cast("timestamp_ntz").alias("observed")

@@ -17,18 +17,20 @@ from fairskies.queries import (
     quality,
     star,
     streams,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (daily, extraction, landing, histories, star, exploration, quality, destinations, climate, streams, learning)
+_JOBS = (daily, extraction, landing, histories, star, upkeep, streams)
+_ANALYSES = (exploration, quality, destinations, climate, learning)
 
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in (*_JOBS, *_ANALYSES)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

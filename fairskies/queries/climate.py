@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairskies.datasets import ARCHIVE
 from fairskies.operators import climate
+from fairskies.operators.cleaning import continuous_days
 from fairskies.operators.climate import PleasantDay
 from fairskies.queries.common import Views
 
@@ -38,3 +39,8 @@ def rolling_weather_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def longest_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each destination's longest dry spell, and its number of dry spells of a week or more."""
     return climate.dry_spells(Views(spark, data_dir).latest(ARCHIVE))
+
+
+def clean_daily_series(spark: SparkSession, data_dir: str, max_gap_days: int = 7) -> DataFrame:
+    """An unbroken daily calendar per city: impossible values blanked, short temperature gaps filled and marked."""
+    return continuous_days(Views(spark, data_dir).latest(ARCHIVE), max_gap_days)

@@ -73,3 +73,27 @@ SELECT city, spell_start, spell_end, coalesce(n_days, 0)::INTEGER AS n_days,
 FROM (SELECT DISTINCT city FROM raw_archive) LEFT JOIN spells USING (city)
 QUALIFY row_number() OVER (PARTITION BY city ORDER BY spells.n_days DESC, spell_start) = 1
 """
+
+CLEAN_DAILY_SERIES = f"""
+WITH {READINGS},
+calendar AS (
+    SELECT city, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    FROM latest_days GROUP BY city),
+observed AS (
+    FROM (SELECT city, date, unnest(['min', 'max']) AS kind, unnest([temperature_2m_min, temperature_2m_max]) AS value
+          FROM latest_days WHERE (temperature_2m_min > temperature_2m_max) IS NOT TRUE)
+    WHERE value BETWEEN -90 AND 60),
+filled AS (
+    SELECT day.city, day.date, day.kind,
+        if(a.date = b.date, 'observed', if(b.date - a.date <= 8, 'interpolated', 'missing')) AS source,
+        CASE source WHEN 'observed' THEN a.value WHEN 'interpolated'
+            THEN round(a.value + (b.value - a.value) * (day.date - a.date) / (b.date - a.date), 9) END AS degrees
+    FROM (SELECT *, unnest(['min', 'max']) AS kind FROM calendar) AS day
+    ASOF LEFT JOIN observed a ON a.city = day.city AND a.kind = day.kind AND day.date >= a.date
+    ASOF LEFT JOIN observed b ON b.city = day.city AND b.kind = day.kind AND day.date <= b.date)
+SELECT city, date, low.degrees AS temperature_2m_min, high.degrees AS temperature_2m_max,
+    if(rain_sum >= 0, rain_sum, NULL) AS rain_sum, if(snowfall_sum >= 0, snowfall_sum, NULL) AS snowfall_sum,
+    low.source AS min_source, high.source AS max_source
+FROM filled low JOIN filled high USING (city, date) LEFT JOIN latest_days USING (city, date)
+WHERE low.kind = 'min' AND high.kind = 'max'
+"""

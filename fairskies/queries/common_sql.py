@@ -58,10 +58,7 @@ _SERIES_CHECKS = """
     ))) THEN 'other'
 """
 
-# Distinct responses with their documents, the verdict on each attempt, and the rows of all sound attempts.
-ATTEMPTS = f"""
-responses AS (
-    SELECT DISTINCT *, CASE WHEN status < 400 AND json_valid(body) THEN body END AS document FROM api_responses),
+_VERDICTS = f"""
 attempt_documents AS (
     SELECT attempt_id, city, run_date,
         max(document) FILTER (endpoint = 'geocoding') AS geocoding,
@@ -98,7 +95,7 @@ sound AS (
         attempt_id = max(attempt_id) OVER (PARTITION BY city, run_date) AS is_last
     FROM attempts WHERE reason IS NULL),
 sound_archive AS (
-    SELECT is_last, run_date, city, latitude, longitude,
+    SELECT is_last, attempt_id, run_date, city, latitude, longitude,
         unnest(daily ->> '$.time[*]')::DATE AS date,
         unnest(daily ->> '$.sunrise[*]')::TIMESTAMP AS sunrise,
         unnest(daily ->> '$.sunset[*]')::TIMESTAMP AS sunset,
@@ -108,7 +105,7 @@ sound_archive AS (
         unnest(daily ->> '$.temperature_2m_max[*]')::DOUBLE AS temperature_2m_max
     FROM sound),
 sound_forecast AS (
-    SELECT is_last, run_date, city, latitude, longitude,
+    SELECT is_last, attempt_id, run_date, city, latitude, longitude,
         unnest(hourly ->> '$.time[*]')::TIMESTAMP AS time,
         unnest(hourly ->> '$.weather_code[*]')::INTEGER AS weather_code,
         unnest(hourly ->> '$.rain[*]')::DOUBLE AS rain,
@@ -116,7 +113,7 @@ sound_forecast AS (
         unnest(hourly ->> '$.cloud_cover[*]')::INTEGER AS cloud_cover
     FROM sound),
 sound_current AS (
-    SELECT is_last, run_date, city, latitude, longitude,
+    SELECT is_last, attempt_id, run_date, city, latitude, longitude,
         (conditions ->> 'weather_code')::INTEGER AS weather_code,
         (conditions ->> 'temperature_2m')::DOUBLE AS temperature_2m,
         (conditions ->> 'rain')::DOUBLE AS rain,
@@ -125,6 +122,15 @@ sound_current AS (
     FROM sound)
 """
 
+
+def attempts_of(table: str) -> str:
+    """Distinct responses with their documents, the verdict on each attempt, and the rows of all sound attempts."""
+    document = "CASE WHEN status < 400 AND json_valid(body) THEN body END"
+    return f"responses AS (SELECT DISTINCT *, {document} AS document FROM {table}),{_VERDICTS}"
+
+
+ATTEMPTS = attempts_of("api_responses")
+
 # Routed files, their lines, the named fields of the lines, and the typed rows.
 FILES = r"""
 path_parts AS (

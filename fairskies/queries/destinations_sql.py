@@ -1,6 +1,6 @@
 """DuckDB statements of the queries that help to choose a destination. They search by brute force."""
 
-from fairskies.queries.common_sql import DISTANCE_KM, MEDIANS, READINGS
+from fairskies.queries.common_sql import DISTANCE_KM, FORECAST_KEY, MEDIANS, READINGS
 
 _MART = f"""
 {READINGS},
@@ -26,6 +26,27 @@ SELECT row_number() OVER (ORDER BY penalty, city)::INTEGER AS rank, city, penalt
 FROM scored WHERE penalty IS NOT NULL QUALIFY rank <= 20
 """
 
+BACKTEST_RECOMMENDATIONS = f"""
+WITH {READINGS},
+known AS (
+    SELECT DISTINCT runs.run_date, {FORECAST_KEY}
+    FROM forecast_rows, (SELECT DISTINCT run_date FROM raw_forecast) runs
+    WHERE forecast_rows.run_date <= runs.run_date),
+scored AS (
+    SELECT run_date, city,
+        round(abs(median(temperature_2m) - 24) + 10 * median(rain) + 0.5 * median(weather_code::DOUBLE), 6) AS penalty
+    FROM known SEMI JOIN dimension USING (city) GROUP BY run_date, city HAVING penalty IS NOT NULL),
+judged AS (
+    SELECT scored.*, count(date)::INTEGER AS n_days,
+        count(*) FILTER (temperature_2m_max BETWEEN 18 AND 28 AND rain_sum < 1)::INTEGER AS n_pleasant
+    FROM scored LEFT JOIN latest_days ON scored.city = latest_days.city AND temperature_2m_max + rain_sum IS NOT NULL
+        AND date BETWEEN scored.run_date AND scored.run_date + 4
+    GROUP BY ALL)
+SELECT run_date, row_number() OVER (run ORDER BY penalty, city)::INTEGER AS rank, city, penalty, n_days, n_pleasant,
+    sum(n_pleasant) OVER run / nullif(sum(n_days) OVER run, 0) AS baseline_share
+FROM judged WINDOW run AS (PARTITION BY run_date) QUALIFY rank <= 20
+"""
+
 UNBEATEN_DESTINATIONS = f"""
 WITH {READINGS},
 competitors AS (

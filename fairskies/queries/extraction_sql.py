@@ -45,11 +45,11 @@ SELECT city, count(DISTINCT attempt_id) AS n_responses, count(DISTINCT (latitude
 FROM namesakes WHERE km > 50 AND city IS NOT NULL GROUP BY city
 """
 
-FLATTEN_ARCHIVE_DAILY = f"WITH {ATTEMPTS} SELECT * EXCLUDE (is_last) FROM sound_archive WHERE is_last"
+FLATTEN_ARCHIVE_DAILY = f"WITH {ATTEMPTS} SELECT * EXCLUDE (is_last, attempt_id) FROM sound_archive WHERE is_last"
 
-FLATTEN_FORECAST_HOURLY = f"WITH {ATTEMPTS} SELECT * EXCLUDE (is_last) FROM sound_forecast WHERE is_last"
+FLATTEN_FORECAST_HOURLY = f"WITH {ATTEMPTS} SELECT * EXCLUDE (is_last, attempt_id) FROM sound_forecast WHERE is_last"
 
-PROJECT_CURRENT = f"WITH {ATTEMPTS} SELECT * EXCLUDE (is_last) FROM sound_current WHERE is_last"
+PROJECT_CURRENT = f"WITH {ATTEMPTS} SELECT * EXCLUDE (is_last, attempt_id) FROM sound_current WHERE is_last"
 
 # DuckDB reads a repeated local time as its second occurrence, so the offset of the day before is tried first.
 TO_REPORT_TIMEZONE = f"""

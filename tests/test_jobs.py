@@ -8,6 +8,7 @@ from fairskies import cli
 from fairskies.datasets import ARCHIVE, CURRENT, DATASETS
 from fairskies.plans import report
 from fairskies.plans.daily import LANDING, catch_up, finished_runs, run_daily_job, run_day
+from fairskies.plans.drill import run_until_stopped
 from fairskies.plans.export import EXPORTS, STAR
 from fairskies.plans.quarantine import CLEAN, QUARANTINE, validate
 from fairskies.plans.tables import ATTEMPTS, HISTORY, LATEST_FORECAST, MART
@@ -52,6 +53,17 @@ def test_a_repeated_run_a_failed_run_and_an_empty_date_change_nothing(spark, war
     assert finished_runs(warehouse.snapshot())[DAY] == finished[DAY]
 
 
+def test_the_drill_stops_after_some_histories_and_a_restart_redoes_only_that_date(spark, warehouse):
+    landed = responses(spark, attempt(1, "A"), attempt(2, "B", day(1)), attempt(3, None, day(2)))
+    run_until_stopped(warehouse, landed)
+    unfinished = warehouse.root.glob(f"history/*/v{warehouse.snapshot().version + 1}-*")
+    assert [folder.split("/")[1] for folder in unfinished] == ["archive", "current"]
+    assert values(warehouse.read(HISTORY[CURRENT]), "city") == [("A",)]
+
+    assert catch_up(warehouse, landed) == [day(1)]
+    assert values(warehouse.read(HISTORY[CURRENT]), "city") == [("A",), ("B",)]
+
+
 def test_the_report_has_plot_data_for_exactly_the_measures_that_are_ok(spark, warehouse, awkward_dir):
     with warehouse.transaction() as transaction:
         report.write_report(transaction, Inputs(spark, awkward_dir).all_rows(), n_cities=20)

@@ -27,7 +27,7 @@ ORDER_DEPENDENT = [
     "archive_revisions",
     "coordinate_changes",
     "forecast_revisions",
-    "unbeaten_destinations",
+    "backtest_recommendations",
 ]
 
 
