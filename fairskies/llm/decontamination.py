@@ -123,7 +123,8 @@ def _passages(documents: DataFrame, seeds: DataFrame) -> DataFrame:
             F.expr("max(origin) + 2 * item_words AS end"),
         )
         .join(documents, "doc_id")
-        .selectExpr("doc_id", "item_id", "start", "substring(words, int(8 * start + 1), int(8 * (end - start))) AS passage")
+        .withColumn("passage", F.expr("substring(words, int(8 * start + 1), int(8 * (end - start)))"))
+        .select("doc_id", "item_id", "start", "passage")
     )
 
 
@@ -152,7 +153,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     word_counts = bucket_counts(texts, lambda column: [plain_words(column)], _WORD_TABLE_BITS)
     with workspace(spark) as stage:
         items = stage(_seeded_items(texts_of(benchmark, "item_id"), word_counts, rules))
-        seeds = items.selectExpr("item_id", "length(words) DIV 8 AS item_words", "inline(seeds) AS (item_position, seed)")
+        item_words = F.expr("length(words) DIV 8 AS item_words")
+        seeds = items.select("item_id", item_words, F.inline("seeds").alias("item_position", "seed"))
         documents = stage(_seeded_documents(texts, _bloom_filter(seeds), rules.seed_words))
         pairs = _passages(documents, seeds).join(items.select("item_id", "words"), "item_id")
         alignments = map_batches(

@@ -38,7 +38,7 @@ def _chars(text: Column, start: Column, count: Column | int) -> Column:
 
 
 def _longest(limit: Column, agree: Callable[[Column, Column], Column]) -> Column:
-    """The length of the longest agreement, by binary search. ``agree(n, k)`` tests ``k`` more characters after ``n``."""
+    """The length of the longest agreement, by binary search. ``agree(n, k)`` tests ``k`` characters after ``n``."""
 
     def extend(found: Column, exponent: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), exponent)

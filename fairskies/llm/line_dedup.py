@@ -55,8 +55,8 @@ def _distinct_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
 def _substrings(lines: DataFrame, matching: LineMatching, probing: bool) -> DataFrame:
     """The ``key`` of each segment of a line, or if probing, of each substring where a near copy's segment can lie.
 
-    Some intact segment has no more edits on either side than segments, so it is shifted by at most its ``rank`` from the
-    end of the line that it is counted from.
+    Some intact segment has no more edits on either side than segments, so it is shifted by at most its ``rank`` from
+    the end of the line that it is counted from.
     """
     reach = matching.max_edits if probing else 0
     layout = ", ".join(
@@ -86,7 +86,7 @@ def _substrings(lines: DataFrame, matching: LineMatching, probing: bool) -> Data
 def _hits(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The buckets, each one segment of lines of one length, in which a line finds an earlier line of about its length.
 
-    Every line hits its own buckets too, so the hits that are marked ``is_member`` list all of a bucket but its ``head``.
+    Every line hits its own buckets too, so the hits marked ``is_member`` list all of a bucket but its ``head``.
     """
     place = F.struct("doc_id", "number")
     index = _substrings(lines, matching, probing=False)
@@ -121,7 +121,8 @@ def _verified(tile_pairs: DataFrame, matching: LineMatching, every_link: bool) -
         return F.struct(probe["place"].alias("place"), (found if every_link else F.slice(found, 1, 1)).alias("found"))
 
     widened_pairs = tile_pairs.select(*(widened(tile).alias(tile) for tile in ("probes", "members")))
-    lines = widened_pairs.select(F.inline(F.filter(F.transform("probes", links_of), lambda line: F.size(line["found"]) > 0)))
+    linked = F.filter(F.transform("probes", links_of), lambda line: F.size(line["found"]) > 0)
+    lines = widened_pairs.select(F.inline(linked))
     return lines.select("place", F.explode("found").alias("earlier"))
 
 
@@ -194,7 +195,8 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
             )
         )
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(verdicts.hint("shuffle_hash"), "doc_id", "left")
-    short = f"array_compact(transform(lines, (line, number) -> if(length(line) < {matching.segment_chars}, number, NULL)))"
+    is_short = f"length(line) < {matching.segment_chars}"
+    short = f"array_compact(transform(lines, (line, number) -> if({is_short}, number, NULL)))"
     return (
         rows.selectExpr(
             "row",
@@ -223,7 +225,8 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
         Per document, ``doc_id``; the ``text`` that is left; ``n_lines``, before; and how many of them went as exact
         copies, ``n_exact``, and as near copies, ``n_near``.
     """
-    return _cleaned(docs.select("doc_id", "text"), matching).select("row.doc_id", "text", "n_lines", "n_exact", "n_near")
+    cleaned = _cleaned(docs.select("doc_id", "text"), matching)
+    return cleaned.select("row.doc_id", "text", "n_lines", "n_exact", "n_near")
 
 
 def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:

@@ -117,9 +117,9 @@ def _with_class(rows: DataFrame, stars: DataFrame, key: str) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame, matching: NearMatching = NearMatching()) -> DataFrame:
     """Group the documents that a chain of near duplicates connects.
 
-    Case and the kind of white space make no difference. Texts of fewer words than a shingle are duplicates only if their
-    words are equal, so null and blank texts form one class. Rows without an id are left out, and rows that share one
-    count once.
+    Case and the kind of white space make no difference. Texts of fewer words than a shingle are duplicates only if
+    their words are equal, so null and blank texts form one class. Rows without an id are left out, and rows that share
+    one count once.
 
     Returns:
         Per document, ``doc_id``; ``class_id``, the least id in its class; and ``kept``, whether that is its own.

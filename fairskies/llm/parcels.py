@@ -59,7 +59,7 @@ def address(
 ) -> DataFrame:
     """Divide the tables made of some rows into rows of a ``target`` and a ``parcel`` of the tuples that are due there.
 
-    With more targets than ``FAN_OUT``, tuples travel by way of groups of targets, where they are merged and divided anew.
+    With more targets than ``FAN_OUT``, tuples travel by way of groups of targets, where they are divided anew.
     """
 
     def divide(source: Callable[[Batches], Iterable[np.ndarray]], n_groups: int, batches: Batches):

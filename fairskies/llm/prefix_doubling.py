@@ -90,16 +90,17 @@ def to_blocks(pieces: DataFrame, length: int) -> DataFrame:
         for number, chunk in zip(numbers, chunks(batches, "data", size)):
             chunk = chunk.sort_by("doc_id")
             data, bounds = from_binary(chunk["data"])
-            yield [number], [chunk["doc_id"].to_numpy()], [chunk["start"].to_numpy()], [np.diff(bounds)], [data.tobytes()]
+            row = number, chunk["doc_id"].to_numpy(), chunk["start"].to_numpy(), np.diff(bounds), data.tobytes()
+            yield [[value] for value in row]
 
     cut = pieces.withColumn("cut", F.expr(f"explode(sequence(0, length(data) - {length}, {size}))"))
-    cut = cut.selectExpr("doc_id", "bigint(start + cut) AS start", f"substring(data, cut + 1, {size + length - 1}) AS data")
+    cut = cut.selectExpr("doc_id", "start + cut AS start", f"substring(data, cut + 1, {size + length - 1}) AS data")
     return map_batches(cut, gather, f"{_LAYOUT}, data binary")
 
 
 def first_equals(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each pair, the index of the first that equals it."""
-    pairs = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(left), [None, pa.py_buffer(np.stack([left, right], 1))])
+    pairs = pa.Array.from_buffers(pa.binary(16), len(left), [None, pa.py_buffer(np.stack([left, right], axis=1))])
     numbers = pairs.dictionary_encode().indices.to_numpy()
     return run_bounds(np.maximum.accumulate(numbers))[numbers]
 
@@ -164,7 +165,7 @@ def _least_values(block: Block, own_values: Callable[[np.ndarray], np.ndarray])
 
 
 def _pair_up(known: int, wanted: int, batches: Batches):
-    """Pair the ranks of strings of a known length so that they cover the wanted one, and note each pair's first offset."""
+    """Pair the ranks of strings of a known length to cover the wanted one, and note where each pair first occurs."""
     for block in Block.each(batches):
         if "data" in block.row.schema.names:
             ranks = block.leading_bytes(known).view(np.int64)
@@ -202,7 +203,7 @@ def _later_copies(length: int, batches: Batches):
 
 
 def later_copies(pieces: DataFrame, length: int, stage: Store) -> DataFrame:
-    """The spans of the pieces, as ``doc_id``, ``start`` and ``end``, covered by strings that an earlier document has too.
+    """The ``doc_id``, ``start`` and ``end`` of the spans that are covered by strings which an earlier document has too.
 
     Spans may overlap. The last round asks for the least ``doc_id`` of each string instead of its least position.
     """

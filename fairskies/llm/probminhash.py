@@ -113,7 +113,8 @@ def connect(sets: WeightedSets, threshold: float) -> np.ndarray:
     is_shared = holders > 1
     entries = np.flatnonzero(is_shared[columns])
     weights = np.zeros((len(sets), is_shared.sum()))
-    weights[row_numbers(np.diff(sets.bounds))[entries], (is_shared.cumsum() - 1)[columns[entries]]] = sets.weights[entries]
+    owners = row_numbers(np.diff(sets.bounds))
+    weights[owners[entries], (is_shared.cumsum() - 1)[columns[entries]]] = sets.weights[entries]
     totals = row_sums(sets.weights, sets.bounds, np.float64)
     shares = weights @ np.sign(weights).T / totals[:, None]
     both = shares * shares.T

@@ -2,7 +2,7 @@
 
 Order 0 is the frequency of every id so far. Orders 1 and 2 each predict the id that has held the vote after the same
 one or two ids. The three are mixed linearly, with weights that are learned for every combination of the two votes'
-strengths and of whether the predictions agree. All arithmetic is on integers, so any machine decodes what another wrote.
+strengths and of whether the predictions agree. All arithmetic is on integers, so every machine decodes alike.
 
 A sequence is cut into lanes that advance in step, each with its own coder and all with one model. That turns every
 step into a few array operations. The model starts afresh with each sequence.

@@ -53,7 +53,8 @@ def _minimizers(block: Block, window: int) -> tuple[np.ndarray, np.ndarray]:
 def _distinct_minimizers(window: int, block: Block) -> np.ndarray:
     _, minimizers = _minimizers(block, window)
     nothing = np.zeros_like(minimizers)
-    runs = np.flatnonzero((first_equals(minimizers, nothing) == np.arange(len(minimizers))) & (minimizers != _NO_WINDOW))
+    is_first = first_equals(minimizers, nothing) == np.arange(len(minimizers))
+    runs = np.flatnonzero(is_first & (minimizers != _NO_WINDOW))
     return np.stack([minimizers[runs], nothing[runs], block.positions(runs)])
 
 
@@ -75,7 +76,8 @@ def _screened(blocks: DataFrame, window: int) -> DataFrame:
     n_bytes = blocks.select(F.explode("sizes").alias("size")).agg(F.sum("size")).first()[0] or 0
     n_minimizers = 2 * n_bytes // (window - _anchor_length(window) + 2)
     answered = sort_pairs(blocks, partial(_distinct_minimizers, window), n_minimizers, n_random=1)
-    return map_batches(answered, partial(_suspect_pieces, window), "doc_id long, start long, data binary, minimizer long")
+    schema = "doc_id long, start long, data binary, minimizer long"
+    return map_batches(answered, partial(_suspect_pieces, window), schema)
 
 
 def _cut_out(batches: Batches):
@@ -98,8 +100,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove each byte that is covered by a string of ``window`` bytes that a document with a smaller id has too.
 
     Texts are taken as UTF-8. Strings are judged on the input, never cross documents, and may overlap; a repeat within
-    one document stays. A null text is empty, and a text shorter than the window stays whole. Rows without an id are left
-    out, and rows that share one count once.
+    one document stays. A null text is empty, and a text shorter than the window stays whole. Rows without an id are
+    left out, and rows that share one count once.
 
     Returns:
         Per document, ``doc_id``; the maximal removed ``spans``, each a ``start`` and an ``end``; and the bytes that are
@@ -114,10 +116,10 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
         with workspace(spark) as stage_briefly:
             # A copy of a whole text has no string that its first document lacks, so only that one takes part.
             distinct = corpus.where(is_long).groupBy("data").agg(F.min("doc_id").alias("doc_id"))
-            blocks = stage_briefly(to_blocks(distinct.withColumn("start", F.lit(0)), window))
+            blocks = stage_briefly(to_blocks(distinct.withColumn("start", F.lit(0).cast("long")), window))
             originals = stage(blocks.select(F.explode("doc_ids").alias("doc_id")))
             suspects = stage(_screened(blocks, window))
-        # Pieces that are alike now share a block, which sends their common pairs once. A frequent one spans many blocks.
+        # Pieces that are alike now share a block, which sends their common pairs once. A frequent one fills many.
         order = "minimizer", "doc_id", "start"
         alike = suspects.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
         found = later_copies(alike, window, stage).select("doc_id", F.array("start", "end").alias("span"))
@@ -125,5 +127,6 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
         verdicts = store(found.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("copies")))
 
     whole = F.when(is_long, F.array(F.array(F.lit(0), F.length("data")))).otherwise(F.array())
-    judged = corpus.join(verdicts.hint("shuffle_hash"), "doc_id", "left").withColumn("copies", F.coalesce("copies", whole))
+    judged = corpus.join(verdicts.hint("shuffle_hash"), "doc_id", "left")
+    judged = judged.withColumn("copies", F.coalesce("copies", whole))
     return map_batches(judged, _cut_out, "doc_id long, spans array<struct<start long, end long>>, kept binary")
