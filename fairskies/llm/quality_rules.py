@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairskies.llm.arrays import GOLDEN, row_sums, true_runs
+from fairskies.llm.arrays import mix, row_sums, true_runs
 from fairskies.llm.execution import Batches, chunks, map_batches
 from fairskies.llm.frequencies import bucket_counts
 from fairskies.llm.inputs import texts_of
@@ -62,7 +62,7 @@ def log_ratios(trusted: np.ndarray, corpus: np.ndarray, smoothing: float) -> np.
 
 def _occurrences(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For each hash, a number that it shares with its equals in the same text. Numbers are given out in order."""
-    return pa.array(hashes + owners.view(np.uint64) * GOLDEN).dictionary_encode().indices.to_numpy()
+    return pa.array(hashes + mix(owners.view(np.uint64))).dictionary_encode().indices.to_numpy()
 
 
 def _duplicate_lines(texts: Texts, visible: np.ndarray) -> np.ndarray:
