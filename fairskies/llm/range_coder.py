@@ -14,7 +14,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
-from fairskies.llm.arrays import bounds_of
+from fairskies.llm.arrays import GOLDEN, bounds_of
 
 LANE_LENGTH = 512
 
@@ -23,7 +23,8 @@ _WEIGHT_BITS = 8
 _MAX_VOTES = 7
 _N_MIXERS = 2 * (_MAX_VOTES + 1) ** 2
 _REFRESH_STEPS = 32
-_MAX_SYMBOLS = 1 << 22
+# With more, an interval would not fit in 32 bits.
+_MAX_SYMBOLS = (1 << 21) - 1
 
 _WORD_BITS = np.uint64(32)
 _WORD_MAX = np.uint64(2**32 - 1)
@@ -41,6 +42,7 @@ class _Model:
         # One table holds the contexts of order 1 and then the hashed ones of order 2. An entry is a symbol and votes.
         self._entries = np.zeros(n_symbols + (1 << _ORDER_2_BITS), np.int32)
         self._contexts = np.repeat([[0], [n_symbols]], n_lanes, axis=1)
+        self._previous = np.zeros(n_lanes, np.uint32)
         # For each order and mixer, how often that order was the highest to be right.
         self._successes = np.ones((3, _N_MIXERS), np.int64)
         self._predict()
@@ -48,52 +50,60 @@ class _Model:
     def _predict(self) -> None:
         if self._step % _REFRESH_STEPS == 0 or self._step.bit_count() == 1:
             self._frequencies = _scaled(self._counts, 1 << self._order_0_bits)
-            self._starts = bounds_of(self._frequencies)
+            self._starts = bounds_of(self._frequencies).astype(np.int32)
             self._symbol_at = None
             self._weights = _scaled(self._successes, 1 << _WEIGHT_BITS)
             self._weights[1:] <<= self._order_0_bits
-        entries = self._entries.take(self._contexts)
+        entries = _look_up(self._entries, self._contexts)
         self._guesses, self._votes = entries >> 3, entries & _MAX_VOTES
-        self._mixers = 2 * (self._votes[0] * (_MAX_VOTES + 1) + self._votes[1]) + (self._guesses[0] == self._guesses[1])
-        weights = self._weights.take(self._mixers, axis=1)
+        self._mixers = self._votes[0] << 4 | self._votes[1] << 1 | (self._guesses[0] == self._guesses[1])
+        weights = _look_up(self._weights, self._mixers)
         self._order_0_weight, self._guess_masses = weights[0], weights[1:]
 
-    def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The mass of all smaller symbols, and the mass of each symbol itself."""
-        below, own = (symbols > self._guesses) * self._guess_masses, (symbols == self._guesses) * self._guess_masses
-        start = self._order_0_weight * self._starts.take(symbols) + below[0] + below[1]
-        size = self._order_0_weight * self._frequencies.take(symbols) + own[0] + own[1]
-        return start.view(np.uint64), size.view(np.uint64)
-
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold these points: cut out the guesses' masses, then look up in order 0."""
         if self._symbol_at is None:
             self._symbol_at = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
-        masses, second_is_less = self._guess_masses, self._guesses[1] < self._guesses[0]
-        begins = self._order_0_weight * self._starts.take(self._guesses)
-        begins[0] += masses[1] * second_is_less
-        begins[1] += masses[0] * ~second_is_less
-        passed = np.minimum(np.maximum(points - begins, 0), masses)
-        remaining = (points - passed[0] - passed[1]).astype(np.uint32)
-        return self._symbol_at.take(remaining // self._order_0_weight.astype(np.uint32), mode="clip")
-
-    def advance(self, symbols: np.ndarray) -> None:
-        """Learn from the symbols of this step and predict those of the next."""
-        right = symbols == self._guesses
-        np.add.at(self._counts, symbols, 1)
-        np.add.at(self._successes.reshape(-1), np.maximum(right[0], 2 * right[1]) * _N_MIXERS + self._mixers, 1)
-        votes = np.minimum(self._votes + 2 * right.view(np.int8) - 1, _MAX_VOTES)
+        masses = self._guess_masses
+        second_is_less = (self._guesses[1] - self._guesses[0]) >> 31
+        begins = self._order_0_weight * _look_up(self._starts, self._guesses)
+        begins[0] += masses[1] & second_is_less
+        begins[1] += masses[0] & ~second_is_less
+        passed = np.minimum(np.maximum(points, begins) - begins, masses)
+        return _look_up(self._symbol_at, ((points - passed[0] - passed[1]) / self._order_0_weight).astype(np.intp))
+
+    def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give the mass below each symbol and its own, then learn from the symbols and predict the next ones."""
+        # A shift by 31 turns the sign of a difference into a mask.
+        below = self._guess_masses & (self._guesses - symbols) >> 31
+        right = (symbols == self._guesses).astype(np.int32)
+        own, places = self._guess_masses * right, symbols.astype(np.intp)
+        start = self._order_0_weight * _look_up(self._starts, places) + below[0] + below[1]
+        size = self._order_0_weight * _look_up(self._frequencies, places) + own[0] + own[1]
+
+        self._counts += np.bincount(places, minlength=len(self._counts))
+        outcomes = np.maximum(right[0], right[1] << 1) * _N_MIXERS + self._mixers
+        self._successes += np.bincount(outcomes, minlength=self._successes.size).reshape(3, -1)
+        votes = self._votes + (right << 1) - 1
+        is_outvoted = votes >> 31
+        standing = self._guesses << 3 | (votes - (votes >> 3))
         # Where lanes share a context, the last one's verdict stands.
-        self._entries.put(self._contexts, np.where(votes < 0, symbols << 3, self._guesses << 3 | votes))
-        pairs = (self._contexts[0] * len(self._counts) + symbols).astype(np.uint32) * np.uint32(0x9E3779B1)
-        self._contexts[0], self._contexts[1] = symbols, len(self._counts) + (pairs >> (32 - _ORDER_2_BITS))
+        self._entries.put(self._contexts, symbols << 3 & is_outvoted | standing & ~is_outvoted)
+        pairs = (self._previous * len(self._counts) + symbols.view(np.uint32)) * np.uint32(GOLDEN >> 32)
+        self._contexts[0], self._contexts[1] = places, len(self._counts) + (pairs >> (32 - _ORDER_2_BITS))
+        self._previous = symbols.view(np.uint32)
         self._step += 1
         self._predict()
+        return start.astype(np.uint64), size.astype(np.uint64)
+
+
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return table.take(places, axis=-1, mode="clip")
 
 
 def _scaled(counts: np.ndarray, total: int) -> np.ndarray:
     """Positive numbers in proportion to the counts that add up to ``total`` at most, along the first axis."""
-    return 1 + counts * (total - len(counts)) // counts.sum(axis=0)
+    return (1 + counts * (total - len(counts)) // counts.sum(axis=0)).astype(np.int32)
 
 
 def _shape(n_ids: int) -> tuple[int, int]:
@@ -111,7 +121,7 @@ def _encode_lanes(steps: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.nda
     tops = np.empty((n_steps + 1, n_lanes), np.uint32)
     settled, carries = np.ones(tops.shape, bool), np.empty(tops.shape, bool)
     for step, symbols in enumerate(steps):
-        start, size = model.interval(symbols)
+        start, size = model.advance(symbols)
         unit = width >> model.bits
         skipped, width = unit * start, unit * size
         low += skipped
@@ -120,7 +130,6 @@ def _encode_lanes(steps: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.nda
         shift = settled[step] * _WORD_BITS
         low <<= shift
         width <<= shift
-        model.advance(symbols)
     # One more word singles out the last interval, if zeros are read after it.
     low += _WORD_MAX
     tops[-1], carries[-1] = low >> _WORD_BITS, overflowed | (low < _WORD_MAX)
@@ -142,16 +151,15 @@ def _decode_lanes(words: np.ndarray, lane_sizes: np.ndarray, n_steps: int, n_sym
     steps = np.empty((n_steps, n_lanes), np.int32)
     for step in range(n_steps):
         unit = width >> model.bits
-        steps[step] = symbols = model.locate((code // unit).view(np.int64))
-        start, size = model.interval(symbols)
+        steps[step] = symbols = model.locate((code // unit).astype(np.int32))
+        start, size = model.advance(symbols)
         code -= unit * start
         width = unit * size
         settled = width <= _WORD_MAX
         shift = settled * _WORD_BITS
-        code = code << shift | words.take(cursors, mode="clip") * settled
+        code = code << shift | _look_up(words, cursors) * settled
         width <<= shift
         cursors += settled
-        model.advance(symbols)
     return steps
 
 

@@ -1,27 +1,26 @@
 """Token ids of whole documents, by a tokenizer file of the ``tokenizers`` library."""
 
-import itertools
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fairskies.llm.arrays import bounds_of, ranges
+from fairskies.llm.arrays import bounds_of, ranges, to_binary
 from fairskies.llm.execution import Batches, chunks
+from fairskies.llm.words import Texts
 
 # Every call hashes the remembered words anew, so calls are made large and the memory is kept small.
 _CHUNK_BYTES = 6 << 20
 _MAX_REMEMBERED_WORDS = 800_000
 _MAX_REMEMBERED_IDS = 8_000_000
-_TEXTS_PER_CALL = 4096
 
-_SPACING_PROBE = " It's  twenty-one,\tthe 21st day\r\n\nof the\x0byear\x0c! 's ́é  "
+_PROBE = " It's  Twenty-one,\tthe 21st Day.\r\n\nof the\x0byear\x0c! 's \u0301é E\u0301t... I'LL,'s a.b,c  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,37 +28,63 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
+def _plain_forms(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of texts, without initial capitals and apart from stops and commas, and the bounds of each text's."""
+    texts = Texts(column)
+    data, visible = texts.data, texts.is_visible()
+    is_start = visible.copy()
+    ends_a_word = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & ((data[:-1] | 0x20) - ord("a") < 26)
+    is_start[1:] &= ~visible[:-1] | ends_a_word
+    letters, starts = data[visible], np.flatnonzero(is_start[visible])
+    letters[starts[letters[starts] - ord("A") < 26]] += ord("a") - ord("A")
+    words = to_binary(letters, np.append(starts, len(letters))).view(pa.string())
+    return words, np.searchsorted(np.flatnonzero(is_start), texts.bounds)
+
+
+def _flattened(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, bounds = array("I"), [0]
+    for own in lists:
+        ids.extend(own)
+        bounds.append(len(ids))
+    return np.array(ids, np.uint32), np.array(bounds)
+
+
 class WordCachingTokenizer:
     """Gives the ids that the library gives, but asks it only once about a word that it has met before.
 
-    That holds for tokenizers that drop white space. Any other is detected by a probe and given whole texts.
+    That holds for tokenizers that ignore case and spacing. Any other is detected by a probe and given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._ask([_SPACING_PROBE])[0], self._ask(_SPACING_PROBE.split())[0])
         self._words = pa.array([], pa.string())
-        self._ids, self._bounds = self._ask([])
+        self._ids, self._bounds = _flattened([])
+
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *(f"{token} {token.capitalize()}" for token in added)])
+        by_word = self._ask_by_word(_plain_forms(pa.array([probe]))[0])
+        self._by_word = np.array_equal(_flattened(by_word)[0], self._ask(probe))
+
+    def _ask(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.zeros(0, np.uint32)], []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            batch = texts[start : start + _TEXTS_PER_CALL]
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-            ids.append(np.fromiter(itertools.chain.from_iterable(lists), np.uint32))
-            counts += map(len, lists)
-        return np.concatenate(ids), bounds_of(np.array(counts, np.int64))
+    def _ask_by_word(self, words: pa.Array) -> Iterator[list[int]]:
+        """A word of small ASCII letters needs no normalising or splitting, which is most of the library's work."""
+        merge = self._tokenizer.model.tokenize
+        for word in words.to_numpy(zero_copy_only=False):
+            is_plain = word.isascii() and word.isalpha() and word.islower()
+            yield [token.id for token in merge(word)] if is_plain else self._ask(word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, none of them null, and the bounds of each text's."""
         if not self._by_word:
-            return self._ask(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+            return _flattened(map(self._ask, texts.to_pylist()))
+        words, word_bounds = _plain_forms(texts)
         n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        new_ids, new_bounds = self._ask(numbered.dictionary[n_known:].to_numpy(zero_copy_only=False).tolist())
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new_ids, new_bounds = _flattened(self._ask_by_word(numbered.dictionary[n_known:]))
         ids = np.concatenate([self._ids, new_ids])
         bounds = np.concatenate([self._bounds[:-1], new_bounds + len(self._ids)])
 
@@ -70,7 +95,7 @@ class WordCachingTokenizer:
         numbers = numbered.indices[n_known:].to_numpy()
         starts = bounds[numbers]
         sizes = bounds[1:][numbers] - starts
-        return ids[ranges(starts, sizes)], bounds_of(sizes)[words.offsets.to_numpy()]
+        return ids[ranges(starts, sizes)], bounds_of(sizes)[word_bounds]
 
 
 @lru_cache(maxsize=1)
