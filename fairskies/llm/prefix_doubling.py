@@ -99,10 +99,18 @@ def to_blocks(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def first_equals(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each pair, the index of the first that equals it."""
-    pairs = pa.Array.from_buffers(pa.binary(16), len(left), [None, pa.py_buffer(np.stack([left, right], axis=1))])
-    numbers = pairs.dictionary_encode().indices.to_numpy()
-    return run_bounds(np.maximum.accumulate(numbers))[numbers]
+    """For each pair of a block, the index of the first that equals it.
+
+    Sorting a hash above the index is several times faster than sorting pairs. Those that only collide go round again.
+    """
+    firsts = open_places = np.arange(len(left))
+    while len(open_places):
+        hashes = mix(left[open_places].view(np.uint64) * GOLDEN + right[open_places].view(np.uint64))
+        keys = np.sort(hashes.view(np.int64) << _OFFSET_BITS | open_places)
+        places, bounds = keys & (1 << _OFFSET_BITS) - 1, run_bounds(keys >> _OFFSET_BITS)
+        firsts[places] = np.repeat(places[bounds[:-1]], np.diff(bounds))
+        open_places = np.flatnonzero((left != left[firsts]) | (right != right[firsts]))
+    return firsts
 
 
 def _sort_buckets(batches: Batches) -> Iterator[np.ndarray]:
@@ -164,10 +172,13 @@ def _least_values(block: Block, own_values: Callable[[np.ndarray], np.ndarray])
     return offsets, values[firsts[offsets]]
 
 
-def _pair_up(known: int, wanted: int, batches: Batches):
-    """Pair the ranks of strings of a known length to cover the wanted one, and note where each pair first occurs."""
+def _pair_up(known: int, wanted: int, is_first: bool, batches: Batches):
+    """Pair the ranks of strings of a known length to cover the wanted one, and note where each pair first occurs.
+
+    A block's ``data`` is its text in the first round, where that gives the ranks, and its packed ranks after that.
+    """
     for block in Block.each(batches):
-        if "data" in block.row.schema.names:
+        if is_first:
             ranks = block.leading_bytes(known).view(np.int64)
         else:
             offsets, least = _least_values(block, block.positions)
@@ -179,7 +190,7 @@ def _pair_up(known: int, wanted: int, batches: Batches):
         firsts = np.full(len(ranks), _DROPPED)
         firsts[live] = live[first_equals(ranks[live], ranks[live + wanted - known])]
         n_pairs = np.count_nonzero(firsts[live] == live)
-        source = block["data"] if "data" in block.row.schema.names else parcels.pack(ranks[None])
+        source = block["data"] if is_first else parcels.pack(ranks[None])
         yield *block.layout, [source], [parcels.pack(firsts[None])], [n_pairs]
 
 
@@ -212,7 +223,7 @@ def later_copies(pieces: DataFrame, length: int, stage: Store) -> DataFrame:
     for known, wanted in itertools.pairwise(lengths):
         is_first, is_last = known == lengths[0], wanted == length
         schema = f"{_LAYOUT}, data binary, firsts binary, n_pairs long"
-        paired = stage(map_batches(blocks, partial(_pair_up, known, wanted), schema))
+        paired = stage(map_batches(blocks, partial(_pair_up, known, wanted, is_first), schema))
         if not (n_pairs := paired.agg(F.sum("n_pairs")).first()[0]):
             blocks = paired.limit(0)
             break

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairskies.llm.arrays import GOLDEN, bounds_of, ranges, run_bounds, to_binary, true_runs
+from fairskies.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_bounds, to_binary, true_runs
 from fairskies.llm.execution import Batches, chunks, map_batches, shuffle_partitions, store, workspace
 from fairskies.llm.inputs import texts_of
 from fairskies.llm.prefix_doubling import Block, first_equals, later_copies, sort_pairs, to_blocks
@@ -21,6 +21,7 @@ MAX_WINDOW = 1 << 16
 
 _MINIMIZER_MASK = (1 << 48) - 1
 _NO_WINDOW = -1
+_WINDOWS_IN_CACHE = 1 << 14
 
 
 def _anchor_length(window: int) -> int:
@@ -28,23 +29,28 @@ def _anchor_length(window: int) -> int:
     return 1 << (2 * window // 3).bit_length() - 1
 
 
-def _minimizers(block: Block, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bounds of the runs of offsets whose windows share a minimizer, and each run's minimizer."""
+def _least_hashes(hashes: np.ndarray, covered: int, window: int) -> np.ndarray:
+    """The minimizer of each whole window, from the ``covered`` bytes at each offset, by doubling what each covers."""
     anchor = _anchor_length(window)
-    covered = min(anchor, 8)
-    hashes = block.leading_bytes(covered)[: block["sizes"].sum() - covered + 1]
-    while True:
-        hashes *= GOLDEN
-        hashes ^= hashes >> 32
-        if covered == anchor:
-            break
-        hashes = hashes[:-covered] * 3 + hashes[covered:]
+    hashes = mix(hashes)
+    while covered < anchor:
+        hashes = mix(hashes[:-covered] * GOLDEN + hashes[covered:])
         covered *= 2
     while covered < window:
         step = min(covered - anchor + 1, window - covered)
         hashes = np.minimum(hashes[:-step], hashes[step:])
         covered += step
-    minimizers = np.append((hashes & _MINIMIZER_MASK).view(np.int64), np.zeros(window - 1, np.int64))
+    return (hashes & _MINIMIZER_MASK).view(np.int64)
+
+
+def _minimizers(block: Block, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of the runs of offsets whose windows share a minimizer, and each run's minimizer."""
+    covered = min(_anchor_length(window), 8)
+    leading = block.leading_bytes(covered)
+    minimizers = np.zeros(len(leading), np.int64)
+    for start in range(0, len(leading) - window + 1, _WINDOWS_IN_CACHE):
+        least = _least_hashes(leading[start : start + _WINDOWS_IN_CACHE + window - covered], covered, window)
+        minimizers[start : start + len(least)] = least
     minimizers[block.tails(window)] = _NO_WINDOW
     bounds = run_bounds(minimizers)
     return bounds, minimizers[bounds[:-1]]
@@ -69,7 +75,8 @@ def _suspect_pieces(window: int, batches: Batches):
         starts, sizes = bounds[first_runs], bounds[end_runs] - bounds[first_runs] + window - 1
         data = np.frombuffer(block["data"], np.uint8)[ranges(starts, sizes)]
         least = np.minimum.reduceat(minimizers, np.stack([first_runs, end_runs], 1).ravel())[::2]
-        yield *block.locate(starts), to_binary(data, bounds_of(sizes)), least
+        # The least of many is small. Scrambling it keeps the long pieces from all sorting to the front.
+        yield *block.locate(starts), to_binary(data, bounds_of(sizes)), mix(least.view(np.uint64)).view(np.int64)
 
 
 def _screened(blocks: DataFrame, window: int) -> DataFrame:
