@@ -1,11 +1,10 @@
-"""Running array code in Spark tasks, and keeping intermediate results where they survive a lost executor."""
+"""Running array code in Spark tasks, on Arrow batches of bounded size."""
 
 import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from functools import cache, partial
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +21,7 @@ from fairskies.sources.folders import Folder
 # Array code takes about this much text at a time, which bounds its memory and keeps its arrays in the CPU's cache.
 CHUNK_BYTES = 1 << 19
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Rows can be as large as a megabyte, and a reader holds a row group in memory.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "4"}
-
 Batches = Iterator[pa.RecordBatch]
-Store = Callable[[DataFrame], DataFrame]
 
 
 @cache
@@ -83,28 +77,3 @@ def whole_groups(batches: Batches, key: str) -> Batches:
         waiting.append(batch.slice(last_group))
     if waiting:
         yield pa.concat_batches(waiting)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions. Naming it stops Spark from merging partitions of costly rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute rows once into compact Parquet in shared storage, and free the shuffle files that made them."""
-    spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_path(spark, "result")
-    previous = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, previous)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def workspace(spark: SparkSession) -> Iterator[Store]:
-    """A ``store`` whose tables are removed when the block ends."""
-    with Folder.temporary(spark) as folder:
-        yield partial(store, folder=folder.path)

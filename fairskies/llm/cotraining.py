@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairskies.llm.arrays import from_binary, mix, row_numbers, row_sums, to_binary, true_runs
-from fairskies.llm.execution import Batches, chunks, map_batches, store, workspace
+from fairskies.llm.batches import Batches, chunks, map_batches
 from fairskies.llm.ftrl import Ftrl, SparseRows, sigmoid
 from fairskies.llm.inputs import label_sample, one_per_id, text_or_empty
+from fairskies.llm.storage import store, workspace
 from fairskies.llm.words import Texts
 from fairskies.operators.frames import union_all
 

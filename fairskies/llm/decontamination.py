@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from fairskies.llm.alignment import MATCH, align
 from fairskies.llm.arrays import from_binary, to_binary
-from fairskies.llm.execution import Batches, chunks, map_batches, shuffle_partitions, store, workspace
+from fairskies.llm.batches import Batches, chunks, map_batches
 from fairskies.llm.frequencies import bucket_counts
 from fairskies.llm.inputs import one_per_id, texts_of
+from fairskies.llm.storage import shuffle_partitions, store, workspace
 from fairskies.llm.words import Words, plain_words
 
 _WORD_TABLE_BITS = 18

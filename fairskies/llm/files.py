@@ -10,7 +10,8 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from fairskies.llm.execution import Batches, map_batches, store
+from fairskies.llm.batches import Batches, map_batches
+from fairskies.llm.storage import store
 from fairskies.sources.folders import Folder
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairskies.llm.execution import Batches, chunks, map_batches
+from fairskies.llm.batches import Batches, chunks, map_batches
 from fairskies.llm.words import Words
 
 

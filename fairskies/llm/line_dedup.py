@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairskies.llm.edit_distance import edit_distance, fixed_width
-from fairskies.llm.execution import Store, shuffle_partitions, store, workspace
 from fairskies.llm.inputs import one_per_id, texts_of
+from fairskies.llm.storage import shuffle_partitions, store, workspace
 from fairskies.operators.frames import lookup
+from fairskies.session import Stage
 
 # A tile holds about this many characters, and no line counts for less than a 64th of that.
 TILE_CHARS = 32_768
@@ -155,7 +156,7 @@ def _tile_pairs(probes: DataFrame, members: DataFrame, entries: DataFrame) -> Da
     return cells.agg(F.max_by("entries", "probing").alias("probes"), F.min_by("entries", "probing").alias("members"))
 
 
-def _links(lines: DataFrame, matching: LineMatching, stage: Store, every_link: bool) -> DataFrame:
+def _links(lines: DataFrame, matching: LineMatching, stage: Stage, every_link: bool) -> DataFrame:
     """The ``place`` of each distinct line that nearly repeats an ``earlier`` one."""
     hits = stage(_hits(lines, matching))
     involved = hits.select(F.explode(F.array("place", "head")).alias("place")).distinct()

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairskies.llm.arrays import run_bounds, to_binary
-from fairskies.llm.execution import Batches, chunks, map_batches, shuffle_partitions, store, whole_groups, workspace
+from fairskies.llm.batches import Batches, chunks, map_batches, whole_groups
 from fairskies.llm.inputs import one_per_id, texts_of
 from fairskies.llm.probminhash import band_keys, connect, sketch, weighted_shingles
+from fairskies.llm.storage import shuffle_partitions, store, workspace
 from fairskies.operators.components import components
 from fairskies.operators.frames import lookup
 

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairskies.llm.arrays import ranges, row_numbers, to_binary
+from fairskies.llm.batches import Batches, map_batches
 from fairskies.llm.bin_packing import best_fit_decreasing, reduce_by_dominance
-from fairskies.llm.execution import Batches, map_batches, store
 from fairskies.llm.inputs import texts_of
+from fairskies.llm.storage import store
 from fairskies.llm.tokenizing import DocumentEncoder
 
 # The pieces of one length are numbered in shares of about this many, so a frequent length is spread over many tasks.

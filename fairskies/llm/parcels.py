@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fairskies.llm.arrays import mix, run_bounds
-from fairskies.llm.execution import Batches, map_batches
+from fairskies.llm.batches import Batches, map_batches
 
 # A table is divided in at most this many parcels at once, so that parcels stay large however many targets there are.
 FAN_OUT = 1024

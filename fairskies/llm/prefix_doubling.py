@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from fairskies.llm import parcels
 from fairskies.llm.arrays import GOLDEN, bounds_of, from_binary, mix, ranges, run_bounds, true_runs
-from fairskies.llm.execution import Batches, Store, chunks, map_batches, shuffle_partitions, whole_groups
+from fairskies.llm.batches import Batches, chunks, map_batches, whole_groups
+from fairskies.llm.storage import shuffle_partitions
+from fairskies.session import Stage
 
 BLOCK_BYTES = 1 << 20
 
@@ -213,7 +215,7 @@ def _later_copies(length: int, batches: Batches):
         yield doc_ids, starts, starts + ends - firsts + length - 1
 
 
-def later_copies(pieces: DataFrame, length: int, stage: Store) -> DataFrame:
+def later_copies(pieces: DataFrame, length: int, stage: Stage) -> DataFrame:
     """The ``doc_id``, ``start`` and ``end`` of the spans that are covered by strings which an earlier document has too.
 
     Spans may overlap. The last round asks for the least ``doc_id`` of each string instead of its least position.

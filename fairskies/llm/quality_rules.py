@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairskies.llm.arrays import mix, row_sums, true_runs
-from fairskies.llm.execution import Batches, chunks, map_batches
+from fairskies.llm.batches import Batches, chunks, map_batches
 from fairskies.llm.frequencies import bucket_counts
 from fairskies.llm.inputs import texts_of
 from fairskies.llm.words import Texts, Words, spaced_words

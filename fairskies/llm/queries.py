@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from fairskies.llm.cotraining import score_quality
 from fairskies.llm.decontamination import contamination_report, find_leaks
-from fairskies.llm.execution import store
 from fairskies.llm.inputs import is_held_out, label_sample, read_table
 from fairskies.llm.line_dedup import deduplicate_lines
 from fairskies.llm.near_duplicates import near_duplicate_classes
 from fairskies.llm.packing import cut_pieces, pack_pieces
 from fairskies.llm.quality_rules import judge_quality
+from fairskies.llm.storage import store
 from fairskies.llm.substring_dedup import remove_repeated_substrings
 from fairskies.llm.token_shards import read_token_shards, write_token_shards
 from fairskies.llm.tokenizing import tokenizer_file

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairskies.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_bounds, to_binary, true_runs
-from fairskies.llm.execution import Batches, chunks, map_batches, shuffle_partitions, store, workspace
+from fairskies.llm.batches import Batches, chunks, map_batches
 from fairskies.llm.inputs import texts_of
 from fairskies.llm.prefix_doubling import Block, first_equals, later_copies, sort_pairs, to_blocks
+from fairskies.llm.storage import shuffle_partitions, store, workspace
 
 MAX_WINDOW = 1 << 16
 

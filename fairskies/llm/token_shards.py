@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from fairskies.llm import range_coder
 from fairskies.llm.arrays import bounds_of, run_bounds, to_binary
-from fairskies.llm.execution import Batches, map_batches, shuffle_partitions
+from fairskies.llm.batches import Batches, map_batches
 from fairskies.llm.files import list_files, open_file, write_files
 from fairskies.llm.inputs import texts_of
+from fairskies.llm.storage import shuffle_partitions
 from fairskies.llm.tokenizing import DocumentEncoder
 
 _MAGIC = b"FSTB"

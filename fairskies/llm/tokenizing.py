@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fairskies.llm.arrays import bounds_of, ranges, to_binary
-from fairskies.llm.execution import Batches, chunks
+from fairskies.llm.batches import Batches, chunks
 from fairskies.llm.words import Texts
 
 # Every call hashes the remembered words anew, so calls are made large and the memory is kept small.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairskies.llm.arrays import true_runs
-from fairskies.llm.execution import Batches, chunks, map_batches, ship_library
+from fairskies.llm.batches import Batches, chunks, map_batches, ship_library
 from fairskies.llm.ftrl import Ftrl, SparseRows, sigmoid
 from fairskies.llm.inputs import label_sample, one_per_id, text_or_empty, texts_of
 from fairskies.llm.words import Texts

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairskies.llm import warc_format
-from fairskies.llm.execution import Batches, chunks, map_batches, store
+from fairskies.llm.batches import Batches, chunks, map_batches
 from fairskies.llm.files import list_files, open_file, write_files
 from fairskies.llm.inputs import one_per_id, text_or_empty
+from fairskies.llm.storage import store
 from fairskies.operators.frames import lookup
 
 # The profile that the WARC standard defines for a revisit with an identical payload.

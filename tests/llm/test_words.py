@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fairskies.llm import parcels
-from fairskies.llm.execution import chunks, whole_groups
+from fairskies.llm.batches import chunks, whole_groups
 from fairskies.llm.words import plain_words, spaced_words
 
 TEXTS = st.lists(st.none() | st.text("aAbéÉ1 \t\n\x0b\x00\x1c,— ́字😀", max_size=60), min_size=1, max_size=6)
