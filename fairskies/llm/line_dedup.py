@@ -6,8 +6,8 @@ segment can lie, and the pairs that meet are verified by ``edit_distance``.
 
 Lines of about the same length have segments of the same size, laid out from both ends, so one probe serves them all.
 Exact copies collapse first. A line is then tried against the earliest line of each bucket that it hits, which settles
-a large group of near copies in linear time. Only a line that is still unmatched meets the rest of its buckets, in
-tiles of bounded size that are spread over all tasks.
+the near copies of that line in linear time, however many. Only a line that is still unmatched meets the rest of its
+buckets, in tiles of bounded size that are spread over all tasks.
 """
 
 from dataclasses import dataclass

@@ -19,9 +19,6 @@ from fairskies.llm.inputs import texts_of
 from fairskies.llm.storage import store
 from fairskies.llm.tokenizing import DocumentEncoder
 
-# The pieces of one length are numbered in shares of about this many, so a frequent length is spread over many tasks.
-PIECES_PER_SHARE = 256
-
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset", "by_dominance")
 
 
@@ -63,8 +60,11 @@ def _slots(spark: SparkSession, counts: Mapping[int, int], capacity: int) -> Dat
 
 
 def _ranked(pieces: DataFrame, counts: DataFrame) -> DataFrame:
-    """Number the pieces of each ``length`` from 0, in an order that depends on nothing but the pieces."""
-    share = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.ceil(F.col("count") / PIECES_PER_SHARE))
+    """Number the pieces of each ``length`` from 0, in an order that depends on nothing but the pieces.
+
+    ``n`` pieces are numbered in ``sqrt(n)`` shares, so neither window holds more than that many rows of one length.
+    """
+    share = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.ceil(F.sqrt("count")))
     dealt = pieces.join(F.broadcast(counts), "length").select("length", share.alias("share"), "row")
     before = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
     shares = dealt.groupBy("length", "share").count().select("length", "share", before.alias("before"))

@@ -6,7 +6,6 @@ from functools import cache
 
 import pytest
 
-from fairskies.llm import packing
 from fairskies.llm.bin_packing import best_fit_decreasing, reduce_by_dominance
 from fairskies.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tests.builders import frame
@@ -59,8 +58,7 @@ def test_the_plan_for_a_trillion_items_stays_small():
     assert sum(len(pattern.contents) for pattern in [*fixed, *best_fit_decreasing(left, 4096)]) < 50_000
 
 
-def test_every_token_lies_where_its_piece_says(spark, tokenizer_path, monkeypatch):
-    monkeypatch.setattr(packing, "PIECES_PER_SHARE", 7)
+def test_every_token_lies_where_its_piece_says(spark, tokenizer_path):
     chance = random.Random(4)
     texts = [prose(chance, chance.randrange(30)) for _ in range(200)] + ["a " * 63, "a " * 64, prose(chance, 900), None]
     texts += ["the same length"] * 100
