@@ -14,6 +14,7 @@ from fairskies.datasets import COORDINATES
 from fairskies.functions.geo import cartesian_km, chord_km, great_circle_km
 from fairskies.operators.frames import lookup, union_all
 from fairskies.session import materialize
+from fairskies.sources.folders import staging
 
 PLACE = list(COORDINATES)
 OTHER_PLACE = [f"other_{name}" for name in COORDINATES]
@@ -58,11 +59,12 @@ class PlaceIndex:
 
         cube = f"concat_ws(':', {_per_axis(f'floor(@ / {self._cube_km}D)', ', ')})"
         places = rows.select(PLACE).distinct().withColumns(cartesian_km(*PLACE))
-        places = materialize(places.withColumn("path", F.expr(f"array({cube})")))
-        while (deeper := self._split_crowded_cells(places)) is not None:
-            places = deeper
-            self._depth += 1
-        self._places = places.withColumn("path", F.array_append("path", F.concat_ws(",", *PLACE)))
+        with staging(rows.sparkSession) as stage:
+            places = stage(places.withColumn("path", F.expr(f"array({cube})")))
+            while (deeper := self._split_crowded_cells(places)) is not None:
+                places = stage(deeper)
+                self._depth += 1
+            self._places = materialize(places.withColumn("path", F.array_append("path", F.concat_ws(",", *PLACE))))
 
     @staticmethod
     def _split_crowded_cells(places: DataFrame) -> DataFrame | None:
@@ -78,7 +80,7 @@ class PlaceIndex:
         path = F.expr(f"if(n_places IS NULL, path, array_append(path, concat(cell, '/', {_PART_OF_BOX})))")
         deeper = lookup(in_cells, crowded, ["cell"], "left").withColumn("path", path).select(places.columns)
         # The join may have gathered a crowd, and its searches are the costly ones. Deal it out again.
-        return materialize(deeper.repartition(places.sparkSession.sparkContext.defaultParallelism, *PLACE))
+        return deeper.repartition(places.sparkSession.sparkContext.defaultParallelism, *PLACE)
 
     def _memberships(self, values: DataFrame | None = None) -> DataFrame:
         """One row per place and ``node`` that holds it, with the node's ``parent`` and the place's values."""

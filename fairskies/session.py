@@ -10,12 +10,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FORCED_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split a join's hot partition even where that costs a further shuffle: one city can hold a third of the rows.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _FORCED_SKEW_SPLIT: "true",
     # Readings compress to a few bytes a row, so a megabyte is already enough work to share among tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -36,6 +37,12 @@ def get_session(app_name: str = "fairskies", settings: dict[str, str] | None = N
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def split_hot_joins(spark: SparkSession) -> None:
+    """Make a session that was built elsewhere split the hot partitions of joins, unless its owner has decided that."""
+    if spark.conf.get(_FORCED_SKEW_SPLIT, None) is None:
+        spark.conf.set(_FORCED_SKEW_SPLIT, "true")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fairskies.datasets import DATASETS, Dataset, schema_of
+from fairskies.session import split_hot_joins
 
 CITY_LIST_SCHEMA = "city string"
 CITY_DIMENSION_SCHEMA = "city_id bigint, city string"
@@ -27,6 +28,7 @@ class Inputs:
     """The tables in one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        split_hot_joins(spark)
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 

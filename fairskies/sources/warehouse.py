@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairskies.session import materialize, scratch_path
+from fairskies.session import materialize, scratch_path, split_hot_joins
 from fairskies.sources import csv_tables
 from fairskies.sources.folders import Folder
 
@@ -305,6 +305,7 @@ class Warehouse:
         city_buckets: int = CITY_BUCKETS,
         before_write: Callable[[Table], None] = lambda table: None,
     ):
+        split_hot_joins(spark)
         self.spark = spark
         self.root = Folder(spark, root)
         self.before_write = before_write

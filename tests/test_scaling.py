@@ -128,6 +128,21 @@ def test_joins_split_a_hot_city_when_nothing_can_be_broadcast(spark, skewed_rows
         assert "skew=true" in final_plan(lookup(skewed_rows, skewed_rows.groupBy("city").count(), ["city"]))
 
 
+def test_queries_split_a_hot_city_in_a_session_without_the_librarys_settings(spark, skewed_rows, sample_dir):
+    forced = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    dimension = spark.range(2000).selectExpr("id AS city_id", "concat('City ', id) AS city")
+
+    def is_split() -> bool:
+        return "skew=true" in final_plan(with_city_id(skewed_rows, dimension).groupBy("city").max("city_id"))
+
+    with settings(spark, {**LARGE_DATA, forced: "false"}):
+        Inputs(spark, sample_dir)
+        assert not is_split()
+        spark.conf.unset(forced)
+        Inputs(spark, sample_dir)
+        assert is_split()
+
+
 def test_a_hot_city_is_written_by_many_tasks(spark, warehouse, skewed_rows):
     blanks = {name: F.lit(None).cast(kind) for name, kind in warehouse.read(HISTORY[CURRENT]).dtypes}
     rows = skewed_rows.withColumns({name: blank for name, blank in blanks.items() if name not in skewed_rows.columns})
