@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fairskies.datasets import ARCHIVE, ARCHIVE_START, CURRENT, FORECAST, FORECAST_DAYS, REPORT_TIMEZONE, Dataset
 from fairskies.session import materialize
 from fairskies.sources.inputs import RESPONSE_SCHEMA
-from fairskies.sources.responses import ATTEMPT_KEY, SECTIONS
+from fairskies.sources.responses import ATTEMPT_KEY, ENDPOINTS, SECTIONS
 
 TIMEOUT_SECONDS = 10.0
 
@@ -101,29 +101,28 @@ def calling_transport(call: Call, tasks: int = 8, calls_per_task: int = 4) -> Tr
     return lambda requests: requests.repartition(tasks, "attempt_id").mapInArrow(answer_batches, RESPONSE_SCHEMA)
 
 
-def _answered_from(recorded: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer each request as its ``recorded_id`` was. A call without record is a network failure as its day begins."""
-    call_key = ["recorded_id", "endpoint"]
-    answers = recorded.selectExpr("attempt_id AS recorded_id", "endpoint", "status", "body", "fetched_at")
-    wanted = answers.join(requests, call_key, "left_semi").dropDuplicates(call_key)
-    return requests.join(wanted, call_key, "left").selectExpr(
-        *ATTEMPT_KEY,
-        "endpoint",
-        "status",
-        "body",
-        "coalesce(fetched_at, cast(run_date AS timestamp_ntz)) AS fetched_at",
-    )
+def _recorded_answers(recorded: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One row per endpoint of each of the given attempts, with its answer if one is on record."""
+    calls = attempts.withColumn("endpoint", F.explode(F.lit(list(ENDPOINTS))))
+    call_key = [*ATTEMPT_KEY, "endpoint"]
+    return materialize(calls.join(recorded, call_key, "left").dropDuplicates(call_key).drop("attempt_id"))
+
+
+def _as_responses(answered: DataFrame) -> DataFrame:
+    """A call of which there is no record is a network failure at the start of its run date."""
+    fetched_at = "coalesce(fetched_at, cast(run_date AS timestamp_ntz)) AS fetched_at"
+    return answered.selectExpr(*ATTEMPT_KEY, "endpoint", "status", "body", fetched_at)
 
 
 def replaying_transport(recorded: DataFrame) -> Transport:
     """A transport for working offline: it answers as the last recorded attempt for that city and run date did."""
-    last_attempts = materialize(recorded.groupBy("city", "run_date").agg(F.max("attempt_id").alias("recorded_id")))
-    return lambda requests: _answered_from(recorded, requests.join(last_attempts, ["city", "run_date"], "left"))
+    last_attempts = recorded.groupBy("city", "run_date").agg(F.max("attempt_id").alias("attempt_id"))
+    answers = _recorded_answers(recorded, last_attempts)
+    return lambda requests: _as_responses(requests.join(answers, ["city", "run_date", "endpoint"], "left"))
 
 
 def replaying_each_try(recorded: DataFrame) -> Transport:
     """A transport for retrying offline: it answers a city's nth try as its nth recorded attempt, if there is one."""
-    nth_try = F.row_number().over(Window.partitionBy("city", "run_date").orderBy("recorded_id"))
-    attempts = recorded.selectExpr("city", "run_date", "attempt_id AS recorded_id").distinct()
-    attempts = materialize(attempts.withColumn("nth_try", nth_try))
-    return lambda requests: _answered_from(recorded, requests.join(attempts, ["city", "run_date", "nth_try"]))
+    nth_try = F.row_number().over(Window.partitionBy("city", "run_date").orderBy("attempt_id"))
+    answers = _recorded_answers(recorded, recorded.select(*ATTEMPT_KEY).distinct().withColumn("nth_try", nth_try))
+    return lambda requests: _as_responses(requests.join(answers, ["city", "run_date", "endpoint", "nth_try"]))

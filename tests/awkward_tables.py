@@ -109,6 +109,8 @@ def _retries() -> list[dict]:
     busy, empty = {"archive": (503, "busy"), "forecast": ABSENT}, {"forecast.hourly": None}
     tries = {"Case 20": [busy, {"geocoding": ABSENT}, {}, {}], "Nowhere": [empty], "Port Velmarou": [{}], "Blank": [{}]}
     rows = attempt(900, "Blank", day(3)) + attempt(901, "Case 21", day(2))
+    nameless, *named = attempt(902, "Constant", day(3))
+    rows += [nameless | {"city": None}, *named]
     for number, (city, outcomes) in enumerate(tries.items()):
         for nth, changes in enumerate(outcomes):
             rows += attempt(1000 + 10 * number + nth, city, day(2), 9.0 + nth, changes) * 2
