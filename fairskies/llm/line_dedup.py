@@ -198,6 +198,10 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(verdicts.hint("shuffle_hash"), "doc_id", "left")
     is_short = f"length(line) < {matching.segment_chars}"
     short = f"array_compact(transform(lines, (line, number) -> if({is_short}, number, NULL)))"
+    # Spark copies what a filter uses into the filter, so one on the new text would split the old once per kept line.
+    has_words_only_in_long_lines = (
+        rf"exists(lines, line -> NOT {is_short}) AND NOT exists(lines, line -> {is_short} AND line RLIKE '\\S')"
+    )
     return (
         rows.selectExpr(
             "row",
@@ -212,6 +216,7 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
             "size(lines) AS n_lines",
             "size(lines) - size(kept) - n_near AS n_exact",
             "n_near",
+            f"size(originals) = 0 AND {has_words_only_in_long_lines} AS is_emptied",
         )
     )
 
@@ -232,6 +237,5 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
 
 def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """The documents with all their columns and the text that is left. One that loses lines and all its words goes."""
-    cleaned = _cleaned(docs, matching)
-    survivors = cleaned.where(r"n_exact + n_near = 0 OR text RLIKE '\\S'")
+    survivors = _cleaned(docs, matching).where("NOT is_emptied")
     return survivors.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

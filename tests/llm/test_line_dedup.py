@@ -76,3 +76,8 @@ def test_only_documents_that_lose_all_their_words_go_and_no_python_runs(spark, m
     survivors = drop_repeated_lines(docs)
     assert values(survivors) == [(0, line), (2, "Hi"), (3, None), (4, ""), (5, " ")]
     assert plans and not any(word in text for text in [*plans, plan(survivors)] for word in ("Python", "InArrow"))
+
+
+def test_a_text_of_very_many_lines_takes_linear_time(spark):
+    lines = [f"line number {number:06}" for number in range(100_000)]
+    assert values(drop_repeated_lines(documents(spark, ["\n".join(lines * 2)]))) == [(0, "\n".join(lines))]
