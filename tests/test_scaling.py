@@ -133,7 +133,7 @@ def test_queries_split_a_hot_city_in_a_session_without_the_librarys_settings(spa
     dimension = spark.range(2000).selectExpr("id AS city_id", "concat('City ', id) AS city")
 
     def is_split() -> bool:
-        return "skew=true" in final_plan(with_city_id(skewed_rows, dimension).groupBy("city").max("city_id"))
+        return "skew=true" in final_plan(with_city_id(skewed_rows, dimension).groupBy("city").max())
 
     with settings(spark, {**LARGE_DATA, forced: "false"}):
         Inputs(spark, sample_dir)
