@@ -158,8 +158,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: CoTraining = CoT
     """Co-train on the documents whose ``quality`` is 1 or 0 in ``labels`` and on all others, and score every one.
 
     A null text is scored as an empty one, and a null field is a value like any other. A null label or one without a
-    document is ignored, and where a document's labels disagree it is good. Without labels every score is 0.5. Rows
-    without an id are left out, and rows that share one count once.
+    document is ignored, and where a document's labels disagree it is good. Without labels every score is 0.5. A text of
+    any length is read whole. Rows without an id are left out, and of rows that share one the greatest text counts.
+    Other columns are ignored, and no documents give no rows.
 
     Returns:
         Per document, ``doc_id``; ``score``, the probability that it is good; each view's own ``content_score`` and

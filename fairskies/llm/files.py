@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from fairskies.llm.batches import Batches, map_batches
-from fairskies.llm.storage import store
+from fairskies.llm.storage import workspace
 from fairskies.sources.folders import Folder
 
 
@@ -56,7 +56,8 @@ def write_files(rows: DataFrame, path: str, suffix: str, content_of: Callable[[B
             _publish(name, itertools.chain([first], content))
             yield [[name]]
 
-    store(map_batches(rows, write, "file string"))
+    with workspace(rows.sparkSession) as stage:
+        stage(map_batches(rows, write, "file string"))
     folder.publish_bytes("_SUCCESS", b"")
 
 

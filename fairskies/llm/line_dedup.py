@@ -224,8 +224,9 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Remove every line that repeats an earlier one, by ``doc_id`` and then position, whether or not that one stays.
 
-    Lines end at line feeds. A null or empty text has no lines and stays as it is. Rows without an id are left out, and
-    rows that share one count once.
+    Lines end at line feeds. A null or empty text has no lines and stays as it is. A text of any length is read whole.
+    Rows without an id are left out, and of rows that share one the greatest text counts. Other columns are ignored, and
+    no documents give no rows.
 
     Returns:
         Per document, ``doc_id``; the ``text`` that is left; ``n_lines``, before; and how many of them went as exact

@@ -119,8 +119,9 @@ def near_duplicate_classes(docs: DataFrame, matching: NearMatching = NearMatchin
     """Group the documents that a chain of near duplicates connects.
 
     Case and the kind of white space make no difference. Texts of fewer words than a shingle are duplicates only if
-    their words are equal, so null and blank texts form one class. Rows without an id are left out, and rows that share
-    one count once.
+    their words are equal, so null and blank texts form one class. A text of any length is read whole. Rows without an
+    id are left out, and of rows that share one the greatest text counts. Other columns are ignored, and no documents
+    give no rows.
 
     Returns:
         Per document, ``doc_id``; ``class_id``, the least id in its class; and ``kept``, whether that is its own.

@@ -25,7 +25,8 @@ _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence",
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
     """Encode each document, end it with ``end_id``, and cut it only if it is longer than a sequence.
 
-    A null or empty text is one piece of length 1. Rows without an id are left out, and rows that share one count once.
+    A null or empty text is one piece of length 1. A text of any length is read whole. Rows without an id are left out,
+    and of rows that share one the greatest text counts. Other columns are ignored, and no documents give no rows.
 
     Returns:
         Per piece, ``doc_id``; ``piece``, from 0; ``start``, the ids of its document before it; ``length``; and the

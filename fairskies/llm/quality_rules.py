@@ -89,7 +89,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Qua
     """Measure every document and decide whether it is kept. A word is whatever stands between ASCII white space.
 
     A null or empty text counts 0 throughout and fails. Without trusted texts every ratio is 0, so only the counts
-    decide. A text exactly at a limit is kept. Rows without an id are left out, and rows that share one count once.
+    decide. A text exactly at a limit is kept. A text of any length is read whole. Rows without an id are left out, and
+    of rows that share one the greatest text counts. Other columns are ignored, and no documents give no rows.
 
     Args:
         trusted: Documents that show what good text is like. They may be part of ``docs`` or from elsewhere.

@@ -104,3 +104,17 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+QUERIES = (
+    warc_round_trip,
+    quality_scores,
+    benchmark_contamination,
+    deduplicated_lines,
+    token_round_trip,
+    toxicity_scores,
+    packed_sequences,
+    near_duplicates,
+    quality_verdicts,
+    repeated_substrings,
+)

@@ -108,8 +108,9 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove each byte that is covered by a string of ``window`` bytes that a document with a smaller id has too.
 
     Texts are taken as UTF-8. Strings are judged on the input, never cross documents, and may overlap; a repeat within
-    one document stays. A null text is empty, and a text shorter than the window stays whole. Rows without an id are
-    left out, and rows that share one count once.
+    one document stays. A null text is empty, and a text shorter than the window stays whole. A text of any length is
+    read whole. Rows without an id are left out, and of rows that share one the greatest text counts. Other columns are
+    ignored, and no documents give no rows.
 
     Returns:
         Per document, ``doc_id``; the maximal removed ``spans``, each a ``start`` and an ``end``; and the bytes that are

@@ -139,7 +139,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each ``doc_id`` with its ``score`` from 0 to 1. A null or empty text gets the lowest that the model gives.
 
-    Rows without an id are left out, and rows that share one count once.
+    A text of any length is read whole. Rows without an id are left out, and of rows that share one the greatest text
+    counts. Other columns are ignored, and no documents give no rows.
     """
     return texts_of(docs).select("doc_id", model.probability(docs.sparkSession, F.col("text")).alias("score"))
 

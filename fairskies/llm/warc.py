@@ -22,8 +22,9 @@ from fairskies.llm import warc_format
 from fairskies.llm.batches import Batches, chunks, map_batches
 from fairskies.llm.files import list_files, open_file, write_files
 from fairskies.llm.inputs import one_per_id, text_or_empty
-from fairskies.llm.storage import store
+from fairskies.llm.storage import store, workspace
 from fairskies.operators.frames import lookup
+from fairskies.session import Stage
 
 # The profile that the WARC standard defines for a revisit with an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -97,10 +98,10 @@ def _page_records(page: dict, layout: ArchiveLayout, crawl: uuid.UUID, date: str
         yield warc_format.format_record(fields, block[start : start + layout.segment_bytes])
 
 
-def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
+def _revisits(pages: DataFrame, min_bytes: int, stage: Stage) -> DataFrame:
     """The pages whose payload an earlier page has too, with the first such ``original``. Only digests are shuffled."""
     digests = pages.where(F.length("payload") >= min_bytes).select("page_id", F.sha2("payload", 256).alias("digest"))
-    digests = store(digests)
+    digests = stage(digests)
     groups = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
     copies = lookup(digests, groups.where("copies > 1"), ["digest"])
     return copies.where("page_id > original").select("page_id", "original")
@@ -130,7 +131,9 @@ def write_archives(
                 for record in _page_records(page, layout, crawl, date):
                     yield gzip.compress(record, compresslevel=1, mtime=0)
 
-    write_files(pages.join(_revisits(pages, layout.min_revisit_bytes), "page_id", "left"), path, ".warc.gz", members)
+    with workspace(pages.sparkSession) as stage:
+        revisits = _revisits(pages, layout.min_revisit_bytes, stage)
+        write_files(pages.join(revisits.hint("shuffle_hash"), "page_id", "left"), path, ".warc.gz", members)
 
 
 def _decoded(capture: dict) -> dict:

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from fairskies.llm import queries
+from fairskies.llm.__main__ import main
 from fairskies.llm.inputs import read_table
+from fairskies.llm.queries import QUERIES
 from tests.builders import arrow_table
 from tests.comparing import values
 from tests.llm.corpora import prose
@@ -25,25 +26,13 @@ SCHEMAS = {
 # Names that the operators use for columns of their own.
 CLASHING = "row count score label kept length start piece ids offset line place lines near payload data n_words".split()
 
-QUERIES = [
-    queries.warc_round_trip,
-    queries.quality_scores,
-    queries.benchmark_contamination,
-    queries.deduplicated_lines,
-    queries.token_round_trip,
-    queries.toxicity_scores,
-    queries.packed_sequences,
-    queries.near_duplicates,
-    queries.quality_verdicts,
-    queries.repeated_substrings,
-]
-
 
 def on_documents(stage, spark, data_dir):
     return stage(spark, read_table(spark, data_dir, "documents"), data_dir)
 
 
-JOBS = {query.__name__: query for query in QUERIES} | {n: partial(on_documents, s) for n, s in corpus_pipeline.STAGES}
+JOBS = {query.__name__: query for query in QUERIES}
+JOBS |= {name: partial(on_documents, stage) for name, stage in corpus_pipeline.STAGES}
 
 
 def write_tables(folder, extra_columns=(), **tables) -> str:
@@ -113,3 +102,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     lengths = dict(values(corpus_pipeline.run(spark, folder), "doc_id", "length"))
     assert list(lengths) == [*(n for n in range(200) if n % 4), 202, 203, 205]
     assert lengths[203] == 2
+
+
+def test_a_query_can_be_saved_from_the_command_line(spark, tmp_path):
+    folder = write_tables(tmp_path, documents=[(1, "a few words")])
+    main(["quality_verdicts", "--data-dir", folder, "--output", str(tmp_path / "result")])
+    assert values(spark.read.parquet(str(tmp_path / "result")), "n_words", "kept") == [(3, False)]
