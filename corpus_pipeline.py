@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack.
 
 Every stage takes a session, the documents that its predecessor kept, and the data folder, from which it may read labels
-or the benchmark. All but the last return the columns that they were given. In every stage a null text is an empty one,
-a row without an id is left out, rows that share an id count once, and no documents give no rows.
+or the benchmark. All but the last return the columns that they were given, whatever their names. In every stage a null
+text is an empty one, a long text is read whole, a row without an id is left out, of rows that share an id the greatest
+text counts, the smaller id wins a tie, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
