@@ -44,7 +44,7 @@ def merge_rows(transaction: Transaction, rows: Mapping[Dataset, DataFrame]) -> N
 
 
 def _greatest_batch_seq(snapshot: Snapshot, tables: Iterable[Table]) -> int:
-    numbers = union_all(snapshot.read(table).select("batch_seq") for table in tables)
+    numbers = union_all(snapshot.written_rows(table).select("batch_seq") for table in tables)
     return numbers.selectExpr("coalesce(max(batch_seq), 0)").first()[0]
 
 

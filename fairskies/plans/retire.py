@@ -17,7 +17,7 @@ from fairskies.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
 def _remove(transaction: Transaction, table: Table, retired: DataFrame, key: str) -> None:
     """Rewrite the partitions of a table that hold rows of retired cities, without those rows."""
-    leaving = transaction.stored_rows(table).join(retired, key, "left_semi")
+    leaving = transaction.written_rows(table).join(retired, key, "left_semi")
     if partitions := transaction.partitions_of(table, leaving):
         staying = transaction.stored_rows(table, partitions).join(retired, key, "left_anti")
         transaction.replace(table, staying, partitions)
@@ -29,7 +29,7 @@ def retire_unlisted(warehouse: Warehouse, city_list: DataFrame) -> int:
     The dimension stays as it is, so no id is ever reused and a city that returns has its old one.
     """
     with warehouse.transaction() as transaction:
-        known = distinct_cities(union_all(transaction.read(table).select("city") for table in HISTORY.values()))
+        known = distinct_cities(union_all(transaction.written_rows(table).select("city") for table in HISTORY.values()))
         retired = transaction.stage(known.join(city_list, "city", "left_anti"))
         if not (n_retired := retired.count()):
             return 0

@@ -170,6 +170,10 @@ class Snapshot:
             return csv_tables.read_export(self.spark, folders, table.schema)
         return self.spark.read.schema(table.stored_schema).parquet(*folders)
 
+    def written_rows(self, table: Table) -> DataFrame:
+        """All rows in the table's folders, superseded ones included, which takes no shuffle."""
+        return self._scan(table, self.folders(table))
+
     def stored_rows(
         self, table: Table, partitions: Iterable | None = None, since: int = 0, cities: DataFrame | None = None
     ) -> DataFrame:
