@@ -1,7 +1,7 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
-A feature is present or absent and can only raise the odds, so an insult is not diluted or offset by harmless text
-around it, however long. The L1 penalty leaves a few hundred weights, which is all that is sent to executors.
+A feature can only raise the odds. It counts more if it recurs densely, but never less than once, so an insult is not
+drowned by harmless text around it. The L1 penalty leaves a few hundred weights, which is all that executors are sent.
 """
 
 from collections.abc import Iterator
@@ -22,11 +22,14 @@ from fairskies.llm.words import Texts
 _TABLE_BITS = 21
 N_FEATURES = 2 << _TABLE_BITS
 
-# A word's first bytes are a feature too, through which its inflected forms share a weight.
-_STEM_BYTES = 4
+# The first bytes of a longer word are features too, through which its inflected forms share a weight.
+_STEM_BYTES = (4, 6)
 # Bigrams and skip-grams. Their lower value makes a pair earn a weight only where its words do not explain the label.
 _PAIR_OFFSETS = ((0, 1), (0, 2))
 _PAIR_VALUE = 0.4
+# A feature's value is the square root of its count, in a longer text per so many words, within these limits.
+_DENSITY_WORDS = 250
+_VALUE_LIMITS = (1.0, 2.0)
 
 
 @dataclass(frozen=True)
@@ -42,22 +45,26 @@ class ToxicityTraining:
     max_examples: int = 48_000
     shard_examples: int = 4_000
     epochs: int = 3
-    learner: Ftrl = Ftrl(alpha=2.0, l1=4.0, non_negative=True)
+    learner: Ftrl = Ftrl(alpha=3.0, l1=2.75, non_negative=True)
 
 
 def _features(column: pa.Array, wanted: np.ndarray | None = None) -> SparseRows:
     """The features of each text; only those that a mask over all features marks, if one is given."""
     texts = Texts(column, lower_case=True)
     starts, ends = true_runs(texts.is_alphanumeric())
-    words, stems = texts.words(starts, ends), texts.words(starts, np.minimum(ends, starts + _STEM_BYTES))
+    words, lengths = texts.words(starts, ends), ends - starts
+    stems = [texts.words(starts[lengths > size], starts[lengths > size] + size) for size in _STEM_BYTES]
+    tables = [[words, *stems], [words.grams(offsets) for offsets in _PAIR_OFFSETS]]
     rows, features = [], []
-    for table, grams in [(0, words), (0, stems), *((1, words.grams(offsets)) for offsets in _PAIR_OFFSETS)]:
+    for table, grams in ((table, grams) for table, kinds in enumerate(tables) for grams in kinds):
         found = grams.buckets(_TABLE_BITS) | table << _TABLE_BITS
         chosen = slice(None) if wanted is None else np.flatnonzero(wanted[found])
         rows.append(grams.owners[chosen])
         features.append(found[chosen])
-    present = SparseRows.counting(np.concatenate(rows), np.concatenate(features), len(column))
-    return SparseRows(present.features, np.where(present.features >> _TABLE_BITS, _PAIR_VALUE, 1.0), present.bounds)
+    counts = SparseRows.counting(np.concatenate(rows), np.concatenate(features), len(column))
+    densities = counts.values / np.repeat(np.maximum(words.counts / _DENSITY_WORDS, 1), np.diff(counts.bounds))
+    values = np.sqrt(densities).clip(*_VALUE_LIMITS) * np.where(counts.features >> _TABLE_BITS, _PAIR_VALUE, 1.0)
+    return SparseRows(counts.features, values, counts.bounds)
 
 
 @dataclass(frozen=True)
