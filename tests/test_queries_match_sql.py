@@ -41,7 +41,7 @@ def comparisons(spark, request) -> dict[str, Future]:
     data_dir = request.getfixturevalue(request.param)
     selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
     names = [choice["name"] for choice in selected if choice["comparisons"] == request.param]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compare, spark, name, data_dir) for name in names}
 
 
