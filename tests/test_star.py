@@ -104,6 +104,16 @@ def data_files(warehouse) -> set[Path]:
     return set(Path(warehouse.root.path.removeprefix("file:")).glob("[!_]*/**/part-*"))
 
 
+def assert_exports_equal_a_rebuild(warehouse):
+    export(warehouse, STAR)
+    dimension = warehouse.read(DIMENSION)
+    for dataset, table in FACTS.items():
+        rebuilt = with_city_id(warehouse.read(HISTORY[dataset]), dimension).select(table.columns)
+        assert_same(warehouse.read(EXPORTS[table]), rebuilt)
+    medians = mart_medians(warehouse.read(HISTORY[FORECAST]))
+    assert_same(warehouse.read(MART), with_city_id(medians, dimension).select(MART.columns))
+
+
 def test_a_batch_with_every_city_writes_only_its_own_rows_and_equals_a_rebuild(spark, warehouse):
     cities = string.ascii_uppercase
     load(
@@ -132,14 +142,18 @@ def test_a_batch_with_every_city_writes_only_its_own_rows_and_equals_a_rebuild(s
     assert [rows_written(table) for table in HISTORY.values()] == [52, 52, 26]
     assert [rows_written(table) for table in FACTS.values()] == [25 + 2, 52 + 40, 13 + 5]
     assert rows_written(EXPORTS[FACTS[ARCHIVE]]) == 27
-
-    export(warehouse, STAR)
-    dimension = warehouse.read(DIMENSION)
-    for dataset, table in FACTS.items():
-        rebuilt = with_city_id(warehouse.read(HISTORY[dataset]), dimension).select(table.columns)
-        assert_same(warehouse.read(EXPORTS[table]), rebuilt)
-    medians = mart_medians(warehouse.read(HISTORY[FORECAST]))
-    assert_same(warehouse.read(MART), with_city_id(medians, dimension).select(MART.columns))
+    assert_exports_equal_a_rebuild(warehouse)
+
+
+def test_the_star_stays_right_when_partitions_are_compacted(warehouse, monkeypatch):
+    monkeypatch.setattr("fairskies.sources.warehouse.MAX_FOLDERS", 1)
+    for batch_seq, members in enumerate(["A", "AB"]):
+        archive = [archive_row(batch_seq, city, day(offset)) for city in members for offset in (0, batch_seq)]
+        forecast = [row for city in "AB" for row in forecasts(batch_seq, city, float(batch_seq), 0.0)]
+        load(warehouse, archive, forecast, [current_row(batch_seq, city) for city in "AB"])
+        export(warehouse, STAR)
+    assert len(warehouse.snapshot().folders(FACTS[ARCHIVE])) == 1
+    assert_exports_equal_a_rebuild(warehouse)
 
 
 def test_a_new_export_replaces_the_previous_one_at_the_same_paths(spark, warehouse):
