@@ -83,6 +83,13 @@ class Block:
         return positions & (1 << _OFFSET_BITS) - 1, least
 
 
+def in_parts(pieces: DataFrame, length: int, size: int) -> DataFrame:
+    """Cut pieces into overlapping parts in each of which at most ``size`` of their strings of this length start."""
+    cuts = pieces.withColumn("cut", F.expr(f"explode(sequence(0, length(data) - {length}, {size}))"))
+    part = {"start": F.expr("start + cut"), "data": F.expr(f"substring(data, cut + 1, {size + length - 1})")}
+    return cuts.withColumns(part).drop("cut")
+
+
 def to_blocks(pieces: DataFrame, length: int) -> DataFrame:
     """Gather rows of a ``doc_id``, a ``start`` and some ``data`` into blocks. Long ones are cut, with an overlap."""
     size = BLOCK_BYTES
@@ -95,9 +102,7 @@ def to_blocks(pieces: DataFrame, length: int) -> DataFrame:
             row = number, chunk["doc_id"].to_numpy(), chunk["start"].to_numpy(), np.diff(bounds), data.tobytes()
             yield [[value] for value in row]
 
-    cut = pieces.withColumn("cut", F.expr(f"explode(sequence(0, length(data) - {length}, {size}))"))
-    cut = cut.selectExpr("doc_id", "start + cut AS start", f"substring(data, cut + 1, {size + length - 1}) AS data")
-    return map_batches(cut, gather, f"{_LAYOUT}, data binary")
+    return map_batches(in_parts(pieces, length, size), gather, f"{_LAYOUT}, data binary")
 
 
 def first_equals(left: np.ndarray, right: np.ndarray) -> np.ndarray:

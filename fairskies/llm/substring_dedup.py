@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fairskies.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_bounds, to_binary, true_runs
 from fairskies.llm.batches import Batches, chunks, map_batches
 from fairskies.llm.inputs import texts_of
-from fairskies.llm.prefix_doubling import Block, first_equals, later_copies, sort_pairs, to_blocks
+from fairskies.llm.prefix_doubling import Block, first_equals, in_parts, later_copies, sort_pairs, to_blocks
 from fairskies.llm.storage import shuffle_partitions, store, workspace
 
 MAX_WINDOW = 1 << 16
@@ -23,6 +23,8 @@ MAX_WINDOW = 1 << 16
 _MINIMIZER_MASK = (1 << 48) - 1
 _NO_WINDOW = -1
 _WINDOWS_IN_CACHE = 1 << 14
+# Spark evens out rows, not bytes, so suspect text is dealt out in parts of at most this many window lengths.
+_PART_WINDOWS = 10
 
 
 def _anchor_length(window: int) -> int:
@@ -130,7 +132,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
             suspects = stage(_screened(blocks, window))
         # Pieces that are alike now share a block, which sends their common pairs once. A frequent one fills many.
         order = "minimizer", "doc_id", "start"
-        alike = suspects.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+        parts = in_parts(suspects, window, _PART_WINDOWS * window)
+        alike = parts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
         found = later_copies(alike, window, stage).select("doc_id", F.array("start", "end").alias("span"))
         found = found.unionByName(originals, allowMissingColumns=True)
         verdicts = store(found.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("copies")))
