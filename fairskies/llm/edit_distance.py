@@ -24,6 +24,16 @@ def fixed_width(text: Column) -> Column:
     return F.encode(F.make_valid_utf8(text), "UTF-32")
 
 
+def char_parities(text: Column) -> Column:
+    """For each of 64 classes of characters, a bit for whether a text has an odd number. An edit flips two at most."""
+
+    def flip(bits: Column, char: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(char)))
+
+    parities = F.aggregate(F.split(F.make_valid_utf8(text), ""), F.lit(0).cast("long"), flip)
+    return F.when(text == "", 0).otherwise(parities)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a value once, however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -7,7 +7,8 @@ segment can lie, and the pairs that meet are verified by ``edit_distance``.
 Lines of about the same length have segments of the same size, laid out from both ends, so one probe serves them all.
 Exact copies collapse first. A line is then tried against the earliest line of each bucket that it hits, which settles
 the near copies of that line in linear time, however many. Only a line that is still unmatched meets the rest of its
-buckets, in tiles of bounded size that are spread over all tasks.
+buckets. ``line_buckets`` first divides those that are crowded, and what is left is compared in tiles of bounded size
+that are spread over all tasks.
 """
 
 from dataclasses import dataclass
@@ -15,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairskies.llm.edit_distance import edit_distance, fixed_width
+from fairskies.llm.edit_distance import char_parities, edit_distance, fixed_width
 from fairskies.llm.inputs import one_per_id, texts_of
+from fairskies.llm.line_buckets import divide_crowded
 from fairskies.llm.storage import shuffle_partitions, store, workspace
 from fairskies.operators.frames import lookup
 from fairskies.session import Stage
@@ -106,22 +108,28 @@ def _hits(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _verified(tile_pairs: DataFrame, matching: LineMatching, every_link: bool) -> DataFrame:
-    """Links from the lines in ``probes`` to earlier lines in ``members`` that they repeat; else one link per line."""
+def _verified(tile_pairs: DataFrame, matching: LineMatching, every_link: bool, screened: bool = False) -> DataFrame:
+    """Links from the lines in ``probes`` to earlier lines in ``members`` that they repeat; else one link per line.
 
-    def widened(tile: str) -> Column:
-        return F.transform(tile, lambda entry: entry.withField("line", fixed_width(entry["line"])))
+    Args:
+        screened: Skip the pairs whose characters alone prove too many edits, which pays where a line meets many.
+    """
+
+    def widened(entry: Column) -> Column:
+        parities = char_parities(entry["line"]) if screened else F.lit(0)
+        return entry.withField("parities", parities).withField("line", fixed_width(entry["line"]))
 
     def links_of(probe: Column) -> Column:
         def is_repeated(member: Column) -> Column:
             allowed = matching.allowed_edits(matching.size_class(F.least(probe["length"], member["length"])))
             distance = edit_distance(probe["line"], member["line"], matching.max_edits)
-            return (member["place"] < probe["place"]) & (distance <= allowed)
+            n_flipped = F.bit_count(probe["parities"].bitwiseXOR(member["parities"]))
+            return (n_flipped <= 2 * matching.max_edits) & (member["place"] < probe["place"]) & (distance <= allowed)
 
         found = F.filter("members", is_repeated)["place"]
         return F.struct(probe["place"].alias("place"), (found if every_link else F.slice(found, 1, 1)).alias("found"))
 
-    widened_pairs = tile_pairs.select(*(widened(tile).alias(tile) for tile in ("probes", "members")))
+    widened_pairs = tile_pairs.select(*(F.transform(tile, widened).alias(tile) for tile in ("probes", "members")))
     linked = F.filter(F.transform("probes", links_of), lambda line: F.size(line["found"]) > 0)
     lines = widened_pairs.select(F.inline(linked))
     return lines.select("place", F.explode("found").alias("earlier"))
@@ -134,17 +142,12 @@ def _head_pairs(hits: DataFrame, entries: DataFrame) -> DataFrame:
     return hits.select("place", "head").distinct().join(heads, "head").join(probes, "place")
 
 
-def _tile_pairs(probes: DataFrame, members: DataFrame, entries: DataFrame) -> DataFrame:
+def _tile_pairs(sides: DataFrame, entries: DataFrame) -> DataFrame:
     """Per bucket, each tile of the lines that probe it beside each tile of its members."""
-    sides = probes.select("bucket", "place", F.lit(True).alias("probing"))
-    sides = sides.union(members.select("bucket", "place", F.lit(False)))
     share = F.greatest(F.least(F.col("bucket.length") / TILE_CHARS, F.lit(1)), F.lit(1 / 64))
-    grids = sides.groupBy("bucket").agg(
-        F.ceil(F.count_if("probing") * share).alias("n_rows"),
-        F.ceil(F.count_if(~F.col("probing")) * share).alias("n_columns"),
-    )
+    grid = {"n_rows": F.ceil(F.col("n_probes") * share), "n_columns": F.ceil(F.col("n_members") * share)}
     tiles = (
-        lookup(sides, grids.where("n_rows > 0 AND n_columns > 0"), ["bucket"])
+        sides.withColumns(grid)
         .join(entries, "place")
         .withColumn("tile", F.expr("pmod(xxhash64(place), if(probing, n_rows, n_columns))"))
         .groupBy("bucket", "probing", "tile", F.expr("if(probing, n_columns, n_rows) AS n_opposite"))
@@ -169,7 +172,10 @@ def _links(lines: DataFrame, matching: LineMatching, stage: Stage, every_link: b
     members = hits.where("is_member")
     seconds = members.groupBy("bucket").agg(F.min("place").alias("second"))
     probes = stage(lookup(unsettled, seconds, ["bucket"]).where("second < place").select("bucket", "place"))
-    return to_heads.union(_verified(_tile_pairs(probes, members, entries), matching, every_link))
+    sides = probes.withColumn("probing", F.lit(True)).union(members.select("bucket", "place", F.lit(False)))
+    edits = matching.allowed_edits(matching.size_class(F.col("bucket.length")))
+    sides = divide_crowded(sides, entries.select("place", "entry.line"), edits, stage)
+    return to_heads.union(_verified(_tile_pairs(sides, entries), matching, every_link, screened=True))
 
 
 def similar_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:

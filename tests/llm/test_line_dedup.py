@@ -2,13 +2,14 @@
 
 import itertools
 import random
+import string
 from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
 
-from fairskies.llm import line_dedup
-from fairskies.llm.edit_distance import edit_distance, fixed_width
+from fairskies.llm import line_buckets, line_dedup
+from fairskies.llm.edit_distance import char_parities, edit_distance, fixed_width
 from fairskies.llm.line_dedup import LineMatching, deduplicate_lines, drop_repeated_lines, similar_lines
 from tests.builders import frame
 from tests.comparing import plan, values
@@ -42,6 +43,13 @@ def test_the_banded_distance_equals_the_full_one(spark, limit):
     assert set(values(distances)) == {(distance, distance) for distance in range(limit + 2)}
 
 
+def test_an_edit_flips_at_most_two_parities(spark):
+    pairs = [("", ""), ("abc", "cba"), ("abc", "ab"), ("a?😀", "a?é"), ("", "?"), ("abcd", "efgh")]
+    flipped = F.bit_count(char_parities(F.col("left")).bitwiseXOR(char_parities(F.col("right"))))
+    counted = frame(spark, pairs, "left string, right string").withColumn("n_flipped", flipped)
+    assert values(counted) == sorted((*pair, count) for pair, count in zip(pairs, [0, 0, 1, 2, 1, 8]))
+
+
 @pytest.mark.parametrize("matching", [LineMatching(), LineMatching(max_edits=4, segment_chars=3)], ids=str)
 def test_removals_and_links_equal_comparing_all_pairs(spark, monkeypatch, matching):
     monkeypatch.setattr(line_dedup, "TILE_CHARS", 200)
@@ -66,6 +74,39 @@ def test_removals_and_links_equal_comparing_all_pairs(spark, monkeypatch, matchi
     assert len(links) > 200 and values(similar_lines(docs, matching)) == sorted(links)
 
 
+def filled_templates(chance: random.Random, count: int) -> list[str]:
+    """Lines of one length that begin alike and differ in a made-up code, in the middle or at the end."""
+    endings = "number {}, which we have sent", "which is now late, as code {}"
+    codes = ("".join(chance.choices(string.ascii_letters, k=16)) for _ in range(count))
+    return [f"Thank you for your order, {chance.choice(endings).format(code)}" for code in codes]
+
+
+def test_dividing_crowded_buckets_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_buckets, "CROWDED_COMPARISONS", 4)
+    chance = random.Random(3)
+    bases = filled_templates(chance, 80)
+    lines = list(dict.fromkeys(edited(chance, base, n_edits) for n_edits in range(5) for base in bases))
+    numbered = frame(spark, list(enumerate(lines)), "id bigint, line string")
+    is_link = F.expr("earlier_id < id AND levenshtein(line, earlier, 3) >= 0")
+    pairs = numbered.join(numbered.toDF("earlier_id", "earlier"), is_link)
+    expected = [((later, 0), (earlier, 0)) for later, earlier in values(pairs, "id", "earlier_id")]
+    assert len(expected) > 250 and values(similar_lines(documents(spark, lines))) == expected
+
+
+def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
+    chance = random.Random(4)
+    lines = filled_templates(chance, 1_200)
+    copies = [edited(chance, line, 3) for line in lines[::60]]
+
+    def with_few_pairs(*arguments):
+        sides = line_buckets.divide_crowded(*arguments)
+        assert sides.where("probing").agg(F.sum("n_members")).first()[0] < len(lines) ** 2 / 100
+        return sides
+
+    monkeypatch.setattr(line_dedup, "divide_crowded", with_few_pairs)
+    assert values(drop_repeated_lines(documents(spark, lines + copies))) == list(enumerate(lines))
+
+
 def test_only_documents_that_lose_all_their_words_go_and_no_python_runs(spark, monkeypatch):
     plans, write = [], type(spark.range(0).write).parquet
     monkeypatch.setattr(
