@@ -3,7 +3,8 @@
 Documents with equal shingles collapse first. The others meet if they share a band. A bucket is verified in tiles of
 bounded size, each of which returns a spanning forest and never all its pairs. In a crowded bucket every tile first
 meets the bucket's first document, which joins a large group of copies in linear time. Only the documents that then
-remain outside the bucket's largest class are compared with the rest of it, so no link in a bucket is lost.
+remain outside the bucket's largest class are compared with the rest of it, so no link in a bucket is lost. Where those
+are many, as when boilerplate fills a bucket, a count of shingles first rules out all that cannot reach the threshold.
 """
 
 import itertools
@@ -14,13 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairskies.llm.arrays import run_bounds, to_binary
+from fairskies.llm.arrays import row_numbers, row_sums, run_bounds, to_binary
 from fairskies.llm.batches import Batches, chunks, map_batches, whole_groups
 from fairskies.llm.inputs import one_per_id, texts_of
-from fairskies.llm.probminhash import band_keys, connect, sketch, weighted_shingles
+from fairskies.llm.probminhash import TOLERANCE, band_keys, connect, sketch, weighted_shingles
 from fairskies.llm.storage import shuffle_partitions, store, workspace
 from fairskies.operators.components import components
 from fairskies.operators.frames import lookup
+from fairskies.session import Stage
+
+# Comparing a document with up to this many tiles costs no more than counting its shingles.
+FEW_TILES = 2
 
 
 @dataclass(frozen=True)
@@ -73,18 +78,52 @@ def _tiles_with_head(members: DataFrame) -> DataFrame:
     return tiles.agg(F.expr("array_append(collect_list(doc_id), head) AS doc_ids"))
 
 
-def _tiles_with_outsiders(crowded: DataFrame) -> DataFrame:
-    """Each tile of documents outside a bucket's largest class, joined to each other tile of that bucket."""
+def _class_sizes(crowded: DataFrame) -> DataFrame:
+    """Per bucket, its ``largest`` class and how many tiles lie inside and outside that class."""
     classes = crowded.groupBy("bucket", "class_id").agg(F.sum("load").alias("load"))
-    buckets = classes.groupBy("bucket").agg(
+    return classes.groupBy("bucket").agg(
         F.expr("max_by(class_id, struct(load, class_id)) AS largest"),
         F.expr("ceil(max(load)) AS n_inside"),
         F.expr("ceil(sum(load) - max(load)) AS n_outside"),
     )
+
+
+def _linkable(classed_texts: DataFrame, matching: NearMatching) -> DataFrame:
+    """The documents that may be similar to one of another class, as enough of their weight occurs in other classes.
+
+    A similarity is at most the part of either document's weight that lies on shingles of both, so no link is lost.
+    """
+
+    def list_shingles(batches: Batches):
+        for chunk in chunks(batches):
+            sets = weighted_shingles(chunk["text"], matching.shingle_words)
+            owners = row_numbers(np.diff(sets.bounds))
+            shares = sets.weights / row_sums(sets.weights, sets.bounds, np.float64)[owners]
+            yield chunk["doc_id"].take(owners), chunk["class_id"].take(owners), sets.elements.view(np.int64), shares
+
+    held = map_batches(classed_texts, list_shingles, "doc_id long, class_id long, shingle long, share double")
+    common = held.groupBy("shingle").agg(F.expr("min(class_id) < max(class_id) AS is_common")).where("is_common")
+    shared = lookup(held, common, ["shingle"]).groupBy("doc_id").agg(F.sum("share").alias("share"))
+    return shared.where(F.col("share") >= matching.threshold - TOLERANCE).select("doc_id")
+
+
+def _thinned(crowded: DataFrame, texts: DataFrame, matching: NearMatching, stage: Stage) -> DataFrame:
+    """The members of crowded buckets; of a bucket with many outside its largest class, only the ``_linkable``."""
+    diverse = stage(_class_sizes(crowded).where(F.col("n_outside") > FEW_TILES).select("bucket"))
+    if diverse.isEmpty():
+        return crowded
+    members = lookup(crowded, diverse, ["bucket"])
+    classed_texts = texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
+    linkable = _linkable(classed_texts.repartition(shuffle_partitions(texts.sparkSession), "doc_id"), matching)
+    return stage(lookup(crowded, diverse, ["bucket"], "left_anti").unionByName(members.join(linkable, "doc_id")))
+
+
+def _tiles_with_outsiders(crowded: DataFrame) -> DataFrame:
+    """Each tile of documents outside a bucket's largest class, joined to each other tile of that bucket."""
     # Tiles inside the largest class have negative numbers, and need not meet each other.
     tile = "if(class_id = largest, -1 - pmod(xxhash64(doc_id), n_inside), pmod(xxhash64(doc_id), n_outside)) AS tile"
     return (
-        lookup(crowded, buckets.where("n_outside > 0"), ["bucket"])
+        lookup(crowded, _class_sizes(crowded).where("n_outside > 0"), ["bucket"])
         .groupBy("bucket", "n_inside", "n_outside", F.expr(tile))
         .agg(F.collect_list("doc_id").alias("doc_ids"))
         .withColumn("other", F.expr("explode(sequence(if(tile < 0, 0, -n_inside), n_outside - 1))"))
@@ -136,7 +175,8 @@ def near_duplicate_classes(docs: DataFrame, matching: NearMatching = NearMatchin
         stars = components(_links(_tiles_with_head(members), candidates, matching), stage)
         crowded = stage(_with_class(members.where("n_tiles > 1"), stars, "doc_id"))
         if not crowded.isEmpty():
-            stars = components(stars.union(_links(_tiles_with_outsiders(crowded), candidates, matching)), stage)
+            tiles = _tiles_with_outsiders(_thinned(crowded, candidates, matching, stage))
+            stars = components(stars.union(_links(tiles, candidates, matching)), stage)
 
         copies = sketches.join(representatives.selectExpr("fingerprint", "doc_id AS representative"), "fingerprint")
         classes = _with_class(copies, stars, "representative")

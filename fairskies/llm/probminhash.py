@@ -9,7 +9,8 @@ from fairskies.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_numbers, ro
 from fairskies.llm.words import spaced_words
 
 # Rounding must not push a similarity that is exactly at the threshold below it.
-_TOLERANCE = 1e-9
+TOLERANCE = 1e-9
+
 _OWNER_BITS = 24
 
 
@@ -118,14 +119,14 @@ def connect(sets: WeightedSets, threshold: float) -> np.ndarray:
     totals = row_sums(sets.weights, sets.bounds, np.float64)
     shares = weights @ np.sign(weights).T / totals[:, None]
     both = shares * shares.T
-    may_reach = (both > 0) & (both >= (threshold - _TOLERANCE) * (shares + shares.T - both))
+    may_reach = (both > 0) & (both >= (threshold - TOLERANCE) * (shares + shares.T - both))
 
     firsts = np.arange(len(sets))
     for one in range(1, len(sets)):
         candidates = np.flatnonzero(may_reach[one, :one])
         while len(candidates):
             other, candidates = candidates[0], candidates[1:]
-            if probability_jaccard(weights[one], weights[other], totals[one], totals[other]) >= threshold - _TOLERANCE:
+            if probability_jaccard(weights[one], weights[other], totals[one], totals[other]) >= threshold - TOLERANCE:
                 kept, merged = sorted(firsts[[one, other]])
                 firsts[firsts == merged] = kept
                 candidates = candidates[firsts[candidates] != kept]

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from fairskies.llm import near_duplicates
 from fairskies.llm.arrays import mix
 from fairskies.llm.near_duplicates import NearMatching, drop_near_duplicates, near_duplicate_classes
 from fairskies.llm.probminhash import WeightedSets, probability_jaccard, sketch
@@ -63,6 +64,25 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, tile_documents):
     assert values(found) == [(doc_id, label, doc_id == label) for doc_id, label in enumerate(classes)]
 
 
+def test_boilerplate_hides_no_copy_and_does_not_make_all_pairs_meet(spark, monkeypatch):
+    chance = random.Random(3)
+    boilerplate = prose(chance, 140)
+    texts = [f"{boilerplate} {prose(chance, 50)}" for _ in range(400)]
+    copied = range(100, 400, 10)
+    texts += [f"{texts[doc_id]} again" for doc_id in copied]
+    compared, tiles_of = set(), near_duplicates._tiles_with_outsiders
+
+    def watching(crowded):
+        compared.update(doc_id for (doc_id,) in values(crowded, "doc_id"))
+        return tiles_of(crowded)
+
+    monkeypatch.setattr(near_duplicates, "_tiles_with_outsiders", watching)
+    # With so few registers, many copies meet their originals only in the buckets of the boilerplate.
+    found = near_duplicate_classes(documents(spark, texts), NearMatching(bands=2, rows=1, tile_documents=8))
+    assert values(found, "doc_id", "class_id") == list(enumerate([*range(400), *copied]))
+    assert 10 < len(compared) and compared <= {*copied, *range(400, len(texts))}
+
+
 def test_the_threshold_is_inclusive_and_short_and_long_texts_are_compared_whole(spark):
     chance = random.Random(2)
     start, long = prose(chance, 30_000), prose(chance, 30_000)
