@@ -26,14 +26,17 @@ from fairskies.session import Stage
 # A tile holds about this many characters, and no line counts for less than a 64th of that.
 TILE_CHARS = 32_768
 
+# Blank lines only lay a text out, so they never count as repeats.
+_HAS_WORDS = r"line RLIKE '\\S'"
+
 
 @dataclass(frozen=True)
 class LineMatching:
     """When a line repeats another.
 
-    A line shorter than one segment is never removed, so blank lines and short headings stay. Each further whole segment
-    of the shorter of two lines allows one edit, up to ``max_edits``: by default none below 32 characters and three from
-    64 on. An edit adds, drops or changes one character.
+    An exact copy always does, however short, unless it is blank. After the first, each whole segment of the shorter of
+    two lines allows one edit, up to ``max_edits``: by default none below 32 characters and three from 64 on. An edit
+    adds, drops or changes one character.
     """
 
     max_edits: int = 3
@@ -48,11 +51,10 @@ class LineMatching:
         return F.least(size_class - 1, F.lit(self.max_edits))
 
 
-def _distinct_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``line`` that is long enough, with the ``place`` where it first occurs. Places sort in corpus order."""
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each ``line`` that is not blank, with the ``place`` where it first occurs. Places sort in corpus order."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.where(F.length("line") >= matching.segment_chars)
-    return lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("place"))
+    return lines.where(_HAS_WORDS).groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("place"))
 
 
 def _substrings(lines: DataFrame, matching: LineMatching, probing: bool) -> DataFrame:
@@ -161,6 +163,7 @@ def _tile_pairs(sides: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _links(lines: DataFrame, matching: LineMatching, stage: Stage, every_link: bool) -> DataFrame:
     """The ``place`` of each distinct line that nearly repeats an ``earlier`` one."""
+    lines = lines.where(matching.allowed_edits(matching.size_class(F.length("line"))) > 0)
     hits = stage(_hits(lines, matching))
     involved = hits.select(F.explode(F.array("place", "head")).alias("place")).distinct()
     entry = F.struct("place", F.length("line").alias("length"), "line").alias("entry")
@@ -184,7 +187,7 @@ def similar_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> D
     A place is the ``doc_id`` and line ``number``, from 0, of a line's first occurrence. Exact copies are not expanded.
     """
     with workspace(docs.sparkSession) as stage:
-        lines = stage(_distinct_lines(texts_of(docs), matching))
+        lines = stage(_distinct_lines(texts_of(docs)))
         return store(_links(lines, matching, stage, every_link=True).distinct())
 
 
@@ -192,7 +195,7 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Each document as the struct ``row``, with the ``text`` that is left of it and the counts of its lines."""
     docs = one_per_id(docs)
     with workspace(docs.sparkSession) as stage:
-        lines = stage(_distinct_lines(docs.select("doc_id", F.col("text").cast("string")), matching))
+        lines = stage(_distinct_lines(docs.select("doc_id", F.col("text").cast("string"))))
         near = _links(lines, matching, stage, every_link=False).select("place", F.lit(True).alias("is_near"))
         places = lines.select("place", F.lit(False).alias("is_near")).union(near)
         verdicts = store(
@@ -202,12 +205,9 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
             )
         )
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(verdicts.hint("shuffle_hash"), "doc_id", "left")
-    is_short = f"length(line) < {matching.segment_chars}"
-    short = f"array_compact(transform(lines, (line, number) -> if({is_short}, number, NULL)))"
+    blank = f"array_compact(transform(lines, (line, number) -> if({_HAS_WORDS}, NULL, number)))"
     # Spark copies what a filter uses into the filter, so one on the new text would split the old once per kept line.
-    has_words_only_in_long_lines = (
-        rf"exists(lines, line -> NOT {is_short}) AND NOT exists(lines, line -> {is_short} AND line RLIKE '\\S')"
-    )
+    had_words = f"exists(lines, line -> {_HAS_WORDS})"
     return (
         rows.selectExpr(
             "row",
@@ -215,14 +215,14 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
             "coalesce(array_except(firsts, near), array()) AS originals",
             "coalesce(size(near), 0) AS n_near",
         )
-        .withColumn("kept", F.expr(f"sort_array(concat(originals, {short}))"))
+        .withColumn("kept", F.expr(f"sort_array(concat(originals, {blank}))"))
         .selectExpr(
             "row",
             "if(row.text IS NULL, NULL, array_join(transform(kept, number -> lines[number]), '\\n')) AS text",
             "size(lines) AS n_lines",
             "size(lines) - size(kept) - n_near AS n_exact",
             "n_near",
-            f"size(originals) = 0 AND {has_words_only_in_long_lines} AS is_emptied",
+            f"size(originals) = 0 AND {had_words} AS is_emptied",
         )
     )
 
@@ -230,9 +230,9 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Remove every line that repeats an earlier one, by ``doc_id`` and then position, whether or not that one stays.
 
-    Lines end at line feeds. A null or empty text has no lines and stays as it is. A text of any length is read whole.
-    Rows without an id are left out, and of rows that share one the greatest text counts. Other columns are ignored, and
-    no documents give no rows.
+    Lines end at line feeds, and blank ones stay. A null or empty text has no lines and stays as it is. A text of any
+    length is read whole. Rows without an id are left out, and of rows that share one the greatest text counts. Other
+    columns are ignored, and no documents give no rows.
 
     Returns:
         Per document, ``doc_id``; the ``text`` that is left; ``n_lines``, before; and how many of them went as exact

@@ -27,7 +27,9 @@ def levenshtein(left: str, right: str) -> int:
 
 
 def repeats(left: str, right: str, matching: LineMatching) -> bool:
-    allowed = min(min(len(left), len(right)) // matching.segment_chars - 1, matching.max_edits)
+    if not (left.strip() and right.strip()):
+        return False
+    allowed = min(max(min(len(left), len(right)) // matching.segment_chars - 1, 0), matching.max_edits)
     return abs(len(left) - len(right)) <= allowed and levenshtein(left, right) <= allowed
 
 
@@ -63,7 +65,7 @@ def test_removals_and_links_equal_comparing_all_pairs(spark, monkeypatch, matchi
     for doc_id, lines in enumerate(texts):
         kept, n_exact = [], 0
         for number, line in enumerate(lines):
-            n_exact += line in places and len(line) >= matching.segment_chars
+            n_exact += line in places and bool(line.strip())
             kept += [] if any(repeats(earlier, line, matching) for earlier in places) else [line]
             places.setdefault(line, (doc_id, number))
         expected.append((doc_id, "\n".join(kept), len(lines), n_exact, len(lines) - len(kept) - n_exact))
@@ -74,6 +76,14 @@ def test_removals_and_links_equal_comparing_all_pairs(spark, monkeypatch, matchi
     assert len(links) > 200 and values(similar_lines(docs, matching)) == sorted(links)
 
 
+def test_exact_copies_go_however_short_and_blank_lines_stay(spark):
+    blanks = f"\n\t\n{' ' * 40}"
+    docs = documents(spark, [f"Menu\n{blanks}\n*\nMenu", f"*\n{blanks}\nMenus", "Menu\n\n*", blanks])
+    kept = [(0, f"Menu\n{blanks}\n*", 6, 1, 0), (1, f"{blanks}\nMenus", 5, 1, 0), (3, blanks, 3, 0, 0)]
+    assert values(deduplicate_lines(docs)) == sorted([*kept, (2, "", 3, 2, 0)])
+    assert values(drop_repeated_lines(docs)) == [row[:2] for row in kept]
+
+
 def filled_templates(chance: random.Random, count: int) -> list[str]:
     """Lines of one length that begin alike and differ in a made-up code, in the middle or at the end."""
     endings = "number {}, which we have sent", "which is now late, as code {}"

@@ -1,6 +1,7 @@
 """Every query and pipeline stage on nulls, repeated rows, clashing columns and empty tables, and the whole pipeline."""
 
 import random
+import textwrap
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
@@ -91,11 +92,11 @@ def test_a_filtering_stage_hands_on_all_columns_and_the_greatest_text_of_an_id(r
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     chance = random.Random(2)
     item, footer = prose(chance, 25), prose(chance, 12)
-    # The insult is made up. Lines of one word are too short for line deduplication, so only MinHash finds that copy.
+    # The insult is made up. The wrapped passage shares no line with its original, so only MinHash finds that copy.
     texts = {n: prose(chance, 20) + (" zorgbrain" if n % 4 == 0 else "") for n in range(200)}
-    column = prose(chance, 100).replace(" ", "\n")
+    passage = prose(chance, 100)
     texts |= {201: texts[1], 202: footer, 203: f"hello\n{footer}!"}
-    texts |= {205: column, 206: f"{column}\nend", 207: f"see {item}"}
+    texts |= {205: passage, 206: f"{textwrap.fill(passage)}\nend", 207: f"see {item}"}
     labels = [(n, 1, int(n % 4 == 0)) for n in range(160)]
     folder = write_tables(tmp_path, documents=list(texts.items()), labels=labels, benchmark=[(1, item)])
 
