@@ -8,6 +8,8 @@ The *sides* of buckets are rows of a ``bucket``, which is a ``key`` and its memb
 line; and whether the line is ``probing`` the bucket or a member of it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +82,9 @@ def _parts(lines: DataFrame, cuts: DataFrame, edits: Column) -> DataFrame:
     )
 
 
-def divide_crowded(sides: DataFrame, lines: DataFrame, edits: Column, stage: Stage) -> DataFrame:
+def divide_crowded(
+    sides: DataFrame, lines: DataFrame, edits: Column, stage: Stage, settle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Divide each crowded bucket, and then its parts, for as long as that at least halves the pairs in it.
 
     The first division need only halve the pairs of the largest part, as it may do no more than separate templates.
@@ -88,17 +92,18 @@ def divide_crowded(sides: DataFrame, lines: DataFrame, edits: Column, stage: Sta
     Args:
         lines: The ``line`` at each ``place``.
         edits: How many edits a copy of a member may have, in terms of ``bucket``.
+        settle: Takes the sides of new parts, and returns them without the probes that need no further comparison.
 
     Returns:
         Sides with the ``n_probes`` and ``n_members`` of their buckets. A probe still meets each member that it met
-        before and is within the edits of.
+        before and is within the edits of, unless it was settled.
     """
     finished, sizes = [], stage(_sizes(sides))
     while not (crowded := sizes.where(f"n_pairs > {CROWDED_COMPARISONS} * (n_probes + n_members)")).isEmpty():
         crowd = stage(lookup(sides, crowded.select("bucket"), ["bucket"]).join(lines, "place"))
         # Sums of doubles depend on their order, and a task that runs again must not cut a bucket differently.
         cuts = stage(_cuts(crowd.where("NOT probing"), edits))
-        parts = _parts(crowd, cuts, edits)
+        parts = settle(_parts(crowd, cuts, edits))
         part_sizes = stage(_sizes(parts, "parent"))
         n_left = F.sum("n_pairs") if finished else F.max("n_pairs")
         left = part_sizes.groupBy(F.col("parent").alias("bucket")).agg(n_left.alias("n_left"))

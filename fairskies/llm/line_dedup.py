@@ -7,8 +7,8 @@ segment can lie, and the pairs that meet are verified by ``edit_distance``.
 Lines of about the same length have segments of the same size, laid out from both ends, so one probe serves them all.
 Exact copies collapse first. A line is then tried against the earliest line of each bucket that it hits, which settles
 the near copies of that line in linear time, however many. Only a line that is still unmatched meets the rest of its
-buckets. ``line_buckets`` first divides those that are crowded, and what is left is compared in tiles of bounded size
-that are spread over all tasks.
+buckets. ``line_buckets`` first divides those that are crowded, the earliest line of each part is tried in the same way,
+and what is left is compared in tiles of bounded size that are spread over all tasks.
 """
 
 from dataclasses import dataclass
@@ -20,12 +20,15 @@ from fairskies.llm.edit_distance import char_parities, edit_distance, fixed_widt
 from fairskies.llm.inputs import one_per_id, texts_of
 from fairskies.llm.line_buckets import divide_crowded
 from fairskies.llm.storage import shuffle_partitions, store, workspace
-from fairskies.operators.frames import lookup
+from fairskies.operators.frames import lookup, union_all
 from fairskies.session import Stage
 
 # A tile holds about this many characters, and no line counts for less than a 64th of that.
 TILE_CHARS = 32_768
 
+# Segments this wide are rare enough to spare a few characters, so their widths go in steps, which saves probes.
+_WIDE, _WIDTH_STEP = 16, 4
+
 # Blank lines only lay a text out, so they never count as repeats.
 _HAS_WORDS = r"line RLIKE '\\S'"
 
@@ -34,21 +37,13 @@ _HAS_WORDS = r"line RLIKE '\\S'"
 class LineMatching:
     """When a line repeats another.
 
-    An exact copy always does, however short, unless it is blank. After the first, each whole segment of the shorter of
-    two lines allows one edit, up to ``max_edits``: by default none below 32 characters and three from 64 on. An edit
-    adds, drops or changes one character.
+    An exact copy always does, however short, unless it is blank. A near copy does if it is within ``max_edits`` and
+    both lines have at least ``min_chars`` characters, as a few edits turn one short word into any other. An edit adds,
+    drops or changes one character.
     """
 
     max_edits: int = 3
-    segment_chars: int = 16
-
-    def size_class(self, length: Column) -> Column:
-        """How many whole segments a line of this length has room for."""
-        return F.floor(length / self.segment_chars).cast("int")
-
-    def allowed_edits(self, size_class: Column) -> Column:
-        """How many edits a line of this class may have."""
-        return F.least(size_class - 1, F.lit(self.max_edits))
+    min_chars: int = 16
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
@@ -57,6 +52,15 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     return lines.where(_HAS_WORDS).groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("place"))
 
 
+def _stepped(width: Column) -> Column:
+    return F.when(width < _WIDE, width).otherwise(width - width % _WIDTH_STEP)
+
+
+def _segment_width(length: Column, matching: LineMatching) -> Column:
+    """The width of each of the ``max_edits + 1`` segments of a line of this length."""
+    return _stepped(F.floor(length / (matching.max_edits + 1)).cast("int"))
+
+
 def _substrings(lines: DataFrame, matching: LineMatching, probing: bool) -> DataFrame:
     """The ``key`` of each segment of a line, or if probing, of each substring where a near copy's segment can lie.
 
@@ -69,21 +73,20 @@ def _substrings(lines: DataFrame, matching: LineMatching, probing: bool) -> Data
         for number in range(matching.max_edits + 1)
         for shift in (range(-(number // 2), number // 2 + 1) if probing else [0])
     )
-    length, size_class, rank = F.col("length"), F.col("size_class"), F.col("rank")
-    classes = F.sequence(matching.size_class(length - reach), matching.size_class(length + reach))
-    n_segments = matching.allowed_edits(size_class) + 1
-    width = F.floor(size_class * matching.segment_chars / n_segments).cast("int")
+    length, width, rank = F.col("length"), F.col("width"), F.col("rank")
+    shortest = F.greatest(length - reach, F.lit(matching.min_chars))
+    widths = F.sequence(_segment_width(shortest, matching), _segment_width(length + reach, matching))
     start = F.when(F.col("segment") % 2 == 0, rank * width).otherwise(length - (rank + 1) * width) + F.col("shift")
     return (
         lines.withColumn("length", F.length("line"))
-        .withColumn("size_class", F.explode(classes))
+        .withColumn("width", F.explode(widths))
+        .where(width == _stepped(width))
         .select("*", F.expr(f"inline(array({layout}))"))
-        .where((n_segments > 1) & (F.col("segment") < n_segments))
         .select(
-            F.xxhash64("size_class", "segment", F.substring("line", start + 1, width)).alias("key"),
+            F.xxhash64("width", "segment", F.substring("line", start + 1, width)).alias("key"),
             "length",
             "place.*",
-            ((F.col("shift") == 0) & (size_class == matching.size_class(length))).alias("is_own"),
+            ((F.col("shift") == 0) & (width == _segment_width(length, matching))).alias("is_own"),
         )
     )
 
@@ -123,10 +126,10 @@ def _verified(tile_pairs: DataFrame, matching: LineMatching, every_link: bool, s
 
     def links_of(probe: Column) -> Column:
         def is_repeated(member: Column) -> Column:
-            allowed = matching.allowed_edits(matching.size_class(F.least(probe["length"], member["length"])))
-            distance = edit_distance(probe["line"], member["line"], matching.max_edits)
+            allowed = matching.max_edits
+            distance = edit_distance(probe["line"], member["line"], allowed)
             n_flipped = F.bit_count(probe["parities"].bitwiseXOR(member["parities"]))
-            return (n_flipped <= 2 * matching.max_edits) & (member["place"] < probe["place"]) & (distance <= allowed)
+            return (n_flipped <= 2 * allowed) & (member["place"] < probe["place"]) & (distance <= allowed)
 
         found = F.filter("members", is_repeated)["place"]
         return F.struct(probe["place"].alias("place"), (found if every_link else F.slice(found, 1, 1)).alias("found"))
@@ -163,22 +166,31 @@ def _tile_pairs(sides: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _links(lines: DataFrame, matching: LineMatching, stage: Stage, every_link: bool) -> DataFrame:
     """The ``place`` of each distinct line that nearly repeats an ``earlier`` one."""
-    lines = lines.where(matching.allowed_edits(matching.size_class(F.length("line"))) > 0)
+    lines = lines.where(F.length("line") >= matching.min_chars)
     hits = stage(_hits(lines, matching))
     involved = hits.select(F.explode(F.array("place", "head")).alias("place")).distinct()
     entry = F.struct("place", F.length("line").alias("length"), "line").alias("entry")
     entries = stage(lines.join(involved.hint("shuffle_hash"), "place").select("place", entry))
 
-    to_heads = stage(_verified(_head_pairs(hits, entries), matching, every_link))
-    unsettled = hits if every_link else hits.join(to_heads, "place", "left_anti")
+    to_heads = [stage(_verified(_head_pairs(hits, entries), matching, every_link))]
+
+    def settle(parts: DataFrame) -> DataFrame:
+        if every_link:
+            return parts
+        heads = parts.where("NOT probing").groupBy("bucket").agg(F.min("place").alias("head"))
+        part_hits = lookup(parts.where("probing"), heads, ["bucket"]).where("head < place")
+        to_heads.append(stage(_verified(_head_pairs(part_hits, entries), matching, every_link)))
+        settled = to_heads[-1].select("place", F.lit(True).alias("probing"))
+        return parts.join(settled, ["place", "probing"], "left_anti").select(parts.columns)
+
+    unsettled = hits if every_link else hits.join(to_heads[0], "place", "left_anti")
     # A line has business with the rest of a bucket only if it comes after the second line in it.
     members = hits.where("is_member")
     seconds = members.groupBy("bucket").agg(F.min("place").alias("second"))
     probes = stage(lookup(unsettled, seconds, ["bucket"]).where("second < place").select("bucket", "place"))
     sides = probes.withColumn("probing", F.lit(True)).union(members.select("bucket", "place", F.lit(False)))
-    edits = matching.allowed_edits(matching.size_class(F.col("bucket.length")))
-    sides = divide_crowded(sides, entries.select("place", "entry.line"), edits, stage)
-    return to_heads.union(_verified(_tile_pairs(sides, entries), matching, every_link, screened=True))
+    sides = divide_crowded(sides, entries.select("place", "entry.line"), F.lit(matching.max_edits), stage, settle)
+    return union_all([*to_heads, _verified(_tile_pairs(sides, entries), matching, every_link, screened=True)])
 
 
 def similar_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:

@@ -86,7 +86,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier line of the corpus, exactly or within three edits."""
+    """Each document without the lines that repeat an earlier line of the corpus, exactly or within three edits.
+
+    Blank lines stay, and lines under 16 characters match only exactly.
+    """
     return deduplicate_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -29,7 +29,7 @@ def levenshtein(left: str, right: str) -> int:
 def repeats(left: str, right: str, matching: LineMatching) -> bool:
     if not (left.strip() and right.strip()):
         return False
-    allowed = min(max(min(len(left), len(right)) // matching.segment_chars - 1, 0), matching.max_edits)
+    allowed = matching.max_edits if min(len(left), len(right)) >= matching.min_chars else 0
     return abs(len(left) - len(right)) <= allowed and levenshtein(left, right) <= allowed
 
 
@@ -52,11 +52,11 @@ def test_an_edit_flips_at_most_two_parities(spark):
     assert values(counted) == sorted((*pair, count) for pair, count in zip(pairs, [0, 0, 1, 2, 1, 8]))
 
 
-@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(max_edits=4, segment_chars=3)], ids=str)
+@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(max_edits=4, min_chars=3)], ids=str)
 def test_removals_and_links_equal_comparing_all_pairs(spark, monkeypatch, matching):
     monkeypatch.setattr(line_dedup, "TILE_CHARS", 200)
     chance = random.Random(1)
-    bases = [prose(chance, 40)[: matching.segment_chars * segments] for segments in (1, 2, 3, 4, 5, 7)]
+    bases = [prose(chance, 40)[: matching.min_chars * times] for times in (1, 2, 3, 4, 5, 7)]
     variants = [edited(chance, base, chance.randrange(6)) for base in bases for _ in range(40)] + ["", " "] * 5
     chance.shuffle(variants)
     texts = [variants[start : start + 5] for start in range(0, len(variants), 5)]
@@ -84,6 +84,14 @@ def test_exact_copies_go_however_short_and_blank_lines_stay(spark):
     assert values(drop_repeated_lines(docs)) == [row[:2] for row in kept]
 
 
+def test_three_edits_apply_from_sixteen_characters_on(spark):
+    chance = random.Random(5)
+    bases = ["".join(chance.choices(string.ascii_letters, k=length)) for length in range(16, 100)]
+    kept = ["All rights reserved.", "Fifteen letters", "Fifteen letters!", *bases, *(f"####{base}" for base in bases)]
+    copies = ["All rights reserved", *(f"{base[:2]}+{base[2:9]}+{base[9:]}+" for base in bases)]
+    assert values(drop_repeated_lines(documents(spark, kept + copies))) == list(enumerate(kept))
+
+
 def filled_templates(chance: random.Random, count: int) -> list[str]:
     """Lines of one length that begin alike and differ in a made-up code, in the middle or at the end."""
     endings = "number {}, which we have sent", "which is now late, as code {}"
@@ -130,5 +138,12 @@ def test_only_documents_that_lose_all_their_words_go_and_no_python_runs(spark, m
 
 
 def test_a_text_of_very_many_lines_takes_linear_time(spark):
-    lines = [f"line number {number:06}" for number in range(100_000)]
+    chance = random.Random(6)
+    lines = ["".join(chance.choices(string.ascii_letters, k=18)) for _ in range(100_000)]
     assert values(drop_repeated_lines(documents(spark, ["\n".join(lines * 2)]))) == [(0, "\n".join(lines))]
+
+
+def test_very_many_short_near_copies_are_not_all_compared(spark):
+    lines = [f"line number {number:06}" for number in range(100_000)]
+    cleaned = deduplicate_lines(documents(spark, ["\n".join(lines * 2)]))
+    assert values(cleaned) == [(0, lines[0], 200_000, 100_000, 99_999)]
