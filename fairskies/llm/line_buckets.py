@@ -1,11 +1,12 @@
 """Dividing the crowded buckets of a segment index, such as those of lines that fill in one template.
 
-Any ``k + 1`` segments that cover a line will do to find its copies within ``k`` edits. The members of a bucket have one
-length, so they can be cut anew where it suits them: each segment gets an equal part of what varies among them, and only
-lines that agree in such a segment stay together. The cuts decide how much is compared, never what is found.
+Any ``k + 1`` segments that cover a line will do to find its copies within ``k`` edits. The members of a bucket have
+about one length, so they can be cut anew where it suits them: each segment gets an equal part of what varies among
+them, and only lines that agree in such a segment stay together. The cuts decide how much is compared, never what is
+found.
 
-The *sides* of buckets are rows of a ``bucket``, which is a ``key`` and its members' ``length``; the ``place`` of a
-line; and whether the line is ``probing`` the bucket or a member of it.
+The *sides* of buckets are rows of a ``bucket``, which is a ``key`` and the greatest ``length`` that a member can have;
+the ``place`` of a line; and whether the line is ``probing`` the bucket or a member of it.
 """
 
 from collections.abc import Callable
@@ -62,7 +63,8 @@ def _cuts(members: DataFrame, edits: Column) -> DataFrame:
 def _parts(lines: DataFrame, cuts: DataFrame, edits: Column) -> DataFrame:
     """The sides of the buckets that the new segments make, each with the ``parent`` bucket that it is part of.
 
-    Some intact segment has no more edits on either side than segments, which limits the shifts that a probe tries.
+    Some intact segment has no more edits before it than segments, which limits the shifts that a probe tries. Segments
+    may run past the end of a line: that is like padding all lines, which adds no edit.
     """
     segment, shift, probing = F.col("segment"), F.col("shift"), F.col("probing")
     start, end = F.col("cuts")[segment], F.col("cuts")[segment + 1]
@@ -72,7 +74,6 @@ def _parts(lines: DataFrame, cuts: DataFrame, edits: Column) -> DataFrame:
         lookup(lines, cuts, ["bucket"])
         .withColumn("segment", F.explode(F.sequence(F.lit(0), edits)))
         .withColumn("shift", F.explode(F.sequence(-reach, reach)))
-        .where(F.abs(F.length("line") - F.col("bucket.length") - shift) <= edits - segment)
         .select(
             F.col("bucket").alias("parent"),
             F.struct(key.alias("key"), "bucket.length").alias("bucket"),
@@ -103,7 +104,7 @@ def divide_crowded(
         crowd = stage(lookup(sides, crowded.select("bucket"), ["bucket"]).join(lines, "place"))
         # Sums of doubles depend on their order, and a task that runs again must not cut a bucket differently.
         cuts = stage(_cuts(crowd.where("NOT probing"), edits))
-        parts = settle(_parts(crowd, cuts, edits))
+        parts = settle(stage(_parts(crowd, cuts, edits)))
         part_sizes = stage(_sizes(parts, "parent"))
         n_left = F.sum("n_pairs") if finished else F.max("n_pairs")
         left = part_sizes.groupBy(F.col("parent").alias("bucket")).agg(n_left.alias("n_left"))

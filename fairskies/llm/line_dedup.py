@@ -4,11 +4,12 @@ This is the partition-based join of Li et al. (2011). A line that may have ``k``
 segments, one of which any near copy has intact. Each line probes the index with the few substrings at which such a
 segment can lie, and the pairs that meet are verified by ``edit_distance``.
 
-Lines of about the same length have segments of the same size, laid out from both ends, so one probe serves them all.
-Exact copies collapse first. A line is then tried against the earliest line of each bucket that it hits, which settles
-the near copies of that line in linear time, however many. Only a line that is still unmatched meets the rest of its
-buckets. ``line_buckets`` first divides those that are crowded, the earliest line of each part is tried in the same way,
-and what is left is compared in tiles of bounded size that are spread over all tasks.
+Lines of about the same length have segments of the same size, laid out from both ends, so they share one bucket per
+segment, and a line visits it once however many lengths it holds. Exact copies collapse first. A line is then tried
+against the earliest line of about its length in each bucket that it hits, which settles the near copies of that line in
+linear time, however many. Only a line that is still unmatched meets the rest of its buckets. ``line_buckets`` first
+divides those that are crowded, the earliest line of each part is tried in the same way, and what is left is compared in
+tiles of bounded size that are spread over all tasks.
 """
 
 from dataclasses import dataclass
@@ -92,37 +93,35 @@ def _substrings(lines: DataFrame, matching: LineMatching, probing: bool) -> Data
 
 
 def _hits(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The buckets, each one segment of lines of one length, in which a line finds an earlier line of about its length.
+    """One row per line and bucket in which it finds an earlier line of about its length.
 
-    Every line hits its own buckets too, so the hits marked ``is_member`` list all of a bucket but its ``head``.
+    ``heads`` has the earliest line of each such length, and ``head`` is the first of those. Every line hits its own
+    buckets too, so the hits marked ``is_member`` list all of a bucket but its heads.
     """
     place = F.struct("doc_id", "number")
     index = _substrings(lines, matching, probing=False)
     buckets = index.groupBy("key", F.col("length").alias("indexed_length")).agg(F.min(place).alias("head"))
     gap = F.abs(F.col("length") - F.col("indexed_length"))
+    width = _segment_width(F.col("indexed_length"), matching)
+    longest = (width + F.when(width < _WIDE, 1).otherwise(_WIDTH_STEP)) * (matching.max_edits + 1) - 1
     return (
         _substrings(lines, matching, probing=True)
         .join(buckets.hint("shuffle_hash"), "key")
         .where((gap <= matching.max_edits) & (F.col("head") < place))
-        .select(
-            F.struct("key", F.col("indexed_length").alias("length")).alias("bucket"),
-            "head",
-            place.alias("place"),
-            (F.col("is_own") & (gap == 0)).alias("is_member"),
-        )
+        .groupBy(F.struct("key", longest.alias("length")).alias("bucket"), place.alias("place"))
+        .agg(F.collect_set("head").alias("heads"), F.bool_or(F.col("is_own") & (gap == 0)).alias("is_member"))
+        .withColumn("head", F.array_min("heads"))
     )
 
 
-def _verified(tile_pairs: DataFrame, matching: LineMatching, every_link: bool, screened: bool = False) -> DataFrame:
+def _verified(tile_pairs: DataFrame, matching: LineMatching, every_link: bool) -> DataFrame:
     """Links from the lines in ``probes`` to earlier lines in ``members`` that they repeat; else one link per line.
 
-    Args:
-        screened: Skip the pairs whose characters alone prove too many edits, which pays where a line meets many.
+    The pairs whose characters alone prove too many edits are skipped.
     """
 
     def widened(entry: Column) -> Column:
-        parities = char_parities(entry["line"]) if screened else F.lit(0)
-        return entry.withField("parities", parities).withField("line", fixed_width(entry["line"]))
+        return entry.withField("line", fixed_width(entry["line"]))
 
     def links_of(probe: Column) -> Column:
         def is_repeated(member: Column) -> Column:
@@ -141,10 +140,10 @@ def _verified(tile_pairs: DataFrame, matching: LineMatching, every_link: bool, s
 
 
 def _head_pairs(hits: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each line beside each of the heads that it found, as tiles of one."""
-    heads = entries.select(F.col("place").alias("head"), F.array("entry").alias("members"))
-    probes = entries.select("place", F.array("entry").alias("probes"))
-    return hits.select("place", "head").distinct().join(heads, "head").join(probes, "place")
+    """Each line, as a tile of one, beside a tile of the heads that it found: at most one per bucket that it hits."""
+    heads = hits.select("place", "head").distinct().join(entries.withColumnRenamed("place", "head"), "head")
+    tiles = heads.groupBy("place").agg(F.collect_list("entry").alias("members"))
+    return tiles.join(entries.select("place", F.array("entry").alias("probes")), "place")
 
 
 def _tile_pairs(sides: DataFrame, entries: DataFrame) -> DataFrame:
@@ -168,8 +167,8 @@ def _links(lines: DataFrame, matching: LineMatching, stage: Stage, every_link: b
     """The ``place`` of each distinct line that nearly repeats an ``earlier`` one."""
     lines = lines.where(F.length("line") >= matching.min_chars)
     hits = stage(_hits(lines, matching))
-    involved = hits.select(F.explode(F.array("place", "head")).alias("place")).distinct()
-    entry = F.struct("place", F.length("line").alias("length"), "line").alias("entry")
+    involved = hits.select(F.explode(F.array_append("heads", F.col("place"))).alias("place")).distinct()
+    entry = F.struct("place", char_parities(F.col("line")).alias("parities"), "line").alias("entry")
     entries = stage(lines.join(involved.hint("shuffle_hash"), "place").select("place", entry))
 
     to_heads = [stage(_verified(_head_pairs(hits, entries), matching, every_link))]
@@ -177,20 +176,22 @@ def _links(lines: DataFrame, matching: LineMatching, stage: Stage, every_link: b
     def settle(parts: DataFrame) -> DataFrame:
         if every_link:
             return parts
-        heads = parts.where("NOT probing").groupBy("bucket").agg(F.min("place").alias("head"))
-        part_hits = lookup(parts.where("probing"), heads, ["bucket"]).where("head < place")
+        part_members = parts.where("NOT probing")
+        part_heads = part_members.groupBy("bucket").agg(F.min("place").alias("head"))
+        part_hits = stage(lookup(parts.where("probing"), part_heads, ["bucket"]).where("head < place").distinct())
         to_heads.append(stage(_verified(_head_pairs(part_hits, entries), matching, every_link)))
-        settled = to_heads[-1].select("place", F.lit(True).alias("probing"))
-        return parts.join(settled, ["place", "probing"], "left_anti").select(parts.columns)
+        return part_hits.join(to_heads[-1], "place", "left_anti").select(parts.columns).union(part_members)
 
     unsettled = hits if every_link else hits.join(to_heads[0], "place", "left_anti")
-    # A line has business with the rest of a bucket only if it comes after the second line in it.
-    members = hits.where("is_member")
+    # A line has business with the rest of a bucket only if it comes after a second line in it.
+    members = hits.where("is_member").select("bucket", "place")
     seconds = members.groupBy("bucket").agg(F.min("place").alias("second"))
-    probes = stage(lookup(unsettled, seconds, ["bucket"]).where("second < place").select("bucket", "place"))
-    sides = probes.withColumn("probing", F.lit(True)).union(members.select("bucket", "place", F.lit(False)))
+    waiting = lookup(unsettled, seconds, ["bucket"], "left").where("second < place OR size(heads) > 1")
+    heads = hits.select("bucket", F.explode("heads").alias("place")).distinct()
+    probes = waiting.select("bucket", "place", F.lit(True).alias("probing"))
+    sides = stage(probes.union(members.union(heads).withColumn("probing", F.lit(False))))
     sides = divide_crowded(sides, entries.select("place", "entry.line"), F.lit(matching.max_edits), stage, settle)
-    return union_all([*to_heads, _verified(_tile_pairs(sides, entries), matching, every_link, screened=True)])
+    return union_all([*to_heads, _verified(_tile_pairs(sides, entries), matching, every_link)])
 
 
 def similar_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:

@@ -125,6 +125,23 @@ def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
     assert values(drop_repeated_lines(documents(spark, lines + copies))) == list(enumerate(lines))
 
 
+def test_a_line_visits_each_shared_segment_once_however_many_lengths_its_variants_have(spark, monkeypatch):
+    chance = random.Random(7)
+    base = "".join(chance.choices(string.ascii_letters, k=160))
+    insertions = ("".join(chance.choices(string.ascii_letters, k=chance.randrange(1, 15))) for _ in range(200))
+    lines = list(dict.fromkeys(base[:70] + insertion + base[70:] for insertion in insertions))
+
+    def with_few_visits(sides, *arguments):
+        assert len(lines) < sides.where("probing").count() <= 4 * len(lines)
+        return line_buckets.divide_crowded(sides, *arguments)
+
+    monkeypatch.setattr(line_dedup, "divide_crowded", with_few_visits)
+    numbered = frame(spark, list(enumerate(lines)), "id bigint, line string")
+    is_link = F.expr("earlier_id < id AND levenshtein(line, earlier, 3) >= 0")
+    expected = values(numbered.join(numbered.toDF("earlier_id", "earlier"), is_link, "left_anti"))
+    assert len(expected) < len(lines) and values(drop_repeated_lines(documents(spark, lines))) == expected
+
+
 def test_only_documents_that_lose_all_their_words_go_and_no_python_runs(spark, monkeypatch):
     plans, write = [], type(spark.range(0).write).parquet
     monkeypatch.setattr(
