@@ -41,6 +41,7 @@ HISTORY = {
         partitioning,
         sort_by=dataset.slot_key,
         reduce=partial(history, dataset=dataset),
+        key=dataset.history_key,
     )
     for dataset, partitioning in _HISTORY_PARTITIONING.items()
 }
@@ -51,6 +52,7 @@ LATEST_FORECAST = Table(
     BY_FORECAST_DAY,
     sort_by=FORECAST.slot_key,
     reduce=partial(latest, dataset=FORECAST),
+    key=FORECAST.slot_key,
 )
 
 LATEST_ARCHIVE = Table(
@@ -59,6 +61,7 @@ LATEST_ARCHIVE = Table(
     BY_MONTH,
     sort_by=ARCHIVE.slot_key,
     reduce=partial(keep_last_with_origin, keys=ARCHIVE.slot_key),
+    key=ARCHIVE.slot_key,
 )
 
 DIMENSION = Table("star/cities", CITY_DIMENSION_SCHEMA)
@@ -73,6 +76,7 @@ def _facts_by_city(dataset: Dataset) -> Table:
         sort_by=("city_id",),
         reduce=partial(keep_last, keys=dataset.history_key, order=(*dataset.merge_order, "city_id")),
         hidden=schema_of(("city", "batch_seq")),
+        key=dataset.history_key,
     )
 
 

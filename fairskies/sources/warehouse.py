@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fairskies.operators.frames import in_key_ranges
 from fairskies.session import materialize, scratch_path, split_hot_joins
 from fairskies.sources import csv_tables
 from fairskies.sources.folders import Folder
@@ -73,6 +74,8 @@ class Table:
         csv: Whether it is written as CSV with headers, not as Parquet.
         reduce: Turns rows into one row per key, with the same result however they are batched. Upserts need it.
         hidden: Further stored columns, as DDL, that only serve to maintain the table.
+        key: The columns of that key. If they are named, ``reduce`` runs on ranges of bounded size, and takes the
+            column of the partition as ``within``.
     """
 
     name: str
@@ -80,8 +83,9 @@ class Table:
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
     csv: bool = False
-    reduce: Callable[[DataFrame], DataFrame] | None = None
+    reduce: Callable[..., DataFrame] | None = None
     hidden: str = ""
+    key: tuple[str, ...] = ()
 
     @cached_property
     def columns(self) -> list[str]:
@@ -170,6 +174,14 @@ class Snapshot:
             return csv_tables.read_export(self.spark, folders, table.schema)
         return self.spark.read.schema(table.stored_schema).parquet(*folders)
 
+    def _one_per_key(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Reduce rows in one shuffle that leaves each task a bounded run of a partition's keys, ready to write."""
+        if not (table.key and table.partitioning):
+            return table.reduce(rows)
+        label = table.partitioning.name
+        ranges = in_key_ranges(rows.withColumn(label, self._partition_label(table)), [label, *table.key])
+        return table.reduce(ranges, within=[label]).drop(label)
+
     def written_rows(self, table: Table) -> DataFrame:
         """All rows in the table's folders, superseded ones included, which takes no shuffle."""
         return self._scan(table, self.folders(table))
@@ -253,7 +265,8 @@ class Transaction(Snapshot):
         Args:
             arranged: The rows have distinct keys and come from a table that is partitioned alike.
         """
-        written = self._write(table, rows if arranged else table.reduce(rows.select(table.stored_columns)), arranged)
+        distinct = rows if arranged else self._one_per_key(table, rows.select(table.stored_columns))
+        written = self._write(table, distinct, arranged or bool(table.key))
         self._add_folders(table, self._partitions(table), written, may_overlap=True)
 
     def _add_folders(
