@@ -207,7 +207,7 @@ class Snapshot:
 
         if not overlapping:
             return scan(settled)
-        resolved = table.reduce(scan(overlapping))
+        resolved = self._one_per_key(table, scan(overlapping))
         return resolved.unionByName(scan(settled)) if settled else resolved
 
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:

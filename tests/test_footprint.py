@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairskies import session
-from fairskies.datasets import DATASETS
+from fairskies.datasets import ARCHIVE, DATASETS
 from fairskies.plans.merge import merge_rows
+from fairskies.plans.tables import HISTORY
 from tests.builders import archive_row, current_row, forecast_row, readings
-from tests.comparing import plan
+from tests.comparing import assert_same, plan, values
 
 CITIES = [f"City {number}" for number in range(40)]
 
@@ -50,6 +51,18 @@ def merge_a_row_per_city(warehouse, batch_seq: int) -> None:
         merge_rows(transaction, rows)
 
 
+def test_a_history_is_merged_and_read_in_tasks_of_bounded_size(spark, warehouse, small_tasks):
+    for batch_seq in (1, 2):
+        batch = readings(spark, ARCHIVE, [archive_row(batch_seq, "Hot", rain_sum=float(n)) for n in range(3_000)])
+        with warehouse.transaction() as transaction:
+            merge_rows(transaction, {ARCHIVE: batch})
+    files = warehouse.snapshot().written_rows(HISTORY[ARCHIVE]).groupBy("_metadata.file_path").count()
+    assert max(values(files, "count")) <= (200,)
+    merged = warehouse.read(HISTORY[ARCHIVE])
+    assert most_rows_in_a_task(merged) <= 200 and "Aggregate" not in plan(merged).partition("Exchange")[2]
+    assert_same(merged, batch)
+
+
 def test_a_merge_shuffles_each_batch_once(warehouse, writes):
     merge_a_row_per_city(warehouse, 1)
     assert shuffles(writes, "/history/") == [1, 1, 1]
