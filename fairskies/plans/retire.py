@@ -14,13 +14,17 @@ from fairskies.plans.tables import DIMENSION, FACTS, HISTORY, MART
 from fairskies.session import in_parallel
 from fairskies.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
+# The most retired cities that are broadcast, which lets the rows that stay be rewritten without a shuffle.
+MAX_BROADCAST_CITIES = 1_000_000
 
-def _remove(transaction: Transaction, table: Table, retired: DataFrame, key: str) -> None:
+
+def _remove(transaction: Transaction, table: Table, retired: DataFrame, key: str, are_few: bool) -> None:
     """Rewrite the partitions of a table that hold rows of retired cities, without those rows."""
+    retired = F.broadcast(retired) if are_few else retired
     leaving = transaction.written_rows(table).join(retired, key, "left_semi")
     if partitions := transaction.partitions_of(table, leaving):
         staying = transaction.stored_rows(table, partitions).join(retired, key, "left_anti")
-        transaction.replace(table, staying, partitions)
+        transaction.replace(table, staying, partitions, arranged=are_few)
 
 
 def retire_unlisted(warehouse: Warehouse, city_list: DataFrame) -> int:
@@ -35,12 +39,13 @@ def retire_unlisted(warehouse: Warehouse, city_list: DataFrame) -> int:
             return 0
         refresh_star(transaction)
         retired_ids = transaction.stage(transaction.read(DIMENSION).join(retired, "city").select("city_id"))
+        are_few = n_retired <= MAX_BROADCAST_CITIES
 
         def remove_from(table: Table) -> None:
             if table is FACTS[ARCHIVE]:
-                _remove(transaction, table, retired_ids, "city_id")
+                _remove(transaction, table, retired_ids, "city_id", are_few)
             else:
-                _remove(transaction, table, retired, "city")
+                _remove(transaction, table, retired, "city", are_few)
 
         mart = transaction.read(MART).join(retired_ids, "city_id", "left_anti").orderBy("city_id")
         removals = [partial(remove_from, table) for table in (*HISTORY.values(), *FACTS.values())]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fairskies import session
 from fairskies.datasets import ARCHIVE, DATASETS
 from fairskies.plans.merge import merge_rows
+from fairskies.plans.retire import retire_unlisted
 from fairskies.plans.tables import HISTORY
 from tests.builders import archive_row, current_row, forecast_row, readings
 from tests.comparing import assert_same, plan, values
@@ -66,3 +67,12 @@ def test_a_history_is_merged_and_read_in_tasks_of_bounded_size(spark, warehouse,
 def test_a_merge_shuffles_each_batch_once(warehouse, writes):
     merge_a_row_per_city(warehouse, 1)
     assert shuffles(writes, "/history/") == [1, 1, 1]
+
+
+def test_retiring_cities_does_not_shuffle_the_rows_that_stay(spark, warehouse, writes):
+    merge_a_row_per_city(warehouse, 1)
+    writes.clear()
+    assert retire_unlisted(warehouse, spark.range(1).select(F.explode(F.lit(CITIES[1:])).alias("city"))) == 1
+    assert shuffles(writes, "/history/") == [0] * 3 and shuffles(writes, "_facts/") == [0] * 6
+    for table in HISTORY.values():
+        assert values(warehouse.read(table), "city") == sorted((city,) for city in CITIES[1:])
