@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from fairskies.datasets import ARCHIVE
 from fairskies.operators.validation import without_impossible_values
+from fairskies.session import tasks_for
 
 # Each temperature, and the column that says where its value came from.
 _SOURCES = {"temperature_2m_min": "min_source", "temperature_2m_max": "max_source"}
 _DECIMALS = 9
 
 
+def _by_city(days: DataFrame) -> DataFrame:
+    """Deal the cities out to as many tasks as their whole calendars need, absent days included."""
+    spans = days.groupBy("city").agg((F.datediff(F.max("date"), F.min("date")) + 1).alias("n_days"))
+    n_tasks = tasks_for(days.sparkSession, spans.agg(F.sum("n_days")).first()[0] or 0)
+    return days.repartition(n_tasks, "city") if n_tasks else days.repartition("city")
+
+
 def continuous_days(days: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """One row per city and calendar day from its first to its last date.
 
@@ -30,7 +38,7 @@ def continuous_days(days: DataFrame, max_gap_days: int = 7) -> DataFrame:
         for side, frame in (("before", so_far), ("after", to_come))
     }
     calendar = (
-        without_impossible_values(days, ARCHIVE)
+        _by_city(without_impossible_values(days, ARCHIVE))
         .withColumn("last_absent", F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), "date"))
         .withColumn("day", F.explode(F.sequence("date", "last_absent")))
         .selectExpr("city", "day AS date", *(f"if(day = date, {name}, NULL) AS {name}" for name in ARCHIVE.measures))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from fairskies import session
 from fairskies.datasets import ARCHIVE, DATASETS
+from fairskies.operators.cleaning import continuous_days
 from fairskies.plans.merge import merge_rows
 from fairskies.plans.retire import retire_unlisted
 from fairskies.plans.tables import HISTORY
-from tests.builders import archive_row, current_row, forecast_row, readings
+from tests.builders import archive_row, current_row, day, forecast_row, readings
 from tests.comparing import assert_same, plan, values
 
 CITIES = [f"City {number}" for number in range(40)]
@@ -64,6 +65,12 @@ def test_a_history_is_merged_and_read_in_tasks_of_bounded_size(spark, warehouse,
     assert_same(merged, batch)
 
 
+def test_cleaning_takes_as_many_tasks_as_the_calendars_need(spark, small_tasks):
+    ends = [archive_row(1, f"City {number}", day(offset)) for number in range(400) for offset in (0, 9)]
+    calendar = continuous_days(readings(spark, ARCHIVE, ends))
+    assert calendar.count() == 4_000 and most_rows_in_a_task(calendar) <= 250
+
+
 def test_a_merge_shuffles_each_batch_once(warehouse, writes):
     merge_a_row_per_city(warehouse, 1)
     assert shuffles(writes, "/history/") == [1, 1, 1]
