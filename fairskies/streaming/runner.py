@@ -67,12 +67,14 @@ def start(job: StreamJob, warehouse: Warehouse, rows: DataFrame, interval: str |
 def backfill(job: StreamJob, warehouse: Warehouse, rows: DataFrame, deliveries: int = 3) -> None:
     """Feed a whole stored table to a job in several deliveries, stopping the stream after each and resuming it.
 
-    Rows are dealt out by a hash, without regard to their time or batch, so they arrive in no useful order.
+    Rows are dealt out by a hash, without regard to their time or batch, so they arrive in no useful order. Each
+    delivery is filtered from the table on its own: to write all at once, a task would sort all that it reads.
     """
     area = Folder(warehouse.spark, scratch_path(warehouse.spark, "backfill"))
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
-    dealt.write.partitionBy("delivery").parquet(area / "waiting")
-    for number, delivery in enumerate(area.glob("waiting/delivery=*")):
-        area.move(delivery, f"landing/{number}")
+    for number in range(deliveries):
+        delivery = rows.where(F.pmod(F.xxhash64(*rows.columns), deliveries) == number)
+        if delivery.isEmpty():
+            continue
+        delivery.write.parquet(area / f"landing/{number}")
         landed = job.landed_rows(warehouse.spark, area / "landing", recursiveFileLookup=True)
         start(job, warehouse, landed).awaitTermination()

@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairskies import session
-from fairskies.datasets import ARCHIVE, DATASETS
+from fairskies.datasets import ARCHIVE, DATASETS, FORECAST
 from fairskies.operators.cleaning import continuous_days
 from fairskies.plans.merge import merge_rows
 from fairskies.plans.retire import retire_unlisted
 from fairskies.plans.tables import HISTORY
+from fairskies.streaming.readings import FORECAST_HISTORY
+from fairskies.streaming.runner import backfill
 from tests.builders import archive_row, current_row, day, forecast_row, readings
 from tests.comparing import assert_same, plan, values
 
@@ -71,6 +73,14 @@ def test_cleaning_takes_as_many_tasks_as_the_calendars_need(spark, small_tasks):
     assert calendar.count() == 4_000 and most_rows_in_a_task(calendar) <= 250
 
 
+def test_a_backfill_deals_out_its_deliveries_without_sorting_them(spark, warehouse, writes):
+    rows = readings(spark, FORECAST, [forecast_row(1, city) for city in CITIES])
+    backfill(FORECAST_HISTORY, warehouse, rows)
+    deliveries = [text for path, text in writes.items() if "/backfill-" in path]
+    assert len(deliveries) == 3 and not any("Sort" in text or "Exchange" in text for text in deliveries)
+    assert_same(warehouse.read(HISTORY[FORECAST]), rows)
+
+
 def test_a_merge_shuffles_each_batch_once(warehouse, writes):
     merge_a_row_per_city(warehouse, 1)
     assert shuffles(writes, "/history/") == [1, 1, 1]
