@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from fairskies import session
 from fairskies.datasets import ARCHIVE, DATASETS, FORECAST
 from fairskies.operators.cleaning import continuous_days
+from fairskies.plans.export import export_csv
 from fairskies.plans.merge import merge_rows
 from fairskies.plans.retire import retire_unlisted
+from fairskies.plans.star import refresh_star
 from fairskies.plans.tables import HISTORY
 from fairskies.streaming.readings import FORECAST_HISTORY
 from fairskies.streaming.runner import backfill
@@ -93,3 +95,12 @@ def test_retiring_cities_does_not_shuffle_the_rows_that_stay(spark, warehouse, w
     assert shuffles(writes, "/history/") == [0] * 3 and shuffles(writes, "_facts/") == [0] * 6
     for table in HISTORY.values():
         assert values(warehouse.read(table), "city") == sorted((city,) for city in CITIES[1:])
+
+
+def test_readings_are_shuffled_once_on_their_way_to_csv(warehouse, writes):
+    merge_a_row_per_city(warehouse, 1)
+    with warehouse.transaction() as transaction:
+        refresh_star(transaction)
+        export_csv(transaction)
+    for dataset in DATASETS:
+        assert sorted(shuffles(writes, f"/{dataset.name}")) == [0, 0, 0, 1]
