@@ -3,6 +3,7 @@
 A table is an array of 64-bit integers with one row per field.
 """
 
+import itertools
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -50,6 +51,11 @@ def _merged(batches: Batches) -> Iterator[np.ndarray]:
         yield np.hstack(tables)
 
 
+def n_shuffles(n_targets: int) -> int:
+    """How often a tuple is shuffled on its way to one of so many targets."""
+    return next(count for count in itertools.count(1) if FAN_OUT**count >= n_targets)
+
+
 def address(
     rows: DataFrame,
     tables_of: Callable[[Batches], Iterable[np.ndarray]],

@@ -10,7 +10,9 @@ string costs one pair per block. Along a repeated passage the ranks rise by one,
 """
 
 import itertools
+import math
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from fairskies.llm import parcels
 from fairskies.llm.arrays import GOLDEN, bounds_of, from_binary, mix, ranges, run_bounds, true_runs
 from fairskies.llm.batches import Batches, chunks, map_batches, whole_groups
-from fairskies.llm.storage import shuffle_partitions
+from fairskies.llm.storage import shuffle_partitions, workspace
+from fairskies.operators.frames import union_all
 from fairskies.session import Stage
 
 BLOCK_BYTES = 1 << 20
@@ -33,6 +36,8 @@ _OFFSET_BITS = 22
 _BLOCK_BITS = 16
 _DROPPED = -1
 _MAX_PACKED_BYTES = 7
+# So many buckets, or blocks with their answers, are sorted in memory by one task.
+_BUCKETS_PER_TASK, _BLOCKS_PER_TASK = 4, 32
 
 _LAYOUT = "block long, doc_ids array<long>, starts array<long>, sizes array<long>"
 
@@ -136,27 +141,48 @@ def _sort_buckets(batches: Batches) -> Iterator[np.ndarray]:
             yield answers.take(np.argsort(answers[0]), axis=1)
 
 
-def sort_pairs(blocks: DataFrame, pairs_of: Callable[[Block], np.ndarray], n_pairs: int, n_random: int) -> DataFrame:
+def sort_pairs(
+    blocks: DataFrame, pairs_of: Callable[[Block], np.ndarray], n_pairs: int, n_random: int, room: int, stage: Stage
+) -> DataFrame:
     """Sort the pairs of all blocks, and give each block its ``answers``.
 
+    Pairs take many times the space of their text, so the buckets are sorted in passes. Each pass stores its answers,
+    which frees its shuffle files before the next begins.
+
     Args:
         pairs_of: Gives a table of a block's distinct pairs: both halves, a position in the block, and optionally a
             value to find the least of, which otherwise is the position.
         n_pairs: About how many there are in all, which sets the number of buckets that are sorted one by one.
         n_random: How many of the leading fields do not rise steadily.
+        room: How many pairs may lie in shuffle files at once. One that is relayed counts once per shuffle.
     """
-    n_buckets = n_pairs // parcels.TABLE_TUPLES + shuffle_partitions(blocks.sparkSession)
+    n_tasks, n_blocks = shuffle_partitions(blocks.sparkSession), blocks.count()
+    n_shuffles = parcels.n_shuffles(min(n_pairs, room) // parcels.TABLE_TUPLES + 1)
+    n_passes = max(math.ceil(n_pairs * n_shuffles / room), 1)
+    n_buckets = max(n_pairs // n_passes // parcels.TABLE_TUPLES + 1, min(n_tasks, parcels.FAN_OUT))
 
     def bucket_of(table: np.ndarray) -> np.ndarray:
         # Neighbours in a passage go together, while the pairs that only share a frequent first half are scattered.
         left, right = table[:2].view(np.uint64)
-        return (mix((left >> 8) * GOLDEN + right - left) % n_buckets).view(np.int64)
+        return (mix((left >> 8) * GOLDEN + right - left) % (n_buckets * n_passes)).view(np.int64)
+
+    def due_pairs(turn: int, batches: Batches) -> Iterator[np.ndarray]:
+        for table in map(pairs_of, Block.each(batches)):
+            yield table.compress(bucket_of(table) // n_buckets == turn, axis=1) if n_passes > 1 else table
+
+    def answered(turn: int) -> DataFrame:
+        sent = parcels.address(blocks, partial(due_pairs, turn), bucket_of, n_buckets, n_random)
+        dealt = sent.repartition(max(n_tasks, n_buckets // _BUCKETS_PER_TASK), "target")
+        buckets = dealt.sortWithinPartitions("target")
+        return stage(parcels.address(buckets, _sort_buckets, lambda table: table[0] >> _OFFSET_BITS, n_blocks))
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return rows.repartition(max(n_tasks, n_blocks // _BLOCKS_PER_TASK), "block")
 
-    sent = parcels.address(blocks, lambda batches: map(pairs_of, Block.each(batches)), bucket_of, n_buckets, n_random)
-    buckets = sent.repartition(shuffle_partitions(blocks.sparkSession), "target").sortWithinPartitions("target")
-    returned = parcels.address(buckets, _sort_buckets, lambda table: table[0] >> _OFFSET_BITS, blocks.count())
-    answers = returned.groupBy(F.col("target").alias("block")).agg(F.collect_list("parcel").alias("answers"))
-    return blocks.join(answers.hint("merge"), "block", "left").withColumn("answers", F.coalesce("answers", F.array()))
+    returned = union_all(map(answered, range(n_passes))).withColumnRenamed("target", "block")
+    answers = by_block(returned).groupBy("block").agg(F.collect_list("parcel").alias("answers"))
+    joined = by_block(blocks).join(answers.hint("merge"), "block", "left")
+    return joined.withColumn("answers", F.coalesce("answers", F.array()))
 
 
 def doubling_lengths(length: int) -> list[int]:
@@ -220,20 +246,24 @@ def _later_copies(length: int, batches: Batches):
         yield doc_ids, starts, starts + ends - firsts + length - 1
 
 
-def later_copies(pieces: DataFrame, length: int, stage: Stage) -> DataFrame:
+def later_copies(pieces: DataFrame, length: int, room: int, stage: Stage) -> DataFrame:
     """The ``doc_id``, ``start`` and ``end`` of the spans that are covered by strings which an earlier document has too.
 
-    Spans may overlap. The last round asks for the least ``doc_id`` of each string instead of its least position.
+    Spans may overlap. The last round asks for the least ``doc_id`` of each string instead of its least position. The
+    ranks of one length are removed once those of the next are stored, and ``room`` is that of ``sort_pairs``.
     """
     lengths = doubling_lengths(length)
     blocks = to_blocks(pieces, length)
-    for known, wanted in itertools.pairwise(lengths):
-        is_first, is_last = known == lengths[0], wanted == length
-        schema = f"{_LAYOUT}, data binary, firsts binary, n_pairs long"
-        paired = stage(map_batches(blocks, partial(_pair_up, known, wanted, is_first), schema))
-        if not (n_pairs := paired.agg(F.sum("n_pairs")).first()[0]):
-            blocks = paired.limit(0)
-            break
-        pairs_of = partial(_distinct_pairs, known, wanted, is_first, is_last)
-        blocks = sort_pairs(paired, pairs_of, n_pairs, n_random=2 if is_first else 0).drop("data")
-    return map_batches(blocks, partial(_later_copies, length), "doc_id long, start long, end long")
+    with ExitStack() as needed:
+        for known, wanted in itertools.pairwise(lengths):
+            is_first, is_last = known == lengths[0], wanted == length
+            schema = f"{_LAYOUT}, data binary, firsts binary, n_pairs long"
+            with needed.pop_all():
+                stage_briefly = needed.enter_context(workspace(pieces.sparkSession))
+                paired = stage_briefly(map_batches(blocks, partial(_pair_up, known, wanted, is_first), schema))
+            if not (n_pairs := paired.agg(F.sum("n_pairs")).first()[0]):
+                blocks = paired.limit(0)
+                break
+            pairs_of = partial(_distinct_pairs, known, wanted, is_first, is_last)
+            blocks = sort_pairs(paired, pairs_of, n_pairs, 2 if is_first else 0, room, stage_briefly).drop("data")
+        return stage(map_batches(blocks, partial(_later_copies, length), "doc_id long, start long, end long"))

@@ -17,14 +17,20 @@ from fairskies.llm.batches import Batches, chunks, map_batches
 from fairskies.llm.inputs import texts_of
 from fairskies.llm.prefix_doubling import Block, first_equals, in_parts, later_copies, sort_pairs, to_blocks
 from fairskies.llm.storage import shuffle_partitions, store, workspace
+from fairskies.session import Stage
 
 MAX_WINDOW = 1 << 16
 
+# So many pairs are sorted in one pass however small the corpus is.
+MIN_PASS_PAIRS = 1 << 23
+
 _MINIMIZER_MASK = (1 << 48) - 1
 _NO_WINDOW = -1
 _WINDOWS_IN_CACHE = 1 << 14
 # Spark evens out rows, not bytes, so suspect text is dealt out in parts of at most this many window lengths.
 _PART_WINDOWS = 10
+# About what a shuffled pair takes. The pairs on disk at one time get as much room as the text has.
+_PAIR_BYTES = 10
 
 
 def _anchor_length(window: int) -> int:
@@ -82,10 +88,9 @@ def _suspect_pieces(window: int, batches: Batches):
         yield *block.locate(starts), to_binary(data, bounds_of(sizes)), mix(least.view(np.uint64)).view(np.int64)
 
 
-def _screened(blocks: DataFrame, window: int) -> DataFrame:
-    n_bytes = blocks.select(F.explode("sizes").alias("size")).agg(F.sum("size")).first()[0] or 0
+def _screened(blocks: DataFrame, window: int, n_bytes: int, room: int, stage: Stage) -> DataFrame:
     n_minimizers = 2 * n_bytes // (window - _anchor_length(window) + 2)
-    answered = sort_pairs(blocks, partial(_distinct_minimizers, window), n_minimizers, n_random=1)
+    answered = sort_pairs(blocks, partial(_distinct_minimizers, window), n_minimizers, 1, room, stage)
     schema = "doc_id long, start long, data binary, minimizer long"
     return map_batches(answered, partial(_suspect_pieces, window), schema)
 
@@ -129,12 +134,14 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
             distinct = corpus.where(is_long).groupBy("data").agg(F.min("doc_id").alias("doc_id"))
             blocks = stage_briefly(to_blocks(distinct.withColumn("start", F.lit(0).cast("long")), window))
             originals = stage(blocks.select(F.explode("doc_ids").alias("doc_id")))
-            suspects = stage(_screened(blocks, window))
+            n_bytes = blocks.select(F.explode("sizes").alias("size")).agg(F.sum("size")).first()[0] or 0
+            room = max(n_bytes // _PAIR_BYTES, MIN_PASS_PAIRS)
+            suspects = stage(_screened(blocks, window, n_bytes, room, stage_briefly))
         # Pieces that are alike now share a block, which sends their common pairs once. A frequent one fills many.
         order = "minimizer", "doc_id", "start"
         parts = in_parts(suspects, window, _PART_WINDOWS * window)
         alike = parts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-        found = later_copies(alike, window, stage).select("doc_id", F.array("start", "end").alias("span"))
+        found = later_copies(alike, window, room, stage).select("doc_id", F.array("start", "end").alias("span"))
         found = found.unionByName(originals, allowMissingColumns=True)
         verdicts = store(found.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("copies")))
 

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from fairskies.llm import parcels, prefix_doubling
+from fairskies.llm import parcels, prefix_doubling, substring_dedup
 from fairskies.llm.inputs import read_table
 from fairskies.llm.prefix_doubling import doubling_lengths
 from fairskies.llm.substring_dedup import remove_repeated_substrings
@@ -73,6 +73,25 @@ def test_tiny_blocks_and_relayed_parcels_change_nothing(spark, monkeypatch, wind
     assert values(remove_repeated_substrings(documents(spark, texts), window)) == by_brute_force(texts, window)
 
 
+def test_the_pairs_shuffled_at_once_are_a_share_of_the_text(spark, monkeypatch):
+    chance = random.Random(2)
+    source = prose(chance, 20_000)
+    texts = {number: edited(chance, source, 2) for number in range(3)}
+    room = sum(len(text.encode()) for text in texts.values()) // 3
+    monkeypatch.setattr(substring_dedup, "MIN_PASS_PAIRS", room, raising=False)
+    address, n_sent = parcels.address, []
+
+    def counted(*arguments):
+        sent = address(*arguments)
+        if "block" in arguments[0].columns:
+            n_sent.append(sum(parcels.unpack(row.parcel).shape[1] for row in sent.collect()))
+        return sent
+
+    monkeypatch.setattr(parcels, "address", counted)
+    assert values(remove_repeated_substrings(documents(spark, texts), 25)) == by_brute_force(texts, 25)
+    assert room / 2 < max(n_sent) < 1.2 * room
+
+
 def test_the_sample_documents_equal_brute_force(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     assert values(remove_repeated_substrings(docs)) == by_brute_force(dict(values(docs, "doc_id", "text")), 50)
