@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fairskies import session
 from fairskies.datasets import ARCHIVE, DATASETS, FORECAST
 from fairskies.operators.cleaning import continuous_days
+from fairskies.plans.daily import run_day
 from fairskies.plans.export import export_csv
 from fairskies.plans.merge import merge_rows
 from fairskies.plans.retire import retire_unlisted
@@ -13,7 +14,7 @@ from fairskies.plans.star import refresh_star
 from fairskies.plans.tables import HISTORY
 from fairskies.streaming.readings import FORECAST_HISTORY
 from fairskies.streaming.runner import backfill
-from tests.builders import archive_row, current_row, day, forecast_row, readings
+from tests.builders import DAY, archive_row, attempt, current_row, day, forecast_row, readings, responses
 from tests.comparing import assert_same, plan, values
 
 CITIES = [f"City {number}" for number in range(40)]
@@ -104,3 +105,13 @@ def test_readings_are_shuffled_once_on_their_way_to_csv(warehouse, writes):
         export_csv(transaction)
     for dataset in DATASETS:
         assert sorted(shuffles(writes, f"/{dataset.name}")) == [0, 0, 0, 1]
+
+
+def test_a_day_shuffles_its_batch_once_and_finds_its_cities_by_name_alone(spark, warehouse, writes):
+    merge_a_row_per_city(warehouse, 1)
+    writes.clear()
+    assert run_day(warehouse, responses(spark, attempt(1, CITIES[0])), DAY)
+    assert shuffles(writes, "/history/") == [1, 1, 1]
+    scans_of_names = [text for text in writes.values() if "ReadSchema: struct<city:string>" in text]
+    (newcomers,) = [text for text in scans_of_names if "HashAggregate(keys=[city" in text]
+    assert "rangepartitioning" not in newcomers
