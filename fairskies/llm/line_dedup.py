@@ -180,7 +180,7 @@ def _links(lines: DataFrame, matching: LineMatching, stage: Stage, every_link: b
         part_heads = part_members.groupBy("bucket").agg(F.min("place").alias("head"))
         part_hits = stage(lookup(parts.where("probing"), part_heads, ["bucket"]).where("head < place").distinct())
         to_heads.append(stage(_verified(_head_pairs(part_hits, entries), matching, every_link)))
-        return part_hits.join(to_heads[-1], "place", "left_anti").select(parts.columns).union(part_members)
+        return stage(part_hits.join(to_heads[-1], "place", "left_anti").select(parts.columns).union(part_members))
 
     unsettled = hits if every_link else hits.join(to_heads[0], "place", "left_anti")
     # A line has business with the rest of a bucket only if it comes after a second line in it.

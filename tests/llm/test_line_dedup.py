@@ -142,6 +142,22 @@ def test_a_line_visits_each_shared_segment_once_however_many_lengths_its_variant
     assert len(expected) < len(lines) and values(drop_repeated_lines(documents(spark, lines))) == expected
 
 
+def test_the_unmatched_lines_of_a_divided_bucket_are_worked_out_once(spark, monkeypatch):
+    monkeypatch.setattr(line_buckets, "CROWDED_COMPARISONS", 16)
+    lines, plans = filled_templates(random.Random(8), 40), []
+
+    def watched(sides, texts, edits, stage, settle):
+        def settled(parts):
+            plans.append(plan(left := settle(parts)))
+            return left
+
+        return line_buckets.divide_crowded(sides, texts, edits, stage, settled)
+
+    monkeypatch.setattr(line_dedup, "divide_crowded", watched)
+    assert values(drop_repeated_lines(documents(spark, [*lines, f"{lines[-1]}!"]))) == list(enumerate(lines))
+    assert plans and not any("Join" in text for text in plans)
+
+
 def test_only_documents_that_lose_all_their_words_go_and_no_python_runs(spark, monkeypatch):
     plans, write = [], type(spark.range(0).write).parquet
     monkeypatch.setattr(
