@@ -1,5 +1,8 @@
 """How much the weather jobs shuffle, and how much of it one task has to hold."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +14,8 @@ from fairskies.plans.export import export_csv
 from fairskies.plans.merge import merge_rows
 from fairskies.plans.retire import retire_unlisted
 from fairskies.plans.star import refresh_star
-from fairskies.plans.tables import HISTORY
+from fairskies.plans.tables import FACTS, HISTORY
+from fairskies.sources.warehouse import Warehouse
 from fairskies.streaming.readings import FORECAST_HISTORY
 from fairskies.streaming.runner import backfill
 from tests.builders import DAY, archive_row, attempt, current_row, day, forecast_row, readings, responses
@@ -26,6 +30,15 @@ def small_tasks(monkeypatch) -> None:
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100, raising=False)
 
 
+@pytest.fixture
+def busy_cores(spark, monkeypatch):
+    """Make small files stand for a table so large that no scan is divided just to give every core a share."""
+    monkeypatch.setattr(session, "BYTES_PER_SCAN_TASK", 8 * 2**10, raising=False)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 @pytest.fixture
 def writes(spark, monkeypatch) -> dict[str, str]:
     """The plan of everything that is written from now on, by path."""
@@ -115,3 +128,53 @@ def test_a_day_shuffles_its_batch_once_and_finds_its_cities_by_name_alone(spark,
     scans_of_names = [text for text in writes.values() if "ReadSchema: struct<city:string>" in text]
     (newcomers,) = [text for text in scans_of_names if "HashAggregate(keys=[city" in text]
     assert "rangepartitioning" not in newcomers
+
+
+def test_no_task_deals_out_more_of_a_batch_than_it_can_hold(spark, warehouse, busy_cores):
+    batch = readings(spark, ARCHIVE, [archive_row(1, "Hot", rain_sum=float(n)) for n in range(1_000)])
+    files = session.materialize(batch.repartition(10))
+    marked_by_task = files.withColumn("batch_seq", F.spark_partition_id().cast("bigint"))
+    with warehouse.transaction() as transaction:
+        merge_rows(transaction, {ARCHIVE: marked_by_task})
+    sizes = [size for (size,) in values(warehouse.read(HISTORY[ARCHIVE]).groupBy("batch_seq").count(), "count")]
+    assert sum(sizes) == 1_000 and max(sizes) <= 200
+
+
+def test_facts_are_sorted_and_written_in_tasks_of_bounded_size(spark, warehouse, small_tasks, busy_cores):
+    rows = {
+        ARCHIVE: [archive_row(1, "Hot", rain_sum=float(n)) for n in range(1_000)],
+        FORECAST: [forecast_row(1, "Hot", temperature_2m=float(n)) for n in range(1_000)],
+    }
+    with warehouse.transaction() as transaction:
+        merge_rows(transaction, {dataset: readings(spark, dataset, batch) for dataset, batch in rows.items()})
+        refresh_star(transaction)
+    for dataset in rows:
+        files = warehouse.snapshot().written_rows(FACTS[dataset]).groupBy("_metadata.file_path").count()
+        sizes = [size for (size,) in values(files, "count")]
+        assert sum(sizes) == 1_000 and max(sizes) <= 200
+
+
+@pytest.mark.parametrize("own, during", [(None, "4194304"), ("1g", "4194304"), ("64k", "64k")])
+def test_a_merge_only_lowers_the_size_of_scans_and_restores_it_even_if_it_fails(spark, tmp_path, own, during):
+    setting, seen = "spark.sql.files.maxPartitionBytes", []
+
+    def fail(table):
+        seen.append(spark.conf.get(setting))
+        raise OSError("disk full")
+
+    if own:
+        spark.conf.set(setting, own)
+    try:
+        with pytest.raises(OSError, match="disk full"):
+            merge_a_row_per_city(Warehouse(spark, str(tmp_path), before_write=fail), 1)
+        assert seen == [during] * 3 and spark.conf.get(setting, None) == own
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_stored_tables_are_compressed_tightly(warehouse):
+    merge_a_row_per_city(warehouse, 1)
+    with warehouse.transaction() as transaction:
+        refresh_star(transaction)
+    footers = map(pq.read_metadata, Path(warehouse.root.path.removeprefix("file:")).rglob("part-*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
