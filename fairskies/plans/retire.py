retire_unlisted_cities: copy the rows that stay without sorting them

Symptom: Rewriting the histories and facts without the retired cities held a whole scan split in each task. Readings grow about thirtyfold out of Parquet, so splits of the usual size go to disk.
Evidence: On 0.08 GB of readings with 16 MB splits, the four large rewrites peaked at 84, 101, 151 and 168 MB a task, sorting rows that came from sorted files. Unlike merges and star refreshes, they ran with the session's own split size.
Fix: The rewrite streams rows from bounded scans into one open file per partition. It sorts only where overlapping batches must be resolved or the retired cities are too many to broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1706 -> 1750 s, shuffle 2.78 -> 2.78 GB, spill 0.15 -> 0.00 GB, read 3.60 -> 3.64 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 873 -> 203 MB; at 6 GB of input CPU 7979 -> 7482 s, shuffle 16.56 -> 16.56 GB, spill 2.56 -> 0.00 GB, read 21.61 -> 21.85 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 907 -> 542 MB; with hot keys, at 1 GB of input CPU 1653 -> 1696 s, shuffle 2.78 -> 2.78 GB, spill 0.14 -> 0.00 GB, read 3.60 -> 3.64 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 873 -> 226 MB.

@@ -11,7 +11,7 @@ from fairskies.operators.frames import row_counts, union_all, with_row_counts
 from fairskies.plans.export import EXPORTS, export_csv
 from fairskies.plans.star import mark_star_current, refresh_star
 from fairskies.plans.tables import DIMENSION, FACTS, HISTORY, MART
-from fairskies.session import in_parallel
+from fairskies.session import in_parallel, small_scans, unsorted_writes
 from fairskies.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
 # The most retired cities that are broadcast, which lets the rows that stay be rewritten without a shuffle.
@@ -24,7 +24,8 @@ def _remove(transaction: Transaction, table: Table, retired: DataFrame, key: str
     leaving = transaction.written_rows(table).join(retired, key, "left_semi")
     if partitions := transaction.partitions_of(table, leaving):
         staying = transaction.stored_rows(table, partitions).join(retired, key, "left_anti")
-        transaction.replace(table, staying, partitions, arranged=are_few)
+        ordered = are_few and not transaction.overlaps(table, partitions)
+        transaction.replace(table, staying, partitions, arranged=are_few, ordered=ordered)
 
 
 def retire_unlisted(warehouse: Warehouse, city_list: DataFrame) -> int:
@@ -49,7 +50,8 @@ def retire_unlisted(warehouse: Warehouse, city_list: DataFrame) -> int:
 
         mart = transaction.read(MART).join(retired_ids, "city_id", "left_anti").orderBy("city_id")
         removals = [partial(remove_from, table) for table in (*HISTORY.values(), *FACTS.values())]
-        in_parallel(warehouse.spark, [*removals, partial(transaction.replace, MART, mart)])
+        with small_scans(warehouse.spark), unsorted_writes(warehouse.spark):
+            in_parallel(warehouse.spark, [*removals, partial(transaction.replace, MART, mart)])
         mark_star_current(transaction)
         export_csv(transaction, [table for table, copy in EXPORTS.items() if transaction.has(copy)])
     return n_retired

@@ -15,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FORCED_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _SCAN_TASK_SIZE = "spark.sql.files.maxPartitionBytes"
 _FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,6 +37,9 @@ ROWS_PER_TASK = 250_000
 # A reading takes as little as three bytes in Parquet and about a hundred in a sort or a shuffle's buffer.
 BYTES_PER_SCAN_TASK = 4 * 2**20
 
+# Every open file has buffers of its own. A task that reaches this many sorts its remaining rows instead.
+MAX_OPEN_FILES = 20
+
 Result = TypeVar("Result")
 
 # Computes rows once and returns what was stored: ``materialize``, or the ``stage`` of a transaction.
@@ -82,6 +86,23 @@ def small_scans(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Make partitioned writes in the block keep a file open per partition, where Spark would sort each task's rows.
+
+    Like those of ``small_scans``, the setting belongs to the whole session and is restored when the block ends.
+    """
+    own = spark.conf.get(_OPEN_FILES, None)
+    spark.conf.set(_OPEN_FILES, MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(_OPEN_FILES)
+        else:
+            spark.conf.set(_OPEN_FILES, own)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
 

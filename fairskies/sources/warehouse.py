@@ -163,6 +163,10 @@ class Snapshot:
         chosen = self._chosen(table, partitions)
         return [self._warehouse.root / folder for partition in chosen for folder in partition["folders"]]
 
+    def overlaps(self, table: Table, partitions: Iterable | None = None) -> bool:
+        """Whether a read of the table, or of the given partitions of it, has rows with equal keys to resolve."""
+        return any(partition["overlaps"] for partition in self._chosen(table, partitions))
+
     def locations(self) -> dict[str, list[str]]:
         """The name of every table with the folders that hold it."""
         return {
@@ -244,14 +248,20 @@ class Transaction(Snapshot):
         return materialize(rows, self._workspace.path)
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Iterable | None = None, arranged: bool = False
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Iterable | None = None,
+        arranged: bool = False,
+        ordered: bool = False,
     ) -> None:
         """Make ``rows`` the content of the table, or of the given partitions of it.
 
         Args:
             arranged: The rows need no shuffle, as they come from a table that is partitioned alike.
+            ordered: They need no sort either, as they come straight from the table's own sorted files.
         """
-        written = self._write(table, rows, arranged, replaces=True)
+        written = self._write(table, rows, arranged, ordered, replaces=True)
         stored = self._partitions(table)
         replaced = stored.keys() if partitions is None else set(map(str, partitions))
         kept = {label: partition for label, partition in stored.items() if label not in replaced}
@@ -289,7 +299,9 @@ class Transaction(Snapshot):
         if scattered := [label for label in written if len(partitions[label]["folders"]) > MAX_FOLDERS]:
             self.replace(table, self.stored_rows(table, scattered), scattered)
 
-    def _write(self, table: Table, rows: DataFrame, arranged: bool, replaces: bool = False) -> dict[str, str]:
+    def _write(
+        self, table: Table, rows: DataFrame, arranged: bool, ordered: bool = False, replaces: bool = False
+    ) -> dict[str, str]:
         """Write rows to a new folder and return the folder of each partition that received any."""
         self._warehouse.before_write(table)
         root = self._warehouse.root
@@ -307,8 +319,9 @@ class Transaction(Snapshot):
         if not (arranged or table.partitioning.few_per_write):
             # Spark merges small partitions and splits large ones, even a single hot city's, by their measured size.
             labelled = labelled.hint("rebalance", label)
-        ordered = labelled.sortWithinPartitions(label, *table.sort_by)
-        ordered.write.options(**_PARQUET_OPTIONS).partitionBy(label).parquet(root / folder)
+        if not ordered:
+            labelled = labelled.sortWithinPartitions(label, *table.sort_by)
+        labelled.write.options(**_PARQUET_OPTIONS).partitionBy(label).parquet(root / folder)
         return {path.rpartition("=")[2]: path for path in root.glob(f"{folder}/{label}=*")}
 
 

@@ -111,6 +111,31 @@ def test_retiring_cities_does_not_shuffle_the_rows_that_stay(spark, warehouse, w
         assert values(warehouse.read(table), "city") == sorted((city,) for city in CITIES[1:])
 
 
+def test_retiring_cities_does_not_sort_the_rows_that_stay(spark, warehouse, writes):
+    setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+    merge_a_row_per_city(warehouse, 1)
+    with warehouse.transaction() as transaction:
+        refresh_star(transaction)
+    writes.clear()
+    warehouse.before_write = lambda table: open_files.append(int(spark.conf.get(setting)))
+    assert retire_unlisted(warehouse, spark.range(1).select(F.explode(F.lit(CITIES[1:])).alias("city"))) == 1
+    rewrites = [text for path, text in writes.items() if "/history/" in path or "_facts/" in path]
+    assert len(rewrites) == 6 and not any("Sort" in text for text in rewrites)
+    assert min(open_files) > 1 and spark.conf.get(setting, None) is None
+
+
+def test_retiring_from_overlapping_batches_sorts_in_tasks_of_bounded_size(spark, warehouse, small_tasks, busy_cores):
+    old_month = [archive_row(1, city, day(-40), rain_sum=float(n)) for city in ("Hot", "Gone") for n in range(1_000)]
+    for batch in ([*old_month, archive_row(1, "Gone")], [archive_row(2, "Gone")]):
+        with warehouse.transaction() as transaction:
+            merge_rows(transaction, {ARCHIVE: readings(spark, ARCHIVE, batch)})
+    assert retire_unlisted(warehouse, spark.sql("SELECT 'Hot' AS city")) == 1
+    for table in (HISTORY[ARCHIVE], FACTS[ARCHIVE]):
+        files = warehouse.snapshot().written_rows(table).groupBy("_metadata.file_path").count()
+        sizes = [size for (size,) in values(files, "count")]
+        assert sum(sizes) == 1_000 and max(sizes) <= 200
+
+
 def test_readings_are_shuffled_once_on_their_way_to_csv(warehouse, writes):
     merge_a_row_per_city(warehouse, 1)
     with warehouse.transaction() as transaction:

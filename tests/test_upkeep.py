@@ -7,6 +7,7 @@ import pytest
 from fairskies.datasets import ARCHIVE, CURRENT, FORECAST
 from fairskies.plans.daily import LANDING, run_day
 from fairskies.plans.export import EXPORTS, STAR, export_csv
+from fairskies.plans.merge import merge_rows
 from fairskies.plans.retire import retire_unlisted, run_retirement_job
 from fairskies.plans.retry import retry, run_retry_job
 from fairskies.plans.star import initial_load, refresh_star
@@ -102,6 +103,18 @@ def test_retired_cities_leave_every_table_but_the_dimension(spark, stocked):
     assert stocked.snapshot().version == version
 
 
+@pytest.mark.parametrize("n_merges", [1, 2])
+def test_retiring_keeps_rows_without_a_city_or_a_date_once_each(spark, warehouse, n_merges):
+    staying = [archive_row(1, "Kept"), archive_row(1, "Kept", date=None), archive_row(1, None)]
+    batch = readings(spark, ARCHIVE, [*staying, *staying, archive_row(1, "Gone"), archive_row(1, "Gone", date=None)])
+    for _ in range(n_merges):
+        with warehouse.transaction() as transaction:
+            merge_rows(transaction, {ARCHIVE: batch})
+    assert retire_unlisted(warehouse, listed(spark, "Kept", "Kept", None)) == 1
+    assert_same(warehouse.read(HISTORY[ARCHIVE]), readings(spark, ARCHIVE, staying))
+    assert warehouse.read(FACTS[ARCHIVE]).count() == 3
+
+
 def test_an_export_followed_by_an_import_keeps_all_rows_and_ids(spark, stocked, tmp_path):
     run_import_job(spark, stocked.root.path, str(tmp_path / "new"))
     copy = Warehouse(spark, str(tmp_path / "new"))
