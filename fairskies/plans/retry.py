@@ -66,7 +66,7 @@ def retry(
         extract(transaction, union_all(landed))
         recovered = transaction.stage(union_all(verdicts).where("ok").select("city", "run_date"))
         if n_recovered := recovered.count():
-            merge_extractions(transaction, run_dates, only=recovered)
+            merge_extractions(transaction, run_dates, only=recovered, since=transaction.version - 1)
             refresh_star(transaction)
             export_csv(transaction, STAR)
     logger.info("Recovered %d of %d extractions", n_recovered, n_due)

@@ -68,6 +68,13 @@ def test_a_rerun_replaces_only_that_city_and_run_date(warehouse):
     assert warehouse.read(RAW[ARCHIVE], [DAY]).count() == 8
 
 
+def test_a_late_city_is_added_once_beside_nameless_repeated_and_empty_deliveries(warehouse):
+    run_extract(warehouse, attempt(1, "A"), attempt(2, "B", changes={"archive": (500, "")}))
+    for deliveries in ([attempt(3, "B") * 2, attempt(4, None)], [], [attempt(3, "B")]):
+        run_extract(warehouse, *deliveries)
+        assert values(warehouse.read(RAW[CURRENT]), "city") == [("A",), ("B",)]
+
+
 def test_rendered_files_read_back_as_the_extracted_rows(spark, awkward_dir):
     files = render_raw_csv_files(spark, awkward_dir)
     extracted = {ARCHIVE: flatten_archive_daily, FORECAST: flatten_forecast_hourly, CURRENT: project_current}

@@ -1,5 +1,6 @@
 """How much the weather jobs shuffle, and how much of it one task has to hold."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,12 +14,14 @@ from fairskies.plans.daily import run_day
 from fairskies.plans.export import export_csv
 from fairskies.plans.merge import merge_rows
 from fairskies.plans.retire import retire_unlisted
+from fairskies.plans.retry import retry
 from fairskies.plans.star import refresh_star
-from fairskies.plans.tables import FACTS, HISTORY
+from fairskies.plans.tables import FACTS, HISTORY, RAW
+from fairskies.sources.provider import calling_transport
 from fairskies.sources.warehouse import Warehouse
 from fairskies.streaming.readings import FORECAST_HISTORY
 from fairskies.streaming.runner import backfill
-from tests.builders import DAY, archive_row, attempt, current_row, day, forecast_row, readings, responses
+from tests.builders import DAY, archive_row, attempt, bodies, current_row, day, forecast_row, readings, responses
 from tests.comparing import assert_same, plan, values
 
 CITIES = [f"City {number}" for number in range(40)]
@@ -56,6 +59,20 @@ def writes(spark, monkeypatch) -> dict[str, str]:
     return plans
 
 
+@pytest.fixture
+def reads(spark, monkeypatch) -> list[str]:
+    """The path of all Parquet that is opened for reading from now on."""
+    opened, reader = [], type(spark.read)
+    read = reader.parquet
+
+    def record(self, *paths):
+        opened.extend(paths)
+        return read(self, *paths)
+
+    monkeypatch.setattr(reader, "parquet", record)
+    return opened
+
+
 def shuffles(writes: dict[str, str], folder: str) -> list[int]:
     return [text.count(" Exchange ") for path, text in writes.items() if folder in path]
 
@@ -155,6 +172,20 @@ def test_a_day_shuffles_its_batch_once_and_finds_its_cities_by_name_alone(spark,
     assert "rangepartitioning" not in newcomers
 
 
+def test_a_retry_neither_reads_nor_rewrites_the_raw_rows_of_other_cities(spark, warehouse, reads):
+    assert run_day(warehouse, responses(spark, attempt(1, CITIES[0])), DAY)
+    earlier = {folder for table in RAW.values() for folder in warehouse.snapshot().folders(table)}
+    reads.clear()
+    documents = bodies()
+    # A made-up provider that always answers.
+    transport = calling_transport(lambda endpoint, *_: (200, json.dumps(documents[endpoint])), tasks=1)
+    assert retry(warehouse, spark.range(1).select(F.explode(F.lit(CITIES[:2])).alias("city")), [DAY], transport) == 1
+    assert earlier.isdisjoint(reads)
+    assert earlier < {folder for table in RAW.values() for folder in warehouse.snapshot().folders(table)}
+    for table in (*RAW.values(), *HISTORY.values()):
+        assert set(values(warehouse.read(table), "city")) == {(city,) for city in CITIES[:2]}
+
+
 def test_no_task_deals_out_more_of_a_batch_than_it_can_hold(spark, warehouse, busy_cores):
     batch = readings(spark, ARCHIVE, [archive_row(1, "Hot", rain_sum=float(n)) for n in range(1_000)])
     files = session.materialize(batch.repartition(10))

@@ -11,7 +11,7 @@ from fairskies.plans.merge import merge_rows
 from fairskies.plans.retire import retire_unlisted, run_retirement_job
 from fairskies.plans.retry import retry, run_retry_job
 from fairskies.plans.star import initial_load, refresh_star
-from fairskies.plans.tables import DIMENSION, FACTS, HISTORY, MART
+from fairskies.plans.tables import DIMENSION, FACTS, HISTORY, MART, RAW
 from fairskies.plans.takeover import UnusableDimension, import_folder, run_import_job
 from fairskies.sources.provider import calling_transport
 from fairskies.sources.responses import read_landed_responses
@@ -87,6 +87,17 @@ def test_a_retry_adds_only_the_failed_city_and_fetches_it_only_until_it_is_publi
     assert values(warehouse.read(EXPORTS[MART])) == [(1, 15.5, 0.2, 30.5), (2, 20.5, 0.2, 30.5)]
 
 
+def test_a_retry_that_compacts_the_raw_layer_still_merges_only_the_recovered_city(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("fairskies.sources.warehouse.MAX_FOLDERS", 1)
+    run_day(warehouse, responses(spark, attempt(1, "Fine")), DAY)
+    documents = bodies()
+    # A made-up provider that always answers.
+    transport = calling_transport(lambda endpoint, *_: (200, json.dumps(documents[endpoint])), tasks=1)
+    assert retry(warehouse, listed(spark, "Fine", "Failed"), [DAY], transport) == 1
+    assert len(warehouse.snapshot().folders(RAW[CURRENT])) == 1
+    assert values(warehouse.read(HISTORY[CURRENT]), "batch_seq", "city") == [(1, "Fine"), (2, "Failed")]
+
+
 def test_retired_cities_leave_every_table_but_the_dimension(spark, stocked):
     cities = listed(spark, ' Kept, "Old" ', None)
     with pytest.raises(OSError, match="disk full"):
