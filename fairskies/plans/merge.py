@@ -19,7 +19,7 @@ from fairskies.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# The note that holds the greatest batch number while that is known, which saves a scan of the histories.
+# The note that holds the greatest batch number merged so far, if that is known. It saves a scan of the histories.
 _NEWEST_BATCH = "newest_batch"
 
 
@@ -35,13 +35,19 @@ class IncompleteBatch(Exception):
 def merge_rows(transaction: Transaction, rows: Mapping[Dataset, DataFrame]) -> None:
     """Merge rows that already carry their ``batch_seq``. A history that does not exist yet starts empty."""
 
-    def merge_one(dataset: Dataset) -> None:
+    def merge_one(dataset: Dataset) -> int | None:
         batch = nan_to_null(rows[dataset].selectExpr(*dataset.stored_columns), dataset)
-        transaction.upsert(HISTORY[dataset], batch)
+        n_rows, newest = batch.selectExpr("count(*)", "max(batch_seq)").first()
+        transaction.upsert(HISTORY[dataset], batch, n_rows=n_rows)
+        return newest
 
+    noted = transaction.notes.get(_NEWEST_BATCH)
+    is_known = noted is not None or not any(map(transaction.folders, HISTORY.values()))
     with small_scans(transaction.spark):
-        in_parallel(transaction.spark, [partial(merge_one, dataset) for dataset in rows])
-    transaction.notes.pop(_NEWEST_BATCH, None)
+        merged = in_parallel(transaction.spark, [partial(merge_one, dataset) for dataset in rows])
+    numbers = [number for number in (noted, *merged) if number is not None]
+    if is_known and numbers:
+        transaction.notes[_NEWEST_BATCH] = max(numbers)
 
 
 def _greatest_batch_seq(snapshot: Snapshot, tables: Iterable[Table]) -> int:
@@ -97,7 +103,7 @@ def merge_again(transaction: Transaction, delivered: DataFrame, dataset: Dataset
 
 def _merge_complete_date(warehouse: Warehouse, files: DataFrame) -> None:
     with warehouse.transaction() as transaction:
-        merge_as_newest(transaction, split_datasets(transaction.stage(read_rows(files).drop("path"))))
+        merge_as_newest(transaction, split_datasets(transaction.stage_by(read_rows(files).drop("path"), "dataset")))
 
 
 def merge_files_of_date(warehouse: Warehouse, files: DataFrame, run_date: date) -> None:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairskies.operators.frames import in_key_ranges
-from fairskies.session import materialize, scratch_path, small_scans, split_hot_joins
+from fairskies.session import materialize, materialize_by, scratch_path, small_scans, split_hot_joins
 from fairskies.sources import csv_tables
 from fairskies.sources.folders import Folder
 
@@ -181,12 +181,12 @@ class Snapshot:
             return csv_tables.read_export(self.spark, folders, table.schema)
         return self.spark.read.schema(table.stored_schema).parquet(*folders)
 
-    def _one_per_key(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _one_per_key(self, table: Table, rows: DataFrame, n_rows: int | None = None) -> DataFrame:
         """Reduce rows in one shuffle that leaves each task a bounded run of a partition's keys, ready to write."""
         if not (table.key and table.partitioning):
             return table.reduce(rows)
         label = table.partitioning.name
-        ranges = in_key_ranges(rows.withColumn(label, self._partition_label(table)), [label, *table.key])
+        ranges = in_key_ranges(rows.withColumn(label, self._partition_label(table)), [label, *table.key], n_rows)
         return table.reduce(ranges, within=[label]).drop(label)
 
     def written_rows(self, table: Table, since: int = 0) -> DataFrame:
@@ -247,6 +247,10 @@ class Transaction(Snapshot):
         """Compute an intermediate result once. It can be read until the transaction ends."""
         return materialize(rows, self._workspace.path)
 
+    def stage_by(self, rows: DataFrame, column: str) -> DataFrame:
+        """``stage`` rows that will be read for one of a column's few values at a time."""
+        return materialize_by(rows, column, self._workspace.path)
+
     def replace(
         self,
         table: Table,
@@ -273,14 +277,15 @@ class Transaction(Snapshot):
         """Add rows that the table does not have yet."""
         self._add_folders(table, self._partitions(table), self._write(table, rows, arranged))
 
-    def upsert(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
+    def upsert(self, table: Table, rows: DataFrame, arranged: bool = False, n_rows: int | None = None) -> None:
         """Add rows that may share their keys with stored ones. Stored rows are neither read nor written.
 
         Args:
             arranged: The rows have distinct keys and come from a table that is partitioned alike.
+            n_rows: Their number, if the caller has already counted them.
         """
         with small_scans(self.spark):
-            distinct = rows if arranged else self._one_per_key(table, rows.select(table.stored_columns))
+            distinct = rows if arranged else self._one_per_key(table, rows.select(table.stored_columns), n_rows)
             written = self._write(table, distinct, arranged or bool(table.key))
         self._add_folders(table, self._partitions(table), written, may_overlap=True)
 

@@ -12,7 +12,7 @@ from fairskies.datasets import ARCHIVE, DATASETS, FORECAST
 from fairskies.operators.cleaning import continuous_days
 from fairskies.plans.daily import run_day
 from fairskies.plans.export import export_csv
-from fairskies.plans.merge import merge_rows
+from fairskies.plans.merge import merge_all_files, merge_rows
 from fairskies.plans.retire import retire_unlisted
 from fairskies.plans.retry import retry
 from fairskies.plans.star import refresh_star
@@ -21,7 +21,7 @@ from fairskies.sources.provider import calling_transport
 from fairskies.sources.warehouse import Warehouse
 from fairskies.streaming.readings import FORECAST_HISTORY
 from fairskies.streaming.runner import backfill
-from tests.builders import DAY, archive_row, attempt, bodies, current_row, day, forecast_row, readings, responses
+from tests.builders import DAY, archive_row, attempt, bodies, current_row, day, forecast_row, frame, readings, responses
 from tests.comparing import assert_same, plan, values
 
 CITIES = [f"City {number}" for number in range(40)]
@@ -119,6 +119,18 @@ def test_a_merge_shuffles_each_batch_once(warehouse, writes):
     assert shuffles(writes, "/history/") == [1, 1, 1]
 
 
+def test_merging_files_scans_no_history_and_only_each_datasets_own_rows(spark, warehouse, reads, writes):
+    merge_a_row_per_city(warehouse, 7)
+    writes.clear()
+    files = [(f"raw/{d.folder}/{DAY}/{d.name}_meteo_New.csv", "city\nNew\n") for d in DATASETS]
+    assert merge_all_files(warehouse, frame(spark, files, "path string, content string")) == {DAY: "ok"}
+    assert not any("/history/" in path for path in reads)
+    merges = [text for path, text in writes.items() if "/history/" in path]
+    assert len(merges) == 3 and all("PartitionFilters: [isnotnull(dataset" in text for text in merges)
+    for table in HISTORY.values():
+        assert values(warehouse.read(table).where("city = 'New'"), "batch_seq") == [(8,)]
+
+
 def test_retiring_cities_does_not_shuffle_the_rows_that_stay(spark, warehouse, writes):
     merge_a_row_per_city(warehouse, 1)
     writes.clear()

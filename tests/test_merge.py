@@ -7,14 +7,16 @@ import pytest
 from fairskies.datasets import ARCHIVE, CURRENT, FORECAST
 from fairskies.plans.merge import (
     IncompleteBatch,
+    merge_all_files,
     merge_as_newest,
     merge_files_of_date,
     merge_rows,
+    next_batch_seq,
     upsert_archive_days,
 )
 from fairskies.plans.tables import HISTORY, LATEST_ARCHIVE
 from fairskies.sources.raw_files import read_landing_folder
-from tests.builders import DAY, archive_row, current_row, day, forecast_row, hour, readings
+from tests.builders import DAY, archive_row, current_row, day, forecast_row, frame, hour, readings
 from tests.comparing import values
 
 
@@ -42,6 +44,30 @@ def test_an_old_run_date_that_is_merged_last_wins(warehouse):
     assert values(history, "batch_seq", "run_date") == [(51, DAY)]
 
 
+def test_the_next_batch_number_ignores_empty_unnumbered_and_older_batches(warehouse):
+    for numbers, expected in [([], 1), ([None], 1), ([-5], -4), ([9, 9, None], 10), ([3], 10), ([], 10)]:
+        merged(warehouse, CURRENT, [current_row(number, "A") for number in numbers])
+        assert next_batch_seq(warehouse.snapshot()) == expected
+
+
+def test_the_next_batch_number_is_found_in_a_history_that_has_no_note_of_it(spark, warehouse):
+    with warehouse.transaction() as transaction:
+        transaction.upsert(HISTORY[ARCHIVE], readings(spark, ARCHIVE, [archive_row(50, "A")]))
+    merged(warehouse, CURRENT, [current_row(3, "A")])
+    assert next_batch_seq(warehouse.snapshot()) == 51
+
+
+def test_files_without_rows_or_with_nameless_and_repeated_lines_are_merged(spark, warehouse):
+    def files_of(run_date, current):
+        texts = {ARCHIVE: "", FORECAST: "city\n", CURRENT: current}
+        return [(f"raw/{d.folder}/{run_date}/{d.name}_meteo_A.csv", text) for d, text in texts.items()]
+
+    files = [*files_of(DAY, None), *files_of(day(1), "city,rain\n,1\n,1\n\nA,NaN\nA,\n")]
+    assert merge_all_files(warehouse, frame(spark, files, "path string, content string")) == {DAY: "ok", day(1): "ok"}
+    assert values(warehouse.read(HISTORY[CURRENT]), "batch_seq", "city", "rain") == [(2, None, 1.0), (2, "A", None)]
+    assert warehouse.read(HISTORY[ARCHIVE]).isEmpty() and warehouse.read(HISTORY[FORECAST]).isEmpty()
+
+
 def test_a_short_refetch_leaves_older_months_alone(warehouse):
     merged(warehouse, ARCHIVE, [archive_row(1, "A", day(-40)), archive_row(1, "A")])
     merged(warehouse, ARCHIVE, [archive_row(2, "A")])
